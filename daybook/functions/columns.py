@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import and_, or_
 
@@ -14,6 +14,10 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(values: Mapping[str, Column]) -> list[Column]:
+    return [value.alias(name) for name, value in values.items()]
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(and_, conditions, F.lit(True))
 
@@ -27,6 +31,11 @@ def filled(*names: str) -> Column:
     return all_of(F.col(name).isNotNull() for name in names)
 
 
+def holds(condition: Column) -> Column:
+    """The condition, with false in place of unknown."""
+    return condition.eqNullSafe(True)
+
+
 def null(kind: str) -> Column:
     return F.lit(None).cast(kind)
 

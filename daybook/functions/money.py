@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from daybook.functions.columns import column
 
-# A sum of amounts, and an amount or sum at some rate.
-WHOLE = "decimal(38,0)"
+# An amount without its sign, and an amount or sum at some rate.
+SIZE = "decimal(19,0)"
 CONVERTED = "decimal(38,3)"
 
 

@@ -57,7 +57,11 @@ def on_days(time: Column | str, days: Collection[date]) -> Column:
     in_range = (time >= date_literal(first)) & (time < F.date_add(date_literal(last), 1))
     if len(set(days)) == (last - first).days + 1:
         return in_range
-    return in_range & F.to_date(time).isin([date_literal(day) for day in days])
+    return in_range & is_among(F.to_date(time), days)
+
+
+def is_among(day: Column, days: Iterable[date]) -> Column:
+    return day.isin([date_literal(listed) for listed in days])
 
 
 def partition_day(time: Column | str) -> Column:
@@ -67,14 +71,6 @@ def partition_day(time: Column | str) -> Column:
     return F.when(usable, day).otherwise(date_literal(UNDATED))
 
 
-def week_start(day: Column | str) -> Column:
-    return F.trunc(day, "week")
-
-
-def month_start(day: Column | str) -> Column:
-    return F.trunc(day, "month")
-
-
 def seconds(count: int | float) -> Column:
     return F.expr(f"INTERVAL '{count}' SECOND")
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 # The currency code of the US dollar.
 DOLLAR = 420
@@ -57,6 +57,11 @@ class TableSpec:
     def schema(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.types.items())
 
+    @property
+    def identities(self) -> list[tuple[str, ...]]:
+        """The sets of columns by which a loaded row replaces a stored one."""
+        return [key for key in (self.key, self.merge_key) if key]
+
     def columns_outside(self, key: tuple[str, ...]) -> list[str]:
         return [name for name in self.types if name not in key]
 
@@ -79,7 +84,19 @@ TRANSACTIONS = TableSpec(
     merge_key=("operation_id", "account_number_from", "account_number_to", "transaction_dt"),
     required=("operation_id",),
     max_lengths={"operation_id": 60, "country": 30, "status": 30, "transaction_type": 30},
-    sort_by=("transaction_dt", "currency_code"),
+    # Status comes first, so that looking for chargebacks in all days skips most of every file.
+    sort_by=("status", "transaction_dt"),
+)
+
+# Transactions as the source delivers them: no key, repeats included.
+RAW_TRANSACTIONS = replace(
+    TRANSACTIONS,
+    name="raw_transactions",
+    key=(),
+    merge_key=(),
+    required=(),
+    max_lengths={},
+    sort_by=("transaction_dt",),
 )
 
 CURRENCIES = TableSpec(
@@ -92,7 +109,6 @@ CURRENCIES = TableSpec(
     },
     time_column="date_update",
     key=("date_update", "currency_code", "currency_code_with"),
-    merge_key=("date_update", "currency_code", "currency_code_with"),
     sort_by=("date_update", "currency_code"),
     small_days=True,
 )

@@ -1,0 +1,46 @@
+"""Graph algorithms as repeated joins and aggregations.
+
+Every step reduces with a minimum or a sum, which tasks combine before they shuffle, and joins whose
+hot keys Spark can split. So a node with a third of all edges is never gathered in one place. Each
+step's result is written to the shared folder: a lost executor costs a step, not the whole run.
+"""
+
+from __future__ import annotations
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from daybook.operators.joins import per_key
+from daybook.sources.scratch import lasting_tables, materialize, measure, temporary_tables
+
+# How many PageRank iterations share one plan, and with it one shuffle of the edges.
+_ITERATIONS_PER_PLAN = 5
+
+
+@temporary_tables()
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For edges (`source`, `target`): each `node`, its `component`'s least node, and its `size`.
+
+    Every node moves to the neighbour, or itself, that comes first in a pseudo-random order, and
+    nodes that move to the same one merge. Each step shrinks the graph by a constant share, so the
+    steps grow with the logarithm of its size, even on one long chain (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020).
+    """
+    moves: list[DataFrame] = []
+    links = materialize(_undirected(edges))
+    for seed in count():
+        moves.append(materialize(_first_neighbours(links, seed)))
+        merged = _relabel(_relabel(links, "source", moves[-1]), "target", moves[-1])
+        between = merged.where(F.col("source") != F.col("target"))
+        links, left = measure(_undirected(between), links=F.count("*"))
+        if not left["links"]:
+            break
+    labels = moves.pop()
+    while moves:
+        labels = _relabel(moves.pop(), "label", labels, level=len(moves))
+    with lasting_tables():
+        labels = materialize(labels)
+    components = per_key(labels, ["label"], component=F.min("node"), size=F.count("*"))
+    return labels.join(components, "label").drop("label")

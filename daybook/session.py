@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
@@ -10,7 +10,6 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
@@ -28,13 +27,11 @@ def build_session(name: str = "daybook") -> SparkSession:
     )
 
 
-def side_by_side(
-    spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run `step` for all items at once; wait for every one, then raise the first failure."""
+def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
+    """Run the steps at once; wait for every one, then raise the first failure."""
     with ThreadPoolExecutor() as pool:
         futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step), item)
-            for item in items
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
         ]
     return [future.result() for future in futures]

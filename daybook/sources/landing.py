@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,24 +27,33 @@ CSV_OPTIONS = {
 }
 
 
+class Landing(Protocol):
+    """Landed files of one table, by the day that they were extracted for."""
+
+    @property
+    def days(self) -> list[date]: ...
+
+    def lines(self, days: Collection[date] | None = None) -> DataFrame: ...
+
+
 class LandingZone(DayFolders):
     """Landed files never change, so a load can be repeated or resumed from them at any time."""
 
     def land(self, rows: DataFrame, days: Iterable[date], file_rows: int = PAGE_ROWS) -> None:
         """Make the rows the new files of the given days. Every task writes its own; no shuffle."""
         writer = self._with_day(rows).write.format("csv").options(**CSV_OPTIONS)
-        self._save(writer.option("maxRecordsPerFile", file_rows), replacing=days)
+        self.commit(self._draft(writer.option("maxRecordsPerFile", file_rows)), replacing=days)
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The landed rows under the declared schema, for files that are known to be sound."""
         reader = self.spark.read.format("csv").options(**CSV_OPTIONS)
         strict = reader.options(multiLine="true", mode="FAILFAST")
         return self._load(strict, self.spec.types, days).drop("day")
 
-    def files(self, days: Iterable[date] | None = None) -> list[str]:
+    def files(self, days: Collection[date] | None = None) -> list[str]:
         return sorted(self.read(days).inputFiles())
 
-    def lines(self, days: Iterable[date] | None = None) -> DataFrame:
+    def lines(self, days: Collection[date] | None = None) -> DataFrame:
         """The landed records as raw text, each with its file and its place in it."""
         if not self.folders(days):
             return no_rows(self.spark, LANDED_LINES.types)

@@ -7,10 +7,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
+from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from daybook.functions.columns import named
 from daybook.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -57,6 +59,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize rows, and work out small aggregates of them in the same pass."""
+    observation = Observation()
+    return materialize(rows.observe(observation, *named(figures))), observation.get
+
+
 @contextmanager
 def temporary_tables() -> Iterator[None]:
     """Remove whatever `materialize` writes inside the block when the block ends."""
@@ -68,3 +76,13 @@ def temporary_tables() -> Iterator[None]:
         _temporary.reset(token)
         for folder in made:
             folder.remove()
+
+
+@contextmanager
+def lasting_tables() -> Iterator[None]:
+    """Inside a `temporary_tables` block, exempt a result that the caller still has to read."""
+    token = _temporary.set(None)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)

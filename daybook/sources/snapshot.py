@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
+from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.functions.times import UNDATED, is_among, on_days, partition_day
 from daybook.model import CURRENCIES, GLOBAL_METRICS, LANDED_LINES, TRANSACTIONS, TableSpec
-from daybook.sources.table import FlatTable
+from daybook.sources.table import DayTable, FlatTable, days_of
 
 # The most that one micro-batch takes from a stream's backlog.
 MICRO_BATCH_BYTES = 64 * 2**30
@@ -26,12 +30,12 @@ class Snapshot:
     def source(self, spec: TableSpec) -> FlatTable:
         return FlatTable(self._read(f"src_{spec.name}", spec), spec)
 
+    def landing(self, spec: TableSpec) -> ExportedLanding:
+        return ExportedLanding(self._read(f"csv_{spec.name}", LANDED_LINES))
+
     def staging(self, spec: TableSpec) -> FlatTable:
         return FlatTable(self._read(f"stg_{spec.name}", spec), spec)
 
-    def landed_lines(self, spec: TableSpec) -> DataFrame:
-        return self._read(f"csv_{spec.name}", LANDED_LINES)
-
     @property
     def source_transactions(self) -> DataFrame:
         return self.source(TRANSACTIONS).read()
@@ -58,7 +62,7 @@ class Snapshot:
     def staging_stream(self, spec: TableSpec) -> DataFrame:
         return self._stream(f"stg_{spec.name}", spec)
 
-    def landed_lines_stream(self, spec: TableSpec) -> DataFrame:
+    def landing_stream(self, spec: TableSpec) -> DataFrame:
         return self._stream(f"csv_{spec.name}", LANDED_LINES)
 
     def _read(self, name: str, spec: TableSpec) -> DataFrame:
@@ -69,3 +73,56 @@ class Snapshot:
         # A file stream refuses the plain path of a single file, but not a pattern that matches it.
         pattern = f"{self.folder}/{{{name}}}.parquet"
         return reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES).parquet(pattern)
+
+
+@dataclass(frozen=True)
+class ExportedLanding:
+    """Landing files that were exported as one row per line."""
+
+    rows: DataFrame
+
+    @property
+    def days(self) -> list[date]:
+        return days_of(self.rows, LANDED_LINES.time_column)
+
+    def lines(self, days: Collection[date] | None = None) -> DataFrame:
+        return FlatTable(self.rows, LANDED_LINES).read(days)
+
+
+class WorkingCopy(DayTable):
+    """A writable table that starts as a read-only export, without copying it.
+
+    A day is read from the export until a job replaces it, so changing one day costs one day.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, export: DataFrame):
+        super().__init__(spark, path, spec)
+        self._export = export
+
+    @property
+    def days(self) -> list[date]:
+        exported = set(days_of(self._export, self.spec.time_column)) - self._replaced
+        return sorted(exported.union(super().days))
+
+    def read_with_day(self, days: Collection[date] | None = None) -> DataFrame:
+        own, time = super().read_with_day(days), self.spec.time_column
+        if days is None:
+            wanted = ~is_among(partition_day(time), self._replaced)
+        elif not (exported := set(days) - self._replaced):
+            return own
+        elif UNDATED in exported:
+            wanted = is_among(partition_day(time), exported)
+        else:
+            wanted = on_days(time, exported)
+        return own.unionByName(self._with_day(self._export.where(wanted)))
+
+    def commit(
+        self, draft: str, replacing: Iterable[date], progress: Mapping[str, Any] | None = None
+    ) -> None:
+        replacing = set(replacing)
+        replaced = sorted(day.isoformat() for day in self._replaced | replacing)
+        super().commit(draft, replacing, {**(progress or {}), "replaced_days": replaced})
+
+    @property
+    def _replaced(self) -> set[date]:
+        return set(map(date.fromisoformat, self.progress.get("replaced_days", ())))

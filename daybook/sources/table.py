@@ -22,8 +22,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from daybook.functions.columns import null
-from daybook.functions.times import on_days, partition_day
+from daybook.functions.times import date_array, on_days, partition_day
 from daybook.model import TableSpec
 from daybook.sources.files import Folder
 
@@ -33,6 +32,12 @@ class ReadsByDay(Protocol):
         """The rows of the given days, or all rows."""
 
 
+class Source(Protocol):
+    """The system that payments come from: a live database or an export of it."""
+
+    def source(self, spec: TableSpec) -> ReadsByDay: ...
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the table after this one had opened it. Running again is safe."""
 
@@ -42,8 +47,14 @@ def days_of(rows: DataFrame, time_column: str) -> list[date]:
     return sorted(row[0] for row in rows.select(partition_day(time_column)).distinct().collect())
 
 
+def day_rows(spark: SparkSession, days: Iterable[date], name: str = "day") -> DataFrame:
+    return spark.range(0, 1, 1, 1).select(F.explode(date_array(days)).alias(name))
+
+
 def no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
-    return spark.range(0).select([null(kind).alias(name) for name, kind in types.items()])
+    """An empty table that the optimizer knows to be empty, so that it drops joins with it."""
+    nulls = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items()]
+    return spark.range(1).selectExpr(*nulls).limit(0)
 
 
 @dataclass(frozen=True)
@@ -77,7 +88,7 @@ class DayFolders:
     def days(self) -> list[date]:
         return sorted(map(date.fromisoformat, self._writes))
 
-    def folders(self, days: Iterable[date] | None = None) -> list[str]:
+    def folders(self, days: Collection[date] | None = None) -> list[str]:
         """The folders that hold the given days, or the whole table."""
         names = self._writes if days is None else {day.isoformat() for day in days}
         return [
@@ -95,8 +106,25 @@ class DayFolders:
         }
         return sorted(written - set(self.folders()))
 
+    def commit(
+        self, draft: str, replacing: Iterable[date], progress: Mapping[str, Any] | None = None
+    ) -> None:
+        """Clear the days in `replacing` and add the days of a finished write, as one change."""
+        dropped = {day.isoformat() for day in replacing}
+        writes = {day: held for day, held in self._writes.items() if day not in dropped}
+        for name in Folder(self.spark, f"{self.path}/{draft}").names():
+            day = name.removeprefix("day=")
+            writes[day] = [*writes.get(day, ()), draft]
+        version, progress = self._version + 1, {**self.progress, **(progress or {})}
+        state = dict(version=version, schema=self.spec.schema, days=writes, progress=progress)
+        try:
+            self._versions.add_text(f"{version:012d}.json", json.dumps(state, sort_keys=True))
+        except FileExistsError as taken:
+            raise ConcurrentWriteError(f"{self.path} was changed by another job") from taken
+        self._version, self._writes, self.progress = version, writes, progress
+
     def _load(
-        self, reader: DataFrameReader, types: Mapping[str, str], days: Iterable[date] | None
+        self, reader: DataFrameReader, types: Mapping[str, str], days: Collection[date] | None
     ) -> DataFrame:
         """Read day folders as the given columns, followed by `day`."""
         types, folders = {**types, "day": "date"}, self.folders(days)
@@ -107,40 +135,23 @@ class DayFolders:
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         """The declared columns, picked by name, and the partition column."""
-        declared = [F.col(name).cast(kind) for name, kind in self.spec.types.items()]
-        return rows.select(*declared, partition_day(self.spec.time_column).alias("day"))
+        declared = [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.spec.types.items()]
+        return rows.selectExpr(*declared).withColumn("day", partition_day(self.spec.time_column))
 
-    def _save(
-        self,
-        writer: DataFrameWriter,
-        replacing: Iterable[date],
-        progress: Mapping[str, Any] | None = None,
-    ) -> None:
-        """Write to a new folder, then drop the days being replaced and add the new ones at once."""
-        write = f"write={uuid4().hex}"
-        writer.partitionBy("day").save(f"{self.path}/{write}")
-        dropped = {day.isoformat() for day in replacing}
-        writes = {day: held for day, held in self._writes.items() if day not in dropped}
-        for name in Folder(self.spark, f"{self.path}/{write}").names():
-            day = name.removeprefix("day=")
-            writes[day] = [*writes.get(day, ()), write]
-        version, progress = self._version + 1, {**self.progress, **(progress or {})}
-        state = dict(version=version, schema=self.spec.schema, days=writes, progress=progress)
-        try:
-            self._versions.add_text(f"{version:012d}.json", json.dumps(state, sort_keys=True))
-        except FileExistsError as taken:
-            raise ConcurrentWriteError(f"{self.path} was changed by another job") from taken
-        self._version, self._writes, self.progress = version, writes, progress
+    def _draft(self, writer: DataFrameWriter) -> str:
+        draft = f"write={uuid4().hex}"
+        writer.partitionBy("day").save(f"{self.path}/{draft}")
+        return draft
 
 
 class DayTable(DayFolders):
     """A Parquet table partitioned by the day of its time column and sorted within each file."""
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of the given days, or all rows. Other days' folders are not even listed."""
         return self.read_with_day(days).drop("day")
 
-    def read_with_day(self, days: Iterable[date] | None = None) -> DataFrame:
+    def read_with_day(self, days: Collection[date] | None = None) -> DataFrame:
         return self._load(self.spark.read.format("parquet"), self.spec.types, days)
 
     def write(
@@ -150,6 +161,10 @@ class DayTable(DayFolders):
         progress: Mapping[str, Any] | None = None,
     ) -> None:
         """Clear the days in `replacing` and add the rows, as one change."""
+        self.commit(self.draft(rows), replacing, progress)
+
+    def draft(self, rows: DataFrame) -> str:
+        """Write rows where no reader sees them until `commit` is called with the name returned."""
         rows = self._with_day(rows)
         if self.spec.small_days:
             spread = rows.repartition(self.spark.sparkContext.defaultParallelism, "day")
@@ -157,7 +172,7 @@ class DayTable(DayFolders):
             # Unlike a repartition, this cuts a large day into as many tasks as its size asks for.
             spread = rows.hint("rebalance", "day")
         ordered = spread.sortWithinPartitions("day", *self.spec.sort_by)
-        self._save(ordered.write.format("parquet"), replacing, progress)
+        return self._draft(ordered.write.format("parquet"))
 
     def replace_all(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
         self.write(rows, self.days, progress)
