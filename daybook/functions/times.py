@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from daybook.functions.columns import column
 
+DAY_SECONDS = 24 * 60 * 60
+
 # The partition of rows without a usable time.
 UNDATED = date(1900, 1, 1)
 

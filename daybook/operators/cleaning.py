@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.columns import any_of, empty_as_null, filled, null
+from daybook.functions.columns import any_of, empty_as_null, filled, named, null
 from daybook.functions.records import join_fields
 from daybook.functions.times import round_to_second
 from daybook.model import LANDED_LINES, REJECTS, TableSpec
@@ -62,7 +62,9 @@ def origin_of_rejects_only(screened: DataFrame) -> DataFrame:
     return screened.withColumns({name: F.when(rejected, F.col(name)) for name in _ORIGIN})
 
 
-def one_row_per_key(rows: DataFrame, spec: TableSpec, within: Sequence[str] = ()) -> DataFrame:
+def one_row_per_key(
+    rows: DataFrame, spec: TableSpec, within: Sequence[str] = (), **figures: Column
+) -> DataFrame:
     """One row for each key without nulls; `conflict` says that different rows claim the key.
 
     Rows of a key are all the same if the least equals the greatest. Unlike a window, that takes one
@@ -73,9 +75,10 @@ def one_row_per_key(rows: DataFrame, spec: TableSpec, within: Sequence[str] = ()
     extremes = (
         rows.where(filled(*spec.key))
         .groupBy(*spec.key, *within)
-        .agg(F.min(values).alias("least"), F.max(values).alias("greatest"))
+        .agg(F.min(values).alias("least"), F.max(values).alias("greatest"), *named(figures))
     )
-    return extremes.select(*key, "least.*", (F.col("least") != F.col("greatest")).alias("conflict"))
+    conflict = (F.col("least") != F.col("greatest")).alias("conflict")
+    return extremes.select(*key, "least.*", conflict, *figures)
 
 
 def reject_records(screened: DataFrame, conflicts: DataFrame, spec: TableSpec) -> DataFrame:

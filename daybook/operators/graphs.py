@@ -1,18 +1,20 @@
 """Graph algorithms as repeated joins and aggregations.
 
 Every step reduces with a minimum or a sum, which tasks combine before they shuffle, and joins whose
-hot keys Spark can split. So a node with a third of all edges is never gathered in one place. Each
-step's result is written to the shared folder: a lost executor costs a step, not the whole run.
+hot keys Spark can split. So a node with a third of all edges is never gathered in one place.
+Results on the way are written to the shared folder: a lost executor costs a step, not the run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.operators.joins import per_key
+from daybook.functions.columns import filled
+from daybook.operators.joins import broadcast_if_few, per_key
 from daybook.sources.scratch import lasting_tables, materialize, measure, temporary_tables
 
 # How many PageRank iterations share one plan, and with it one shuffle of the edges.
@@ -28,19 +30,109 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps grow with the logarithm of its size, even on one long chain (Bögeholz, Brand and Todor,
     "In-database connected component analysis", 2020).
     """
-    moves: list[DataFrame] = []
+    steps: list[DataFrame] = []
     links = materialize(_undirected(edges))
     for seed in count():
-        moves.append(materialize(_first_neighbours(links, seed)))
-        merged = _relabel(_relabel(links, "source", moves[-1]), "target", moves[-1])
+        moves = materialize(_moves(links, seed))
+        steps.append(moves)
+        merged = _follow(_follow(links, "source", moves), "target", moves)
         between = merged.where(F.col("source") != F.col("target"))
         links, left = measure(_undirected(between), links=F.count("*"))
         if not left["links"]:
             break
-    labels = moves.pop()
-    while moves:
-        labels = _relabel(moves.pop(), "label", labels, level=len(moves))
+    labels = steps.pop()
+    while steps:
+        labels = _follow(steps.pop(), "label", labels)
     with lasting_tables():
         labels = materialize(labels)
     components = per_key(labels, ["label"], component=F.min("node"), size=F.count("*"))
     return labels.join(components, "label").drop("label")
+
+
+def _undirected(edges: DataFrame) -> DataFrame:
+    ends = ("least(source, target) AS source", "greatest(source, target) AS target")
+    return edges.selectExpr(*ends).distinct()
+
+
+def _moves(links: DataFrame, seed: int) -> DataFrame:
+    """Each `node` and the `label` that it takes: its first neighbour's first neighbour."""
+    source, target = F.col("source"), F.col("target")
+    first = F.when(F.xxhash64(source, F.lit(seed)) < F.xxhash64(target, F.lit(seed)), source)
+    offers = links.select(
+        F.explode(F.array(source, target)).alias("node"), first.otherwise(target).alias("label")
+    )
+    moves = per_key(offers, ["node"], label=F.min_by("label", F.xxhash64("label", F.lit(seed))))
+    return _follow(moves, "label", moves)
+
+
+def _follow(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:
+    """Replace the nodes in one column by their labels, where they have any."""
+    moved = rows.join(moves.selectExpr(f"node AS {name}", "label AS moved"), name, "left")
+    return moved.withColumn(name, F.coalesce("moved", name)).drop("moved")
+
+
+@temporary_tables()
+def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
+    """For edges (`source`, `target`, `weight`): each `node` and its weighted PageRank `score`.
+
+    Nodes without outgoing edges all spread their scores evenly, so until the last iteration they
+    are lumped into one, null, that links to every node (Ipsen and Selee, "PageRank computation,
+    with special attention to dangling nodes", 2007). No iteration then waits for a global total.
+    """
+    links = materialize(_links_with_lump(materialize(edges)))
+    from_lump = F.isnull("source")
+    start = links.where(from_lump).groupBy(F.col("lumped").alias("node"))
+    scores, found = measure(start.agg(F.sum("share").alias("score")), nodes=F.count("*"))
+    sent = damping * F.zeroifnull("score") + F.when(from_lump, 1 - damping).otherwise(0)
+
+    def iterate(scores: DataFrame, receiver: str) -> DataFrame:
+        senders = broadcast_if_few(scores, found["nodes"])
+        flows = links.join(senders, F.col("source").eqNullSafe(F.col("node")), "left")
+        received = F.sum(F.col("share") * sent).alias("score")
+        return flows.groupBy(F.col(receiver).alias("node")).agg(received)
+
+    for iteration in range(1, iterations):
+        scores = iterate(scores, "lumped")
+        if iteration % _ITERATIONS_PER_PLAN == 0:
+            scores = materialize(scores)
+    with lasting_tables():
+        return materialize(iterate(scores, "target"))
+
+
+def _links_with_lump(edges: DataFrame) -> DataFrame:
+    """Each link's `share` of its source's score; `lumped` is its target, or null for the lump."""
+    ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
+    nodes, found = measure(ends.groupBy("node").agg(F.sum("weight").alias("out")), n=F.count("*"))
+    senders = nodes.withColumnRenamed("node", "source")
+    receivers = nodes.select(
+        F.col("node").alias("target"), F.when(filled("out"), F.col("node")).alias("lumped")
+    )
+    shares = edges.join(senders, "source").selectExpr("source", "target", "weight / out AS share")
+    from_lump = receivers.withColumn("share", F.lit(1 / max(found["n"], 1)))
+    return shares.join(receivers, "target").unionByName(from_lump, allowMissingColumns=True)
+
+
+def spread_minimum(
+    start: DataFrame, key: Sequence[str], value: str, step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The least value that each key is offered, by `start` or after any number of steps.
+
+    `step` turns keys with their values into offers to their neighbours. Only keys whose value has
+    just fallen take the next step, and the search ends when none has.
+    """
+
+    def keep_least(known: DataFrame, offers: DataFrame) -> tuple[DataFrame, int]:
+        both = known.withColumn("held", F.col(value)).unionByName(offers, allowMissingColumns=True)
+        least = both.groupBy(*key).agg(
+            F.min(value).alias(value), (~F.min(value).eqNullSafe(F.min("held"))).alias("fallen")
+        )
+        least, found = measure(least, fallen=F.count_if("fallen"))
+        return least, found["fallen"]
+
+    with temporary_tables():
+        known, fallen = keep_least(start.limit(0), start)
+        while fallen:
+            frontier = broadcast_if_few(known.where("fallen").drop("fallen"), fallen)
+            known, fallen = keep_least(known, step(frontier).select(*key, value))
+        with lasting_tables():
+            return materialize(known.drop("fallen"))

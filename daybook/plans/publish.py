@@ -18,9 +18,10 @@ from daybook.operators.metrics import mart_rows, metric_groups, omitted_groups
 from daybook.operators.rates import last_of_each_day
 from daybook.operators.settlement import charged_back_operations, settled
 from daybook.plans.warehouse import Warehouse
+from daybook.reports.estimates import PAYER_SKETCHES, payer_sketches
 from daybook.session import side_by_side
 from daybook.sources.scratch import measure, temporary_tables
-from daybook.sources.table import days_of
+from daybook.sources.table import DayTable, days_of
 
 log = logging.getLogger(__name__)
 
@@ -61,9 +62,7 @@ def publish(
 
     A payment is converted at every dollar rate of its day, or with `latest_rate` at the last one.
     """
-    transactions, rates = warehouse.staging(TRANSACTIONS), warehouse.staging(CURRENCIES).read(days)
-    history = transactions.read()
-    payments = settled(history if days is None else transactions.read(days), history)
+    payments, rates = _settled_on(warehouse, days), warehouse.staging(CURRENCIES).read(days)
     groups = metric_groups(payments, last_of_each_day(rates) if latest_rate else rates)
     replace_days(warehouse, groups, days)
 
@@ -88,3 +87,17 @@ def replace_days(warehouse: Warehouse, groups: DataFrame, days: Collection[date]
 
     draft, _ = side_by_side(warehouse.spark, draft_mart, report_omissions)
     mart.commit(draft, replacing=mart.days if days is None else days)
+
+
+def publish_payer_sketches(warehouse: Warehouse, days: Collection[date] | None = None) -> DayTable:
+    """Replace the stored summaries of the payers of the given days, or of all days."""
+    sketches = warehouse.derived(PAYER_SKETCHES)
+    summaries = payer_sketches(_settled_on(warehouse, days))
+    sketches.write(summaries, replacing=sketches.days if days is None else days)
+    return sketches
+
+
+def _settled_on(warehouse: Warehouse, days: Collection[date] | None) -> DataFrame:
+    staging = warehouse.staging(TRANSACTIONS)
+    history = staging.read()
+    return settled(history if days is None else staging.read(days), history)

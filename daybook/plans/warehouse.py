@@ -51,6 +51,10 @@ class Warehouse:
         """Any further table that a job or stream keeps."""
         return DayTable(self.spark, f"{self.root}/derived/{spec.name}", spec)
 
+    def checkpoint(self, stream_name: str) -> str:
+        """Where a stream notes how far it has read. It belongs with the tables that it fills."""
+        return f"{self.root}/checkpoints/{stream_name}"
+
 
 @dataclass(frozen=True)
 class RejectTable:

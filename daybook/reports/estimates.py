@@ -25,9 +25,9 @@ _MERGE_GROUPS = 256
 
 PAYER_SKETCHES = TableSpec(
     name="payer_sketches",
-    types={"day": "date", "currency_code": "bigint", "payers": "binary"},
-    time_column="day",
-    key=("day", "currency_code"),
+    types={"paid_on": "date", "currency_code": "bigint", "payers": "binary"},
+    time_column="paid_on",
+    key=("paid_on", "currency_code"),
     sort_by=("currency_code",),
     small_days=True,
 )
@@ -54,16 +54,17 @@ def daily_counts(transactions: DataFrame) -> DataFrame:
 
 def payer_sketches(payments: DataFrame) -> DataFrame:
     """One mergeable summary of the payers of settled payments per day and currency."""
-    groups = payments.where(filled(*DAY_AND_CURRENCY)).groupBy(DAY_AND_CURRENCY)
+    dated = payments.where(filled(*DAY_AND_CURRENCY))
+    groups = dated.groupBy(F.col("day").alias("paid_on"), "currency_code")
     return groups.agg(_distinct_sketch("account_number_from").alias("payers"))
 
 
 def payers_by_period(sketches: DataFrame) -> DataFrame:
     """Distinct payers per week and month, by currency and overall, from the summaries alone."""
-    cells = reporting_cells(F.col("day"), F.col("currency_code"), ("week", "month"))
+    cells = reporting_cells(F.col("paid_on"), F.col("currency_code"), ("week", "month"))
     per_day = (
-        sketches.select("day", "payers", F.inline(cells))
-        .groupBy("grain", "period_start", "currency_code", "day")
+        sketches.select("paid_on", "payers", F.inline(cells))
+        .groupBy("grain", "period_start", "currency_code", "paid_on")
         .agg(F.hll_union_agg("payers").alias("payers"))
     )
     return per_day.groupBy("grain", "period_start", "currency_code").agg(

@@ -59,10 +59,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
-def measure(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict[str, Any]]:
+def measure(
+    rows: DataFrame, spark: SparkSession | None = None, /, **figures: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize rows, and work out small aggregates of them in the same pass."""
     observation = Observation()
-    return materialize(rows.observe(observation, *named(figures))), observation.get
+    return materialize(rows.observe(observation, *named(figures)), spark), observation.get
 
 
 @contextmanager

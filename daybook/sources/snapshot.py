@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,7 +82,7 @@ class ExportedLanding:
 
     rows: DataFrame
 
-    @property
+    @cached_property
     def days(self) -> list[date]:
         return days_of(self.rows, LANDED_LINES.time_column)
 
@@ -102,7 +103,7 @@ class WorkingCopy(DayTable):
     @property
     def days(self) -> list[date]:
         exported = set(days_of(self._export, self.spec.time_column)) - self._replaced
-        return sorted(exported.union(super().days))
+        return sorted(exported.union(self._own_days))
 
     def read_with_day(self, days: Collection[date] | None = None) -> DataFrame:
         own, time = super().read_with_day(days), self.spec.time_column

@@ -26,6 +26,8 @@ from daybook.functions.times import date_array, on_days, partition_day
 from daybook.model import TableSpec
 from daybook.sources.files import Folder
 
+_FOLDERS_PER_DAY = 32
+
 
 class ReadsByDay(Protocol):
     def read(self, days: Collection[date] | None = None) -> DataFrame:
@@ -86,6 +88,10 @@ class DayFolders:
 
     @property
     def days(self) -> list[date]:
+        return self._own_days
+
+    @property
+    def _own_days(self) -> list[date]:
         return sorted(map(date.fromisoformat, self._writes))
 
     def folders(self, days: Collection[date] | None = None) -> list[str]:
@@ -177,6 +183,12 @@ class DayTable(DayFolders):
     def replace_all(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
         self.write(rows, self.days, progress)
 
-    def compact(self, days: Collection[date]) -> None:
-        """Rewrite days that many small additions have scattered over many files."""
-        self.write(self.read(days), days)
+    def append(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
+        self.write(rows, progress=progress)
+        self.compact()
+
+    def compact(self, most_folders: int = _FOLDERS_PER_DAY) -> None:
+        """Rewrite the days that many small additions have scattered over too many folders."""
+        scattered = [day for day in self._own_days if len(self.folders([day])) > most_folders]
+        if scattered:
+            self.write(self.read(scattered), scattered)
