@@ -1 +1 @@
-"""Daily payment warehouse on Spark: source, landing files, staging, mart and what stands on them."""
+"""A daily payment warehouse on Spark: from the source through files and staging to a mart."""

@@ -37,9 +37,9 @@ def segment_payers(transactions: DataFrame, segments: int = 5) -> DataFrame:
     measures are standardised, so that they weigh the same.
     """
     axes = {name: F.col(name) if name == "transfer_share" else F.log(name) for name in _BEHAVIOUR}
-    spreads = {name: F.array(F.avg(axis), F.stddev_pop(axis)) for name, axis in axes.items()}
-    payers, found = measure(payer_behaviour(transactions), payers=F.count("*"), **spreads)
-    if not found["payers"]:
+    spreads = {name: _mean_and_deviation(axis) for name, axis in axes.items()}
+    payers, found = measure(payer_behaviour(transactions), **spreads)
+    if not any(deviation for _, deviation in found.values()):
         return payers.withColumn("segment", F.lit(0))
     point = array_to_vector(F.array(*(_standardised(axes[name], *found[name]) for name in axes)))
     k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, seed=0)
@@ -50,7 +50,10 @@ def segment_payers(transactions: DataFrame, segments: int = 5) -> DataFrame:
     return model.transform(payers.withColumn("features", point)).drop("features")
 
 
+def _mean_and_deviation(axis: Column) -> Column:
+    """Both without their last digits, which depend on the order in which tasks finish."""
+    return F.array(F.round(F.avg(axis), 9), F.round(F.stddev_pop(axis), 9))
+
+
 def _standardised(axis: Column, mean: float, deviation: float) -> Column:
-    # The last digits of both depend on the order in which tasks happen to finish.
-    mean, deviation = round(mean, 9), round(deviation, 9)
     return (axis - mean) / deviation if deviation else F.lit(0.0)

@@ -83,7 +83,7 @@ class Batch:
             lambda: self.record_rejects(warehouse, extract_days),
         )
         staging.commit(draft, replacing=self.days)
-        log.info("merged %d rows into %d days of %s", self.row_count, len(self.days), self.spec.name)
+        log.info("%s: merged %d rows into %d days", self.spec.name, self.row_count, len(self.days))
 
     def record_rejects(self, warehouse: Warehouse, extract_days: Collection[date]) -> None:
         """Replace the rejects of the batch's extract days, so that none is recorded twice."""
@@ -93,7 +93,7 @@ class Batch:
         staging.write(self._merged_into(staging), replacing=self.days, progress=progress)
 
     def _merged_into(self, staging: DayTable) -> DataFrame:
-        """The batch's days after the upsert. Both keys hold the time, so no other day can change."""
+        """The batch's days after the upsert. Both keys hold the time, so no other day changes."""
         stored = staging.read(self.days)
         if self.day_by_day:
             return upsert_in_turn(stored, self.rows, self.spec, "extract_day")

@@ -29,7 +29,8 @@ def rebuild(source: Source, warehouse: Warehouse) -> None:
 
     @temporary_tables()
     def restage(spec: TableSpec) -> None:
-        batch, staging = Batch.from_source(source.source(spec).read(), spec), warehouse.staging(spec)
+        batch = Batch.from_source(source.source(spec).read(), spec)
+        staging = warehouse.staging(spec)
         draft, _ = side_by_side(
             warehouse.spark,
             partial(staging.draft, batch.rows),

@@ -44,7 +44,7 @@ def publish_range(
 def refresh_affected(
     warehouse: Warehouse, logical_date: date, latest_rate: bool = False
 ) -> list[date]:
-    """Replace the target day and the days that its chargebacks make outdated; return all of them."""
+    """Replace the target day and the days that its chargebacks make outdated; return them all."""
     staging, new_day = warehouse.staging(TRANSACTIONS), target_day(logical_date)
     cancelled = charged_back_operations(staging.read([new_day]).where(filled("transaction_dt")))
     done = staging.read().where(has_status(DONE) & filled("transaction_dt"))
@@ -78,7 +78,7 @@ def replace_days(warehouse: Warehouse, groups: DataFrame, days: Collection[date]
 
     def report_omissions() -> None:
         if found["omitted"]:
-            log.warning("%d groups are left out of the mart: see %s", found["omitted"], omissions.path)
+            log.warning("the mart leaves out %d groups: see %s", found["omitted"], omissions.path)
         omissions.write(omitted_groups(groups), omissions.days if days is None else days)
 
     def draft_mart() -> str:

@@ -99,7 +99,8 @@ LOAD_DAYS_ALL_OR_NOTHING = f"""
     distinct_rows AS (SELECT *, count(*) AS copies FROM {rounded("dated")} GROUP BY ALL),
     judged AS (
         SELECT *, operation_id IS NULL OR status IS NULL AS null_key,
-            count(*) OVER (PARTITION BY day, rejected, operation_id, transaction_dt, status) AS rivals
+            count(*) OVER (PARTITION BY day, rejected, operation_id, transaction_dt, status)
+                AS rivals
         FROM distinct_rows)
     SELECT day, sum(copies)::BIGINT AS rows_read,
         sum(if(rejected, copies, 0))::BIGINT AS rows_rejected,

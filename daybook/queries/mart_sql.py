@@ -72,4 +72,5 @@ DASHBOARD_GLOBAL_METRICS = """
     FROM cells
     WINDOW series AS (PARTITION BY currency_from ORDER BY date_update),
         last_7_days AS (series RANGE INTERVAL 6 DAY PRECEDING),
-        a_week_ago AS (series RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 7 DAY PRECEDING)"""
+        a_week_ago AS (
+            series RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 7 DAY PRECEDING)"""

@@ -57,5 +57,6 @@ RATE_ROUTES_TO_USD = f"""
         JOIN routes ON routes.day = open.day AND routes.currency_code = open.currency_code_with
         GROUP BY ALL)
     SELECT * FROM (
-        SELECT DISTINCT day, unnest([currency_code, currency_code_with]) AS currency_code FROM quotes)
+        SELECT DISTINCT day, unnest([currency_code, currency_code_with]) AS currency_code
+        FROM quotes)
     LEFT JOIN routes USING (day, currency_code) WHERE currency_code <> 420"""

@@ -40,7 +40,8 @@ def active_payers(transactions: DataFrame, spans: tuple[int, ...] = TRAILING_DAY
         .agg(F.count("*").alias("payers"), F.count_if("is_new").alias("new_payers"))
     )
     lasts = {f"payers_{span}d": F.least("pause", F.lit(span)) for span in spans}
-    moments = alike.withColumn("after", F.explode(F.array_distinct(F.array(F.lit(0), *lasts.values()))))
+    offsets = F.array_distinct(F.array(F.lit(0), *lasts.values()))
+    moments = alike.withColumn("after", F.explode(offsets))
     starts, payers = F.col("after") == 0, F.col("payers")
     changes = moments.groupBy(F.date_add("day", "after").alias("day"), "currency_code").agg(
         *(
@@ -114,7 +115,7 @@ def chargebacks_by_payee(transactions: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("operation_id").alias("operations"),
             F.count_distinct("account_number_from").alias("payers"),
-            F.expr("count(DISTINCT operation_id) FILTER (WHERE charged_back)").alias("charged_back"),
+            F.expr("count(DISTINCT operation_id) FILTER (WHERE charged_back) AS charged_back"),
         )
     )
     return counts.withColumn("chargeback_rate", ratio("charged_back", "operations"))

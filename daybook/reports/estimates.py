@@ -94,9 +94,8 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
             for name, share in _QUANTILES.items()
         },
     }
-    return sketched.select(
-        *group, "row_count", *(magnitude(size).cast(SIZE).alias(name) for name, size in sizes.items())
-    )
+    unsigned = (magnitude(size).cast(SIZE).alias(name) for name, size in sizes.items())
+    return sketched.select(*group, "row_count", *unsigned)
 
 
 def heavy_accounts(transactions: DataFrame) -> DataFrame:
@@ -121,4 +120,5 @@ def heavy_accounts(transactions: DataFrame) -> DataFrame:
         f"inline(approx_top_k_estimate(counters, {_COUNTERS})) AS (account, approx_rows)",
     )
     # Halfway between the two shares, so that the counters' error can cross neither.
-    return counted.where(F.col("approx_rows") >= 0.00375 * F.col("role_rows"))
+    heavy = counted.where(F.col("approx_rows") >= 0.00375 * F.col("role_rows"))
+    return heavy.select("role", "account", "role_rows", "approx_rows")

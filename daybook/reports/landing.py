@@ -53,7 +53,9 @@ def completeness(landing: Landing, source: ReadsByDay, spec: TableSpec) -> DataF
     """
     days = landing.days
     offered = without_empty_text(source.read(days), spec).select(
-        *spec.columns, F.to_date(spec.time_column).alias("extract_day"), F.lit("source").alias("side")
+        *spec.columns,
+        F.to_date(spec.time_column).alias("extract_day"),
+        F.lit("source").alias("side"),
     )
     side = F.when(F.isnull("reason"), "landed").otherwise("rejected").alias("side")
     landed = typed_lines(landing.lines(), spec).select(*spec.columns, "extract_day", side)
@@ -77,7 +79,7 @@ def completeness(landing: Landing, source: ReadsByDay, spec: TableSpec) -> DataF
 
 
 def reject_summary(rejects: DataFrame) -> DataFrame:
-    """How many records, and how many rows with their copies, each load set aside for each reason."""
+    """How many records, and how many rows with their copies, each load set aside, by reason."""
     return rejects.groupBy("table_name", "extract_day", "reason").agg(
         F.count("*").alias("records"), F.sum("copies").alias("row_count")
     )

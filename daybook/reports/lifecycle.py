@@ -37,7 +37,7 @@ def _event_rows(transactions: DataFrame) -> DataFrame:
 
 
 def _summarise(events: DataFrame, *key: Column | str) -> DataFrame:
-    """Per key: `first_dt`, `events`, the last `status` and `status_dt`, and each status's last time."""
+    """Per key: `first_dt`, `events`, the last `status` and `status_dt`, and `last_<status>`."""
     last_times = [
         F.max(F.when(F.col("stage") == stage, F.col("transaction_dt"))).alias(f"last_{status}")
         for stage, status in enumerate(STATUSES)

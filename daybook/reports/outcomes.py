@@ -28,7 +28,8 @@ def chargebacks(transactions: DataFrame) -> DataFrame:
         )
     )
     days_between = F.datediff("first_chargeback_dt", "first_done_dt").cast("bigint")
-    return per_operation.where(F.col("chargeback_rows") > 0).withColumn("days_between", days_between)
+    cancelled = per_operation.where(F.col("chargeback_rows") > 0)
+    return cancelled.withColumn("days_between", days_between)
 
 
 def by_country_and_type(transactions: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def broken_rules(transactions: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def reconcile(source: DataFrame, staged: DataFrame) -> DataFrame:
-    """Per day and currency, the distinct rows on both sides or on one, and the gap in done money."""
+    """Per day and currency, the distinct rows on both sides or one, and the gap in done money."""
     both = source.withColumn("is_staged", F.lit(False)).unionByName(
         staged.withColumn("is_staged", F.lit(True))
     )

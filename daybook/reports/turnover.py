@@ -47,7 +47,7 @@ def payments_at_known_rates(transactions: DataFrame, rates: DataFrame) -> DataFr
 
 
 def gross_and_net(transactions: DataFrame, rates: DataFrame) -> DataFrame:
-    """Dollar turnover per day and currency: by direction without signs, and netted as in the mart."""
+    """Dollar turnover per day and currency: unsigned by direction, and netted as in the mart."""
     incoming, size = F.col("transaction_type").endswith("incoming"), magnitude("amount")
     totals = (
         settled_with_day_and_currency(transactions)

@@ -6,6 +6,10 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A backlog is worked off in micro-batches of this size. No file is too old: by default, a stream
+# would skip one that is a week older than the newest that it has seen.
+FILE_STREAM_OPTIONS = {"maxBytesPerTrigger": str(64 * 2**30), "maxFileAge": "36500d"}
+
 
 class Folder:
     """A folder on local disk, HDFS or an object store."""

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection, Iterable
+from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from daybook.functions.records import split_records
-from daybook.model import LANDED_LINES, PAGE_ROWS
+from daybook.model import LANDED_LINES, PAGE_ROWS, TableSpec
+from daybook.sources.files import FILE_STREAM_OPTIONS, Folder
 from daybook.sources.table import DayFolders, no_rows
 
 # RFC 4180 with a header. Spark's defaults would trim text, escape quotes with backslashes and cut
@@ -58,10 +62,43 @@ class LandingZone(DayFolders):
         if not self.folders(days):
             return no_rows(self.spark, LANDED_LINES.types)
         reader = self.spark.read.format("text").option("wholetext", "true")
-        return file_lines(self._load(reader, {"value": "string"}, days), F.col("day"))
+        return _file_lines(self._load(reader, {"value": "string"}, days), F.col("day"))
 
 
-def file_lines(files: DataFrame, extract_day: Column) -> DataFrame:
+@dataclass(frozen=True)
+class DropFolder:
+    """Files that another program delivers, each whole, as `stg_<table>_<day>_<page>.csv`."""
+
+    spark: SparkSession
+    path: str
+    spec: TableSpec
+
+    @property
+    def days(self) -> list[date]:
+        names = Folder(self.spark, self.path).names()
+        matches = (re.fullmatch(self._file_name, name) for name in names)
+        return sorted({date.fromisoformat(match[1]) for match in matches if match})
+
+    def lines(self, days: Collection[date] | None = None) -> DataFrame:
+        listed = "*" if days is None else "{" + ",".join(map(str, days)) + "}"
+        return self._lines(self.spark.read, listed)
+
+    def stream(self) -> DataFrame:
+        """The lines of all files, as the files arrive."""
+        return self._lines(self.spark.readStream.options(**FILE_STREAM_OPTIONS), "*")
+
+    def _lines(self, reader: DataFrameReader | DataStreamReader, days: str) -> DataFrame:
+        pattern = f"stg_{self.spec.name}_{days}_*.csv"
+        files = reader.text(self.path, wholetext=True, pathGlobFilter=pattern)
+        day = F.regexp_extract("_metadata.file_name", self._file_name, 1).try_cast("date")
+        return _file_lines(files, day)
+
+    @property
+    def _file_name(self) -> str:
+        return rf"stg_{self.spec.name}_(\d{{4}}-\d\d-\d\d)_.*\.csv"
+
+
+def _file_lines(files: DataFrame, extract_day: Column) -> DataFrame:
     """Split text files, each read as one row, into lines. A landing file holds a single page."""
     records = files.select(
         F.col("_metadata.file_path").alias("file_name"),

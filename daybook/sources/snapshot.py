@@ -12,11 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.functions.times import UNDATED, is_among, on_days, partition_day
 from daybook.model import CURRENCIES, GLOBAL_METRICS, LANDED_LINES, TRANSACTIONS, TableSpec
+from daybook.sources.files import FILE_STREAM_OPTIONS
 from daybook.sources.table import DayTable, FlatTable, days_of
 
-# The most that one micro-batch takes from a stream's backlog.
-MICRO_BATCH_BYTES = 64 * 2**30
-
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -73,7 +71,7 @@ class Snapshot:
         reader = self.spark.readStream.schema(spec.schema)
         # A file stream refuses the plain path of a single file, but not a pattern that matches it.
         pattern = f"{self.folder}/{{{name}}}.parquet"
-        return reader.option("maxBytesPerTrigger", MICRO_BATCH_BYTES).parquet(pattern)
+        return reader.options(**FILE_STREAM_OPTIONS).parquet(pattern)
 
 
 @dataclass(frozen=True)

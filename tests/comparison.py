@@ -3,28 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from importlib import import_module
+from importlib.util import find_spec
 from math import isclose
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "src_transactions",
-    "src_currencies",
-    "csv_transactions",
-    "csv_currencies",
-    "stg_transactions",
-    "stg_currencies",
-    "mart_published",
-)
+from daybook.queries.catalog import QUERIES
+from tests.builders import SPECS
+
 _SPARK_TYPES = {"varchar": "string", "timestamp": "timestamp_ntz", "integer": "int"}
 
 
+def _sql_beside(name: str) -> str | None:
+    module = f"{QUERIES[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+
+
+SQL = {name: sql for name in QUERIES if (sql := _sql_beside(name))}
+
+
 def database(folder: Path | str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view of each table of an export."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in SPECS:
         path = Path(folder, f"{name}.parquet")
         if path.exists():
             files = path / "*.parquet" if path.is_dir() else path
@@ -36,8 +40,8 @@ def assert_matches_sql(result: DataFrame, folder: Path | str, sql: str) -> None:
     """The same column names, types and rows, in any order of rows."""
     with database(folder) as connection:
         expected = connection.sql(sql)
-        kinds = [str(kind).lower() for kind in expected.types]
-        columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, kinds)]
+        kinds = (str(kind).lower() for kind in expected.types)
+        columns = list(zip(expected.columns, (_SPARK_TYPES.get(kind, kind) for kind in kinds)))
         assert result.dtypes == columns, f"{result.dtypes} != {columns}"
         assert_same_rows(result, expected.fetchall())
 

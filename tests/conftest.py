@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from daybook.plans.warehouse import Warehouse
+from tests.awkward import awkward_tables
+from tests.builders import export
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +41,16 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return export(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return export(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
