@@ -29,7 +29,7 @@ _SHOWN_ROWS = 100
 def run_day(warehouse: Warehouse, args: Namespace) -> None:
     """Import a day of both tables and publish it in the mart."""
     counts = flows.run_day(_source(warehouse, args), warehouse, args.date, args.file_rows)
-    _show(imports.counts_frame(warehouse.spark, counts))
+    _deliver(imports.counts_frame(warehouse.spark, counts))
 
 
 def extract_day(warehouse: Warehouse, args: Namespace) -> None:
@@ -72,7 +72,7 @@ def backfill(warehouse: Warehouse, args: Namespace) -> None:
 
 def catch_up(warehouse: Warehouse, args: Namespace) -> None:
     """Import the days of one table that failed or never ran."""
-    _show(imports.catch_up(_source(warehouse, args), warehouse, args.table))
+    _deliver(imports.catch_up(_source(warehouse, args), warehouse, args.table))
 
 
 def rebuild(warehouse: Warehouse, args: Namespace) -> None:
@@ -80,9 +80,15 @@ def rebuild(warehouse: Warehouse, args: Namespace) -> None:
     flows.rebuild(_source(warehouse, args), warehouse)
 
 
+def sql(warehouse: Warehouse, args: Namespace) -> None:
+    """Run Spark SQL on transactions, currencies, rejects, global_metrics and omissions."""
+    warehouse.create_views()
+    _deliver(warehouse.spark.sql(args.statement), args.output)
+
+
 def rejects(warehouse: Warehouse, args: Namespace) -> None:
     """Count what the loads have set aside, latest days first."""
-    _show(reject_summary(warehouse.rejects().read()).orderBy("extract_day", ascending=False))
+    _deliver(reject_summary(warehouse.rejects().read()).orderBy("extract_day", ascending=False))
 
 
 def monitor(warehouse: Warehouse, args: Namespace) -> None:
@@ -102,11 +108,7 @@ def monitor(warehouse: Warehouse, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on an export."""
-    result = QUERIES[args.name](spark, args.export)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        _show(result)
+    _deliver(QUERIES[args.name](spark, args.export), args.output)
 
 
 def _source(warehouse: Warehouse, args: Namespace) -> Source:
@@ -119,8 +121,12 @@ def _drop_folder(warehouse: Warehouse, args: Namespace) -> DropFolder | None:
     return DropFolder(warehouse.spark, args.files, source_table(args.table)) if args.files else None
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=False)
+def _deliver(rows: DataFrame, output: str | None = None) -> None:
+    """Write all rows to a new folder, or show the first ones."""
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(_SHOWN_ROWS, truncate=False)
 
 
 def _option(name: str, **settings: object) -> ArgumentParser:
@@ -153,6 +159,7 @@ def _parser() -> ArgumentParser:
     file_rows = _option("--file-rows", type=int, default=PAGE_ROWS, help="records per landing file")
     latest = _option("--latest-rate", action="store_true", help="use only each day's last rate")
     every = _option("--every", help="keep running at this interval, such as '5 minutes'")
+    output = _option("--output", help="new folder for the whole result, as Parquet")
 
     command(run_day, root, source, day, file_rows)
     command(extract_day, root, source, table, day, file_rows)
@@ -166,7 +173,7 @@ def _parser() -> ArgumentParser:
     command(rebuild, root, source)
     command(rejects, root)
     command(monitor, root, export, every)
-    output = _option("--output", help="new folder for the whole result, as Parquet")
+    command(sql, root, _option("statement"), output)
     command(query, _option("name", choices=QUERIES, metavar="name"), export, output)
     return parser
 

@@ -19,16 +19,16 @@ def named(values: Mapping[str, Column]) -> list[Column]:
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, conditions, F.lit(True))
+    return reduce(and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
+    return reduce(or_, list(conditions) or [F.lit(False)])
 
 
 def filled(*names: str) -> Column:
     """True where none of the named columns is null."""
-    return all_of(F.col(name).isNotNull() for name in names)
+    return F.expr(" AND ".join(f"{name} IS NOT NULL" for name in names) or "true")
 
 
 def holds(condition: Column) -> Column:
@@ -41,4 +41,4 @@ def null(kind: str) -> Column:
 
 
 def empty_as_null(text: Column | str) -> Column:
-    return F.nullif(column(text), F.lit(""))
+    return F.nullif(text, F.lit(""))

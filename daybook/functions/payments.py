@@ -24,7 +24,7 @@ def has_type(*types: str) -> Column:
 
 def between_real_accounts() -> Column:
     """Account numbers of 0 and below belong to test accounts."""
-    return (F.col("account_number_from") > 0) & (F.col("account_number_to") > 0)
+    return F.expr("account_number_from > 0 AND account_number_to > 0")
 
 
 def is_real_payment() -> Column:

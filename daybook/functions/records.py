@@ -6,7 +6,7 @@ line a record stood. A load must notice all three, so it splits and types record
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,12 +58,14 @@ def typed(text: Column, kind: str) -> Column:
     return F.when(text.rlike(rf"\A{_FORMS[kind]}\z"), text.try_cast(kind))
 
 
-def join_fields(values: Sequence[Column | str]) -> Column:
-    """Write values as one record, with nulls as empty fields."""
-    return F.concat_ws(",", *(_quoted(column(value).cast("string")) for value in values))
+def join_fields(types: Mapping[str, str]) -> Column:
+    """Write the named columns as one record, with nulls as empty fields."""
+    texts = ", ".join(
+        _quoted(name) if kind == "string" else f"string({name})" for name, kind in types.items()
+    )
+    return F.expr(f"array_join(array({texts}), ',', '')")
 
 
-def _quoted(text: Column) -> Column:
-    quote = F.lit('"')
-    enclosed = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-    return F.when(text.rlike(r'[",\r\n]'), enclosed).otherwise(F.coalesce(text, F.lit("")))
+def _quoted(name: str) -> str:
+    enclosed = f"""concat('"', replace({name}, '"', '""'), '"')"""
+    return rf"""if({name} RLIKE '[",\r\n]', {enclosed}, {name})"""

@@ -51,12 +51,12 @@ def date_array(days: Iterable[date]) -> Column:
     return F.expr(f"array({listed})").cast("array<date>")
 
 
-def on_days(time: Column | str, days: Collection[date]) -> Column:
+def on_days(time: str, days: Collection[date]) -> Column:
     """True where the time falls on one of the days; stated as a range, which scans can use."""
     if not days:
         return F.lit(False)
-    time, first, last = column(time), min(days), max(days)
-    in_range = (time >= date_literal(first)) & (time < F.date_add(date_literal(last), 1))
+    first, last = min(days), max(days)
+    in_range = F.expr(f"{time} >= DATE '{first}' AND {time} < DATE '{last}' + 1")
     if len(set(days)) == (last - first).days + 1:
         return in_range
     return in_range & is_among(F.to_date(time), days)
@@ -66,11 +66,10 @@ def is_among(day: Column, days: Iterable[date]) -> Column:
     return day.isin([date_literal(listed) for listed in days])
 
 
-def partition_day(time: Column | str) -> Column:
+def partition_day(time: str) -> Column:
     """The day under which a row is stored."""
-    day = F.to_date(time)
-    usable = day.between(date_literal(date.min), date_literal(date.max))
-    return F.when(usable, day).otherwise(date_literal(UNDATED))
+    usable = f"date({time}) >= DATE '{date.min}' AND date({time}) <= DATE '{date.max}'"
+    return F.expr(f"if({usable}, date({time}), DATE '{UNDATED}')")
 
 
 def seconds(count: int | float) -> Column:
@@ -88,10 +87,10 @@ def slot_start(time: Column | str, slot_seconds: int) -> Column:
     return F.expr(_ORIGIN) + elapsed.cast("interval second")
 
 
-def round_to_second(time: Column | str) -> Column:
+def round_to_second(time: str) -> Column:
     """Round half-up to staging's precision, which may carry a time into the next day."""
-    elapsed = (column(time) - F.expr(_ORIGIN) + seconds(0.5)).cast("bigint")
-    return F.expr(_ORIGIN) + elapsed.cast("interval second")
+    elapsed = f"CAST({time} - {_ORIGIN} + INTERVAL '0.5' SECOND AS bigint)"
+    return F.expr(f"{_ORIGIN} + CAST({elapsed} AS interval second)")
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:

@@ -64,7 +64,10 @@ class RiskModel:
         if base_rate in (0, 1):
             return cls(usual_sizes, None, base_rate)
         regression = LogisticRegression(
-            weightCol="count", regParam=_PRIOR_EXAMPLES / found["examples"], standardization=False
+            weightCol="count",
+            regParam=_PRIOR_EXAMPLES / found["examples"],
+            standardization=False,
+            maxIter=30,
         )
         labelled = cells.withColumn("label", F.col("charged_back").cast("double"))
         return cls(usual_sizes, regression.fit(_hashed(labelled)), base_rate)

@@ -1,22 +1,22 @@
 """What a load does to its input before any of it may enter staging.
 
-A *screened* row has the table's columns, its `extract_day` and a reject `reason`, null so far for a
-row that may go on. If it comes from a landing file it also has `file_name`, `line_no` and `line`.
+A *screened* row has the table's columns at staging precision, its `extract_day` and a reject
+`reason`, null so far for a row that may go on. A rejected line of a landing file also keeps its
+`file_name`, `line_no` and raw `line`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import any_of, empty_as_null, filled, named, null
 from daybook.functions.records import join_fields
 from daybook.functions.times import round_to_second
-from daybook.model import LANDED_LINES, REJECTS, TableSpec
+from daybook.model import REJECTS, TableSpec
+from daybook.operators.groups import Groups, Step
 
-_ORIGIN = ("file_name", "line_no", "line")
+ORIGIN = ("file_name", "line_no", "line")
 
 
 def at_staging_precision(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -31,67 +31,70 @@ def without_empty_text(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def too_long(spec: TableSpec) -> Column:
-    """True where some text does not fit its staging column."""
-    return any_of(F.length(name) > limit for name, limit in spec.max_lengths.items())
+    """True where some text does not fit its staging column. Bytes are quicker to count first."""
+    return any_of(
+        F.expr(f"octet_length({name}) > {limit} AND length({name}) > {limit}")
+        for name, limit in spec.max_lengths.items()
+    )
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows, each with the number of its `copies`. Nulls equal nulls."""
+    return rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
 
 
 def deduplicate(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The distinct rows at staging precision, each with the number of its `copies`."""
-    rounded = at_staging_precision(rows, spec)
-    return rounded.groupBy(*spec.columns).agg(F.count("*").alias("copies"))
+    """Count the copies of each row at staging precision."""
+    return count_copies(at_staging_precision(rows, spec))
 
 
 def screen_source(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Screen rows that come straight from the source, just as their landed lines would be."""
-    return without_empty_text(rows, spec).withColumns(
-        {
-            **{name: null(LANDED_LINES.types[name]) for name in _ORIGIN},
-            "extract_day": F.to_date(spec.time_column),
-            "reason": F.when(too_long(spec), "length"),
-        }
+    screened = without_empty_text(rows, spec).withColumns(
+        {"extract_day": F.to_date(spec.time_column), "reason": F.when(too_long(spec), "length")}
     )
+    return at_staging_precision(screened, spec)
 
 
-def accepted(screened: DataFrame) -> DataFrame:
-    return screened.where(F.col("reason").isNull())
-
-
-def origin_of_rejects_only(screened: DataFrame) -> DataFrame:
-    """Drop the raw text and place of sound lines, which their typed values now stand for."""
-    rejected = F.col("reason").isNotNull()
-    return screened.withColumns({name: F.when(rejected, F.col(name)) for name in _ORIGIN})
-
-
-def one_row_per_key(
-    rows: DataFrame, spec: TableSpec, within: Sequence[str] = (), **figures: Column
+def check_key(
+    rows: DataFrame,
+    spec: TableSpec,
+    screen: Step = lambda rows: rows,
+    day_by_day: bool = False,
+    **figures: Column,
 ) -> DataFrame:
-    """One row for each key without nulls; `conflict` says that different rows claim the key.
+    """Screen rows and reduce them to distinct ones with their `copies`, and any further figures.
 
-    Rows of a key are all the same if the least equals the greatest. Unlike a window, that takes one
-    shuffle for both repeats and conflicts, and shrinks a hot key before it.
+    A row whose key has a null is then rejected as 'null_key'. All rows of a key that different rows
+    claim are rejected as 'repeated_key', because nothing says which of them is right. With
+    `day_by_day`, rows of different extract days are neither copies nor rivals.
     """
-    key = [*within, *spec.key]
-    values = F.struct(*spec.columns_outside(spec.key))
-    extremes = (
-        rows.where(filled(*spec.key))
-        .groupBy(*spec.key, *within)
-        .agg(F.min(values).alias("least"), F.max(values).alias("greatest"), *named(figures))
-    )
-    conflict = (F.col("least") != F.col("greatest")).alias("conflict")
-    return extremes.select(*key, "least.*", conflict, *figures)
-
+    # Grouping by their origin too keeps all the lines without a readable key from piling up.
+    group = [*spec.key, *(name for name in ORIGIN if name in rows.columns)]
+    figures["copies"] = F.count("*")
+    if day_by_day:
+        group.append("extract_day")
+    else:
+        figures["extract_day"] = F.min("extract_day")
+    identity = [*group, *spec.columns_outside(spec.key), "reason"]
+    by_key = Groups.of(rows, *group, prepare=screen)
+    distinct = by_key.transform(lambda part: part.groupBy(identity).agg(*named(figures)))
+    counted = distinct.with_totals(claims=F.count_if(F.isnull("reason"))).rows
+    flaw = F.when(~filled(*spec.key), "null_key").when(F.col("claims") > 1, "repeated_key")
+    return counted.withColumn("reason", F.coalesce("reason", flaw)).drop("claims")
 
-def reject_records(screened: DataFrame, conflicts: DataFrame, spec: TableSpec) -> DataFrame:
-    """What goes to the reject table: screened-out rows, null keys and rows of conflicting keys."""
-    marked = screened.join(conflicts.withColumn("conflict", F.lit(True)), conflicts.columns, "left")
-    key_flaw = F.when(~filled(*spec.key), "null_key").when(F.col("conflict"), "repeated_key")
-    judged = marked.withColumn("reason", F.coalesce("reason", key_flaw))
-    return as_reject_records(judged.where(F.col("reason").isNotNull()), spec)
 
-
-def as_reject_records(rejected: DataFrame, spec: TableSpec) -> DataFrame:
-    """Screened rows in the layout of the reject table."""
-    line = F.coalesce("line", join_fields(spec.columns)).alias("line")
-    records = rejected.groupBy("file_name", "line_no", "extract_day", "reason", line)
-    counted = records.agg(F.count("*").alias("copies"))
-    return counted.withColumn("table_name", F.lit(spec.name)).select(REJECTS.columns)
+def accepted(screened: DataFrame) -> DataFrame:
+    return screened.where(F.isnull("reason"))
+
+
+def reject_records(checked: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rejected among the rows, in the layout of the reject table."""
+    absent = {name: null(REJECTS.types[name]) for name in ORIGIN if name not in checked.columns}
+    line = F.coalesce("line", join_fields(spec.types))
+    return (
+        checked.where(filled("reason"))
+        .withColumns(absent)
+        .withColumns({"table_name": F.lit(spec.name), "line": line})
+        .select(REJECTS.columns)
+    )

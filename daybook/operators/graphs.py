@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import filled
-from daybook.operators.joins import broadcast_if_few, per_key
+from daybook.operators.joins import broadcast_if_few, look_up
 from daybook.sources.scratch import lasting_tables, materialize, measure, temporary_tables
 
+# A hub that has taken its first neighbour's name draws in all the others if the order is kept.
+_STEPS_PER_ORDER = 4
 # How many PageRank iterations share one plan, and with it one shuffle of the edges.
 _ITERATIONS_PER_PLAN = 5
 
@@ -32,8 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     steps: list[DataFrame] = []
     links = materialize(_undirected(edges))
-    for seed in count():
-        moves = materialize(_moves(links, seed))
+    for step in count():
+        moves = materialize(_moves(links, seed=step // _STEPS_PER_ORDER))
         steps.append(moves)
         merged = _follow(_follow(links, "source", moves), "target", moves)
         between = merged.where(F.col("source") != F.col("target"))
@@ -45,8 +47,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = _follow(steps.pop(), "label", labels)
     with lasting_tables():
         labels = materialize(labels)
-    components = per_key(labels, ["label"], component=F.min("node"), size=F.count("*"))
-    return labels.join(components, "label").drop("label")
+    figures = F.min("node").alias("component"), F.count("*").alias("size")
+    return look_up(labels, labels.groupBy("label").agg(*figures), ["label"]).drop("label")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -61,13 +63,14 @@ def _moves(links: DataFrame, seed: int) -> DataFrame:
     offers = links.select(
         F.explode(F.array(source, target)).alias("node"), first.otherwise(target).alias("label")
     )
-    moves = per_key(offers, ["node"], label=F.min_by("label", F.xxhash64("label", F.lit(seed))))
+    best = F.min_by("label", F.xxhash64("label", F.lit(seed))).alias("label")
+    moves = offers.groupBy("node").agg(best)
     return _follow(moves, "label", moves)
 
 
 def _follow(rows: DataFrame, name: str, moves: DataFrame) -> DataFrame:
     """Replace the nodes in one column by their labels, where they have any."""
-    moved = rows.join(moves.selectExpr(f"node AS {name}", "label AS moved"), name, "left")
+    moved = look_up(rows, moves.selectExpr(f"node AS {name}", "label AS moved"), [name])
     return moved.withColumn(name, F.coalesce("moved", name)).drop("moved")
 
 
@@ -82,11 +85,12 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     links = materialize(_links_with_lump(materialize(edges)))
     from_lump = F.isnull("source")
     start = links.where(from_lump).groupBy(F.col("lumped").alias("node"))
-    scores, found = measure(start.agg(F.sum("share").alias("score")), nodes=F.count("*"))
+    scores = start.agg(F.sum("share").alias("score"))
     sent = damping * F.zeroifnull("score") + F.when(from_lump, 1 - damping).otherwise(0)
 
     def iterate(scores: DataFrame, receiver: str) -> DataFrame:
-        senders = broadcast_if_few(scores, found["nodes"])
+        # Scores are one narrow row per node. Hashing them spares sorting the links every time.
+        senders = scores.hint("shuffle_hash")
         flows = links.join(senders, F.col("source").eqNullSafe(F.col("node")), "left")
         received = F.sum(F.col("share") * sent).alias("score")
         return flows.groupBy(F.col(receiver).alias("node")).agg(received)

@@ -7,7 +7,7 @@ give the same rows. A misjudged size costs time and never changes a result.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from daybook.functions.columns import named
 from daybook.sources.scratch import materialize
 
+Step = Callable[[DataFrame], DataFrame]
+
 # A group with fewer rows than this setting says is never worth spreading.
 LARGE_GROUP_SETTING = "spark.daybook.largeGroupRows"
 _LARGE_GROUP_ROWS = 20_000
@@ -25,56 +27,58 @@ _PROBED_ROWS = 100
 
 @dataclass(frozen=True)
 class Groups:
-    """The grouping columns, and the hashes of the large groups: two per shuffle task at most."""
+    """Rows grouped by some columns, in which nulls are equal.
+
+    The `small` groups are shuffled once, and all further steps on them stay within their task.
+    `large` holds the rows of the others, of which there are at most two per shuffle partition; that
+    is the bound on everything that is broadcast here.
+    """
 
     columns: tuple[str, ...]
-    large: tuple[int, ...]
-
-    @classmethod
-    def of(cls, rows: DataFrame, *columns: str) -> Groups:
-        """Find the groups that hold more than half of a task's fair share of the rows."""
-        settings = rows.sparkSession.conf
-        least = int(settings.get(LARGE_GROUP_SETTING, str(_LARGE_GROUP_ROWS)))
-        shares = 2 * int(settings.get("spark.sql.shuffle.partitions"))
-        probed = min(1.0, _PROBED_ROWS / least)
-        hashes = rows.select(F.xxhash64(*columns).alias("hash")).sample(probed, seed=0)
-        sizes = hashes.rollup("hash").count().where(F.col("count") >= least * probed)
-        largest = dict(sizes.orderBy(F.desc("count"), "hash").limit(shares + 1).collect())
-        total = largest.pop(None, 0)
-        return cls(columns, tuple(key for key, size in largest.items() if size * shares >= total))
-
-    def in_order(self, rows: DataFrame, *order: str, distinct: bool = False) -> Ordered:
-        """Number each group's rows, or its distinct rows. Rows that tie must be interchangeable."""
-        small, large = self._split(rows)
-        if distinct:
-            small, large = small.repartition(*self.columns).distinct(), large.distinct()
+    small: DataFrame
+    large: DataFrame | None
+
+    @staticmethod
+    def of(rows: DataFrame, *columns: str, prepare: Step = lambda rows: rows) -> Groups:
+        """Group the rows, after a costly row-by-row step to `prepare` them if there is one."""
+        hashes, rows = _large_groups(rows, columns, prepare), prepare(rows)
+        if not hashes:
+            return Groups(columns, rows.repartition(*columns), None)
+        is_large = F.xxhash64(*columns).isin(hashes)
+        return Groups(columns, rows.where(~is_large).repartition(*columns), rows.where(is_large))
+
+    @property
+    def rows(self) -> DataFrame:
+        return self.small if self.large is None else self.small.unionByName(self.large)
+
+    def transform(self, step: Step) -> Groups:
+        """Apply a filter, projection or aggregation that keeps the grouping columns."""
+        large = None if self.large is None else step(self.large)
+        return Groups(self.columns, step(self.small), large)
+
+    def with_totals(self, **totals: Column) -> Groups:
+        """Give every row aggregates of its whole group."""
+        window, large = Window.partitionBy(*self.columns), self.large
+        small = self.small.withColumns({name: total.over(window) for name, total in totals.items()})
+        if large is not None:
+            large = materialize(large)
+            large = self._join(large, F.broadcast(large.groupBy(self._group).agg(*named(totals))))
+        return Groups(self.columns, small, large)
+
+    def in_order(self, *order: str) -> Ordered:
+        """Number each group's rows. Rows that tie must be interchangeable."""
         window = Window.partitionBy(*self.columns).orderBy(*order)
         whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        small = small.withColumns(
+        small = self.small.withColumns(
             {
                 "place": F.row_number().over(window).cast("bigint"),
                 "group_rows": F.count("*").over(whole),
             }
         )
-        return Ordered(window, small, self._number_spread(large, order) if self.large else None)
+        large = None if self.large is None else self._number_spread(self.large, order)
+        return Ordered(self.columns, small, large, window)
 
-    def with_totals(self, rows: DataFrame, **totals: Column) -> DataFrame:
-        """Give every row aggregates of its whole group."""
-        small, large = self._split(rows)
-        window = Window.partitionBy(*self.columns)
-        small = small.withColumns({name: total.over(window) for name, total in totals.items()})
-        if not self.large:
-            return small
-        per_group = large.groupBy("_group").agg(*named(totals))
-        return small.unionByName(large.join(F.broadcast(per_group), "_group").drop("_group"))
-
-    def _split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Rows of small groups, and rows of large ones with a join key in which nulls are equal."""
-        is_large = F.xxhash64(*self.columns).isin(*self.large) if self.large else F.lit(False)
-        large = rows.where(is_large).withColumn("_group", F.struct(*self.columns))
-        return rows.where(~is_large), large
-
-    def _number_spread(self, rows: DataFrame, order: tuple[str, ...]) -> DataFrame:
+    def _number_spread(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Sort across all tasks, count in each, and add what the tasks before it have counted."""
         # The task that a row came from breaks ties, so that even a run of copies gets cut.
         spread = (
@@ -88,7 +92,7 @@ class Groups:
             )
         )
         # One row per task and large group in it: small, whatever the number of rows.
-        pieces = counted.groupBy("_group", "_piece").agg(
+        pieces = counted.groupBy(self._group, "_piece").agg(
             F.max("_id").alias("last_id"), F.count("*").alias("size")
         )
         of_group = Window.partitionBy("_group")
@@ -98,24 +102,23 @@ class Groups:
             (F.sum("size").over(of_group.orderBy("_piece")) - F.col("last_id")).alias("_offset"),
             F.sum("size").over(of_group).alias("group_rows"),
         )
-        placed = counted.join(F.broadcast(offsets), ["_group", "_piece"])
-        placed = placed.withColumn("place", F.col("_id") + F.col("_offset"))
-        return placed.drop("_piece", "_id", "_offset")
+        placed = self._join(counted, F.broadcast(offsets), "_piece")
+        placed = placed.withColumn("_offset", F.col("_id") + F.col("_offset"))
+        return placed.withColumnRenamed("_offset", "place").drop("_piece", "_id")
+
+    @property
+    def _group(self) -> Column:
+        return F.struct(*self.columns).alias("_group")
+
+    def _join(self, rows: DataFrame, other: DataFrame, *key: str) -> DataFrame:
+        return rows.select("*", self._group).join(other, ["_group", *key], "left").drop("_group")
 
 
 @dataclass(frozen=True)
-class Ordered:
+class Ordered(Groups):
     """Rows with their `place` in their group, from 1, and the group's size, `group_rows`."""
 
     window: WindowSpec
-    small: DataFrame
-    large: DataFrame | None
-
-    @property
-    def rows(self) -> DataFrame:
-        if self.large is None:
-            return self.small
-        return self.small.unionByName(self.large.drop("_group"))
 
     def with_previous(self, **values: Column) -> Ordered:
         """Add values of the row before, null in a group's first row."""
@@ -131,19 +134,32 @@ class Ordered:
         firsts = {name: F.first(value).over(so_far) for name, value in values.items()}
         large = self.large
         if large is not None:
-            per_group = large.where(F.col("place") == 1).select("_group", *named(values))
-            large = large.join(F.broadcast(per_group), "_group")
+            per_group = large.where(F.col("place") == 1).select(self._group, *named(values))
+            large = self._join(large, F.broadcast(per_group))
         return replace(self, small=self.small.withColumns(firsts), large=large)
 
     def _with_neighbour(self, step: int, values: Mapping[str, Column]) -> Ordered:
         near = {name: F.lead(value, step).over(self.window) for name, value in values.items()}
         large = self.large
         if large is not None:
-            shifted = large.select("_group", (F.col("place") - step).alias("place"), *named(values))
-            large = large.join(shifted, ["_group", "place"], "left")
+            place = (F.col("place") - step).alias("place")
+            large = self._join(large, large.select(self._group, place, *named(values)), "place")
         return replace(self, small=self.small.withColumns(near), large=large)
 
 
+def _large_groups(rows: DataFrame, columns: Sequence[str], prepare: Step) -> list[int]:
+    """The hashes of the groups that seem to hold over half of a task's fair share of the rows."""
+    settings = rows.sparkSession.conf
+    least = int(settings.get(LARGE_GROUP_SETTING, str(_LARGE_GROUP_ROWS)))
+    shares = 2 * int(settings.get("spark.sql.shuffle.partitions"))
+    probed = min(1.0, _PROBED_ROWS / least)
+    hashes = prepare(rows.sample(probed, seed=0)).select(F.xxhash64(*columns).alias("hash"))
+    sizes = hashes.rollup("hash").count().where(f"count >= {least * probed}")
+    largest = dict(sizes.orderBy(F.desc("count"), "hash").take(shares + 1))
+    total = largest.pop(None, 0)
+    return [key for key, size in largest.items() if size * shares >= total]
+
+
 def exact_percentiles(
     rows: DataFrame, group: tuple[str, ...], value: str, percents: Mapping[str, int]
 ) -> DataFrame:
@@ -152,7 +168,7 @@ def exact_percentiles(
     Spark's own exact percentile gathers all of a group's values in one task; this does not.
     """
     values = rows.select(*group, value).where(F.col(value).isNotNull())
-    ranked = Groups.of(values, *group).in_order(values, value).rows
+    ranked = Groups.of(values, *group).in_order(value).rows
     picks = {
         name: F.max(F.when(F.expr(f"place = (group_rows * {percent} + 99) div 100"), F.col(value)))
         for name, percent in percents.items()

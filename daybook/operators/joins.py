@@ -1,4 +1,4 @@
-"""Helpers that keep joins with a hot key from landing on one task.
+"""Joins in which a hot key does not land on one task.
 
 Spark broadcasts a side that it has measured as small. Beyond that size it shuffles both sides, and
 adaptive execution cuts the partitions that a hot key has blown up.
@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.columns import named
+from daybook.functions.columns import all_of
 
 # The most rows of a narrow table that are ever sent to every executor.
 BROADCAST_ROWS = 200_000
@@ -22,13 +22,14 @@ def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
 
 
-def per_key(rows: DataFrame, key: Sequence[str], **figures: Column) -> DataFrame:
-    """One row per key, with aggregates if any, in a form that lets Spark split a join on that key.
+def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows, among which a key may be hot, to a table with one row per key.
 
-    After a plain `groupBy` the join would reuse that shuffle, and Spark only splits joins that read
-    both sides straight from a shuffle. Grouping by one more column keeps the two apart.
+    Spark does not split a join that shares its shuffle with an aggregation before or after it.
+    Joining on the key's hash as well gives this one a shuffle of its own.
     """
-    keyed = rows.withColumn("_hash", F.xxhash64(*key))
-    if not figures:
-        return keyed.select(*key, "_hash").distinct().drop("_hash")
-    return keyed.groupBy(*key, "_hash").agg(*named(figures)).drop("_hash")
+    renamed = {name: f"_{name}" for name in key}
+    same = all_of(F.col(name) == F.col(other) for name, other in renamed.items())
+    same_hash = F.hash(*renamed) == F.hash(*renamed.values())
+    joined = rows.join(table.withColumnsRenamed(renamed), same & same_hash, how)
+    return joined.drop(*renamed.values())

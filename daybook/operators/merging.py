@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.columns import all_of, filled
+from daybook.functions.columns import all_of, any_of, filled
 from daybook.model import CURRENCIES, TRANSACTIONS, TableSpec
 from daybook.operators.cleaning import at_staging_precision
 from daybook.operators.groups import Groups
@@ -27,15 +29,22 @@ def upsert_in_turn(stored: DataFrame, batches: DataFrame, spec: TableSpec, turn:
         for key in spec.identities
     )
     # One shuffle serves both windows. A batch holds each key once, so their groups stay small.
-    shared = [name for name in spec.key if all(name in key for key in spec.identities)]
-    staying = batches.repartition(*shared).withColumn("stays", stays).where("stays")
+    staying = batches.repartition(*_in_both_keys(spec)).withColumn("stays", stays).where("stays")
     return _not_replaced(stored, batches, spec).unionByName(staying.select(spec.columns))
 
 
 def _not_replaced(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
-    for key in spec.identities:
-        stored = stored.join(batch.select(*key), list(key), "left_anti")
-    return stored.select(spec.columns)
+    """One join, on what the keys have in common, serves them both. Nulls never match."""
+
+    def equal(names: Sequence[str]) -> Column:
+        return F.expr(" AND ".join(f"stored.{name} = batch.{name}" for name in names))
+
+    replaces = equal(_in_both_keys(spec)) & any_of(map(equal, spec.identities))
+    return stored.alias("stored").join(batch.alias("batch"), replaces, "left_anti")
+
+
+def _in_both_keys(spec: TableSpec) -> list[str]:
+    return [name for name in spec.key if all(name in key for key in spec.identities)]
 
 
 def preview_transactions(source: DataFrame, staged: DataFrame) -> DataFrame:
@@ -47,12 +56,9 @@ def preview_transactions(source: DataFrame, staged: DataFrame) -> DataFrame:
     spec = TRANSACTIONS
     batch = at_staging_precision(source, spec).withColumn("is_staged", F.lit(False))
     both = batch.unionByName(staged.withColumn("is_staged", F.lit(True)))
-    # Most rows are the same on both sides, so this halves what the merge key has to group.
-    distinct = both.groupBy(*spec.columns).agg(
-        F.bool_or(~F.col("is_staged")).alias("in_batch"), F.bool_or("is_staged").alias("is_staged")
-    )
-    compared = Groups.of(both, *spec.merge_key).with_totals(
-        distinct,
+    sides = F.bool_or(~F.col("is_staged")).alias("in_batch"), F.max("is_staged").alias("is_staged")
+    by_key = Groups.of(both, *spec.merge_key)
+    compared = by_key.transform(lambda rows: rows.groupBy(spec.columns).agg(*sides)).with_totals(
         batch_rows=F.count_if("in_batch"),
         staged_rows=F.count_if("is_staged"),
         old_status=F.max(F.when(F.col("is_staged"), F.col("status"))),
@@ -67,7 +73,8 @@ def preview_transactions(source: DataFrame, staged: DataFrame) -> DataFrame:
     old_values = [
         F.when(action == "update", F.col(name)).alias(name) for name in ("old_status", "old_amount")
     ]
-    return compared.where("in_batch").select(*spec.columns, action.alias("action"), *old_values)
+    offered = compared.rows.where("in_batch")
+    return offered.select(*spec.columns, action.alias("action"), *old_values)
 
 
 def preview_rates(source: DataFrame, staged: DataFrame) -> DataFrame:

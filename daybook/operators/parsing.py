@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daybook.functions.columns import any_of
 from daybook.functions.records import field_text, split_fields, typed
 from daybook.model import TableSpec
-from daybook.operators.cleaning import accepted, at_staging_precision, too_long
+from daybook.operators.cleaning import ORIGIN, accepted, at_staging_precision, too_long
 
 LINE_ORDER = ("extract_day", "file_name", "line_no")
 
@@ -37,14 +37,25 @@ def typed_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     return values.select(*lines.columns, _inline(*spec.columns, reason.alias("reason")))
 
 
+def screen_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """The lines as screened rows. Only rejected ones keep their place and raw text."""
+    rejected = F.isnotnull("reason")
+    origin = {name: F.when(rejected, F.col(name)) for name in ORIGIN}
+    return at_staging_precision(typed_lines(lines, spec), spec).withColumns(origin)
+
+
+def sound_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """The lines that can be typed, as rows at staging precision."""
+    return at_staging_precision(accepted(typed_lines(lines, spec)), spec).drop("line", "reason")
+
+
 def batch_rows(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """The sound lines as rows at staging precision, with a `load_id` that grows in line order.
 
     The ids have gaps: after a global sort, each task counts within a range of its own.
     """
     numbered = lines.orderBy(*LINE_ORDER).withColumn("load_id", F.monotonically_increasing_id())
-    rows = at_staging_precision(accepted(typed_lines(numbered, spec)), spec)
-    return rows.select("file_name", "line_no", "load_id", *spec.columns)
+    return sound_lines(numbered, spec).select("file_name", "line_no", "load_id", *spec.columns)
 
 
 def fields_by_header(lines: DataFrame, spec: TableSpec) -> DataFrame:

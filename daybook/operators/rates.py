@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.columns import column, filled
 from daybook.model import CURRENCIES, DOLLAR
+from daybook.operators.joins import look_up
 
 DAY_AND_CURRENCY = ["day", "currency_code"]
 
@@ -86,7 +87,7 @@ def with_rate_as_of(rows: DataFrame, rates: DataFrame) -> DataFrame:
     calendar = spans.withColumn("rate_day", F.explode(days_held)).drop("day")
     # A currency's last rate holds for ever: later payments look it up under its own day.
     last_days = known.groupBy("currency_code").agg(F.max("day").alias("last_day"))
-    asking = rows.join(last_days, "currency_code", "left").alias("row")
+    asking = look_up(rows, last_days, ["currency_code"]).alias("row")
     time = F.col("transaction_dt")
     holds = (
         (F.col("row.currency_code") == F.col("quote.currency_code"))

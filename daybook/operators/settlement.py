@@ -10,19 +10,23 @@ from pyspark.sql import functions as F
 from daybook.functions.columns import filled
 from daybook.functions.payments import counts_for_mart, day, has_status
 from daybook.model import CHARGEBACK, MART_TYPES
-from daybook.operators.joins import per_key
+from daybook.operators.joins import look_up
 
 
 def charged_back_operations(transactions: DataFrame) -> DataFrame:
     """The ids of all cancelled operations. They grow with the data, so no broadcast is forced."""
-    return per_key(transactions.where(has_status(CHARGEBACK)), ["operation_id"])
+    return transactions.where(has_status(CHARGEBACK)).select("operation_id").distinct()
 
 
 def with_charged_back(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Add `charged_back`: whether the row's operation has a chargeback anywhere in `history`."""
     cancelled = charged_back_operations(history).withColumn("charged_back", F.lit(True))
-    marked = rows.join(cancelled, "operation_id", "left")
-    return marked.withColumn("charged_back", F.col("charged_back").isNotNull())
+    marked = look_up(rows, cancelled, ["operation_id"])
+    return marked.withColumn("charged_back", filled("charged_back"))
+
+
+def never_charged_back(rows: DataFrame, history: DataFrame) -> DataFrame:
+    return look_up(rows, charged_back_operations(history), ["operation_id"], "left_anti")
 
 
 def settled(
@@ -33,9 +37,9 @@ def settled(
     A chargeback cancels its operation whenever it comes. Where `transactions` are only some days,
     `history` must be all of them.
     """
-    cancelled = charged_back_operations(transactions if history is None else history)
+    history = transactions if history is None else history
     candidates = transactions.where(counts_for_mart(types))
-    return candidates.join(cancelled, "operation_id", "left_anti").select("*", day())
+    return never_charged_back(candidates, history).select("*", day())
 
 
 def settled_with_day_and_currency(transactions: DataFrame) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -14,87 +15,78 @@ from pyspark.sql import functions as F
 from daybook.functions.times import partition_day
 from daybook.model import TableSpec
 from daybook.operators import cleaning
-from daybook.operators.joins import broadcast_if_few
+from daybook.operators.groups import Step
 from daybook.operators.merging import upsert, upsert_in_turn
-from daybook.operators.parsing import typed_lines
+from daybook.operators.parsing import screen_lines
 from daybook.plans.warehouse import Warehouse
 from daybook.session import side_by_side
-from daybook.sources.scratch import materialize, measure
-from daybook.sources.table import DayTable
+from daybook.sources.scratch import measure
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Batch:
-    """Of all that was `read`, `rows` are fit for staging: typed, rounded, each full key once.
+    """The distinct rows that were read, `checked` against staging's types, lengths and key.
 
-    `days` are the days that they fall on. Those need not be the extract days, because rows can be
-    filed late and rounding can carry them over midnight. With `day_by_day`, each extract day
-    counts as a batch of its own, and later ones replace earlier ones.
+    `days` are those of the clean rows. They need not be the extract days, because rows can be filed
+    late and rounding can carry them over midnight. With `day_by_day`, each extract day counts as a
+    batch of its own, and later ones replace earlier ones.
     """
 
     spec: TableSpec
-    read: DataFrame
-    rows: DataFrame
-    row_count: int
+    checked: DataFrame
+    rows_read: int
+    rows_clean: int
     days: list[date]
-    rejects: DataFrame
     day_by_day: bool
 
     @classmethod
     def from_lines(cls, lines: DataFrame, spec: TableSpec, day_by_day: bool = False) -> Batch:
-        parsed_once = materialize(cleaning.origin_of_rejects_only(typed_lines(lines, spec)))
-        return cls._check_key(parsed_once, spec, day_by_day)
+        return cls._check(lines, partial(screen_lines, spec=spec), spec, day_by_day)
 
     @classmethod
-    def from_source(cls, rows: DataFrame, spec: TableSpec) -> Batch:
-        return cls._check_key(cleaning.screen_source(rows, spec), spec, day_by_day=False)
+    def from_source(cls, rows: DataFrame, spec: TableSpec, day_by_day: bool = False) -> Batch:
+        return cls._check(rows, partial(cleaning.screen_source, spec=spec), spec, day_by_day)
 
     @classmethod
-    def _check_key(cls, screened: DataFrame, spec: TableSpec, day_by_day: bool) -> Batch:
-        screened = cleaning.at_staging_precision(screened, spec)
-        within = ["extract_day"] if day_by_day else []
-        clean = ~F.col("conflict")
-        keys, found = measure(
-            cleaning.one_row_per_key(cleaning.accepted(screened), spec, within),
-            rows=F.count_if(clean),
-            conflicts=F.count_if(~clean),
-            days=F.collect_set(F.when(clean, partition_day(spec.time_column))),
+    def _check(cls, rows: DataFrame, screen: Step, spec: TableSpec, day_by_day: bool) -> Batch:
+        is_clean = F.isnull("reason")
+        checked, found = measure(
+            cleaning.check_key(rows, spec, screen, day_by_day),
+            read=F.zeroifnull(F.sum("copies")),
+            clean=F.count_if(is_clean),
+            days=F.collect_set(F.when(is_clean, partition_day(spec.time_column))),
         )
-        conflicts = keys.where(~clean).select(*within, *spec.key)
-        conflicts = broadcast_if_few(conflicts, found["conflicts"])
-        return cls(
-            spec,
-            read=screened,
-            rows=keys.where(clean).drop("conflict"),
-            row_count=found["rows"],
-            days=sorted(found["days"]),
-            rejects=cleaning.reject_records(screened, conflicts, spec),
-            day_by_day=day_by_day,
-        )
-
-    def load(self, warehouse: Warehouse, extract_days: Collection[date]) -> None:
-        """Record the rejects and upsert the rows. Staging changes last, or not at all."""
-        staging = warehouse.staging(self.spec)
+        return cls(spec, checked, found["read"], found["clean"], sorted(found["days"]), day_by_day)
+
+    @property
+    def clean(self) -> DataFrame:
+        return cleaning.accepted(self.checked)
+
+    @property
+    def rejects(self) -> DataFrame:
+        return cleaning.reject_records(self.checked, self.spec)
+
+    def load(
+        self,
+        warehouse: Warehouse,
+        extract_days: Collection[date],
+        progress: Mapping[str, Any] | None = None,
+        before_commit: Callable[[], None] = lambda: None,
+    ) -> None:
+        """Replace the rejects of the extract days, and upsert the clean rows.
+
+        Both of the upsert's keys hold the time, so only the batch's own days are read and written.
+        Staging changes last, together with its `progress` notes, or not at all.
+        """
+        staging, rejects = warehouse.staging(self.spec), warehouse.rejects().of(self.spec)
+        merge = partial(upsert_in_turn, turn="extract_day") if self.day_by_day else upsert
         draft, _ = side_by_side(
             warehouse.spark,
-            lambda: staging.draft(self._merged_into(staging)),
-            lambda: self.record_rejects(warehouse, extract_days),
+            lambda: staging.draft(merge(staging.read(self.days), self.clean, self.spec)),
+            lambda: rejects.write(self.rejects, replacing=extract_days),
         )
-        staging.commit(draft, replacing=self.days)
-        log.info("%s: merged %d rows into %d days", self.spec.name, self.row_count, len(self.days))
-
-    def record_rejects(self, warehouse: Warehouse, extract_days: Collection[date]) -> None:
-        """Replace the rejects of the batch's extract days, so that none is recorded twice."""
-        warehouse.rejects().of(self.spec).write(self.rejects, replacing=extract_days)
-
-    def merge(self, staging: DayTable, progress: Mapping[str, Any] | None = None) -> None:
-        staging.write(self._merged_into(staging), replacing=self.days, progress=progress)
-
-    def _merged_into(self, staging: DayTable) -> DataFrame:
-        """The batch's days after the upsert. Both keys hold the time, so no other day changes."""
-        stored = staging.read(self.days)
-        if self.day_by_day:
-            return upsert_in_turn(stored, self.rows, self.spec, "extract_day")
-        return upsert(stored, self.rows, self.spec)
+        before_commit()
+        staging.commit(draft, replacing=self.days, progress=progress)
+        log.info("loaded %d days of %s", len(self.days), self.spec.name)

@@ -62,15 +62,14 @@ def import_day(
         landing = land_days(source, warehouse, spec, days, file_rows)
         batch = Batch.from_lines(landing.lines(days), spec)
         before = warehouse.staging(spec).read(batch.days)
-        _, extracted, rows_before = side_by_side(
-            warehouse.spark, partial(batch.load, warehouse, days), batch.read.count, before.count
-        )
+        load = partial(batch.load, warehouse, days)
+        _, rows_before = side_by_side(warehouse.spark, load, before.count)
         after = warehouse.staging(spec)
         rows_after, rows_staged = side_by_side(
             warehouse.spark, after.read(batch.days).count, after.read().count
         )
-        replaced = rows_before + batch.row_count - rows_after
-        return ImportCounts(spec.name, extracted, batch.row_count, replaced, rows_staged)
+        replaced = rows_before + batch.rows_clean - rows_after
+        return ImportCounts(spec.name, batch.rows_read, batch.rows_clean, replaced, rows_staged)
 
     specs = [source_table(name) for name in table_names]
     return side_by_side(warehouse.spark, *(partial(extract_and_load, spec) for spec in specs))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def load_day(
     spec, days = source_table(table_name), [target_day(logical_date)]
     batch = Batch.from_lines((landing or warehouse.landing(spec)).lines(days), spec)
     batch.load(warehouse, days)
-    return batch.row_count
+    return batch.rows_clean
 
 
 def load_waiting(
@@ -54,21 +55,23 @@ def load_waiting(
     """Load every landed day that has not finished yet, each as one batch, oldest first.
 
     Staging notes the finished days in the same commit as their rows, so a stop at any moment loses
-    and doubles nothing. `stop_requested` is asked, with the days under way, before their rows are
-    merged. Returns the days that this call loaded.
+    and doubles nothing. `stop_requested` is asked, with the days under way, just before that
+    commit. Returns the days that this call loaded.
     """
+
+    def stop_on_request(days: list[date]) -> None:
+        if stop_requested(days):
+            raise LoadStopped(f"stopped while loading {table_name} from {days[0]}")
+
     spec = source_table(table_name)
-    landing, staging = landing or warehouse.landing(spec), warehouse.staging(spec)
-    finished = finished_batches(warehouse, table_name)
+    landing, finished = landing or warehouse.landing(spec), finished_batches(warehouse, table_name)
     waiting = [day for day in landing.days if day not in finished]
     for days in map(list, batched(waiting, days_per_commit)):
+        finished = sorted([*finished, *days])
+        progress = {_FINISHED: [day.isoformat() for day in finished]}
         with temporary_tables():
             batch = Batch.from_lines(landing.lines(days), spec, day_by_day=True)
-            batch.record_rejects(warehouse, days)
-            if stop_requested(days):
-                raise LoadStopped(f"stopped while loading {table_name} from {days[0]}")
-            finished = sorted([*finished, *days])
-            batch.merge(staging, progress={_FINISHED: [day.isoformat() for day in finished]})
+            batch.load(warehouse, days, progress, before_commit=partial(stop_on_request, days))
         log.info("finished %s from %s to %s", table_name, days[0], days[-1])
     return waiting
 

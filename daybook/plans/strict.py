@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import filled
 from daybook.functions.times import is_among, widen
 from daybook.model import source_table
-from daybook.operators import cleaning
-from daybook.operators.joins import broadcast_if_few
-from daybook.operators.merging import upsert, upsert_in_turn
+from daybook.plans.batch import Batch
 from daybook.plans.warehouse import Warehouse
-from daybook.session import side_by_side
-from daybook.sources.scratch import lasting_tables, materialize, measure, temporary_tables
+from daybook.sources.scratch import lasting_tables, measure, temporary_tables
 from daybook.sources.table import Source
 
 
+@temporary_tables()
 def load_all_or_nothing(source: Source, warehouse: Warehouse, table_name: str) -> DataFrame:
     """Load each source day as one batch, unless its clean rows have a null or repeated key.
 
@@ -24,50 +24,28 @@ def load_all_or_nothing(source: Source, warehouse: Warehouse, table_name: str) -
     made a day fail. Returns each day's counts and whether it was `committed`.
     """
     spec = source_table(table_name)
-    with temporary_tables():
-        dated = source.source(spec).read().where(filled(spec.time_column))
-        screened = cleaning.at_staging_precision(cleaning.screen_source(dated, spec), spec)
-        distinct = materialize(screened.groupBy("extract_day", "reason", *spec.columns).count())
-        clean, key = cleaning.accepted(distinct), ["extract_day", *spec.key]
-        conflicts, counted = measure(
-            clean.where(filled(*spec.key)).groupBy(key).count().where(F.col("count") > 1),
-            keys=F.count("*"),
-        )
-        with lasting_tables():
-            verdicts, found = measure(
-                _verdicts(distinct, conflicts, filled(*spec.key)),
-                read=F.collect_set("day"),
-                committed=F.collect_set(F.when(F.col("committed"), F.col("day"))),
-            )
-
-        staging, days = warehouse.staging(spec), widen(found["committed"], after=1)
-        admitted = clean.where(is_among(F.col("extract_day"), found["committed"]))
-        # Two days can only meet at midnight, where rounding carries the last rows of the first.
-        at_midnight = F.col(spec.time_column) == F.to_date(spec.time_column)
-        merged = upsert(staging.read(days), admitted.where(~at_midnight), spec).where(~at_midnight)
-        met = upsert_in_turn(
-            staging.read(days).where(at_midnight), admitted.where(at_midnight), spec, "extract_day"
-        )
-        repeated_keys = broadcast_if_few(conflicts.select(key), counted["keys"])
-        rejects = cleaning.reject_records(screened, repeated_keys, spec)
-        draft, _ = side_by_side(
-            warehouse.spark,
-            lambda: staging.draft(merged.unionByName(met)),
-            lambda: warehouse.rejects().of(spec).write(rejects, replacing=found["read"]),
+    dated = source.source(spec).read().where(filled(spec.time_column))
+    batch = Batch.from_source(dated, spec, day_by_day=True)
+    with lasting_tables():
+        verdicts, found = measure(
+            _verdicts(batch.checked),
+            read=F.collect_set("day"),
+            committed=F.collect_set(F.when(F.col("committed"), F.col("day"))),
         )
-        staging.commit(draft, replacing=days)
+    goes_on = filled("reason") | is_among(F.col("extract_day"), found["committed"])
+    # Rounding carries a day's last rows into the next one.
+    days = sorted(widen(found["committed"], after=1).intersection(batch.days))
+    replace(batch, checked=batch.checked.where(goes_on), days=days).load(warehouse, found["read"])
     return verdicts
 
 
-def _verdicts(distinct: DataFrame, conflicts: DataFrame, has_key: Column) -> DataFrame:
-    is_clean = F.isnull("reason")
-    counts = distinct.groupBy("extract_day").agg(
-        F.sum("count").alias("rows_read"),
-        F.sum(F.when(is_clean, 0).otherwise(F.col("count"))).alias("rows_rejected"),
-        F.count_if(is_clean).alias("rows_clean"),
-        F.count_if(is_clean & ~has_key).alias("null_key_rows"),
+def _verdicts(checked: DataFrame) -> DataFrame:
+    too_long = F.col("reason").eqNullSafe("length")
+    per_day = checked.groupBy(F.col("extract_day").alias("day")).agg(
+        F.sum("copies").alias("rows_read"),
+        F.sum(F.when(too_long, F.col("copies")).otherwise(0)).alias("rows_rejected"),
+        F.count_if(~too_long).alias("rows_clean"),
+        F.count_if(F.col("reason") == "null_key").alias("null_key_rows"),
+        F.count_if(F.col("reason") == "repeated_key").alias("repeated_key_rows"),
     )
-    repeated = conflicts.groupBy("extract_day").agg(F.sum("count").alias("repeated_key_rows"))
-    per_day = counts.join(repeated, "extract_day", "left").fillna({"repeated_key_rows": 0})
-    committed = F.col("null_key_rows") + F.col("repeated_key_rows") == 0
-    return per_day.withColumn("committed", committed).withColumnRenamed("extract_day", "day")
+    return per_day.withColumn("committed", F.expr("null_key_rows + repeated_key_rows = 0"))

@@ -51,6 +51,13 @@ class Warehouse:
         """Any further table that a job or stream keeps."""
         return DayTable(self.spark, f"{self.root}/derived/{spec.name}", spec)
 
+    def create_views(self) -> None:
+        """Let Spark SQL read the present versions of staging, the rejects and the mart by name."""
+        staged = {name: self.staging(spec) for name, spec in SOURCE_TABLES.items()}
+        published = {table.spec.name: table for table in (self.mart(), self.omissions())}
+        for name, table in {**staged, REJECTS.name: self.rejects(), **published}.items():
+            table.read().createOrReplaceTempView(name)
+
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream notes how far it has read. It belongs with the tables that it fills."""
         return f"{self.root}/checkpoints/{stream_name}"

@@ -18,6 +18,7 @@ from daybook.queries.setting import (
     empty_warehouse,
     working_copy,
 )
+from daybook.reports.landing import reject_summary
 from daybook.reports.source import control_totals, partition_summary
 from daybook.session import side_by_side
 from daybook.sources.snapshot import Snapshot
@@ -110,6 +111,19 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.rejects().read().drop("copies")
 
 
+def load_reject_summary(
+    spark: SparkSession, data_dir: str, logical_date: date = LOGICAL_DATE
+) -> DataFrame:
+    """Load a day's landed files of both tables; return how much was set aside, and why."""
+    export, warehouse = Snapshot(spark, data_dir), empty_warehouse(spark)
+    steps = (
+        partial(load.load_day, warehouse, name, logical_date, export.landing(spec))
+        for name, spec in SOURCE_TABLES.items()
+    )
+    side_by_side(spark, *steps)
+    return reject_summary(warehouse.rejects().read())
+
+
 def write_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw transactions by day; return what each partition holds."""
     archive = extract.archive_transactions(Snapshot(spark, data_dir), empty_warehouse(spark))

@@ -1,6 +1,7 @@
 """What the jobs that fill staging must leave, in DuckDB's SQL."""
 
 from daybook.queries.rules_sql import (
+    RATE_COLUMNS,
     RATE_LINES,
     SOURCE_WITHOUT_EMPTY_TEXT,
     TOO_LONG,
@@ -117,6 +118,28 @@ REJECTED_LINES = f"""
     SELECT 'currencies', file_name, line_no, extract_day, reason, line
     FROM {RATE_LINES} WHERE reason IS NOT NULL"""
 
+
+def _rejects_of(table: str, lines: str, columns: str, *key: str) -> str:
+    return f"""
+    SELECT '{table}' AS table_name, extract_day, reason, 1 AS copies FROM {lines}
+    UNION ALL
+    SELECT '{table}', extract_day,
+        CASE WHEN {" OR ".join(f"{name} IS NULL" for name in key)} THEN 'null_key'
+            WHEN count(*) OVER (PARTITION BY extract_day, {", ".join(key)}) > 1 THEN 'repeated_key'
+            END,
+        count(*)
+    FROM {rounded(lines, time=key[0])} WHERE reason IS NULL GROUP BY extract_day, {columns}"""
+
+
+_TRANSACTION_KEY = ("transaction_dt", "operation_id", "status")
+_RATE_KEY = ("date_update", "currency_code", "currency_code_with")
+
+LOAD_REJECT_SUMMARY = f"""
+    SELECT table_name, extract_day, reason, count(*) AS records, sum(copies)::BIGINT AS row_count
+    FROM ({_rejects_of("transactions", TRANSACTION_LINES, TRANSACTION_COLUMNS, *_TRANSACTION_KEY)}
+        UNION ALL {_rejects_of("currencies", RATE_LINES, RATE_COLUMNS, *_RATE_KEY)})
+    WHERE extract_day = '2022-10-15' AND reason IS NOT NULL GROUP BY ALL"""
+
 WRITE_DAY_PARTITIONS = """
     SELECT coalesce(transaction_dt::DATE, DATE '1900-01-01') AS day, count(*) AS row_count,
         count(DISTINCT operation_id) AS operations, sum(amount)::DECIMAL(38, 0) AS amount_sum,

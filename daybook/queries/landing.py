@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.model import CURRENCIES, TRANSACTIONS
 from daybook.operators.parsing import batch_rows, fields_by_header
-from daybook.reports.landing import completeness, duplicate_lines, pages
+from daybook.reports.landing import completeness, duplicate_lines, page_gaps, pages
 from daybook.sources.snapshot import Snapshot
 
 
@@ -39,3 +39,8 @@ def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per extract day, how many transactions the files lack or have over the source."""
     export = Snapshot(spark, data_dir)
     return completeness(export.landing(TRANSACTIONS), export.source(TRANSACTIONS), TRANSACTIONS)
+
+
+def landing_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per extract day, the transaction files that were landed and the pages that were lost."""
+    return page_gaps(Snapshot(spark, data_dir).landing(TRANSACTIONS).lines())

@@ -50,3 +50,13 @@ LANDING_COMPLETENESS = f"""
         (SELECT count(*) FROM missing WHERE day = extract_day) AS missing_rows,
         (SELECT count(*) FROM surplus WHERE day = extract_day) AS surplus_rows
     FROM (SELECT DISTINCT extract_day FROM csv_transactions)"""
+
+LANDING_PAGE_GAPS = """
+    SELECT extract_day, count(DISTINCT file_name) AS files,
+        count(*) FILTER (line_no > 1) AS records,
+        max(page) AS last_page, last_page + 1 - count(DISTINCT page) AS missing_pages,
+        files - count(*) FILTER (line_no = 1) AS files_without_header
+    FROM (
+        SELECT *, TRY_CAST(regexp_extract(file_name, '_([0-9]+)[.]csv$', 1) AS BIGINT) AS page
+        FROM csv_transactions)
+    GROUP BY extract_day"""

@@ -82,3 +82,9 @@ def rate_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def rate_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's quotes beside the rates that the dollar quotes imply."""
     return mart.cross_rates(Snapshot(spark, data_dir).staged_rates)
+
+
+def rate_jump_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dollar rates that look like slips of the decimal point, and what they do to the totals."""
+    export = Snapshot(spark, data_dir)
+    return mart.rate_jumps(export.staged_transactions, export.staged_rates)

@@ -177,3 +177,15 @@ RATE_CROSS_CHECK = f"""
     FROM quotes
     JOIN worth AS priced ON priced.day = quotes.day AND priced.code = currency_code
     JOIN worth AS unit ON unit.day = quotes.day AND unit.code = currency_code_with"""
+
+RATE_JUMP_EXPOSURE = f"""
+    WITH rates AS (
+        SELECT day, currency_code, rate, quantile_disc(rate, 0.5) OVER (
+            PARTITION BY currency_code ORDER BY day
+            RANGE BETWEEN INTERVAL 3 DAY PRECEDING AND INTERVAL 3 DAY FOLLOWING) AS usual_rate
+        FROM {CLOSING_QUOTES} WHERE currency_code_with = 420)
+    SELECT rates.*, coalesce(sum(amount), 0)::DECIMAL(38, 0) AS net_amount,
+        net_amount * (rate - usual_rate) AS usd_at_stake
+    FROM rates LEFT JOIN {settled()} USING (day, currency_code)
+    WHERE greatest(rate, usual_rate) > 2 * least(rate, usual_rate)
+    GROUP BY rates.day, rates.currency_code, rate, usual_rate"""

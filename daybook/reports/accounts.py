@@ -11,7 +11,7 @@ from daybook.functions.payments import day, has_status, is_real_payment
 from daybook.model import DONE
 from daybook.operators.rates import DAY_AND_CURRENCY, last_of_each_day, with_every_rate
 from daybook.operators.settlement import (
-    charged_back_operations,
+    never_charged_back,
     settled_with_day_and_currency,
     with_charged_back,
 )
@@ -96,7 +96,7 @@ def daily_positions(transactions: DataFrame) -> DataFrame:
         transactions.where(has_status(DONE) & filled("transaction_dt", "currency_code", "amount"))
         .withColumn("account", owner)
         .where(F.col("account") > 0)
-        .join(charged_back_operations(transactions), "operation_id", "left_anti")
+        .transform(never_charged_back, transactions)
         .groupBy("account", "currency_code", day())
         .agg(F.count("*").alias("row_count"), total("amount").alias("net_amount"))
     )

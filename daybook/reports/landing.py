@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import filled
 from daybook.model import PAGE_ROWS, TableSpec
-from daybook.operators.cleaning import accepted, at_staging_precision, without_empty_text
+from daybook.operators.cleaning import without_empty_text
 from daybook.operators.groups import Groups
-from daybook.operators.parsing import typed_lines
+from daybook.operators.parsing import sound_lines, typed_lines
 from daybook.sources.landing import Landing
-from daybook.sources.scratch import materialize
 from daybook.sources.table import ReadsByDay, day_rows
 
 
@@ -24,7 +25,7 @@ def pages(rows: DataFrame, spec: TableSpec, page_rows: int = PAGE_ROWS) -> DataF
     time = spec.time_column
     dated = rows.where(filled(time)).withColumn("extract_day", F.to_date(time))
     order = [time, *spec.columns_outside((time,))]
-    numbered = Groups.of(dated, "extract_day").in_order(dated, *order).rows
+    numbered = Groups.of(dated, "extract_day").in_order(*order).rows
     return numbered.selectExpr(
         "extract_day",
         f"(place - 1) div {page_rows} AS page_no",
@@ -35,11 +36,9 @@ def pages(rows: DataFrame, spec: TableSpec, page_rows: int = PAGE_ROWS) -> DataF
 
 def duplicate_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """The lines that a load drops as copies, each with the first copy of its extract day."""
-    rows = at_staging_precision(accepted(typed_lines(lines, spec)), spec)
-    parsed_once = materialize(rows.drop("line", "reason"))
     copies = (
-        Groups.of(parsed_once, *spec.columns, "extract_day")
-        .in_order(parsed_once, "file_name", "line_no")
+        Groups.of(lines, *spec.columns, "extract_day", prepare=partial(sound_lines, spec=spec))
+        .in_order("file_name", "line_no")
         .with_first(kept_file=F.col("file_name"), kept_line=F.col("line_no"))
     )
     later = copies.rows.withColumnRenamed("place", "copy_no").where(F.col("copy_no") > 1)
@@ -83,3 +82,22 @@ def reject_summary(rejects: DataFrame) -> DataFrame:
     return rejects.groupBy("table_name", "extract_day", "reason").agg(
         F.count("*").alias("records"), F.sum("copies").alias("row_count")
     )
+
+
+def page_gaps(lines: DataFrame) -> DataFrame:
+    """Per extract day, the pages that are missing below the last one that was landed.
+
+    Pages count from 0. This finds lost files from their names alone, without asking the source.
+    """
+    page = F.regexp_extract("file_name", r"_(\d+)\.csv$", 1).try_cast("int").cast("bigint")
+    files = lines.groupBy("extract_day", "file_name").agg(
+        F.count_if(F.col("line_no") > 1).alias("records"),
+        F.bool_or(F.col("line_no") == 1).alias("has_header"),
+    )
+    return files.groupBy("extract_day").agg(
+        F.count("*").alias("files"),
+        F.sum("records").alias("records"),
+        F.max(page).alias("last_page"),
+        (F.max(page) + 1 - F.count_distinct(page)).alias("missing_pages"),
+        F.count_if(~F.col("has_header")).alias("files_without_header"),
+    )

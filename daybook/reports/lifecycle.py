@@ -36,6 +36,11 @@ def _event_rows(transactions: DataFrame) -> DataFrame:
     return usable.select("operation_id", "transaction_dt", stage)
 
 
+def _events(transactions: DataFrame) -> Groups:
+    by_operation = Groups.of(_event_rows(transactions), "operation_id")
+    return by_operation.transform(lambda rows: rows.distinct())
+
+
 def _summarise(events: DataFrame, *key: Column | str) -> DataFrame:
     """Per key: `first_dt`, `events`, the last `status` and `status_dt`, and `last_<status>`."""
     last_times = [
@@ -54,7 +59,8 @@ def _summarise(events: DataFrame, *key: Column | str) -> DataFrame:
 
 def current_status(transactions: DataFrame) -> DataFrame:
     """One row per operation: where it stands, since when, and what it has been through."""
-    return _summarise(_event_rows(transactions).distinct(), "operation_id").select(
+    operations = _events(transactions).transform(lambda events: _summarise(events, "operation_id"))
+    return operations.rows.select(
         "operation_id",
         "status",
         "status_dt",
@@ -67,17 +73,15 @@ def current_status(transactions: DataFrame) -> DataFrame:
 
 def status_history(transactions: DataFrame) -> DataFrame:
     """One row per spell in which an operation kept a status, valid until its next spell starts."""
-    rows = _event_rows(transactions)
-    operations = Groups.of(rows, "operation_id")
-    events = operations.in_order(rows, *_EVENT_ORDER, distinct=True)
-    changes = events.with_previous(before=F.col("stage")).rows.where(
-        ~F.col("stage").eqNullSafe(F.col("before"))
-    )
-    starts = changes.select(
-        *rows.columns, (F.col("group_rows") - F.col("place") + 1).alias("events_left")
-    )
-    spells = operations.in_order(starts, *_EVENT_ORDER).with_next(
-        valid_to=F.col("transaction_dt"), left_after=F.col("events_left")
+    starts_spell = ~F.col("stage").eqNullSafe(F.col("before"))
+    start = ("operation_id", *_EVENT_ORDER, "group_rows - place + 1 AS events_left")
+    spells = (
+        _events(transactions)
+        .in_order(*_EVENT_ORDER)
+        .with_previous(before=F.col("stage"))
+        .transform(lambda events: events.where(starts_spell).selectExpr(*start))
+        .in_order(*_EVENT_ORDER)
+        .with_next(valid_to=F.col("transaction_dt"), left_after=F.col("events_left"))
     )
     return spells.rows.select(
         "operation_id",
@@ -91,10 +95,9 @@ def status_history(transactions: DataFrame) -> DataFrame:
 
 def transitions(transactions: DataFrame) -> DataFrame:
     """Per day, the moves from one status to the next and how long they took."""
-    rows = _event_rows(transactions)
     events = (
-        Groups.of(rows, "operation_id")
-        .in_order(rows, *_EVENT_ORDER, distinct=True)
+        _events(transactions)
+        .in_order(*_EVENT_ORDER)
         .with_previous(before=F.col("stage"), since=F.col("transaction_dt"))
     )
     took = seconds_between("since", "transaction_dt")
@@ -121,15 +124,12 @@ def settlement_times(transactions: DataFrame) -> DataFrame:
     rows = transactions.where(has_status(QUEUED, DONE) & filled(*pair, "transaction_dt")).select(
         *pair, time, has_status(DONE).alias("is_done")
     )
-    started = Groups.of(rows, *pair).with_totals(
-        rows, start=F.min(F.when(~F.col("is_done"), time))
-    )
+    started = Groups.of(rows, *pair).with_totals(start=F.min(F.when(~F.col("is_done"), time)))
     end = F.min(F.when(F.col("is_done") & (time >= F.col("start")), time))
+    took = seconds_between("start", end).alias("seconds")
+    pairs = started.transform(lambda part: part.groupBy(*pair, "start").agg(took)).rows
     durations = materialize(
-        started.where(filled("start"))
-        .groupBy(*pair, "start")
-        .agg(seconds_between("start", end).alias("seconds"))
-        .select(F.to_date("start").alias("day"), "transaction_type", "seconds")
+        pairs.where(filled("start")).selectExpr("date(start) AS day", "transaction_type", "seconds")
     )
     group = ("day", "transaction_type")
     counts = durations.groupBy(*group).agg(

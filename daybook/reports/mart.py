@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import filled, holds
@@ -15,7 +15,7 @@ from daybook.functions.payments import (
     has_type,
 )
 from daybook.model import CHARGEBACK, DOLLAR, DONE, MART_TYPES
-from daybook.operators.joins import per_key
+from daybook.operators.joins import look_up
 from daybook.operators.metrics import mart_rows, metric_groups
 from daybook.operators.rates import (
     DAY_AND_CURRENCY,
@@ -29,6 +29,8 @@ from daybook.sources.table import ReadsByDay, days_of
 
 # A quote is suspect if it misses its implied rate by more than this.
 TOLERATED_PERCENT = 5
+# A rate has jumped if it is more than this many times above or below its usual level.
+JUMP_FACTOR = 2
 
 
 def drift(published: DataFrame, transactions: ReadsByDay, rates: DataFrame) -> DataFrame:
@@ -54,18 +56,16 @@ def drift(published: DataFrame, transactions: ReadsByDay, rates: DataFrame) -> D
 
 def late_chargebacks(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     """Per day and currency, what counted when the day closed and how much was withdrawn later."""
-    cancelled = per_key(
-        transactions.where(has_status(CHARGEBACK)),
-        ["operation_id"],
-        cancelled_on=F.min(F.to_date("transaction_dt")),
-        undated=F.bool_or(F.isnull("transaction_dt")),
+    chargebacks = transactions.where(has_status(CHARGEBACK))
+    cancelled = chargebacks.groupBy("operation_id").agg(
+        F.min(F.to_date("transaction_dt")).alias("cancelled_on"),
+        F.bool_or(F.isnull("transaction_dt")).alias("undated"),
     )
     candidates = transactions.where(counts_for_mart() & filled("transaction_dt", "currency_code"))
     withdrawn = filled("undated")
     came_later = ~F.col("undated") & (F.col("cancelled_on") > F.col("day"))
     per_operation = (
-        candidates.select("*", day())
-        .join(cancelled, "operation_id", "left")
+        look_up(candidates.select("*", day()), cancelled, ["operation_id"])
         .where(~withdrawn | came_later)
         .groupBy(*DAY_AND_CURRENCY, "operation_id", withdrawn.alias("withdrawn"))
         .agg(total("amount").alias("amount"))
@@ -123,6 +123,30 @@ def rate_coverage(transactions: DataFrame, rates: DataFrame) -> DataFrame:
     return covered.withColumn("verdict", verdict).drop("rate")
 
 
+def rate_jumps(transactions: DataFrame, rates: DataFrame) -> DataFrame:
+    """The closing dollar rates that are far from those around them, and the money that they bend.
+
+    `usual_rate` is the currency's middle rate within three days either way. `usd_at_stake`
+    is how much the day's settled `net_amount` is worth more at its own rate than at the usual one.
+    """
+    around = Window.partitionBy("currency_code").orderBy(F.unix_date("day")).rangeBetween(-3, 3)
+    rate, usual = F.col("rate"), F.col("usual_rate")
+    jumps = (
+        closing_quotes(rates)
+        .where(F.col("currency_code_with") == DOLLAR)
+        .withColumn("week", F.sort_array(F.collect_list("rate").over(around)))
+        .selectExpr(*DAY_AND_CURRENCY, "rate", "week[int((size(week) - 1) / 2)] AS usual_rate")
+        .where((rate > usual * JUMP_FACTOR) | (usual > rate * JUMP_FACTOR))
+    )
+    payments = settled_with_day_and_currency(transactions).groupBy(DAY_AND_CURRENCY)
+    totals = payments.agg(total("amount").alias("net_amount"))
+    return (
+        jumps.join(totals, DAY_AND_CURRENCY, "left")
+        .withColumn("net_amount", or_zero("net_amount"))
+        .withColumn("usd_at_stake", convert("net_amount", rate - usual))
+    )
+
+
 def cross_rates(rates: DataFrame) -> DataFrame:
     """Compare each pair's closing rate with the one implied by its two currencies' dollar rates."""
     quotes = closing_quotes(rates)

@@ -33,7 +33,7 @@ def transfer_legs(transactions: DataFrame) -> DataFrame:
     )
     alike = ("day", "family", *_PARTIES, "abs_amount")
     numbered = Groups.of(legs, *_PARTIES, "abs_amount", "day", "family", "outgoing")
-    pairs = numbered.in_order(legs, *_ORDER).rows.groupBy(*alike, F.col("place").alias("pair_no"))
+    pairs = numbered.in_order(*_ORDER).rows.groupBy(*alike, F.col("place").alias("pair_no"))
     return pairs.agg(
         F.max(F.when(F.col("outgoing"), F.col("operation_id"))).alias("outgoing_id"),
         F.max(F.when(~F.col("outgoing"), F.col("operation_id"))).alias("incoming_id"),
@@ -47,7 +47,7 @@ def double_charges(transactions: DataFrame, within_seconds: int = 120) -> DataFr
     payments = transactions.where(usable).select(*alike, *_ORDER)
     in_turn = (
         Groups.of(payments, *alike)
-        .in_order(payments, *_ORDER)
+        .in_order(*_ORDER)
         .with_previous(previous_id=F.col("operation_id"), previous_dt=F.col("transaction_dt"))
     )
     soon = F.col("transaction_dt") - F.col("previous_dt") <= seconds(within_seconds)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import RLock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_changing_settings = RLock()
+
 
 def build_session(name: str = "daybook") -> SparkSession:
     """Get a session with the adaptive features that split hot days and hot join keys.
@@ -31,14 +34,15 @@ def build_session(name: str = "daybook") -> SparkSession:
 @contextmanager
 def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Inside the block, apply those of the settings that the session does not set itself."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _changing_settings:
+        missing = [name for name in settings if spark.conf.get(name, None) is None]
         for name in missing:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in missing:
+                spark.conf.unset(name)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:

@@ -83,15 +83,14 @@ def _whole_sessions_near(
     batch: MicroBatch, events: DayTable, overnight: DayTable
 ) -> tuple[DataFrame, set[date]]:
     """All events of the sessions that the batch may have changed, and the days that they cover."""
-    near, accounts = widen(batch.days, before=1, after=1), batch.keys(_ACCOUNT)
-    rows = events.read(near).join(accounts, _ACCOUNT, "left_semi")
+    near = widen(batch.days, before=1, after=1)
+    rows = batch.narrow(events.read(near), _ACCOUNT)
     if not overnight.days:
         return rows, near
     covered = F.sequence(F.to_date("first_dt"), F.to_date("last_dt"))
     tails, found = measure(
-        overnight.read()
+        batch.narrow(overnight.read(), _ACCOUNT)
         .where(F.arrays_overlap(covered, date_array(near)))
-        .join(accounts, _ACCOUNT, "left_semi")
         .withColumn("day", F.explode(F.array_except(covered, date_array(near)))),
         days=F.collect_set("day"),
     )

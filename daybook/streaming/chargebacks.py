@@ -56,7 +56,7 @@ def match_chargebacks(
         batch.add_unseen_to(events)
         nearby = _times_of(CHARGEBACK, events.read(widen(batch.days, after=DISPUTE_DAYS)))
         touched, found = measure(
-            nearby.join(batch.keys("operation_id"), "operation_id", "left_semi"),
+            batch.narrow(nearby, "operation_id"),
             days=F.collect_set(partition_day("chargeback_dt")),
         )
         settlements = _times_of(DONE, events.read(widen(found["days"], before=DISPUTE_DAYS)))

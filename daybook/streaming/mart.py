@@ -29,14 +29,15 @@ def publish_continuously(
 
     def fold(batch: MicroBatch) -> None:
         ledger = warehouse.derived(_LEDGER)
-        if ledger.progress.get("micro_batch") != batch.number:
-            ledger.append(batch.rows, progress={"micro_batch": batch.number})
+        if not batch.is_in(ledger):
+            ledger.append(batch.rows, progress=batch.mark)
         groups = metric_groups(settled(ledger.read(batch.days)), rates.read(batch.days))
         replace_days(warehouse, groups, batch.days)
 
     payments = staged.where(counts_for_mart())
     entries = payments.unionByName(_backdated_chargebacks(staged), allowMissingColumns=True)
-    return start(warehouse, GLOBAL_METRICS.name, entries, "transaction_dt", fold, every)
+    name = GLOBAL_METRICS.name
+    return start(warehouse, name, entries, "transaction_dt", fold, every, compute_once=True)
 
 
 def _backdated_chargebacks(staged: DataFrame) -> DataFrame:

@@ -49,7 +49,8 @@ def raise_overdue(
         _watch(watch_list, changed)
         _publish(warehouse.derived(OVERDUE_OPERATIONS), watch_list, changed)
 
-    return start(warehouse, OVERDUE_OPERATIONS.name, _operations(transactions), "day", fold, every)
+    name, operations = OVERDUE_OPERATIONS.name, _operations(transactions)
+    return start(warehouse, name, operations, "day", fold, every, compute_once=True)
 
 
 def _operations(transactions: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def _operations(transactions: DataFrame) -> DataFrame:
             F.min(time).alias("first_dt"),
             F.min(F.when(has_status(BLOCKED, DONE, CHARGEBACK), time)).alias("outcome_dt"),
             F.max(time).alias("last_dt"),
-            F.collect_set(partition_day(time)).alias("day"),
+            F.collect_set(partition_day("transaction_dt")).alias("day"),
         )
         .withColumn("day", F.explode("day"))
     )
@@ -73,8 +74,7 @@ def _watch(watch_list: DayTable, changed: MicroBatch) -> None:
     listed = changed.rows.withColumn("state", state).where(
         filled("state") & (F.col("day") == partition_day("first_dt"))
     )
-    stored = watch_list.read(changed.days)
-    kept = stored.join(changed.keys("operation_id"), "operation_id", "left_anti")
+    kept = watch_list.read(changed.days).join(changed.rows, "operation_id", "left_anti")
     watch_list.write(kept.unionByName(listed.select(kept.columns)), replacing=changed.days)
 
 

@@ -48,4 +48,4 @@ def track_rates(warehouse: Warehouse, rates: DataFrame, every: str | None = None
         current = warehouse.derived(spec)
         current.replace_all(upsert(current.read(), changed.rows, spec))
 
-    return start(warehouse, spec.name, pairs, spec.time_column, fold, every)
+    return start(warehouse, spec.name, pairs, spec.time_column, fold, every, compute_once=True)

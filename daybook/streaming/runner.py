@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.functions.columns import all_of
+from daybook.functions.columns import all_of, named
 from daybook.functions.times import partition_day
-from daybook.operators.joins import BROADCAST_ROWS, broadcast_if_few, per_key
+from daybook.operators.joins import BROADCAST_ROWS
 from daybook.plans.warehouse import Warehouse
 from daybook.session import defaults
 from daybook.sources.scratch import measure, temporary_tables
@@ -33,25 +33,35 @@ _STATE_SETTINGS = {
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """The rows of one trigger, computed once, and the `days` that they fall on."""
+    """The rows of one trigger, and the `days` that they fall on."""
 
     number: int
     rows: DataFrame
     row_count: int
     days: list[date]
 
-    def keys(self, *key: str) -> DataFrame:
-        """The distinct values of some columns, ready to look stored rows up by."""
-        return broadcast_if_few(per_key(self.rows, key), self.row_count)
+    @property
+    def mark(self) -> dict[str, int]:
+        """The progress note for a table to which a replay would add the batch a second time."""
+        return {"micro_batch": self.number}
+
+    def is_in(self, table: DayTable) -> bool:
+        return self.mark.items() <= table.progress.items()
+
+    def narrow(self, stored: DataFrame, *key: str) -> DataFrame:
+        """At least the stored rows that agree with some row of the batch in the given columns.
+
+        A small batch thus does not shuffle whole days. A large one touches most of them anyway.
+        """
+        if self.row_count > BROADCAST_ROWS:
+            return stored
+        hashes = F.broadcast(self.rows.select(F.xxhash64(*key).alias("hash")))
+        return stored.join(hashes, F.xxhash64(*key) == F.col("hash"), "left_semi")
 
     def add_unseen_to(self, table: DayTable) -> None:
         """Append the distinct rows that the table does not hold yet; nulls equal nulls."""
         names = table.spec.columns
-        offered, stored = self.rows.select(names), table.read(self.days)
-        if self.row_count <= BROADCAST_ROWS:
-            # Only stored rows that a small batch may repeat are shuffled, not its whole days.
-            hashes = F.broadcast(offered.select(F.xxhash64(*names).alias("hash")))
-            stored = stored.join(hashes, F.xxhash64(*names) == F.col("hash"), "left_semi")
+        offered, stored = self.rows.select(names), self.narrow(table.read(self.days), *names)
         same = all_of(F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in names)
         table.append(offered.distinct().alias("new").join(stored.alias("old"), same, "left_anti"))
 
@@ -63,16 +73,21 @@ def start(
     time_column: str,
     fold: Callable[[MicroBatch], None],
     every: str | None = None,
+    compute_once: bool = False,
 ) -> StreamingQuery:
     """Fold each micro-batch into the warehouse, resuming where the stream of this name stopped.
 
-    It looks for new rows at an interval such as '5 minutes', or else ends with its backlog.
+    It looks for new rows at an interval such as '5 minutes', or else ends with its backlog. One
+    that keeps state or parses lines must `compute_once`; others are cheaper to read twice.
     """
 
     @temporary_tables()
     def fold_rows(rows: DataFrame, number: int) -> None:
-        days = F.collect_set(partition_day(time_column))
-        rows, found = measure(rows, warehouse.spark, count=F.count("*"), days=days)
+        figures = {"count": F.count("*"), "days": F.collect_set(partition_day(time_column))}
+        if compute_once:
+            rows, found = measure(rows, warehouse.spark, **figures)
+        else:
+            found = rows.agg(*named(figures)).first()
         if found["count"]:
             fold(MicroBatch(number, rows, found["count"], sorted(found["days"])))
 

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.functions.columns import filled
 from daybook.functions.times import partition_day
 from daybook.model import TableSpec, source_table
 from daybook.operators import cleaning
-from daybook.operators.joins import broadcast_if_few
-from daybook.operators.parsing import typed_lines
+from daybook.operators.parsing import screen_lines
 from daybook.plans.warehouse import Warehouse
 from daybook.session import side_by_side
 from daybook.sources.scratch import measure
@@ -24,59 +25,54 @@ def load_continuously(
 ) -> StreamingQuery:
     """Load the whole stream as if it were one batch.
 
-    When different rows claim a key, however far apart they arrive, all of them are rejected: the
-    one that was already staged leaves again, and the key stays barred.
+    When different rows claim a key, however far apart they arrive, all of them are rejected and the
+    one that was staged leaves again. They are kept as *contested*, so that the key stays barred.
     """
     spec = source_table(table_name)
-    screened = cleaning.origin_of_rejects_only(typed_lines(lines, spec))
-    rows = cleaning.at_staging_precision(screened, spec)
+    name, screened = f"load_{spec.name}", screen_lines(lines, spec)
     fold = partial(_fold, warehouse, spec)
-    return start(warehouse, f"load_{spec.name}", rows, spec.time_column, fold, every)
+    return start(warehouse, name, screened, spec.time_column, fold, every, compute_once=True)
 
 
 def _fold(warehouse: Warehouse, spec: TableSpec, batch: MicroBatch) -> None:
     staging, rejects = warehouse.staging(spec), warehouse.rejects().of(spec)
-    barred, key = warehouse.derived(_barred_keys(spec)), list(spec.key)
-
-    claims = _claims(batch, staging.read(batch.days), barred.read(batch.days), spec)
-    withdrawn = F.when(F.col("conflict") & F.col("staged"), partition_day(spec.time_column))
-    claims, found = measure(claims, conflicts=F.count_if("conflict"), days=F.collect_set(withdrawn))
-    conflicts = broadcast_if_few(claims.where("conflict").select(key), found["conflicts"])
+    contested = warehouse.derived(replace(spec, name=f"contested_{spec.name}", key=()))
 
+    leaves = F.col("staged") & filled("reason")
+    checked, found = measure(
+        _check_against(staging.read(batch.days), contested.read(batch.days), batch, spec),
+        days=F.collect_set(F.when(leaves, partition_day(spec.time_column))),
+    )
     # Only days that lose a row are rewritten; all others are appended to.
-    losing = staging.read(found["days"])
-    admitted = claims.where("NOT (conflict OR staged)").select(spec.columns)
-    screened = batch.rows.unionByName(cleaning.screen_source(losing, spec))
-    new_rows, new_keys, new_rejects = side_by_side(
+    staying = staging.read(found["days"]).join(checked.where(leaves), list(spec.key), "left_anti")
+    admitted = cleaning.accepted(checked).where("NOT staged").select(spec.columns)
+    unrecorded = checked.withColumn("copies", F.expr("copies - contested")).where("copies > 0")
+    new_rows, new_contested, new_rejects = side_by_side(
         warehouse.spark,
-        partial(staging.draft, admitted.unionByName(losing.join(conflicts, key, "left_anti"))),
-        partial(barred.draft, claims.where("conflict AND NOT barred")),
-        partial(rejects.draft, cleaning.reject_records(screened, conflicts, spec)),
+        partial(staging.draft, admitted.unionByName(staying)),
+        partial(contested.draft, checked.where("reason = 'repeated_key' AND contested = 0")),
+        partial(rejects.draft, cleaning.reject_records(unrecorded, spec)),
     )
     # In this order, a replay after any of the commits still sees what the later ones need.
-    if rejects.progress.get("micro_batch") != batch.number:
-        rejects.commit(new_rejects, replacing=(), progress={"micro_batch": batch.number})
-    barred.commit(new_keys, replacing=())
+    if not batch.is_in(rejects):
+        rejects.commit(new_rejects, replacing=(), progress=batch.mark)
+    contested.commit(new_contested, replacing=())
     staging.commit(new_rows, replacing=found["days"])
-    for table in (rejects, barred, staging):
+    for table in (rejects, contested, staging):
         table.compact()
 
 
-def _claims(batch: MicroBatch, staged: DataFrame, barred: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row per key of the batch: whether it is in `conflict`, and was `staged` or `barred`."""
-    known = staged.withColumn("held", F.lit("staged")).unionByName(
-        barred.withColumn("held", F.lit("barred")), allowMissingColumns=True
+def _check_against(
+    staged: DataFrame, contested: DataFrame, batch: MicroBatch, spec: TableSpec
+) -> DataFrame:
+    """Check the batch's key together with the earlier rows, noting where each row is held."""
+    earlier = staged.withColumn("held", F.lit("staged")).unionByName(
+        contested.withColumn("held", F.lit("contested"))
     )
-    rivals = known.join(batch.keys(*spec.key), list(spec.key), "left_semi")
-    claims = cleaning.one_row_per_key(
-        cleaning.accepted(batch.rows).unionByName(rivals, allowMissingColumns=True),
+    rivals = cleaning.screen_source(batch.narrow(earlier, *spec.key), spec)
+    return cleaning.check_key(
+        batch.rows.unionByName(rivals, allowMissingColumns=True),
         spec,
         staged=F.bool_or(F.col("held").eqNullSafe("staged")),
-        barred=F.bool_or(F.col("held").eqNullSafe("barred")),
+        contested=F.count_if(F.col("held") == "contested"),
     )
-    return claims.withColumn("conflict", F.col("conflict") | F.col("barred"))
-
-
-def _barred_keys(spec: TableSpec) -> TableSpec:
-    types = {name: spec.types[name] for name in spec.key}
-    return TableSpec(f"barred_keys_of_{spec.name}", types, spec.time_column, key=spec.key)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions import records, times
 from daybook.functions.money import magnitude, total
+from daybook.model import TRANSACTIONS
 from tests.awkward import TEXTS
 from tests.builders import DAY, at, frame, payment, record
 
@@ -38,7 +39,8 @@ def test_times_round_half_up_whatever_the_zone(spark):
         # The session's zone skips this hour.
         "2022-10-02 02:30:00.2": "2022-10-02 02:30:00",
     }
-    found = evaluate(spark, lambda text: times.round_to_second(text.cast("timestamp_ntz")), rounded)
+    rows = frame(spark, [payment("op", time) for time in rounded])
+    found = [row[0] for row in rows.select(times.round_to_second("transaction_dt")).collect()]
     assert found == [at(time) for time in rounded.values()]
 
 
@@ -67,8 +69,9 @@ def test_fields_come_back_as_the_standard_library_wrote_them(spark):
 
 
 def test_records_are_written_as_the_standard_library_writes_them(spark):
-    found = evaluate(spark, lambda text: records.join_fields([text, text]), [*TEXTS, None])
-    assert found == [record([text, text]) for text in [*TEXTS, None]]
+    rows = [payment(text, country=text, amount=None) for text in [*TEXTS, None]]
+    found = frame(spark, rows).select(records.join_fields(TRANSACTIONS.types)).collect()
+    assert [row[0] for row in found] == [record(row) for row in rows]
 
 
 def test_broken_quoting_gives_no_fields(spark):

@@ -36,8 +36,8 @@ def rows(spark):
 
 def test_places_and_neighbours_follow_the_order(rows):
     groups, amount = Groups.of(rows, "operation_id"), F.col("amount")
-    assert len(groups.large) == 2
-    ordered = groups.in_order(rows, "amount")
+    assert_same_rows(groups.large.select("operation_id").distinct(), [("hot",), (None,)])
+    ordered = groups.in_order("amount")
     found = ordered.with_previous(before=amount).with_next(after=amount).with_first(first=amount)
     expected = []
     for key, amounts in AMOUNTS.items():
@@ -50,7 +50,7 @@ def test_places_and_neighbours_follow_the_order(rows):
 
 
 def test_every_row_gets_its_groups_total(rows):
-    found = Groups.of(rows, "operation_id").with_totals(rows, total=F.sum("amount"))
+    found = Groups.of(rows, "operation_id").with_totals(total=F.sum("amount")).rows
     expected = [(key, amount, sum(AMOUNTS[key])) for key in AMOUNTS for amount in AMOUNTS[key]]
     assert_same_rows(found, expected)
 
