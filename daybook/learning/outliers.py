@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.columns import filled
+from daybook.functions.columns import any_of, filled
 from daybook.learning.examples import done_operations
 
 # A size is judged against at least this many other operations of the payer in that currency.
@@ -39,20 +39,20 @@ def unusual_operations(transactions: DataFrame) -> DataFrame:
         _share_among_others("currency_code").alias("currency_share"),
         _share_among_others("country").alias("country_share"),
     )
-    # Each is the negative logarithm of a likelihood, so they can be added up.
-    score = F.col("size_score")
-    surprises = {
-        "large_amount": F.when(score >= LARGE_SCORE, score * score / 2),
-        "rare_currency": F.when(F.col("currency_share") <= RARE_SHARE, -F.log("currency_share")),
-        "rare_country": F.when(F.col("country_share") <= RARE_SHARE, -F.log("country_share")),
+    score, currency, country = map(F.col, ("size_score", "currency_share", "country_share"))
+    flags = {
+        "large_amount": score >= LARGE_SCORE,
+        "rare_currency": currency <= RARE_SHARE,
+        "rare_country": country <= RARE_SHARE,
     }
-    reasons = (F.when(surprise.isNotNull(), name) for name, surprise in surprises.items())
-    return compared.withColumns(
+    # Each is the negative logarithm of a likelihood, so they can be added up.
+    surprises = score * score / 2, -F.log(currency), -F.log(country)
+    return compared.where(any_of(flags.values())).withColumns(
         {
-            "reasons": F.concat_ws(",", *reasons),
-            "surprise": sum(map(F.zeroifnull, surprises.values())),
+            "reasons": F.concat_ws(",", *(F.when(flag, name) for name, flag in flags.items())),
+            "surprise": sum(F.when(*case).otherwise(0) for case in zip(flags.values(), surprises)),
         }
-    ).where(F.col("reasons") != "")
+    )
 
 
 def _habits(operations: DataFrame) -> DataFrame:

@@ -14,8 +14,7 @@ from daybook.functions.payments import day, has_status
 from daybook.functions.times import date_array, seconds_between
 from daybook.model import CHARGEBACK, DONE, IN_PROGRESS, QUEUED, STATUSES
 from daybook.operators.groups import Groups, exact_percentiles
-from daybook.sources.scratch import materialize
-from daybook.sources.table import days_of
+from daybook.sources.scratch import materialize, measure
 
 _EVENT_ORDER = ("transaction_dt", "stage")
 _PERCENTILES = {"p50_seconds": 50, "p95_seconds": 95, "p99_seconds": 99}
@@ -160,8 +159,9 @@ def backlog(transactions: DataFrame) -> DataFrame:
         F.count_if(is_open & (F.to_date("first_dt") == F.col("day"))).alias("new"),
         F.min(F.when(is_open, F.col("first_dt"))).alias("oldest"),
     )
+    waits, found = measure(waits, days=F.collect_set("since"))
     days_waited = F.filter(
-        date_array(days_of(rows, "transaction_dt")),
+        date_array(found["days"]),
         lambda listed: (listed >= F.col("since")) & ~holds(listed >= F.col("until")),
     )
     new_that_day = F.when(F.col("day") == F.col("since"), F.col("new")).otherwise(0)

@@ -28,6 +28,11 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name that matches a pattern, without fetching all the others."""
+        matches = self._files.globStatus(self._path_type(self._location, pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path_type(self._location, name))
         try:

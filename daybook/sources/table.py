@@ -80,7 +80,7 @@ class DayFolders:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark, self.path, self.spec = spark, path.rstrip("/"), spec
         self._versions = Folder(spark, f"{self.path}/_versions")
-        latest = max(self._versions.names(), default=None)
+        latest = self._versions.last_name("[0-9]*.json")
         state = json.loads(self._versions.read_text(latest)) if latest else {}
         self._version: int = state.get("version", 0)
         self._writes: dict[str, list[str]] = state.get("days", {})
