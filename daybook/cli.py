@@ -28,8 +28,7 @@ _SHOWN_ROWS = 100
 
 def run_day(warehouse: Warehouse, args: Namespace) -> None:
     """Import a day of both tables and publish it in the mart."""
-    counts = flows.run_day(_source(warehouse, args), warehouse, args.date, args.file_rows)
-    _deliver(imports.counts_frame(warehouse.spark, counts))
+    flows.run_day(_source(warehouse, args), warehouse, args.date, args.file_rows)
 
 
 def extract_day(warehouse: Warehouse, args: Namespace) -> None:
@@ -91,6 +90,11 @@ def rejects(warehouse: Warehouse, args: Namespace) -> None:
     _deliver(reject_summary(warehouse.rejects().read()).orderBy("extract_day", ascending=False))
 
 
+def superseded(warehouse: Warehouse, args: Namespace) -> None:
+    """List the folders that no table uses any more. Nothing is removed."""
+    print(*warehouse.superseded(), sep="\n")
+
+
 def monitor(warehouse: Warehouse, args: Namespace) -> None:
     """Follow a growing export of the source: rates, traffic, chargebacks, overdue and bursts."""
     export = Snapshot(warehouse.spark, args.export)
@@ -172,6 +176,7 @@ def _parser() -> ArgumentParser:
     command(catch_up, root, source, table)
     command(rebuild, root, source)
     command(rejects, root)
+    command(superseded, root)
     command(monitor, root, export, every)
     command(sql, root, _option("statement"), output)
     command(query, _option("name", choices=QUERIES, metavar="name"), export, output)

@@ -18,7 +18,8 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",\r\n]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _FIELD_TEXT = rf',"?((?<="){_INSIDE_QUOTES}|[^,]*+)"?'
-_NEXT_RECORD = rf"\G(?!\z)({_RECORD}|[^\n]*?)(?:\r?\n|\z)"
+# A line without quotes, which is the quickest to match; else a sound record; else a broken line.
+_NEXT_RECORD = rf'\G(?!\z)([^"\r\n]*+|{_RECORD}|[^\n]*?)(?:\r?\n|\z)'
 
 # How a value of each column type must be written.
 _FORMS = {

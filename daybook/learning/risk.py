@@ -106,8 +106,8 @@ def score_since(model: RiskModel, transactions: DataFrame, first_day: date) -> D
 
 
 def _features(operations: DataFrame, usual_sizes: DataFrame) -> DataFrame:
-    # In steps of a quarter, on a scale where 1 is e times the usual size.
-    relative = F.round((F.col("log_size") - F.col("usual_size")) * 4).cast("double") / 4
+    # In steps of a half, on a scale where 1 is e times the usual size.
+    relative = F.round((F.col("log_size") - F.col("usual_size")) * 2).cast("double") / 2
     bounded = F.greatest(F.least(F.zeroifnull(relative), F.lit(4)), F.lit(-4))
     return operations.join(usual_sizes, "currency_code", "left").withColumns(
         {

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -9,9 +11,12 @@ from pyspark.sql import functions as F
 
 from daybook.functions.columns import filled
 from daybook.functions.payments import day, is_real_payment
-from daybook.sources.scratch import materialize, measure, temporary_tables
+from daybook.sources.scratch import measure
 
+_PAYER = "account_number_from"
 _BEHAVIOUR = ("operations", "payees", "active_days", "transfer_share")
+_PAYERS_PER_TASK = 20_000
+_MOST_TASKS = 4000
 
 
 def payer_behaviour(transactions: DataFrame) -> DataFrame:
@@ -20,7 +25,7 @@ def payer_behaviour(transactions: DataFrame) -> DataFrame:
     transfers = F.count_if(kind.startswith("sbp_") | kind.startswith("transfer_"))
     return (
         transactions.where(is_real_payment() & filled("transaction_dt"))
-        .groupBy("account_number_from")
+        .groupBy(_PAYER)
         .agg(
             F.count_distinct("operation_id").alias("operations"),
             F.count_distinct("account_number_to").alias("payees"),
@@ -38,16 +43,16 @@ def segment_payers(transactions: DataFrame, segments: int = 5) -> DataFrame:
     """
     axes = {name: F.col(name) if name == "transfer_share" else F.log(name) for name in _BEHAVIOUR}
     spreads = {name: _mean_and_deviation(axis) for name, axis in axes.items()}
-    payers, found = measure(payer_behaviour(transactions), **spreads)
-    if not any(deviation for _, deviation in found.values()):
+    payers, found = measure(payer_behaviour(transactions), payers=F.count("*"), **spreads)
+    if not any(found[name][1] for name in axes):
         return payers.withColumn("segment", F.lit(0))
     point = array_to_vector(F.array(*(_standardised(axes[name], *found[name]) for name in axes)))
-    k_means = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, seed=0)
-    with temporary_tables():
-        # Most payers behave exactly like many others, and are fitted as one weighted point.
-        alike = materialize(payers.groupBy(*_BEHAVIOUR).count().sortWithinPartitions(*_BEHAVIOUR))
-        model = k_means.fit(alike.withColumn("features", point))
-    return model.transform(payers.withColumn("features", point)).drop("features")
+    points = payers.withColumn("features", point)
+    # The first centres are drawn by position, so the data alone must decide how it is laid out.
+    tasks = min(ceil(found["payers"] / _PAYERS_PER_TASK), _MOST_TASKS)
+    laid_out = points.repartition(tasks, _PAYER).sortWithinPartitions(_PAYER)
+    model = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=1e-3, seed=0).fit(laid_out)
+    return model.transform(points).drop("features")
 
 
 def _mean_and_deviation(axis: Column) -> Column:

@@ -82,11 +82,12 @@ class Batch:
         """
         staging, rejects = warehouse.staging(self.spec), warehouse.rejects().of(self.spec)
         merge = partial(upsert_in_turn, turn="extract_day") if self.day_by_day else upsert
+        merged = merge(staging.read(self.days), self.clean, self.spec)
         draft, _ = side_by_side(
             warehouse.spark,
-            lambda: staging.draft(merge(staging.read(self.days), self.clean, self.spec)),
+            lambda: staging.draft(merged, self.days),
             lambda: rejects.write(self.rejects, replacing=extract_days),
         )
         before_commit()
         staging.commit(draft, replacing=self.days, progress=progress)
-        log.info("loaded %d days of %s", len(self.days), self.spec.name)
+        log.info("%s: %d rows read, %d clean", self.spec.name, self.rows_read, self.rows_clean)

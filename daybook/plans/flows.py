@@ -7,7 +7,7 @@ from functools import partial
 
 from daybook.model import PAGE_ROWS, SOURCE_TABLES, TableSpec
 from daybook.plans.batch import Batch
-from daybook.plans.imports import ImportCounts, import_day
+from daybook.plans.imports import import_day
 from daybook.plans.publish import publish, publish_day
 from daybook.plans.warehouse import Warehouse
 from daybook.session import side_by_side
@@ -17,11 +17,10 @@ from daybook.sources.table import Source
 
 def run_day(
     source: Source, warehouse: Warehouse, logical_date: date, file_rows: int = PAGE_ROWS
-) -> list[ImportCounts]:
+) -> None:
     """Import the target day of both tables and, once both are in staging, publish it."""
-    counts = import_day(source, warehouse, logical_date, file_rows=file_rows)
+    import_day(source, warehouse, logical_date, file_rows=file_rows)
     publish_day(warehouse, logical_date)
-    return counts
 
 
 def rebuild(source: Source, warehouse: Warehouse) -> None:

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from dataclasses import astuple, dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import filled
@@ -19,60 +18,50 @@ from daybook.plans.extract import land_days
 from daybook.plans.warehouse import Warehouse
 from daybook.session import side_by_side
 from daybook.sources.scratch import measure, temporary_tables
-from daybook.sources.table import Source
+from daybook.sources.table import DayTable, Source
 
 ALL_TABLES = tuple(SOURCE_TABLES)
 
 
-@dataclass(frozen=True)
-class ImportCounts:
-    """What an import did to one table. `rows_staged` is the table's size afterwards."""
-
-    table_name: str
-    rows_extracted: int
-    rows_merged: int
-    rows_replaced: int
-    rows_staged: int
-
-
-def counts_frame(spark: SparkSession, counts: Sequence[ImportCounts]) -> DataFrame:
-    schema = (
-        "table_name string, rows_extracted bigint, rows_merged bigint, rows_replaced bigint,"
-        " rows_staged bigint"
-    )
-    rows = [F.struct(*map(F.lit, astuple(table))).cast(f"struct<{schema}>") for table in counts]
-    return spark.range(1).select(F.inline(F.array(*rows)))
-
-
 def import_day(
     source: Source,
     warehouse: Warehouse,
     logical_date: date,
     table_names: Sequence[str] = ALL_TABLES,
     file_rows: int = PAGE_ROWS,
-) -> list[ImportCounts]:
+) -> DataFrame:
     """Extract each table's target day to landing files and then load them; tables run side by side.
 
-    An unknown name raises `UnknownTableError` before anything is written.
+    An unknown name raises `UnknownTableError` before anything is written. Returns, per table, the
+    rows extracted, merged, replaced and now staged; staging is only counted if that is looked at.
     """
     days = [target_day(logical_date)]
 
     @temporary_tables()
-    def extract_and_load(spec: TableSpec) -> ImportCounts:
+    def extract_and_load(spec: TableSpec) -> DataFrame:
         landing = land_days(source, warehouse, spec, days, file_rows)
-        batch = Batch.from_lines(landing.lines(days), spec)
-        before = warehouse.staging(spec).read(batch.days)
-        load = partial(batch.load, warehouse, days)
-        _, rows_before = side_by_side(warehouse.spark, load, before.count)
-        after = warehouse.staging(spec)
-        rows_after, rows_staged = side_by_side(
-            warehouse.spark, after.read(batch.days).count, after.read().count
-        )
-        replaced = rows_before + batch.rows_clean - rows_after
-        return ImportCounts(spec.name, batch.rows_read, batch.rows_clean, replaced, rows_staged)
+        batch, before = Batch.from_lines(landing.lines(days), spec), warehouse.staging(spec)
+        batch.load(warehouse, days)
+        return _counts(batch, before, after=warehouse.staging(spec))
 
     specs = [source_table(name) for name in table_names]
-    return side_by_side(warehouse.spark, *(partial(extract_and_load, spec) for spec in specs))
+    counts = side_by_side(warehouse.spark, *(partial(extract_and_load, spec) for spec in specs))
+    return reduce(DataFrame.unionByName, counts)
+
+
+def _counts(batch: Batch, before: DayTable, after: DayTable) -> DataFrame:
+    tallies = (
+        before.read(batch.days).selectExpr("1 AS lost", "0 AS staged"),
+        after.read(batch.days).selectExpr("-1 AS lost", "0 AS staged"),
+        after.read().selectExpr("0 AS lost", "1 AS staged"),
+    )
+    return reduce(DataFrame.unionByName, tallies).agg(
+        F.lit(batch.spec.name).alias("table_name"),
+        F.lit(batch.rows_read).cast("bigint").alias("rows_extracted"),
+        F.lit(batch.rows_clean).cast("bigint").alias("rows_merged"),
+        (or_zero(F.sum("lost")) + batch.rows_clean).alias("rows_replaced"),
+        or_zero(F.sum("staged")).alias("rows_staged"),
+    )
 
 
 def import_range(

@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.model import GLOBAL_METRICS, OMISSIONS, REJECTS, SOURCE_TABLES, TableSpec
+from daybook.sources.days import DayIndex
+from daybook.sources.files import Folder
 from daybook.sources.landing import LandingZone
 from daybook.sources.snapshot import Snapshot, WorkingCopy
 from daybook.sources.table import DayTable
@@ -58,6 +60,13 @@ class Warehouse:
         for name, table in {**staged, REJECTS.name: self.rejects(), **published}.items():
             table.read().createOrReplaceTempView(name)
 
+    def superseded(self) -> list[str]:
+        """The day folders of all tables that a retention job may remove while no job is running."""
+        parents = ("landing", "staging", f"staging/{REJECTS.name}", "marts", "derived")
+        folders = (Folder(self.spark, f"{self.root}/{parent}") for parent in parents)
+        paths = (f"{folder.path}/{name}" for folder in folders for name in folder.names())
+        return [old for path in paths for old in DayIndex(self.spark, path).superseded()]
+
     def checkpoint(self, stream_name: str) -> str:
         """Where a stream notes how far it has read. It belongs with the tables that it fills."""
         return f"{self.root}/checkpoints/{stream_name}"

@@ -55,8 +55,7 @@ def load_currencies_day(
 def import_day(spark: SparkSession, data_dir: str, logical_date: date = LOGICAL_DATE) -> DataFrame:
     """Take a day of both tables through landing files into staging; return the row counts."""
     export = Snapshot(spark, data_dir)
-    counts = imports.import_day(export, working_copy(export), logical_date)
-    return imports.counts_frame(spark, counts)
+    return imports.import_day(export, working_copy(export), logical_date)
 
 
 def import_backfill(

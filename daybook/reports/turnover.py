@@ -78,15 +78,15 @@ def by_period(transactions: DataFrame, rates: DataFrame) -> DataFrame:
         *(F.lit(None), F.col("account_number_from")),
     ).alias("operation", "account")
     # However many rows an operation or account has, it is seen at most once per day and currency.
-    seen = (
+    alike = (
         payments.select(*DAY_AND_CURRENCY, counted)
         .groupBy("operation", "account")
         .agg(F.collect_set(F.struct(*DAY_AND_CURRENCY)).alias("seen"))
+        .groupBy("seen")
+        .agg(F.count("operation").alias("operations"), F.count("account").alias("accounts"))
     )
     cells = F.transform("seen", lambda at: reporting_cells(at.day, at.currency_code, GRAINS))
-    counts = seen.select(
-        F.inline(F.array_distinct(F.flatten(cells))), filled("operation").alias("is_operation")
-    )
+    counts = alike.select(F.inline(F.array_distinct(F.flatten(cells))), "operations", "accounts")
     daily = payments.groupBy(DAY_AND_CURRENCY).agg(total("amount").alias("amount"))
     amounts = with_summed_rate(daily, rates).select(
         F.inline(reporting_cells(F.col("day"), F.col("currency_code"), GRAINS)),
@@ -97,8 +97,8 @@ def by_period(transactions: DataFrame, rates: DataFrame) -> DataFrame:
         .groupBy("grain", "period_start", F.col("currency_code").alias("currency_from"))
         .agg(
             or_zero(F.sum("amount")).alias("amount_total"),
-            F.count_if("is_operation").alias("cnt_transactions"),
-            F.count_if(~F.col("is_operation")).alias("cnt_accounts"),
+            F.sum("operations").alias("cnt_transactions"),
+            F.sum("accounts").alias("cnt_accounts"),
         )
     )
 

@@ -101,7 +101,7 @@ class WorkingCopy(DayTable):
     @property
     def days(self) -> list[date]:
         exported = set(days_of(self._export, self.spec.time_column)) - self._replaced
-        return sorted(exported.union(self._own_days))
+        return sorted(exported.union(self.written_days))
 
     def read_with_day(self, days: Collection[date] | None = None) -> DataFrame:
         own, time = super().read_with_day(days), self.spec.time_column

@@ -1,31 +1,20 @@
-"""Tables partitioned by day whose changes appear all at once.
-
-Overwriting partitions in place deletes each old day before it moves the new one in: a stop in
-between loses the day, and a day without new rows is not cleared at all. So every write goes to a
-new folder, and one small file then says which folders make up each day::
-
-    <table>/write=<id>/day=<yyyy-mm-dd>/part-*.parquet
-    <table>/_versions/<number>.json
-
-Nothing is overwritten or deleted; `superseded` names what a retention job may remove.
-"""
+"""Tables partitioned by day."""
 
 from __future__ import annotations
 
-import json
 from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import date
 from typing import Any, Protocol
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.times import date_array, on_days, partition_day
 from daybook.model import TableSpec
-from daybook.sources.files import Folder
+from daybook.sources.days import DayIndex
 
+_FEW_DAYS = 4
 _FOLDERS_PER_DAY = 32
 
 
@@ -40,10 +29,6 @@ class Source(Protocol):
     def source(self, spec: TableSpec) -> ReadsByDay: ...
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed the table after this one had opened it. Running again is safe."""
-
-
 def days_of(rows: DataFrame, time_column: str) -> list[date]:
     """The partitions that rows belong to; their number is bounded by the calendar."""
     return sorted(row[0] for row in rows.select(partition_day(time_column)).distinct().collect())
@@ -70,64 +55,17 @@ class FlatTable:
         return self.rows if days is None else self.rows.where(on_days(self.spec.time_column, days))
 
 
-class DayFolders:
-    """The version of a table that was the latest when it was opened, and the way to the next.
-
-    `progress` holds notes that are published together with the rows, such as which batches they
-    include, so that the two can never disagree.
-    """
+class DayFolders(DayIndex):
+    """Day folders that hold the declared columns of a table, in any file format."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
-        self.spark, self.path, self.spec = spark, path.rstrip("/"), spec
-        self._versions = Folder(spark, f"{self.path}/_versions")
-        latest = self._versions.last_name("[0-9]*.json")
-        state = json.loads(self._versions.read_text(latest)) if latest else {}
-        self._version: int = state.get("version", 0)
-        self._writes: dict[str, list[str]] = state.get("days", {})
-        self.progress: dict[str, Any] = state.get("progress", {})
+        super().__init__(spark, path)
+        self.spec = spec
 
     @property
     def days(self) -> list[date]:
-        return self._own_days
-
-    @property
-    def _own_days(self) -> list[date]:
-        return sorted(map(date.fromisoformat, self._writes))
-
-    def folders(self, days: Collection[date] | None = None) -> list[str]:
-        """The folders that hold the given days, or the whole table."""
-        names = self._writes if days is None else {day.isoformat() for day in days}
-        return [
-            f"{self.path}/{write}/day={name}"
-            for name in sorted(names)
-            for write in self._writes.get(name, ())
-        ]
-
-    def superseded(self) -> list[str]:
-        """Day folders outside this version: replaced, or of a failed or still running write."""
-        written = {
-            f"{self.path}/{write}/{day}"
-            for write in Folder(self.spark, self.path).names()
-            for day in Folder(self.spark, f"{self.path}/{write}").names()
-        }
-        return sorted(written - set(self.folders()))
-
-    def commit(
-        self, draft: str, replacing: Iterable[date], progress: Mapping[str, Any] | None = None
-    ) -> None:
-        """Clear the days in `replacing` and add the days of a finished write, as one change."""
-        dropped = {day.isoformat() for day in replacing}
-        writes = {day: held for day, held in self._writes.items() if day not in dropped}
-        for name in Folder(self.spark, f"{self.path}/{draft}").names():
-            day = name.removeprefix("day=")
-            writes[day] = [*writes.get(day, ()), draft]
-        version, progress = self._version + 1, {**self.progress, **(progress or {})}
-        state = dict(version=version, schema=self.spec.schema, days=writes, progress=progress)
-        try:
-            self._versions.add_text(f"{version:012d}.json", json.dumps(state, sort_keys=True))
-        except FileExistsError as taken:
-            raise ConcurrentWriteError(f"{self.path} was changed by another job") from taken
-        self._version, self._writes, self.progress = version, writes, progress
+        """The days on which the table has rows."""
+        return self.written_days
 
     def _load(
         self, reader: DataFrameReader, types: Mapping[str, str], days: Collection[date] | None
@@ -145,7 +83,7 @@ class DayFolders:
         return rows.selectExpr(*declared).withColumn("day", partition_day(self.spec.time_column))
 
     def _draft(self, writer: DataFrameWriter) -> str:
-        draft = f"write={uuid4().hex}"
+        draft = self.new_draft()
         writer.partitionBy("day").save(f"{self.path}/{draft}")
         return draft
 
@@ -169,15 +107,19 @@ class DayTable(DayFolders):
         """Clear the days in `replacing` and add the rows, as one change."""
         self.commit(self.draft(rows), replacing, progress)
 
-    def draft(self, rows: DataFrame) -> str:
-        """Write rows where no reader sees them until `commit` is called with the name returned."""
+    def draft(self, rows: DataFrame, days: Collection[date] | None = None) -> str:
+        """Write rows where no reader sees them until `commit` is called with the name returned.
+
+        Rows are gathered by day first, or every task would write a small file for every day. Rows
+        that are known to fall on only a few `days` are spared that shuffle.
+        """
         rows = self._with_day(rows)
         if self.spec.small_days:
-            spread = rows.repartition(self.spark.sparkContext.defaultParallelism, "day")
-        else:
+            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, "day")
+        elif days is None or len(days) > _FEW_DAYS:
             # Unlike a repartition, this cuts a large day into as many tasks as its size asks for.
-            spread = rows.hint("rebalance", "day")
-        ordered = spread.sortWithinPartitions("day", *self.spec.sort_by)
+            rows = rows.hint("rebalance", "day")
+        ordered = rows.sortWithinPartitions("day", *self.spec.sort_by)
         return self._draft(ordered.write.format("parquet"))
 
     def replace_all(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
@@ -189,6 +131,6 @@ class DayTable(DayFolders):
 
     def compact(self, most_folders: int = _FOLDERS_PER_DAY) -> None:
         """Rewrite the days that many small additions have scattered over too many folders."""
-        scattered = [day for day in self._own_days if len(self.folders([day])) > most_folders]
+        scattered = [day for day in self.written_days if len(self.folders([day])) > most_folders]
         if scattered:
             self.write(self.read(scattered), scattered)

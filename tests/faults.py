@@ -9,22 +9,22 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import SparkSession
 
-from daybook.sources.table import DayFolders
+from daybook.sources.days import DayIndex
 
 
 @contextmanager
 def stopped_at(table: str, after_commit: bool = False) -> Iterator[None]:
     """The block must fail, and does so just before or after it commits a change to the table."""
-    commit = DayFolders.commit
+    commit = DayIndex.commit
 
-    def failing(self: DayFolders, *args, **kwargs) -> None:
+    def failing(self: DayIndex, *args, **kwargs) -> None:
         chosen = self.path.endswith(table)
         if after_commit or not chosen:
             commit(self, *args, **kwargs)
         if chosen:
             raise OSError("stopped by the test")
 
-    with patch.object(DayFolders, "commit", failing):
+    with patch.object(DayIndex, "commit", failing):
         with pytest.raises(Exception, match="stopped by the test"):
             yield
 

@@ -48,6 +48,9 @@ def test_a_day_step_by_step(daybook, source, warehouse):
     assert daybook("refresh", *day).split() == [str(DAY)]
     assert "200.00" in daybook("sql", "SELECT amount_total FROM global_metrics")
     assert "null_key" in daybook("rejects")
+    (first_publication,) = daybook("superseded").split()
+    assert "global_metrics" in first_publication
+    assert first_publication not in warehouse.mart().folders()
 
 
 def test_a_day_a_range_and_everything(daybook, source, warehouse):

@@ -116,10 +116,10 @@ def test_a_retried_import_doubles_nothing(spark, warehouse, tmp_path):
     source = Snapshot(spark, export(tmp_path, src_transactions=rows, src_currencies=rates))
     with stopped_at("staging/transactions"):
         imports.import_day(source, warehouse, LOGICAL_DATE)
-    assert imports.import_day(source, warehouse, LOGICAL_DATE) == [
-        imports.ImportCounts("transactions", 3, 1, 0, 1),
-        imports.ImportCounts("currencies", 2, 1, 1, 1),
-    ]
+    assert_same_rows(
+        imports.import_day(source, warehouse, LOGICAL_DATE),
+        [("transactions", 3, 1, 0, 1), ("currencies", 2, 1, 1, 1)],
+    )
     assert_same_rows(
         warehouse.rejects().read().select("table_name", "reason"),
         [("transactions", "null_key"), ("currencies", "null_key")],

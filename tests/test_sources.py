@@ -16,9 +16,9 @@ from daybook.model import CURRENCIES, RAW_TRANSACTIONS, TRANSACTIONS
 from daybook.plans.extract import archive_transactions, extract_day
 from daybook.sources import scratch
 from daybook.sources.database import Database, DatabaseTable
+from daybook.sources.days import ConcurrentWriteError
 from daybook.sources.landing import DropFolder
 from daybook.sources.snapshot import Snapshot, WorkingCopy
-from daybook.sources.table import ConcurrentWriteError
 from tests.awkward import TEXTS
 from tests.builders import DAY, LOGICAL_DATE, at, export, frame, landed, payment, rate
 from tests.comparison import assert_same_rows
