@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from itertools import count
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.columns import filled
 from daybook.operators.joins import broadcast_if_few, look_up
 from daybook.sources.scratch import lasting_tables, materialize, measure, temporary_tables
 
@@ -21,6 +21,8 @@ from daybook.sources.scratch import lasting_tables, materialize, measure, tempor
 _STEPS_PER_ORDER = 4
 # How many PageRank iterations share one plan, and with it one shuffle of the edges.
 _ITERATIONS_PER_PLAN = 5
+# A node with more outgoing edges sends its score in several pieces, to different tasks.
+_EDGES_PER_PIECE = 500
 
 
 @temporary_tables()
@@ -84,35 +86,55 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     links = materialize(_links_with_lump(materialize(edges)))
     from_lump = F.isnull("source")
-    start = links.where(from_lump).groupBy(F.col("lumped").alias("node"))
-    scores = start.agg(F.sum("share").alias("score"))
     sent = damping * F.zeroifnull("score") + F.when(from_lump, 1 - damping).otherwise(0)
-
-    def iterate(scores: DataFrame, receiver: str) -> DataFrame:
-        # Scores are one narrow row per node. Hashing them spares sorting the links every time.
-        senders = scores.hint("shuffle_hash")
-        flows = links.join(senders, F.col("source").eqNullSafe(F.col("node")), "left")
-        received = F.sum(F.col("share") * sent).alias("score")
-        return flows.groupBy(F.col(receiver).alias("node")).agg(received)
-
-    for iteration in range(1, iterations):
-        scores = iterate(scores, "lumped")
-        if iteration % _ITERATIONS_PER_PLAN == 0:
+    meets = F.expr("source <=> node AND source_piece = piece")
+
+    def received(flows: DataFrame) -> DataFrame:
+        receivers = flows.groupBy(F.col("lumped").alias("node"), "pieces")
+        return receivers.agg(F.sum("flow").alias("score"))
+
+    def flowing(scores: DataFrame) -> DataFrame:
+        senders = scores.selectExpr("node", "score", "explode(sequence(0, pieces - 1)) AS piece")
+        # Scores are narrow and evenly spread. Hashing them spares sorting the links every time.
+        joined = links.join(senders.hint("shuffle_hash"), meets, "left")
+        return joined.withColumn("flow", F.col("share") * sent)
+
+    flows = links.where(from_lump).withColumn("flow", F.col("share"))
+    for done in range(iterations):
+        scores = received(flows)
+        if done and done % _ITERATIONS_PER_PLAN == 0:
             scores = materialize(scores)
+        flows = flowing(scores)
     with lasting_tables():
-        return materialize(iterate(scores, "target"))
+        return materialize(
+            flows.groupBy(F.col("target").alias("node")).agg(F.sum("flow").alias("score"))
+        )
 
 
 def _links_with_lump(edges: DataFrame) -> DataFrame:
-    """Each link's `share` of its source's score; `lumped` is its target, or null for the lump."""
+    """Each link's `share` of its source's score, and the `source_piece` that it takes it from.
+
+    `lumped` is the link's target, or null for the lump, and `pieces` is how many that one sends.
+    """
     ends = edges.selectExpr("stack(2, source, weight, target, NULL) AS (node, weight)")
-    nodes, found = measure(ends.groupBy("node").agg(F.sum("weight").alias("out")), n=F.count("*"))
-    senders = nodes.withColumnRenamed("node", "source")
-    receivers = nodes.select(
-        F.col("node").alias("target"), F.when(filled("out"), F.col("node")).alias("lumped")
+    own_pieces = F.ceil(F.count("weight") / _EDGES_PER_PIECE).alias("pieces")
+    nodes, found = measure(
+        ends.groupBy("node").agg(F.sum("weight").alias("out"), own_pieces), nodes=F.count("*")
+    )
+    lump_pieces = ceil(found["nodes"] / _EDGES_PER_PIECE)
+    receivers = nodes.selectExpr(
+        "node AS target",
+        "if(pieces > 0, node, NULL) AS lumped",
+        f"if(pieces > 0, pieces, {lump_pieces}) AS pieces",
+    )
+    shares = edges.join(nodes.withColumnRenamed("node", "source"), "source").selectExpr(
+        "source", "target", "weight / out AS share", "pmod(hash(target), pieces) AS source_piece"
+    )
+    from_lump = receivers.selectExpr(
+        "*",
+        f"try_divide(1, {found['nodes']}) AS share",
+        f"pmod(hash(target), {lump_pieces}) AS source_piece",
     )
-    shares = edges.join(senders, "source").selectExpr("source", "target", "weight / out AS share")
-    from_lump = receivers.withColumn("share", F.lit(1 / max(found["n"], 1)))
     return shares.join(receivers, "target").unionByName(from_lump, allowMissingColumns=True)
 
 

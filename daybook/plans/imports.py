@@ -9,7 +9,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.columns import filled
 from daybook.functions.money import or_zero
 from daybook.functions.times import target_day, target_days
 from daybook.model import PAGE_ROWS, SOURCE_TABLES, TableSpec, source_table
@@ -18,7 +17,7 @@ from daybook.plans.extract import land_days
 from daybook.plans.warehouse import Warehouse
 from daybook.session import side_by_side
 from daybook.sources.scratch import measure, temporary_tables
-from daybook.sources.table import DayTable, Source
+from daybook.sources.table import DayTable, FlatTable, Source
 
 ALL_TABLES = tuple(SOURCE_TABLES)
 
@@ -84,16 +83,18 @@ def catch_up(source: Source, warehouse: Warehouse, table_name: str) -> DataFrame
     Returns one row per such day: `source_rows`, `staged_before` and `staged_after`.
     """
     spec = source_table(table_name)
-    offered = _rows_per_day(source.source(spec).read(), spec, "source_rows")
-    staged = _rows_per_day(warehouse.staging(spec).read(), spec, "staged_before")
-    compared = offered.join(staged, "day", "left").fillna({"staged_before": 0})
+
+    def staged(name: str, days: Collection[date] | None = None) -> DataFrame:
+        return FlatTable(warehouse.staging(spec).read(days), spec).rows_per_day().toDF("day", name)
+
+    offered = source.source(spec).rows_per_day().toDF("day", "source_rows")
+    compared = offered.join(staged("staged_before"), "day", "left").fillna(0)
     behind, found = measure(
         compared.where(2 * F.col("staged_before") < F.col("source_rows")), days=F.collect_set("day")
     )
     if found["days"]:
         _import_days(source, warehouse, spec, found["days"])
-    after = _rows_per_day(warehouse.staging(spec).read(found["days"]), spec, "staged_after")
-    return behind.join(after, "day", "left").withColumn("staged_after", or_zero("staged_after"))
+    return behind.join(staged("staged_after", found["days"]), "day", "left").fillna(0)
 
 
 @temporary_tables()
@@ -101,8 +102,3 @@ def _import_days(
     source: Source, warehouse: Warehouse, spec: TableSpec, days: Collection[date]
 ) -> None:
     Batch.from_source(source.source(spec).read(days), spec).load(warehouse, days)
-
-
-def _rows_per_day(rows: DataFrame, spec: TableSpec, name: str) -> DataFrame:
-    dated = rows.where(filled(spec.time_column))
-    return dated.groupBy(F.to_date(spec.time_column).alias("day")).agg(F.count("*").alias(name))

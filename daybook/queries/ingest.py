@@ -88,7 +88,8 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, landing = working_copy(export), export.landing(TRANSACTIONS)
     run = partial(load.load_waiting, warehouse, TRANSACTIONS.name, landing)
     with suppress(load.LoadStopped):
-        run(stop_requested=lambda days: landing.days[-1] in days)
+        all_but_the_last = max(len(landing.days) - 1, 1)
+        run(days_per_commit=all_but_the_last, stop_requested=lambda days: landing.days[-1] in days)
     run()
     return warehouse.staging(TRANSACTIONS).read()
 

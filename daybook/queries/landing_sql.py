@@ -1,6 +1,8 @@
 """What is in the landing files, in DuckDB's SQL."""
 
 from daybook.queries.rules_sql import (
+    RATE_COLUMNS,
+    RATE_LINES,
     SOURCE_WITHOUT_EMPTY_TEXT,
     TRANSACTION_COLUMNS,
     TRANSACTION_LINES,
@@ -23,6 +25,14 @@ EXTRACT_PAGES = f"""
             PARTITION BY extract_day ORDER BY transaction_dt, {_NULLS_FIRST}) - 1 AS place
         FROM src_transactions WHERE transaction_dt IS NOT NULL)"""
 
+SOUND_TRANSACTION_LINES = f"""
+    SELECT file_name, line_no, {TRANSACTION_COLUMNS} FROM {rounded(TRANSACTION_LINES)}
+    WHERE reason IS NULL ORDER BY extract_day, file_name, line_no"""
+
+SOUND_RATE_LINES = f"""
+    SELECT file_name, line_no, {RATE_COLUMNS} FROM {rounded(RATE_LINES, "date_update")}
+    WHERE reason IS NULL ORDER BY extract_day, file_name, line_no"""
+
 READ_LANDING_BY_HEADER = f"""
     WITH lines AS {split_lines("csv_transactions")},
     headers AS (SELECT file_name, fields AS header FROM lines WHERE line_no = 1)

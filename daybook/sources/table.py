@@ -23,10 +23,15 @@ class ReadsByDay(Protocol):
         """The rows of the given days, or all rows."""
 
 
+class SourceTable(ReadsByDay, Protocol):
+    def rows_per_day(self) -> DataFrame:
+        """Each `day` and its `row_count`. Rows without a time belong to no day."""
+
+
 class Source(Protocol):
     """The system that payments come from: a live database or an export of it."""
 
-    def source(self, spec: TableSpec) -> ReadsByDay: ...
+    def source(self, spec: TableSpec) -> SourceTable: ...
 
 
 def days_of(rows: DataFrame, time_column: str) -> list[date]:
@@ -54,6 +59,10 @@ class FlatTable:
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         return self.rows if days is None else self.rows.where(on_days(self.spec.time_column, days))
 
+    def rows_per_day(self) -> DataFrame:
+        days = self.rows.select(F.to_date(self.spec.time_column).alias("day")).dropna()
+        return days.groupBy("day").agg(F.count("*").alias("row_count"))
+
 
 class DayFolders(DayIndex):
     """Day folders that hold the declared columns of a table, in any file format."""

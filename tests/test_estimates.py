@@ -10,14 +10,11 @@ import pytest
 
 from daybook.model import TRANSACTIONS
 from daybook.plans.publish import publish_payer_sketches
-from daybook.queries import estimates
-from daybook.queries.rules_sql import REAL_PAYMENT, settled
+from daybook.queries import estimates, estimates_sql
 from daybook.reports.estimates import payers_by_period
 from tests.builders import DAY, at, export, frame, payment
 from tests.comparison import database
 
-SETTLED = f"(FROM {settled()} WHERE day IS NOT NULL AND currency_code IS NOT NULL)"
-
 
 @pytest.fixture(scope="module", params=["supplied", "awkward", "empty", "crowded"])
 def folder(request, data_root, tmp_path_factory):
@@ -57,8 +54,7 @@ def near(estimate, count):
 
 
 def test_daily_counts(spark, folder):
-    sql = f"""SELECT day, currency_code, count(*), count(DISTINCT operation_id),
-        count(DISTINCT account_number_from) FROM {SETTLED} GROUP BY ALL"""
+    sql = estimates_sql.EXACT_DAILY_COUNTS
     found, exact = both(estimates.approx_daily_counts, spark, folder, sql, 2)
     assert found.keys() == exact.keys()
     for key, (rows, *counts) in exact.items():
@@ -66,10 +62,7 @@ def test_daily_counts(spark, folder):
 
 
 def test_payers_by_period(spark, folder):
-    sql = f"""SELECT grain, date_trunc(grain, day)::DATE AS start, currency_code,
-        count(DISTINCT day), count(DISTINCT account_number_from)
-        FROM (SELECT *, unnest(['week', 'month']) AS grain FROM {SETTLED})
-        GROUP BY grain, start, ROLLUP (currency_code)"""
+    sql = estimates_sql.EXACT_PAYERS_BY_PERIOD
     found, exact = both(estimates.approx_payers_by_period, spark, folder, sql, 3)
     assert found.keys() == exact.keys()
     for key, (days, payers) in exact.items():
@@ -77,10 +70,7 @@ def test_payers_by_period(spark, folder):
 
 
 def test_amount_quantiles(spark, folder):
-    sql = f"""SELECT currency_code, transaction_type, list_sort(list(abs(amount::HUGEINT)))
-        FROM stg_transactions
-        WHERE {REAL_PAYMENT} AND COLUMNS('currency_code|transaction_type|amount') IS NOT NULL
-        GROUP BY ALL"""
+    sql = estimates_sql.SORTED_PAYMENT_SIZES
     found, exact = both(estimates.approx_amount_quantiles, spark, folder, sql, 2)
     assert found.keys() == exact.keys()
     for key, (sizes,) in exact.items():
@@ -93,9 +83,7 @@ def test_amount_quantiles(spark, folder):
 
 
 def test_heavy_accounts(spark, folder):
-    sql = """SELECT role, account, sum(count(*)) OVER (PARTITION BY role), count(*)
-        FROM (SELECT account_number_from AS payer, account_number_to AS payee FROM src_transactions)
-        UNPIVOT (account FOR role IN (payer, payee)) GROUP BY role, account"""
+    sql = estimates_sql.EXACT_ROWS_PER_ACCOUNT
     found, exact = both(estimates.approx_heavy_accounts, spark, folder, sql, 2)
     assert {key for key, (total, rows) in exact.items() if rows >= 0.005 * total} <= found.keys()
     for key, (role_rows, estimate) in found.items():

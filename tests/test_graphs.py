@@ -47,6 +47,7 @@ def plain_page_rank(links):
     [
         pytest.param([(1, 2), (2, 3), (3, 1), (3, 2)], id="everyone pays"),
         pytest.param([(1, 2), (1, 2), (1, 3), (2, 1), (2, 4), (5, 4)], id="some only receive"),
+        pytest.param([(2, 1), *((1, leaf) for leaf in range(2, 1500))], id="one pays everyone"),
     ],
 )
 def test_flow_rank_is_page_rank_after_twenty_iterations(spark, links):

@@ -16,29 +16,15 @@ from daybook.learning.risk import RiskModel, score_since
 from daybook.learning.segments import segment_payers
 from daybook.queries import learning
 from daybook.queries.learning import FIRST_FORECAST_DAY, FIRST_SCORED_DAY
-from daybook.queries.rules_sql import CHARGED_BACK, REAL_PAYMENT
+from daybook.queries.learning_sql import (
+    OPERATIONS_TO_SCORE,
+    PAYER_BEHAVIOUR,
+    VOLUMES_OF_FORECAST_WEEK,
+)
 from daybook.sources.snapshot import Snapshot
 from tests.builders import DAY, LOGICAL_DATE, at, frame, payment
 from tests.comparison import assert_matches_sql, assert_same_rows
 
-DONE_ROWS = f"stg_transactions WHERE {REAL_PAYMENT} AND transaction_dt IS NOT NULL"
-SCORED = f"""
-    SELECT operation_id, min(transaction_dt) AS done_dt, {CHARGED_BACK} AS charged_back
-    FROM {DONE_ROWS} GROUP BY operation_id HAVING done_dt >= '{FIRST_SCORED_DAY}'"""
-BEHAVIOUR = f"""
-    SELECT account_number_from, count(DISTINCT operation_id) AS operations,
-        count(DISTINCT account_number_to) AS payees,
-        count(DISTINCT transaction_dt::DATE) AS active_days,
-        avg(if(regexp_matches(transaction_type, '^(sbp|transfer)_'), 1, 0)) AS transfer_share
-    FROM {DONE_ROWS} GROUP BY ALL"""
-ACTUAL = f"""
-    SELECT currency_code, DATE '{FIRST_FORECAST_DAY}' + ahead::INT AS day,
-        count(DISTINCT operation_id)
-            FILTER (transaction_dt::DATE - DATE '{FIRST_FORECAST_DAY}' = ahead) AS actual
-    FROM (SELECT *, unnest(range(7)) AS ahead FROM src_transactions)
-    WHERE status = 'done' AND operation_id IS NOT NULL AND currency_code IS NOT NULL
-    GROUP BY currency_code, ahead HAVING min(transaction_dt) < '{FIRST_FORECAST_DAY}'"""
-
 
 @pytest.fixture(scope="module")
 def large(data_root):
@@ -55,7 +41,7 @@ def area_under_curve(scores):
 
 def test_risk_ranks_later_chargebacks_first_without_having_seen_them(spark, large, tmp_path):
     scores = learning.chargeback_risk_scores(spark, large)
-    assert_matches_sql(scores.drop("risk"), large, SCORED)
+    assert_matches_sql(scores.drop("risk"), large, OPERATIONS_TO_SCORE)
     assert area_under_curve(scores.collect()) >= 0.75
 
     is_later = F.col("transaction_dt") >= F.lit(FIRST_SCORED_DAY)
@@ -67,8 +53,8 @@ def test_risk_ranks_later_chargebacks_first_without_having_seen_them(spark, larg
 
 
 def test_risk_is_a_probability_even_for_awkward_rows(spark, awkward):
-    scores = learning.chargeback_risk_scores(spark, awkward)
-    assert_matches_sql(scores.where("risk BETWEEN 0 AND 1").drop("risk"), awkward, SCORED)
+    scores = learning.chargeback_risk_scores(spark, awkward).where("risk BETWEEN 0 AND 1")
+    assert_matches_sql(scores.drop("risk"), awkward, OPERATIONS_TO_SCORE)
 
 
 @pytest.mark.parametrize("statuses", [[], ["done"], ["done", "chargeback"]])
@@ -83,7 +69,7 @@ def test_risk_is_constant_without_both_classes(spark, tmp_path, statuses):
 @pytest.mark.parametrize("size", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_are_tight(spark, data_root, size):
     payers = learning.payer_segments(spark, str(data_root / size))
-    assert_matches_sql(payers.drop("segment"), data_root / size, BEHAVIOUR)
+    assert_matches_sql(payers.drop("segment"), data_root / size, PAYER_BEHAVIOUR)
     table = np.array(payers.collect())
     points, segments = np.c_[np.log(table[:, 1:4]), table[:, 4]], table[:, 5].astype(int)
     points = (points - points.mean(axis=0)) / points.std(axis=0)
@@ -107,7 +93,7 @@ def test_payers_that_all_behave_alike_share_one_segment(spark):
 
 def test_the_forecast_is_close_and_ignores_the_week_itself(spark, large):
     week = learning.daily_volume_forecast(spark, large)
-    assert_matches_sql(week.drop("forecast"), large, ACTUAL)
+    assert_matches_sql(week.drop("forecast"), large, VOLUMES_OF_FORECAST_WEEK)
     actual, forecast = np.array(week.select("actual", "forecast").collect()).T
     assert actual.sum() >= 5000 and np.abs(actual - forecast).sum() <= 0.18 * actual.sum()
     source = Snapshot(spark, large).source_transactions
@@ -129,7 +115,7 @@ def test_one_sale_and_one_outage_do_not_move_the_forecast(spark):
 
 def test_the_forecast_is_finite_for_a_patchy_history(spark, awkward):
     week = learning.daily_volume_forecast(spark, awkward)
-    assert_matches_sql(week.drop("forecast"), awkward, ACTUAL)
+    assert_matches_sql(week.drop("forecast"), awkward, VOLUMES_OF_FORECAST_WEEK)
     assert all(isfinite(row.forecast) and row.forecast >= 0 for row in week.collect())
 
 

@@ -4,29 +4,18 @@ from __future__ import annotations
 
 import pytest
 
-from daybook.operators.parsing import LINE_ORDER
-from daybook.queries import landing, rules_sql
+from daybook.queries import landing, landing_sql
 from tests.comparison import database
 
 CASES = {
-    "transactions": (
-        landing.parse_landed_transactions,
-        rules_sql.TRANSACTION_COLUMNS,
-        rules_sql.rounded(rules_sql.TRANSACTION_LINES),
-    ),
-    "currencies": (
-        landing.parse_landed_currencies,
-        rules_sql.RATE_COLUMNS,
-        rules_sql.rounded(rules_sql.RATE_LINES, "date_update"),
-    ),
+    "transactions": (landing.parse_landed_transactions, landing_sql.SOUND_TRANSACTION_LINES),
+    "currencies": (landing.parse_landed_currencies, landing_sql.SOUND_RATE_LINES),
 }
 
 
 @pytest.mark.parametrize("table", CASES)
 def test_sound_lines_are_typed_and_numbered_in_order(spark, data_root, awkward, empty, table):
-    query, columns, lines = CASES[table]
-    sql = f"""SELECT file_name, line_no, {columns} FROM {lines}
-        WHERE reason IS NULL ORDER BY {", ".join(LINE_ORDER)}"""
+    query, sql = CASES[table]
     for folder in (str(data_root / "sf0.1"), awkward, empty):
         rows = sorted(query(spark, folder).collect(), key=lambda row: row.load_id)
         assert len({row.load_id for row in rows}) == len(rows)

@@ -163,6 +163,7 @@ def test_a_rush_hour_is_fetched_in_even_slices(database):
     assert_same_rows(table.read([DAY]), rush + edges)
     assert_same_rows(table.read(), rush + edges + others)
     assert table.read([date(2020, 1, 1)]).isEmpty()
+    assert_same_rows(table.rows_per_day(), [(DAY, 104), (LOGICAL_DATE, 1)])
 
 
 def test_rows_inserted_during_an_extract_are_neither_lost_nor_doubled(
