@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -15,8 +15,6 @@ from daybook.sources.scratch import measure
 
 _PAYER = "account_number_from"
 _BEHAVIOUR = ("operations", "payees", "active_days", "transfer_share")
-_PAYERS_PER_TASK = 20_000
-_MOST_TASKS = 4000
 
 
 def payer_behaviour(transactions: DataFrame) -> DataFrame:
@@ -49,7 +47,8 @@ def segment_payers(transactions: DataFrame, segments: int = 5) -> DataFrame:
     point = array_to_vector(F.array(*(_standardised(axes[name], *found[name]) for name in axes)))
     points = payers.withColumn("features", point)
     # The first centres are drawn by position, so the data alone must decide how it is laid out.
-    tasks = min(ceil(found["payers"] / _PAYERS_PER_TASK), _MOST_TASKS)
+    # This gives 5 tasks to ten thousand payers, and about 1600 to a billion.
+    tasks = ceil(sqrt(found["payers"]) / 20)
     laid_out = points.repartition(tasks, _PAYER).sortWithinPartitions(_PAYER)
     model = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=1e-3, seed=0).fit(laid_out)
     return model.transform(points).drop("features")

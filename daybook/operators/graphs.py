@@ -7,8 +7,8 @@ Results on the way are written to the shared folder: a lost executor costs a ste
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from itertools import count
+from collections.abc import Callable, Iterator, Sequence
+from itertools import count, repeat
 from math import ceil
 
 from pyspark.sql import DataFrame
@@ -23,6 +23,9 @@ _STEPS_PER_ORDER = 4
 _ITERATIONS_PER_PLAN = 5
 # A node with more outgoing edges sends its score in several pieces, to different tasks.
 _EDGES_PER_PIECE = 500
+# Most searches end within these steps, and are spared the building of shortcuts.
+_STEPS_WITHOUT_SHORTCUTS = 8
+_DOUBLINGS = 30
 
 
 @temporary_tables()
@@ -162,3 +165,42 @@ def spread_minimum(
             known, fallen = keep_least(known, step(frontier).select(*key, value))
         with lasting_tables():
             return materialize(known.drop("fallen"))
+
+
+@temporary_tables()
+def earliest_arrivals(edges: DataFrame, start: DataFrame) -> DataFrame:
+    """When each `node` is first `reached` from the `start` nodes, which have those two columns too.
+
+    An edge (`source`, `target`, `time`) can be taken if its source has been reached by its time.
+    """
+    hops = _ever_longer_hops(edges)
+
+    def step(reached: DataFrame) -> DataFrame:
+        taken = next(hops).join(reached, F.expr("source = node AND departs >= reached"))
+        return taken.selectExpr("target AS node", "arrives AS reached")
+
+    return spread_minimum(start, ["node"], "reached", step)
+
+
+def _ever_longer_hops(edges: DataFrame) -> Iterator[DataFrame]:
+    """The hops on offer in each step: the edges and, if the search drags on, shortcuts as well.
+
+    Shortcuts follow each node's first edge and double in length from step to step, so a chain of
+    nodes that only pass on is crossed in logarithmically many. They are real paths, and so change
+    no result.
+    """
+    hops = edges.selectExpr("source", "time AS departs", "time AS arrives", "target")
+    yield from repeat(hops, _STEPS_WITHOUT_SHORTCUTS)
+    first = F.min(F.struct("departs", "arrives", "target")).alias("first")
+    longest = hops.groupBy("source").agg(first).select("source", "first.*")
+    for _ in range(_DOUBLINGS):
+        onward = longest.toDF("target", "goes_on", "ends", "end")
+        doubled = look_up(longest, onward, ["target"], "inner").where("goes_on >= arrives")
+        longest, found = measure(
+            doubled.select("source", "departs", "ends", "end").toDF(*hops.columns), n=F.count("*")
+        )
+        if not found["n"]:
+            break
+        hops = hops.unionByName(longest)
+        yield hops
+    yield from repeat(hops)

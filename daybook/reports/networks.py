@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from daybook.functions.columns import filled, null
 from daybook.functions.payments import is_transfer
 from daybook.model import DOLLAR
-from daybook.operators.graphs import connected_components, page_rank, spread_minimum
+from daybook.operators.graphs import (
+    connected_components,
+    earliest_arrivals,
+    page_rank,
+    spread_minimum,
+)
+from daybook.operators.joins import look_up
 from daybook.operators.rates import DAY_AND_CURRENCY, closing_quotes
 from daybook.operators.settlement import with_charged_back
 from daybook.sources.scratch import materialize
@@ -45,25 +51,15 @@ def tainted_accounts(transactions: DataFrame) -> DataFrame:
     """
     dated = _transfers(transactions).where(filled("transaction_dt"))
     transfers = materialize(
-        with_charged_back(dated, transactions).select(
-            "source", "target", "transaction_dt", "charged_back"
+        with_charged_back(dated, transactions).selectExpr(
+            "source", "target", "transaction_dt AS time", "charged_back"
         )
     )
-    passed_on = (F.col("source") == F.col("account")) & (
-        F.col("transaction_dt") >= F.col("reached_dt")
-    )
-    arrival = ("target AS account", "transaction_dt AS reached_dt")
-    reached = spread_minimum(
-        transfers.where("charged_back").selectExpr(*arrival),
-        key=["account"],
-        value="reached_dt",
-        step=lambda payers: transfers.join(payers, passed_on).selectExpr(*arrival),
-    )
-    tainted = transfers.join(reached, passed_on, "left").where(
-        F.col("charged_back") | filled("account")
-    )
+    start = transfers.where("charged_back").selectExpr("target AS node", "time AS reached")
+    payers = earliest_arrivals(transfers, start).withColumnRenamed("node", "source")
+    tainted = look_up(transfers, payers, ["source"]).where("charged_back OR time >= reached")
     return tainted.groupBy(F.col("target").alias("account")).agg(
-        F.min("transaction_dt").alias("reached_dt"),
+        F.min("time").alias("reached_dt"),
         F.count("*").alias("tainted_transfers"),
         F.bool_or("charged_back").alias("direct"),
     )

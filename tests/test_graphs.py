@@ -77,11 +77,14 @@ def test_taint_only_travels_forward_in_time(spark):
     )
 
 
-def test_taint_follows_a_long_chain_to_its_end(spark):
-    times = [at("10:00") + timedelta(seconds=step // 2) for step in range(25)]
+def test_taint_follows_a_long_chain_exactly_as_far_as_time_allows(spark):
+    times = [at("10:00") + timedelta(seconds=step // 2) for step in range(1000)]
+    times[900] = at("09:00")
     rows = [payment(str(n), time, payer=n + 1, payee=n + 2) for n, time in enumerate(times)]
-    found = networks.tainted_accounts(frame(spark, [*rows, payment("0", status="chargeback")]))
-    assert_same_rows(found, [(n + 2, time, 1, n == 0) for n, time in enumerate(times)])
+    decoy = payment("decoy", "08:00", payer=5, payee=5000)
+    rows += [decoy, payment("0", status="chargeback")]
+    expected = [(n + 2, time, 1, n == 0) for n, time in enumerate(times[:900])]
+    assert_same_rows(networks.tainted_accounts(frame(spark, rows)), expected)
 
 
 def test_the_shortest_route_wins_and_then_the_smallest_next_currency(spark):

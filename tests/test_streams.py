@@ -9,6 +9,7 @@ import pytest
 
 from daybook.queries import streams
 from daybook.queries.catalog import QUERIES
+from daybook.streaming import runner
 from tests.awkward import awkward_tables
 from tests.builders import DAY, at, export, landed, payment, record
 from tests.comparison import SQL, assert_matches_sql, assert_same_rows
@@ -35,13 +36,16 @@ def deliver(spark, warehouse, tmp_path, monkeypatch):
 
 
 @pytest.mark.parametrize("name", FIRST_TABLES)
-def test_shuffled_deliveries_and_a_stop_change_nothing(deliver, tmp_path, name):
+def test_shuffled_deliveries_and_a_stop_change_nothing(deliver, tmp_path, monkeypatch, name):
     random = Random(1)
     tables = {table: random.sample(rows, len(rows)) for table, rows in awkward_tables().items()}
     parts = [{table: rows[part::3] for table, rows in tables.items()} for part in range(3)]
-    assert_matches_sql(deliver(name, **parts[0]), tmp_path, SQL[name])
+    deliver(name, **parts[0])
     with stopped_at(FIRST_TABLES[name], after_commit=True):
         deliver(name, **parts[1])
+    assert_matches_sql(deliver(name), tmp_path, SQL[name])
+    # The last micro-batch takes the way of one that is too large to broadcast.
+    monkeypatch.setattr(runner, "BROADCAST_ROWS", 0)
     result = deliver(name, **parts[2])
     assert not result.isEmpty()
     assert_matches_sql(result, tmp_path, SQL[name])
