@@ -21,9 +21,17 @@ from daybook.sources.database import Database
 from daybook.sources.landing import DropFolder
 from daybook.sources.snapshot import Snapshot
 from daybook.sources.table import Source
-from daybook.streaming import bursts, chargebacks, overdue, rates, staging, traffic
+from daybook.streaming import bursts, chargebacks, mart, overdue, rates, staging, traffic
 
 _SHOWN_ROWS = 100
+_MONITORS = {
+    "rates": (rates.track_rates, CURRENCIES),
+    "distinct": (traffic.pass_on_once, TRANSACTIONS),
+    "traffic": (traffic.count_by_hour, TRANSACTIONS),
+    "chargebacks": (chargebacks.match_chargebacks, TRANSACTIONS),
+    "overdue": (overdue.raise_overdue, TRANSACTIONS),
+    "bursts": (bursts.detect_bursts, TRANSACTIONS),
+}
 
 
 def run_day(warehouse: Warehouse, args: Namespace) -> None:
@@ -96,20 +104,21 @@ def superseded(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def monitor(warehouse: Warehouse, args: Namespace) -> None:
-    """Follow a growing export of the source: rates, traffic, chargebacks, overdue and bursts."""
+    """Follow a growing export of the source with all monitoring streams, or only the named ones."""
     export = Snapshot(warehouse.spark, args.export)
-    jobs = {
-        rates.track_rates: CURRENCIES,
-        traffic.count_by_hour: TRANSACTIONS,
-        chargebacks.match_chargebacks: TRANSACTIONS,
-        overdue.raise_overdue: TRANSACTIONS,
-        bursts.detect_bursts: TRANSACTIONS,
-    }
-    running = [job(warehouse, export.source_stream(spec), args.every) for job, spec in jobs.items()]
+    jobs = (_MONITORS[name] for name in args.only or _MONITORS)
+    running = [job(warehouse, export.source_stream(spec), args.every) for job, spec in jobs]
     while running:
         running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
 
 
+def publish_stream(warehouse: Warehouse, args: Namespace) -> None:
+    """Keep the mart current from a growing export of staging."""
+    export = Snapshot(warehouse.spark, args.export)
+    staged, staged_rates = export.staging_stream(TRANSACTIONS), export.staging(CURRENCIES)
+    mart.publish_continuously(warehouse, staged, staged_rates, args.every).awaitTermination()
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on an export."""
     _deliver(QUERIES[args.name](spark, args.export), args.output)
@@ -177,7 +186,8 @@ def _parser() -> ArgumentParser:
     command(rebuild, root, source)
     command(rejects, root)
     command(superseded, root)
-    command(monitor, root, export, every)
+    command(monitor, root, export, every, _option("--only", nargs="+", choices=_MONITORS))
+    command(publish_stream, root, export, every)
     command(sql, root, _option("statement"), output)
     command(query, _option("name", choices=QUERIES, metavar="name"), export, output)
     return parser

@@ -72,6 +72,18 @@ def partition_day(time: str) -> Column:
     return F.expr(f"if({usable}, date({time}), DATE '{UNDATED}')")
 
 
+def collect_days(day: Column | str) -> Column:
+    """Aggregate the distinct days, whose number the calendar bounds, for `as_days` to read.
+
+    They travel as text: an observed date would pass through a calendar that lacks some days.
+    """
+    return F.collect_set(day).cast("array<string>")
+
+
+def as_days(collected: Iterable[str]) -> list[date]:
+    return sorted(map(date.fromisoformat, collected))
+
+
 def seconds(count: int | float) -> Column:
     return F.expr(f"INTERVAL '{count}' SECOND")
 

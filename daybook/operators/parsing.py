@@ -9,8 +9,9 @@ from daybook.functions.columns import any_of
 from daybook.functions.records import field_text, split_fields, typed
 from daybook.model import TableSpec
 from daybook.operators.cleaning import ORIGIN, accepted, at_staging_precision, too_long
+from daybook.operators.groups import Groups
 
-LINE_ORDER = ("extract_day", "file_name", "line_no")
+_IDS_PER_DAY = 10**12
 
 
 def typed_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
@@ -52,9 +53,11 @@ def sound_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
 def batch_rows(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """The sound lines as rows at staging precision, with a `load_id` that grows in line order.
 
-    The ids have gaps: after a global sort, each task counts within a range of its own.
+    Each extract day counts within a range of its own, so its ids are the same in every run.
     """
-    numbered = lines.orderBy(*LINE_ORDER).withColumn("load_id", F.monotonically_increasing_id())
+    in_order = Groups.of(lines, "extract_day").in_order("file_name", "line_no").rows
+    load_id = f"unix_date(extract_day) * {_IDS_PER_DAY} + place AS load_id"
+    numbered = in_order.selectExpr(*lines.columns, load_id)
     return sound_lines(numbered, spec).select("file_name", "line_no", "load_id", *spec.columns)
 
 

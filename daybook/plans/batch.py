@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.times import partition_day
+from daybook.functions.times import as_days, collect_days, partition_day
 from daybook.model import TableSpec
 from daybook.operators import cleaning
 from daybook.operators.groups import Step
@@ -56,9 +56,9 @@ class Batch:
             cleaning.check_key(rows, spec, screen, day_by_day),
             read=F.zeroifnull(F.sum("copies")),
             clean=F.count_if(is_clean),
-            days=F.collect_set(F.when(is_clean, partition_day(spec.time_column))),
+            days=collect_days(F.when(is_clean, partition_day(spec.time_column))),
         )
-        return cls(spec, checked, found["read"], found["clean"], sorted(found["days"]), day_by_day)
+        return cls(spec, checked, found["read"], found["clean"], as_days(found["days"]), day_by_day)
 
     @property
     def clean(self) -> DataFrame:

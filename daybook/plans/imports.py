@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.money import or_zero
-from daybook.functions.times import target_day, target_days
+from daybook.functions.times import as_days, collect_days, target_day, target_days
 from daybook.model import PAGE_ROWS, SOURCE_TABLES, TableSpec, source_table
 from daybook.plans.batch import Batch
 from daybook.plans.extract import land_days
@@ -90,11 +90,11 @@ def catch_up(source: Source, warehouse: Warehouse, table_name: str) -> DataFrame
     offered = source.source(spec).rows_per_day().toDF("day", "source_rows")
     compared = offered.join(staged("staged_before"), "day", "left").fillna(0)
     behind, found = measure(
-        compared.where(2 * F.col("staged_before") < F.col("source_rows")), days=F.collect_set("day")
+        compared.where(2 * F.col("staged_before") < F.col("source_rows")), days=collect_days("day")
     )
-    if found["days"]:
-        _import_days(source, warehouse, spec, found["days"])
-    return behind.join(staged("staged_after", found["days"]), "day", "left").fillna(0)
+    if days := as_days(found["days"]):
+        _import_days(source, warehouse, spec, days)
+    return behind.join(staged("staged_after", days), "day", "left").fillna(0)
 
 
 @temporary_tables()

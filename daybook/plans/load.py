@@ -11,7 +11,7 @@ from itertools import batched
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import filled
-from daybook.functions.times import target_day
+from daybook.functions.times import as_days, target_day
 from daybook.model import source_table
 from daybook.operators.parsing import typed_lines
 from daybook.plans.batch import Batch
@@ -79,7 +79,7 @@ def load_waiting(
 def finished_batches(warehouse: Warehouse, table_name: str) -> list[date]:
     """The extract days that `load_waiting` has brought into staging."""
     progress = warehouse.staging(source_table(table_name)).progress
-    return [date.fromisoformat(day) for day in progress.get(_FINISHED, ())]
+    return as_days(progress.get(_FINISHED, ()))
 
 
 def record_bad_lines(warehouse: Warehouse, table_name: str, landing: Landing | None = None) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import filled
-from daybook.functions.times import is_among, widen
+from daybook.functions.times import as_days, collect_days, is_among, widen
 from daybook.model import source_table
 from daybook.plans.batch import Batch
 from daybook.plans.warehouse import Warehouse
@@ -29,13 +29,14 @@ def load_all_or_nothing(source: Source, warehouse: Warehouse, table_name: str) -
     with lasting_tables():
         verdicts, found = measure(
             _verdicts(batch.checked),
-            read=F.collect_set("day"),
-            committed=F.collect_set(F.when(F.col("committed"), F.col("day"))),
+            read=collect_days("day"),
+            committed=collect_days(F.when(F.col("committed"), F.col("day"))),
         )
-    goes_on = filled("reason") | is_among(F.col("extract_day"), found["committed"])
+    read, committed = as_days(found["read"]), as_days(found["committed"])
+    goes_on = filled("reason") | is_among(F.col("extract_day"), committed)
     # Rounding carries a day's last rows into the next one.
-    days = sorted(widen(found["committed"], after=1).intersection(batch.days))
-    replace(batch, checked=batch.checked.where(goes_on), days=days).load(warehouse, found["read"])
+    days = sorted(widen(committed, after=1).intersection(batch.days))
+    replace(batch, checked=batch.checked.where(goes_on), days=days).load(warehouse, read)
     return verdicts
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import filled
+from daybook.functions.times import slot_number
 from daybook.model import PAGE_ROWS, TableSpec
 from daybook.operators.cleaning import without_empty_text
 from daybook.operators.groups import Groups
@@ -20,16 +21,22 @@ def pages(rows: DataFrame, spec: TableSpec, page_rows: int = PAGE_ROWS) -> DataF
     """Give each dated row its `page_no`, from 0, and `row_in_page`, from 1, within its day.
 
     Rows are ordered by time and then by all other columns, so the pages are the same however the
-    rows are stored, and they neither overlap nor skip a row.
+    rows are stored, and they neither overlap nor skip a row. No day is sorted as a whole: each
+    minute numbers its own rows, and adds the count of the day's earlier minutes.
     """
     time = spec.time_column
-    dated = rows.where(filled(time)).withColumn("extract_day", F.to_date(time))
-    order = [time, *spec.columns_outside((time,))]
-    numbered = Groups.of(dated, "extract_day").in_order(*order).rows
-    return numbered.selectExpr(
+    dated = rows.where(filled(time)).withColumn("minute", slot_number(time, 60))
+    so_far = Window.partitionBy("extract_day").orderBy("minute")
+    minutes = (
+        dated.groupBy("minute", F.to_date(time).alias("extract_day"))
+        .count()
+        .withColumn("earlier", F.sum("count").over(so_far) - F.col("count"))
+    )
+    in_order = Groups.of(dated, "minute").in_order(time, *spec.columns_outside((time,)))
+    return in_order.transform(lambda part: part.join(minutes, "minute")).rows.selectExpr(
         "extract_day",
-        f"(place - 1) div {page_rows} AS page_no",
-        f"(place - 1) % {page_rows} + 1 AS row_in_page",
+        f"(earlier + place - 1) div {page_rows} AS page_no",
+        f"(earlier + place - 1) % {page_rows} + 1 AS row_in_page",
         *spec.columns,
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from daybook.functions.columns import filled, holds
 from daybook.functions.payments import day, has_status
-from daybook.functions.times import date_array, seconds_between
+from daybook.functions.times import as_days, collect_days, date_array, seconds_between
 from daybook.model import CHARGEBACK, DONE, IN_PROGRESS, QUEUED, STATUSES
 from daybook.operators.groups import Groups, exact_percentiles
 from daybook.sources.scratch import materialize, measure
@@ -159,9 +159,9 @@ def backlog(transactions: DataFrame) -> DataFrame:
         F.count_if(is_open & (F.to_date("first_dt") == F.col("day"))).alias("new"),
         F.min(F.when(is_open, F.col("first_dt"))).alias("oldest"),
     )
-    waits, found = measure(waits, days=F.collect_set("since"))
+    waits, found = measure(waits, days=collect_days("since"))
     days_waited = F.filter(
-        date_array(found["days"]),
+        date_array(as_days(found["days"])),
         lambda listed: (listed >= F.col("since")) & ~holds(listed >= F.col("until")),
     )
     new_that_day = F.when(F.col("day") == F.col("since"), F.col("new")).otherwise(0)

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.columns import filled, null
+from daybook.functions.columns import filled
 from daybook.functions.payments import is_transfer
 from daybook.model import DOLLAR
-from daybook.operators.graphs import (
-    connected_components,
-    earliest_arrivals,
-    page_rank,
-    spread_minimum,
-)
+from daybook.operators.graphs.components import connected_components
+from daybook.operators.graphs.paths import earliest_arrivals, spread_minimum
+from daybook.operators.graphs.rank import page_rank
 from daybook.operators.joins import look_up
 from daybook.operators.rates import DAY_AND_CURRENCY, closing_quotes
 from daybook.operators.settlement import with_charged_back
@@ -72,25 +69,24 @@ def dollar_routes(rates: DataFrame) -> DataFrame:
     inverted nor carried to other days; without a chain the route's columns are null.
     """
     quotes = materialize(closing_quotes(rates))
-    dollar = F.struct(
-        F.lit(0).cast("bigint").alias("hops"),
-        null("bigint").alias("next_currency"),
-        F.lit(1.0).alias("usd_rate"),
-    )
-    # Routes compare field by field, so the least is the shortest and then the smallest next one.
-    one_longer = F.struct(
-        (F.col("route.hops") + 1).alias("hops"),
-        F.col("currency_code_with").alias("next_currency"),
-        (F.col("rate") * F.col("route.usd_rate")).alias("usd_rate"),
-    )
 
     def extend(routed: DataFrame) -> DataFrame:
         onward = routed.withColumnRenamed("currency_code", "currency_code_with")
-        return quotes.join(onward, ["day", "currency_code_with"]).withColumn("route", one_longer)
+        longer = _route(F.col("route.hops") + 1, F.col("rate") * F.col("route.usd_rate"))
+        return quotes.join(onward, ["day", "currency_code_with"]).select(*DAY_AND_CURRENCY, longer)
 
-    in_dollars = quotes.where(F.col("currency_code_with") == DOLLAR).withColumn("route", dollar)
-    direct = in_dollars.select(*DAY_AND_CURRENCY, one_longer.alias("route"))
+    in_dollars = quotes.where(F.col("currency_code_with") == DOLLAR)
+    direct = in_dollars.select(*DAY_AND_CURRENCY, _route(F.lit(1), F.col("rate")))
     routes = spread_minimum(direct, DAY_AND_CURRENCY, "route", extend)
     ends = F.explode(F.array("currency_code", "currency_code_with")).alias("currency_code")
     quoted = quotes.select("day", ends).where(F.col("currency_code") != DOLLAR).distinct()
     return quoted.join(routes, DAY_AND_CURRENCY, "left").select(*DAY_AND_CURRENCY, "route.*")
+
+
+def _route(hops: Column, usd_rate: Column) -> Column:
+    """Routes compare field by field, so the least is the shortest with the smallest next step."""
+    return F.struct(
+        hops.cast("bigint").alias("hops"),
+        F.col("currency_code_with").alias("next_currency"),
+        usd_rate.cast("double").alias("usd_rate"),
+    ).alias("route")

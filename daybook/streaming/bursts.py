@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.columns import filled
 from daybook.functions.payments import has_type
-from daybook.functions.times import date_array, widen
+from daybook.functions.times import as_days, collect_days, date_array, widen
 from daybook.model import AUTHORISATION, TableSpec
 from daybook.operators.sessions import with_session_start
 from daybook.plans.warehouse import Warehouse
@@ -92,11 +92,12 @@ def _whole_sessions_near(
         batch.narrow(overnight.read(), _ACCOUNT)
         .where(F.arrays_overlap(covered, date_array(near)))
         .withColumn("day", F.explode(F.array_except(covered, date_array(near)))),
-        days=F.collect_set("day"),
+        days=collect_days("day"),
     )
-    beyond = events.read_with_day(found["days"]).join(tails, [_ACCOUNT, "day"])
+    further = as_days(found["days"])
+    beyond = events.read_with_day(further).join(tails, [_ACCOUNT, "day"])
     beyond = beyond.where(F.col("transaction_dt").between(F.col("first_dt"), F.col("last_dt")))
-    return rows.unionByName(beyond.select(rows.columns)), near.union(found["days"])
+    return rows.unionByName(beyond.select(rows.columns)), near.union(further)
 
 
 def _sessions(events: DataFrame) -> DataFrame:

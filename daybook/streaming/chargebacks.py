@@ -10,6 +10,8 @@ from daybook.functions.columns import filled
 from daybook.functions.payments import has_status
 from daybook.functions.times import (
     DAY_SECONDS,
+    as_days,
+    collect_days,
     partition_day,
     seconds,
     seconds_between,
@@ -57,11 +59,12 @@ def match_chargebacks(
         nearby = _times_of(CHARGEBACK, events.read(widen(batch.days, after=DISPUTE_DAYS)))
         touched, found = measure(
             batch.narrow(nearby, "operation_id"),
-            days=F.collect_set(partition_day("chargeback_dt")),
+            days=collect_days(partition_day("chargeback_dt")),
         )
-        settlements = _times_of(DONE, events.read(widen(found["days"], before=DISPUTE_DAYS)))
-        kept = matches.read(found["days"]).join(touched, _CHARGEBACK_KEY, "left_anti")
-        matches.write(kept.unionByName(_matches(touched, settlements)), replacing=found["days"])
+        days = as_days(found["days"])
+        settlements = _times_of(DONE, events.read(widen(days, before=DISPUTE_DAYS)))
+        kept = matches.read(days).join(touched, _CHARGEBACK_KEY, "left_anti")
+        matches.write(kept.unionByName(_matches(touched, settlements)), replacing=days)
 
     usable = has_status(DONE, CHARGEBACK) & filled(*_EVENTS.columns)
     stream = transactions.where(usable).select(_EVENTS.columns)

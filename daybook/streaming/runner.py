@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.columns import all_of, named
-from daybook.functions.times import partition_day
+from daybook.functions.times import as_days, collect_days, partition_day
 from daybook.operators.joins import BROADCAST_ROWS
 from daybook.plans.warehouse import Warehouse
 from daybook.session import defaults
@@ -83,13 +83,13 @@ def start(
 
     @temporary_tables()
     def fold_rows(rows: DataFrame, number: int) -> None:
-        figures = {"count": F.count("*"), "days": F.collect_set(partition_day(time_column))}
+        figures = {"count": F.count("*"), "days": collect_days(partition_day(time_column))}
         if compute_once:
             rows, found = measure(rows, warehouse.spark, **figures)
         else:
             found = rows.agg(*named(figures)).first()
         if found["count"]:
-            fold(MicroBatch(number, rows, found["count"], sorted(found["days"])))
+            fold(MicroBatch(number, rows, found["count"], as_days(found["days"])))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(fold_rows)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

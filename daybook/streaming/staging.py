@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.columns import filled
-from daybook.functions.times import partition_day
+from daybook.functions.times import as_days, collect_days, partition_day
 from daybook.model import TableSpec, source_table
 from daybook.operators import cleaning
 from daybook.operators.parsing import screen_lines
@@ -41,10 +41,11 @@ def _fold(warehouse: Warehouse, spec: TableSpec, batch: MicroBatch) -> None:
     leaves = F.col("staged") & filled("reason")
     checked, found = measure(
         _check_against(staging.read(batch.days), contested.read(batch.days), batch, spec),
-        days=F.collect_set(F.when(leaves, partition_day(spec.time_column))),
+        days=collect_days(F.when(leaves, partition_day(spec.time_column))),
     )
     # Only days that lose a row are rewritten; all others are appended to.
-    staying = staging.read(found["days"]).join(checked.where(leaves), list(spec.key), "left_anti")
+    losing = as_days(found["days"])
+    staying = staging.read(losing).join(checked.where(leaves), list(spec.key), "left_anti")
     admitted = cleaning.accepted(checked).where("NOT staged").select(spec.columns)
     unrecorded = checked.withColumn("copies", F.expr("copies - contested")).where("copies > 0")
     new_rows, new_contested, new_rejects = side_by_side(
@@ -57,7 +58,7 @@ def _fold(warehouse: Warehouse, spec: TableSpec, batch: MicroBatch) -> None:
     if not batch.is_in(rejects):
         rejects.commit(new_rejects, replacing=(), progress=batch.mark)
     contested.commit(new_contested, replacing=())
-    staging.commit(new_rows, replacing=found["days"])
+    staging.commit(new_rows, replacing=losing)
     for table in (rejects, contested, staging):
         table.compact()
 

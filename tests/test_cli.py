@@ -18,7 +18,8 @@ ROWS = [payment("a"), payment("b", "2022-10-14 08:00"), payment("c", "2022-10-01
 
 @pytest.fixture
 def source(tmp_path):
-    return export(tmp_path / "export", src_transactions=ROWS, src_currencies=[rate("2")])
+    tables = {"src_transactions": ROWS, "src_currencies": [rate("2")], "stg_transactions": ROWS[:1]}
+    return export(tmp_path / "export", **tables)
 
 
 @pytest.fixture
@@ -71,6 +72,8 @@ def test_streams_end_with_their_backlog(daybook, source, warehouse, tmp_path):
     daybook("monitor", "--export", source)
     assert_same_rows(warehouse.derived(CURRENT_RATES).read(), [(400, 420, at("00:00"), 2, 1)])
     assert warehouse.derived(HOURLY_VOLUME).read().count() == 3
+    daybook("publish-stream", "--export", source)
+    assert totals(warehouse) == {15: 100}
 
 
 def test_a_query_is_written_whole(spark, daybook, source, tmp_path):

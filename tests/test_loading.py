@@ -82,6 +82,14 @@ def test_a_failed_load_leaves_staging_as_it_was(warehouse, landing, table):
     assert_same_rows(staged(warehouse), STAGED)
 
 
+def test_rows_at_the_ends_and_seams_of_the_calendar_are_not_doubled(spark, warehouse, tmp_path):
+    rows = [payment("a", time) for time in ("0001-01-01", "1582-10-10", "9999-12-31 23:59:59")]
+    landing = Snapshot(spark, export(tmp_path, csv_transactions=landed(rows))).landing(TRANSACTIONS)
+    for _ in range(2):
+        load.load_day(warehouse, "transactions", LOGICAL_DATE, landing)
+    assert_same_rows(staged(warehouse), rows)
+
+
 def test_an_unknown_table_is_reported_before_anything_is_written(spark, warehouse, awkward):
     with pytest.raises(UnknownTableError, match="invoices"):
         imports.import_day(

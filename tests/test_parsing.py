@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from daybook.model import TRANSACTIONS
+from daybook.operators.parsing import batch_rows
 from daybook.queries import landing, landing_sql
-from tests.comparison import database
+from daybook.sources.snapshot import Snapshot
+from tests.comparison import assert_same_rows, database
 
 CASES = {
     "transactions": (landing.parse_landed_transactions, landing_sql.SOUND_TRANSACTION_LINES),
@@ -21,3 +24,9 @@ def test_sound_lines_are_typed_and_numbered_in_order(spark, data_root, awkward,
         assert len({row.load_id for row in rows}) == len(rows)
         with database(folder) as connection:
             assert [row[:2] + row[3:] for row in rows] == connection.sql(sql).fetchall()
+
+
+def test_load_ids_do_not_depend_on_how_the_lines_are_stored(spark, awkward):
+    lines = Snapshot(spark, awkward).landing(TRANSACTIONS).lines()
+    shuffled = lines.repartition(5)
+    assert_same_rows(batch_rows(shuffled, TRANSACTIONS), batch_rows(lines, TRANSACTIONS))
