@@ -14,6 +14,7 @@ from daybook.functions.times import date_array, on_days, partition_day
 from daybook.model import TableSpec
 from daybook.sources.days import DayIndex
 
+_TASKS_FOR_SMALL_DAYS = 8
 _FEW_DAYS = 4
 _FOLDERS_PER_DAY = 32
 
@@ -124,7 +125,7 @@ class DayTable(DayFolders):
         """
         rows = self._with_day(rows)
         if self.spec.small_days:
-            rows = rows.repartition(self.spark.sparkContext.defaultParallelism, "day")
+            rows = rows.repartition(_TASKS_FOR_SMALL_DAYS, "day")
         elif days is None or len(days) > _FEW_DAYS:
             # Unlike a repartition, this cuts a large day into as many tasks as its size asks for.
             rows = rows.hint("rebalance", "day")

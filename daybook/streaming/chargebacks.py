@@ -90,7 +90,8 @@ def _matches(chargebacks: DataFrame, settlements: DataFrame) -> DataFrame:
         .where(F.col("done_dt").between(earliest, F.col("chargeback_dt")))
         .drop("slot")
     )
-    return chargebacks.join(pairs, _CHARGEBACK_KEY, "left").withColumns(
+    alone = chargebacks.join(pairs.select(_CHARGEBACK_KEY).distinct(), _CHARGEBACK_KEY, "left_anti")
+    return pairs.unionByName(alone, allowMissingColumns=True).withColumns(
         {
             "mart_day": F.to_date("done_dt"),
             "delay_seconds": seconds_between("done_dt", "chargeback_dt").cast("double"),
