@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from daybook.functions.columns import all_of
 
-# The most rows of a narrow table that are ever sent to every executor.
+# The most rows of a counted table that are sent to every executor.
 BROADCAST_ROWS = 200_000
+# The fixed size of the filter in `might_match`, in 64-bit words, and the most keys that it suits.
+_FILTER_WORDS = 2**21
+FILTER_KEYS = 20 * _FILTER_WORDS
 
 
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
@@ -33,3 +36,17 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "l
     same_hash = F.hash(*renamed) == F.hash(*renamed.values())
     joined = rows.join(table.withColumnsRenamed(renamed), same & same_hash, how)
     return joined.drop(*renamed.values())
+
+
+def might_match(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
+    """All the rows whose key occurs among the others, and a few more. The rows are not shuffled.
+
+    This is a Bloom filter: each key sets three bits in one word, and the words are broadcast. Their
+    number is fixed, so more keys make the filter less selective and never larger. Nulls match.
+    """
+    hashed = f"xxhash64({', '.join(key)})"
+    word = F.expr(f"pmod({hashed}, {_FILTER_WORDS})")
+    bits = F.expr(" | ".join(f"(1L << int(({hashed} >> {shift}) & 63))" for shift in (40, 46, 52)))
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), all_set, "left_semi")

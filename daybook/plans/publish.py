@@ -14,7 +14,7 @@ from daybook.functions.payments import has_status
 from daybook.functions.times import target_day, target_days
 from daybook.model import CURRENCIES, DONE, GLOBAL_METRICS, TRANSACTIONS
 from daybook.operators.constraints import enforce
-from daybook.operators.joins import look_up
+from daybook.operators.joins import look_up, might_match
 from daybook.operators.metrics import mart_rows, metric_groups, omitted_groups
 from daybook.operators.rates import last_of_each_day
 from daybook.operators.settlement import charged_back_operations, settled
@@ -49,8 +49,9 @@ def refresh_affected(
     staging, new_day = warehouse.staging(TRANSACTIONS), target_day(logical_date)
     cancelled = charged_back_operations(staging.read([new_day]).where(filled("transaction_dt")))
     done = staging.read().where(has_status(DONE) & filled("transaction_dt"))
-    outdated = days_of(look_up(done, cancelled, ["operation_id"], "left_semi"), "transaction_dt")
-    affected = sorted({new_day, *outdated})
+    suspects = might_match(done, cancelled, "operation_id")
+    withdrawn = look_up(suspects, cancelled, ["operation_id"], "left_semi")
+    affected = sorted({new_day, *days_of(withdrawn, "transaction_dt")})
     log.info("days affected by %s: %s", new_day, ", ".join(map(str, affected)))
     publish(warehouse, affected, latest_rate)
     return affected

@@ -15,7 +15,9 @@ from daybook.model import TableSpec
 from daybook.sources.days import DayIndex
 
 _TASKS_FOR_SMALL_DAYS = 8
+# Rows of up to this many days are written by the tasks that hold them.
 _FEW_DAYS = 4
+# A day that appends have spread over more folders is rewritten as one.
 _FOLDERS_PER_DAY = 32
 
 

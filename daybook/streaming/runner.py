@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.columns import all_of, named
 from daybook.functions.times import as_days, collect_days, partition_day
-from daybook.operators.joins import BROADCAST_ROWS
+from daybook.operators.joins import FILTER_KEYS, might_match
 from daybook.plans.warehouse import Warehouse
 from daybook.session import defaults
 from daybook.sources.scratch import measure, temporary_tables
@@ -51,12 +51,11 @@ class MicroBatch:
     def narrow(self, stored: DataFrame, *key: str) -> DataFrame:
         """At least the stored rows that agree with some row of the batch in the given columns.
 
-        A small batch thus does not shuffle whole days. A large one touches most of them anyway.
+        This spares shuffling whole days. It is of no use to the first batch or to a huge one.
         """
-        if self.row_count > BROADCAST_ROWS:
+        if self.number == 0 or self.row_count > FILTER_KEYS:
             return stored
-        hashes = F.broadcast(self.rows.select(F.xxhash64(*key).alias("hash")))
-        return stored.join(hashes, F.xxhash64(*key) == F.col("hash"), "left_semi")
+        return might_match(stored, self.rows, *key)
 
     def add_unseen_to(self, table: DayTable) -> None:
         """Append the distinct rows that the table does not hold yet; nulls equal nulls."""

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from daybook.model import TRANSACTIONS
+from daybook.operators import joins
 from daybook.operators.cleaning import check_key, screen_source
-from daybook.operators.joins import look_up
+from daybook.operators.joins import look_up, might_match
 from daybook.operators.parsing import screen_lines
 from daybook.queries.catalog import QUERIES
 from daybook.sources.snapshot import Snapshot
@@ -113,3 +114,11 @@ def test_a_look_up_between_two_aggregations_is_split_at_its_hot_key(spark, plan)
         totals = look_up(rows, table, ["key"]).groupBy("key").agg(F.max("x"), F.max("count"))
         assert len(totals.collect()) == 40_001
         assert "skew=true" in plan(totals)
+
+
+def test_the_key_filter_keeps_every_match_and_little_else(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_FILTER_WORDS", 128)
+    rows = spark.range(50_000).selectExpr("id", "nullif(string(id), '0') AS key")
+    kept = might_match(rows, rows.where("id < 1000"), "key")
+    assert kept.where("id < 1000").count() == 1000
+    assert kept.count() < 1000 + 0.06 * 49_000

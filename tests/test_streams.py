@@ -44,8 +44,8 @@ def test_shuffled_deliveries_and_a_stop_change_nothing(deliver, tmp_path, monkey
     with stopped_at(FIRST_TABLES[name], after_commit=True):
         deliver(name, **parts[1])
     assert_matches_sql(deliver(name), tmp_path, SQL[name])
-    # The last micro-batch takes the way of one that is too large to broadcast.
-    monkeypatch.setattr(runner, "BROADCAST_ROWS", 0)
+    # The last micro-batch takes the way of one that is too large to filter stored rows by.
+    monkeypatch.setattr(runner, "FILTER_KEYS", 0)
     result = deliver(name, **parts[2])
     assert not result.isEmpty()
     assert_matches_sql(result, tmp_path, SQL[name])
