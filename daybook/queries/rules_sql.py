@@ -12,7 +12,9 @@ REAL_ACCOUNTS = "account_number_from > 0 AND account_number_to > 0"
 REAL_PAYMENT = f"status = 'done' AND {REAL_ACCOUNTS}"
 TRANSFER_TYPE = """transaction_type IN
     ('sbp_incoming', 'sbp_outgoing', 'transfer_incoming', 'transfer_outgoing')"""
-MART_TYPE = f"({TRANSFER_TYPE} OR transaction_type IN ('c2a_incoming', 'c2b_partner_incoming'))"
+# The transaction types that count towards the mart.
+MART_TYPE = """transaction_type IN ('c2a_incoming', 'c2b_partner_incoming', 'sbp_incoming',
+    'sbp_outgoing', 'transfer_incoming', 'transfer_outgoing')"""
 STATUSES = "['queued', 'in_progress', 'blocked', 'done', 'chargeback']"
 CHARGED_BACK = """operation_id IN
     (SELECT operation_id FROM stg_transactions WHERE status = 'chargeback')"""
