@@ -14,6 +14,8 @@ LEAST_HISTORY = 5
 LARGE_SCORE = 3.0
 # A currency or country is rare if the payer's other operations give it at most this share.
 RARE_SHARE = 0.02
+# Used this often it is a habit, however small a share of a very busy payer that is.
+HABIT_OPERATIONS = 4
 
 # Keeps a payer who always sends the same amount from being flagged for a slightly larger one.
 _LEAST_DEVIATION = 0.5
@@ -87,5 +89,6 @@ def _size_against_others() -> tuple[Column, Column]:
 
 
 def _share_among_others(name: str) -> Column:
-    """Half an operation is added, so that a first use is only rare after a long history."""
-    return F.when(filled(name), (F.col(f"same_{name}") - 0.5) / F.col("operations"))
+    """Null for a habit. Half a use is added, so that a first one is only rare in a long history."""
+    uses = F.col(f"same_{name}")
+    return F.when(filled(name) & (uses < HABIT_OPERATIONS), (uses - 0.5) / F.col("operations"))

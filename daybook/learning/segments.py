@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from math import ceil, sqrt
+from functools import partial
+from math import ceil, isclose, sqrt
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import filled
 from daybook.functions.payments import day, is_real_payment
+from daybook.session import side_by_side
 from daybook.sources.scratch import measure
 
 _PAYER = "account_number_from"
 _BEHAVIOUR = ("operations", "payees", "active_days", "transfer_share")
+_STARTS = 3
 
 
 def payer_behaviour(transactions: DataFrame) -> DataFrame:
@@ -50,8 +53,17 @@ def segment_payers(transactions: DataFrame, segments: int = 5) -> DataFrame:
     # This gives 5 tasks to ten thousand payers, and about 1600 to a billion.
     tasks = ceil(sqrt(found["payers"]) / 20)
     laid_out = points.repartition(tasks, _PAYER).sortWithinPartitions(_PAYER)
-    model = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=1e-3, seed=0).fit(laid_out)
-    return model.transform(points).drop("features")
+    return _tightest_fit(laid_out, segments).transform(points).drop("features")
+
+
+def _tightest_fit(points: DataFrame, segments: int) -> KMeansModel:
+    """K-means can settle on a poor split, so it is started from several seeds."""
+    k_means = partial(KMeans, k=segments, predictionCol="segment", maxIter=100, tol=1e-3)
+    fits = (partial(k_means(seed=seed).fit, points) for seed in range(_STARTS))
+    models = side_by_side(points.sparkSession, *fits)
+    costs = [model.summary.trainingCost for model in models]
+    # Among equally tight fits the first wins, so that rounding noise does not choose.
+    return next(fit for fit, cost in zip(models, costs) if isclose(cost, min(costs), abs_tol=1e-6))
 
 
 def _mean_and_deviation(axis: Column) -> Column:

@@ -20,7 +20,8 @@ _changing_settings = RLock()
 def build_session(name: str = "daybook") -> SparkSession:
     """Get a session with the adaptive features that split hot days and hot join keys.
 
-    The master, sizes and `spark.checkpoint.dir` are left to `spark-submit`.
+    The master, sizes and `spark.checkpoint.dir` are left to `spark-submit`. Spark's web page is
+    off; every job also runs in a session of your own.
     """
     return (
         SparkSession.builder.appName(name)

@@ -91,6 +91,12 @@ def test_payers_that_all_behave_alike_share_one_segment(spark):
     assert [row.segment for row in segment_payers(frame(spark, rows)).collect()] == [0] * 8
 
 
+def test_fewer_kinds_of_payers_than_segments_each_get_their_own(spark):
+    rows = [payment(str(number), payer=number % 8 + 1) for number in range(12)]
+    found = segment_payers(frame(spark, rows)).select("operations", "segment").distinct().collect()
+    assert len(found) == len({row.segment for row in found}) == 2
+
+
 def test_the_forecast_is_close_and_ignores_the_week_itself(spark, large):
     week = learning.daily_volume_forecast(spark, large)
     assert_matches_sql(week.drop("forecast"), large, VOLUMES_OF_FORECAST_WEEK)
@@ -123,6 +129,7 @@ def test_operations_are_unusual_only_against_their_own_payer(spark):
     habits = [payment(str(number), amount=90 + number) for number in range(60)]
     others = [payment(f"rich {number}", payer=2, amount=50_000) for number in range(10)]
     others += [payment("newcomer", payer=3, amount=10**9), payment("blank", amount=0, country=None)]
+    others += [payment(f"busy {n}", payer=4, currency=400 if n > 3 else 410) for n in range(400)]
     planted = [
         payment("large", amount=-50_000),
         payment("large", "12:01", amount=-50_000),
