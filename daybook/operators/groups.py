@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -25,6 +26,32 @@ _LARGE_GROUP_ROWS = 20_000
 _PROBED_ROWS = 100
 
 
+@dataclass(frozen=True)
+class Skew:
+    """Which rows belong to large groups, and how many tasks they call for: 0 if there are none.
+
+    Left to Spark, the number of tasks would follow their bytes, and copies compress to almost none.
+    """
+
+    is_large: Column
+    tasks: int
+
+    @staticmethod
+    def of(rows: DataFrame, columns: Sequence[str], prepare: Step) -> Skew:
+        """A group is large if it seems to hold over half of a task's fair share of the rows."""
+        settings, group = rows.sparkSession.conf, F.xxhash64(*columns)
+        least = int(settings.get(LARGE_GROUP_SETTING, str(_LARGE_GROUP_ROWS)))
+        partitions = int(settings.get("spark.sql.shuffle.partitions"))
+        probed = min(1.0, _PROBED_ROWS / least)
+        hashes = prepare(rows.sample(probed, seed=0)).select(group.alias("hash"))
+        sizes = hashes.rollup("hash").count().where(f"count >= {least * probed}")
+        largest = dict(sizes.orderBy(F.desc("count"), "hash").take(2 * partitions + 1))
+        total = largest.pop(None, 0)
+        large = {key: size for key, size in largest.items() if 2 * size * partitions >= total}
+        tasks = ceil(2 * sum(large.values()) / probed / least)
+        return Skew(group.isin(list(large)), min(tasks, partitions))
+
+
 @dataclass(frozen=True)
 class Groups:
     """Rows grouped by some columns, in which nulls are equal.
@@ -37,15 +64,16 @@ class Groups:
     columns: tuple[str, ...]
     small: DataFrame
     large: DataFrame | None
+    skew: Skew
 
     @staticmethod
     def of(rows: DataFrame, *columns: str, prepare: Step = lambda rows: rows) -> Groups:
         """Group the rows, after a costly row-by-row step to `prepare` them if there is one."""
-        hashes, rows = _large_groups(rows, columns, prepare), prepare(rows)
-        if not hashes:
-            return Groups(columns, rows.repartition(*columns), None)
-        is_large = F.xxhash64(*columns).isin(hashes)
-        return Groups(columns, rows.where(~is_large).repartition(*columns), rows.where(is_large))
+        skew, rows = Skew.of(rows, columns, prepare), prepare(rows)
+        if not skew.tasks:
+            return Groups(columns, rows.repartition(*columns), None, skew)
+        small = rows.where(~skew.is_large).repartition(*columns)
+        return Groups(columns, small, rows.where(skew.is_large), skew)
 
     @property
     def rows(self) -> DataFrame:
@@ -54,7 +82,7 @@ class Groups:
     def transform(self, step: Step) -> Groups:
         """Apply a filter, projection or aggregation that keeps the grouping columns."""
         large = None if self.large is None else step(self.large)
-        return Groups(self.columns, step(self.small), large)
+        return Groups(self.columns, step(self.small), large, self.skew)
 
     def with_totals(self, **totals: Column) -> Groups:
         """Give every row aggregates of its whole group."""
@@ -63,7 +91,14 @@ class Groups:
         if large is not None:
             large = materialize(large)
             large = self._join(large, F.broadcast(large.groupBy(self._group).agg(*named(totals))))
-        return Groups(self.columns, small, large)
+        return replace(self, small=small, large=large)
+
+    def with_values(self, table: DataFrame) -> Groups:
+        """Give every row the columns of a table that has one row for each group, without nulls."""
+        key, large = list(self.columns), self.large
+        if large is not None:
+            large = large.join(F.broadcast(table.where(self.skew.is_large)), key)
+        return replace(self, small=self.small.join(table, key), large=large)
 
     def in_order(self, *order: str) -> Ordered:
         """Number each group's rows. Rows that tie must be interchangeable."""
@@ -76,14 +111,14 @@ class Groups:
             }
         )
         large = None if self.large is None else self._number_spread(self.large, order)
-        return Ordered(self.columns, small, large, window)
+        return Ordered(self.columns, small, large, self.skew, window)
 
     def _number_spread(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
         """Sort across all tasks, count in each, and add what the tasks before it have counted."""
         # The task that a row came from breaks ties, so that even a run of copies gets cut.
         spread = (
             rows.withColumn("_piece", F.spark_partition_id())
-            .repartitionByRange(*self.columns, *order, "_piece")
+            .repartitionByRange(self.skew.tasks, *self.columns, *order, "_piece")
             .sortWithinPartitions(*self.columns, *order)
         )
         counted = materialize(
@@ -147,19 +182,6 @@ class Ordered(Groups):
         return replace(self, small=self.small.withColumns(near), large=large)
 
 
-def _large_groups(rows: DataFrame, columns: Sequence[str], prepare: Step) -> list[int]:
-    """The hashes of the groups that seem to hold over half of a task's fair share of the rows."""
-    settings = rows.sparkSession.conf
-    least = int(settings.get(LARGE_GROUP_SETTING, str(_LARGE_GROUP_ROWS)))
-    shares = 2 * int(settings.get("spark.sql.shuffle.partitions"))
-    probed = min(1.0, _PROBED_ROWS / least)
-    hashes = prepare(rows.sample(probed, seed=0)).select(F.xxhash64(*columns).alias("hash"))
-    sizes = hashes.rollup("hash").count().where(f"count >= {least * probed}")
-    largest = dict(sizes.orderBy(F.desc("count"), "hash").take(shares + 1))
-    total = largest.pop(None, 0)
-    return [key for key, size in largest.items() if size * shares >= total]
-
-
 def exact_percentiles(
     rows: DataFrame, group: tuple[str, ...], value: str, percents: Mapping[str, int]
 ) -> DataFrame:

@@ -12,7 +12,6 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.times import as_days, collect_days, partition_day
 from daybook.model import TableSpec
 from daybook.operators import cleaning
 from daybook.operators.groups import Step
@@ -21,6 +20,7 @@ from daybook.operators.parsing import screen_lines
 from daybook.plans.warehouse import Warehouse
 from daybook.session import side_by_side
 from daybook.sources.scratch import measure
+from daybook.sources.table import DaySizes, days_of
 
 log = logging.getLogger(__name__)
 
@@ -37,8 +37,7 @@ class Batch:
     spec: TableSpec
     checked: DataFrame
     rows_read: int
-    rows_clean: int
-    days: list[date]
+    days: DaySizes
     day_by_day: bool
 
     @classmethod
@@ -51,14 +50,14 @@ class Batch:
 
     @classmethod
     def _check(cls, rows: DataFrame, screen: Step, spec: TableSpec, day_by_day: bool) -> Batch:
-        is_clean = F.isnull("reason")
-        checked, found = measure(
-            cleaning.check_key(rows, spec, screen, day_by_day),
-            read=F.zeroifnull(F.sum("copies")),
-            clean=F.count_if(is_clean),
-            days=collect_days(F.when(is_clean, partition_day(spec.time_column))),
-        )
-        return cls(spec, checked, found["read"], found["clean"], as_days(found["days"]), day_by_day)
+        checked = cleaning.check_key(rows, spec, screen, day_by_day)
+        checked, found = measure(checked, read=F.zeroifnull(F.sum("copies")))
+        days = days_of(cleaning.accepted(checked), spec.time_column)
+        return cls(spec, checked, found["read"], days, day_by_day)
+
+    @property
+    def rows_clean(self) -> int:
+        return sum(self.days.values())
 
     @property
     def clean(self) -> DataFrame:

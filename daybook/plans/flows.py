@@ -32,7 +32,7 @@ def rebuild(source: Source, warehouse: Warehouse) -> None:
         staging = warehouse.staging(spec)
         draft, _ = side_by_side(
             warehouse.spark,
-            partial(staging.draft, batch.clean),
+            partial(staging.draft, batch.clean, batch.days),
             partial(warehouse.rejects().of(spec).replace_all, batch.rejects),
         )
         staging.commit(draft, replacing=staging.days)

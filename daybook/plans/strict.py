@@ -35,7 +35,7 @@ def load_all_or_nothing(source: Source, warehouse: Warehouse, table_name: str) -
     read, committed = as_days(found["read"]), as_days(found["committed"])
     goes_on = filled("reason") | is_among(F.col("extract_day"), committed)
     # Rounding carries a day's last rows into the next one.
-    days = sorted(widen(committed, after=1).intersection(batch.days))
+    days = {day: batch.days[day] for day in widen(committed, after=1) if day in batch.days}
     replace(batch, checked=batch.checked.where(goes_on), days=days).load(warehouse, read)
     return verdicts
 

@@ -33,7 +33,7 @@ def pages(rows: DataFrame, spec: TableSpec, page_rows: int = PAGE_ROWS) -> DataF
         .withColumn("earlier", F.sum("count").over(so_far) - F.col("count"))
     )
     in_order = Groups.of(dated, "minute").in_order(time, *spec.columns_outside((time,)))
-    return in_order.transform(lambda part: part.join(minutes, "minute")).rows.selectExpr(
+    return in_order.with_values(minutes).rows.selectExpr(
         "extract_day",
         f"(earlier + place - 1) div {page_rows} AS page_no",
         f"(earlier + place - 1) % {page_rows} + 1 AS row_in_page",

@@ -82,7 +82,7 @@ class ExportedLanding:
 
     @cached_property
     def days(self) -> list[date]:
-        return days_of(self.rows, LANDED_LINES.time_column)
+        return list(days_of(self.rows, LANDED_LINES.time_column))
 
     def lines(self, days: Collection[date] | None = None) -> DataFrame:
         return FlatTable(self.rows, LANDED_LINES).read(days)

@@ -7,14 +7,18 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.functions.times import date_array, on_days, partition_day
 from daybook.model import TableSpec
 from daybook.sources.days import DayIndex
 
+# Days, each with its number of rows.
+DaySizes = Mapping[date, int]
+
 _TASKS_FOR_SMALL_DAYS = 8
+_LEAST_ROWS_PER_PIECE = 15_000
 # Rows of up to this many days are written by the tasks that hold them.
 _FEW_DAYS = 4
 # A day that appends have spread over more folders is rewritten as one.
@@ -37,9 +41,9 @@ class Source(Protocol):
     def source(self, spec: TableSpec) -> SourceTable: ...
 
 
-def days_of(rows: DataFrame, time_column: str) -> list[date]:
-    """The partitions that rows belong to; their number is bounded by the calendar."""
-    return sorted(row[0] for row in rows.select(partition_day(time_column)).distinct().collect())
+def days_of(rows: DataFrame, time_column: str) -> DaySizes:
+    """The partitions that rows belong to, in order; their number is bounded by the calendar."""
+    return dict(sorted(rows.groupBy(partition_day(time_column)).count().collect()))
 
 
 def day_rows(spark: SparkSession, days: Iterable[date], name: str = "day") -> DataFrame:
@@ -119,26 +123,42 @@ class DayTable(DayFolders):
         """Clear the days in `replacing` and add the rows, as one change."""
         self.commit(self.draft(rows), replacing, progress)
 
-    def draft(self, rows: DataFrame, days: Collection[date] | None = None) -> str:
+    def draft(self, rows: DataFrame, sizes: DaySizes | None = None) -> str:
         """Write rows where no reader sees them until `commit` is called with the name returned.
 
-        Rows are gathered by day first, or every task would write a small file for every day. Rows
-        that are known to fall on only a few `days` are spared that shuffle.
+        Rows are gathered by day first, or every task would write a small file for every day. Rough
+        `sizes` spare rows of only a few days that shuffle, and spread a dominant day further.
         """
         rows = self._with_day(rows)
         if self.spec.small_days:
             rows = rows.repartition(_TASKS_FOR_SMALL_DAYS, "day")
-        elif days is None or len(days) > _FEW_DAYS:
-            # Unlike a repartition, this cuts a large day into as many tasks as its size asks for.
-            rows = rows.hint("rebalance", "day")
+        elif sizes is None or len(sizes) > _FEW_DAYS:
+            # Unlike a repartition, this cuts a large day into as many tasks as its bytes ask for.
+            pieces = rows.withColumn("piece", self._piece(sizes or {}))
+            rows = pieces.hint("rebalance", "day", "piece").drop("piece")
         ordered = rows.sortWithinPartitions("day", *self.spec.sort_by)
         return self._draft(ordered.write.format("parquet"))
 
+    def _piece(self, sizes: DaySizes) -> Column:
+        """Cut days into halves of a core's fair share. Going by task cuts a run of copies too."""
+        cores = self.spark.sparkContext.defaultParallelism
+        piece_rows = max(sum(sizes.values()) // (2 * cores), _LEAST_ROWS_PER_PIECE)
+        counts = {day: rows // piece_rows for day, rows in sizes.items() if rows >= 2 * piece_rows}
+        if not counts:
+            return F.lit(0)
+        listed = ", ".join(f"DATE '{day}', {count}" for day, count in counts.items())
+        return F.expr(f"pmod(spark_partition_id(), map({listed})[day])")
+
     def replace_all(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
         self.write(rows, self.days, progress)
 
-    def append(self, rows: DataFrame, progress: Mapping[str, Any] | None = None) -> None:
-        self.write(rows, progress=progress)
+    def append(
+        self,
+        rows: DataFrame,
+        sizes: DaySizes | None = None,
+        progress: Mapping[str, Any] | None = None,
+    ) -> None:
+        self.commit(self.draft(rows, sizes), replacing=(), progress=progress)
         self.compact()
 
     def compact(self, most_folders: int = _FOLDERS_PER_DAY) -> None:

@@ -30,7 +30,7 @@ def publish_continuously(
     def fold(batch: MicroBatch) -> None:
         ledger = warehouse.derived(_LEDGER)
         if not batch.is_in(ledger):
-            ledger.append(batch.rows, progress=batch.mark)
+            ledger.append(batch.rows, batch.days, progress=batch.mark)
         groups = metric_groups(settled(ledger.read(batch.days)), rates.read(batch.days))
         replace_days(warehouse, groups, batch.days)
 

@@ -8,19 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.functions.columns import all_of, named
-from daybook.functions.times import as_days, collect_days, partition_day
+from daybook.functions.columns import all_of
 from daybook.operators.joins import FILTER_KEYS, might_match
 from daybook.plans.warehouse import Warehouse
 from daybook.session import defaults
-from daybook.sources.scratch import measure, temporary_tables
-from daybook.sources.table import DayTable
+from daybook.sources.scratch import materialize, temporary_tables
+from daybook.sources.table import DaySizes, DayTable, days_of
 
 # State that is never evicted belongs on the executors' disks and not on their heaps.
 _STATE_SETTINGS = {
@@ -37,8 +35,7 @@ class MicroBatch:
 
     number: int
     rows: DataFrame
-    row_count: int
-    days: list[date]
+    days: DaySizes
 
     @property
     def mark(self) -> dict[str, int]:
@@ -53,7 +50,7 @@ class MicroBatch:
 
         This spares shuffling whole days. It is of no use to the first batch or to a huge one.
         """
-        if self.number == 0 or self.row_count > FILTER_KEYS:
+        if self.number == 0 or sum(self.days.values()) > FILTER_KEYS:
             return stored
         return might_match(stored, self.rows, *key)
 
@@ -62,7 +59,8 @@ class MicroBatch:
         names = table.spec.columns
         offered, stored = self.rows.select(names), self.narrow(table.read(self.days), *names)
         same = all_of(F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in names)
-        table.append(offered.distinct().alias("new").join(stored.alias("old"), same, "left_anti"))
+        unseen = offered.distinct().alias("new").join(stored.alias("old"), same, "left_anti")
+        table.append(unseen, self.days)
 
 
 def start(
@@ -82,13 +80,10 @@ def start(
 
     @temporary_tables()
     def fold_rows(rows: DataFrame, number: int) -> None:
-        figures = {"count": F.count("*"), "days": collect_days(partition_day(time_column))}
         if compute_once:
-            rows, found = measure(rows, warehouse.spark, **figures)
-        else:
-            found = rows.agg(*named(figures)).first()
-        if found["count"]:
-            fold(MicroBatch(number, rows, found["count"], as_days(found["days"])))
+            rows = materialize(rows, warehouse.spark)
+        if days := days_of(rows, time_column):
+            fold(MicroBatch(number, rows, days))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(fold_rows)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

@@ -50,7 +50,7 @@ def _fold(warehouse: Warehouse, spec: TableSpec, batch: MicroBatch) -> None:
     unrecorded = checked.withColumn("copies", F.expr("copies - contested")).where("copies > 0")
     new_rows, new_contested, new_rejects = side_by_side(
         warehouse.spark,
-        partial(staging.draft, admitted.unionByName(staying)),
+        partial(staging.draft, admitted.unionByName(staying), batch.days),
         partial(contested.draft, checked.where("reason = 'repeated_key' AND contested = 0")),
         partial(rejects.draft, cleaning.reject_records(unrecorded, spec)),
     )

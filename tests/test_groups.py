@@ -23,8 +23,7 @@ AMOUNTS = {
 
 @pytest.fixture(autouse=True)
 def every_hot_group_is_spread(spark):
-    spread = {LARGE_GROUP_SETTING: "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, spread):
+    with settings(spark, {LARGE_GROUP_SETTING: "2"}):
         yield
 
 
@@ -49,6 +48,13 @@ def test_places_and_neighbours_follow_the_order(rows):
     assert_same_rows(found.rows, expected)
 
 
+def test_a_run_of_copies_is_numbered_by_several_tasks(spark):
+    copies = spark.range(0, 4000, 1, 8).selectExpr("id div 4000 AS key", "id div 4000 AS value")
+    numbered = Groups.of(copies, "key").in_order("value").rows
+    assert len(numbered.inputFiles()) >= 4
+    assert_same_rows(numbered.select("place"), zip(range(1, 4001)))
+
+
 def test_every_row_gets_its_groups_total(rows):
     found = Groups.of(rows, "operation_id").with_totals(total=F.sum("amount")).rows
     expected = [(key, amount, sum(AMOUNTS[key])) for key in AMOUNTS for amount in AMOUNTS[key]]

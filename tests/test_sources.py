@@ -12,16 +12,18 @@ from uuid import uuid4
 import pyarrow.parquet as pq
 import pytest
 
-from daybook.model import CURRENCIES, RAW_TRANSACTIONS, TRANSACTIONS
+from daybook.model import CURRENCIES, RAW_TRANSACTIONS, TRANSACTIONS, TableSpec
 from daybook.plans.extract import archive_transactions, extract_day
 from daybook.sources import scratch
 from daybook.sources.database import Database, DatabaseTable
 from daybook.sources.days import ConcurrentWriteError
 from daybook.sources.landing import DropFolder
 from daybook.sources.snapshot import Snapshot, WorkingCopy
+from daybook.sources.table import days_of
 from tests.awkward import TEXTS
 from tests.builders import DAY, LOGICAL_DATE, at, export, frame, landed, payment, rate
 from tests.comparison import assert_same_rows
+from tests.faults import settings
 
 LAST_YEAR = payment("last year", "2021-10-15 12:00")
 
@@ -66,6 +68,17 @@ def test_compaction_gathers_a_scattered_day(spark, warehouse):
     assert_same_rows(table.read(), rows)
 
 
+def test_a_dominant_day_is_written_by_several_tasks_and_each_other_day_by_one(spark, warehouse):
+    spec = TableSpec("visits", {"seen": "date"}, time_column="seen")
+    seen = f"date_add(DATE '{DAY}', int(if(id % 100 = 0, id % 7 + 1, 0))) AS seen"
+    rows, table = spark.range(0, 200_000, 1, 16).selectExpr(seen), warehouse.derived(spec)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.append(rows, days_of(rows, "seen"))
+    assert len(table.read([DAY]).inputFiles()) > 1
+    assert len(table.read([LOGICAL_DATE]).inputFiles()) == 1
+    assert table.read().count() == 200_000
+
+
 def test_a_working_copy_reads_from_the_export_until_a_day_is_replaced(spark, tmp_path):
     exported = frame(spark, [payment("old"), LAST_YEAR, payment("undated", None)])
     copy = WorkingCopy(spark, str(tmp_path), TRANSACTIONS, exported)
