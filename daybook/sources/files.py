@@ -41,12 +41,15 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all; `FileExistsError` if the name is taken."""
         draft = self._path_type(self._location, f"_draft-{uuid4().hex}")
         target = self._path_type(self._location, name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(draft, target):
