@@ -1,91 +1,152 @@
 """A toxicity classifier: logistic regression on character n-grams, scaled by naive Bayes.
 
 Each feature says whether an n-gram occurs, times the logarithm of how much likelier it is to occur
-in toxic texts than in others (Wang and Manning, "Baselines and bigrams", 2012). As features are not
-divided by a text's length, one insult weighs as much in a book as in a sentence.
+in toxic texts than in others (Wang and Manning, "Baselines and bigrams", 2012). Features are not
+divided by a text's length and no weight is negative, so no amount of clean text hides an insult.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from daybook.llm import training
-from daybook.llm.grams import runs, values
+from daybook.llm.grams import Batches, chunks, runs, values
+from daybook.llm.tasks import map_batches
 from daybook.llm.training import sigmoid
 from daybook.sources.scratch import temporary_tables
 
 _SLOT_BITS = 21
+_SLOTS = 2**_SLOT_BITS
 # 2**64 divided by the golden ratio, which spreads consecutive numbers over the highest bits.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # The G statistic that chance exceeds once in a thousand times.
 _SIGNIFICANT = 10.83
+# How many slots, and then n-grams, are looked at closely for each feature that is wanted.
+_SHORTLIST = 8
+_PENALTY = 10.0
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    features: Features
+    weights: np.ndarray
+    bias: float
+
+    @staticmethod
+    @temporary_tables()
+    def fit(
+        docs: DataFrame,
+        labels: DataFrame,
+        max_examples: int = 50_000,
+        max_features: int = 4096,
+        lengths: Sequence[int] = (4, 5, 6, 7, 8),
+    ) -> ToxicityModel:
+        """Learn from at most `max_examples` labelled texts, and their `max_features` best n-grams.
+
+        `labels` has `doc_id` and `label`, 1 for toxic and 0 for harmless. Null and contradictory
+        labels are ignored, and copies of a text count once. If all examples have one label, that is
+        every score; without any, every score is 0.
+        """
+        examples = training.labelled_examples(docs, labels, max_examples)
+        sizes = dict(examples.groupBy("label").count().collect())
+        if len(sizes) < 2:
+            nothing = Features(Grams(lengths).among([]), np.zeros(0, np.uint64), np.zeros(0))
+            return ToxicityModel(nothing, np.zeros(0), np.inf if 1 in sizes else -np.inf)
+        texts = np.array([[sizes[0]], [sizes[1]]])
+        features = Features.select(examples, Grams(lengths), texts, max_features)
+        kind = np.dtype((np.uint8, (features.bytes_per_text,)))
+        bits, answers = training.training_set(examples, features.bits, kind, max_examples)
+        return ToxicityModel(features, *_regression(bits, features.ratios, answers))
+
+    def score(self) -> Column:
+        """The probability that the column `text` is toxic. A null text scores as an empty one."""
+        return training.scores(self._probabilities)
+
+    def _probabilities(self, texts: np.ndarray) -> np.ndarray:
+        rows, numbers = self.features.present(texts)
+        terms = (self.weights * self.features.ratios)[numbers]
+        return sigmoid(np.bincount(rows, terms, len(texts)) + self.bias)
 
 
 @dataclass(frozen=True)
 class Grams:
-    """Lower-cased character n-grams of some lengths, hashed to slots."""
+    """Lower-cased character n-grams as 64-bit hashes, whose highest bits name a slot."""
 
-    shortest: int = 3
-    longest: int = 5
+    lengths: Sequence[int]
+    wanted_slots: np.ndarray | None = None
 
-    def slots(self, texts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each length, the text and the slot of every n-gram."""
+    def among(self, slots: Sequence[int]) -> Grams:
+        return Grams(self.lengths, np.isin(np.arange(_SLOTS), slots))
+
+    def count_slots(self, counts: np.ndarray, chunk: pa.RecordBatch) -> None:
+        """Add to `counts[label, slot]` the number of the chunk's texts that have the slot."""
+        found = self._hashes(values(chunk, "text"))
+        pairs = np.concatenate([rows << _SLOT_BITS | _slot(hashes) for rows, hashes in found])
+        pairs.sort()
+        rows, slots = np.divmod(pairs[runs(pairs)[0]], _SLOTS)
+        np.add.at(counts.reshape(-1), values(chunk, "label")[rows] * _SLOTS + slots, 1)
+
+    def distinct(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of a text and an n-gram that it has."""
+        rows, hashes = map(np.concatenate, zip(*self._hashes(texts)))
+        order = np.lexsort((hashes, rows))
+        order = order[runs(rows[order], hashes[order])[0]]
+        return rows[order], hashes[order]
+
+    def _hashes(self, texts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each length, the text and the hash of every n-gram in a wanted slot."""
         padded = [f" {text.decode(errors='replace').lower()} " for text in texts]
         characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
         characters = np.maximum(characters, ord(" ")).astype(np.uint64)
-        rows = np.repeat(np.arange(len(padded), dtype=np.int32), [len(text) for text in padded])
+        rows = np.repeat(np.arange(len(padded)), [len(text) for text in padded])
         hashes = np.ones(len(characters) + 1, np.uint64)
-        for last in range(self.longest):
+        for last in range(max(self.lengths)):
             hashes = (hashes[:-1] ^ characters[last:]) * _MULTIPLIER
-            if last + 1 >= self.shortest:
-                whole = rows[: len(hashes)] == rows[last:]
-                yield rows[last:][whole], (hashes >> (64 - _SLOT_BITS)).astype(np.int32)[whole]
+            if last + 1 in self.lengths:
+                kept = rows[: len(hashes)] == rows[last:]
+                if self.wanted_slots is not None:
+                    kept &= self.wanted_slots.take(_slot(hashes))
+                yield rows[last:][kept], hashes[kept]
 
-    def count(self, counts: np.ndarray, chunk: pa.RecordBatch) -> None:
-        """Add to `counts[label, slot]` the number of the chunk's texts that have the slot."""
-        found = self.slots(values(chunk, "text"))
-        pairs = np.concatenate([rows.astype(np.int64) << _SLOT_BITS | slots for rows, slots in found])
-        pairs.sort()
-        pairs = pairs[runs(pairs)[0]]
-        labels = values(chunk, "label").astype(np.int64)[pairs >> _SLOT_BITS]
-        np.add.at(counts.reshape(-1), labels << _SLOT_BITS | pairs & (2**_SLOT_BITS - 1), 1)
+
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - _SLOT_BITS)).view(np.int64)
 
 
 @dataclass(frozen=True)
 class Features:
-    """The slots that the model looks at. `numbers` has each slot's feature, or -1."""
+    """The n-grams that the model looks at, by ascending hash, and their log-count ratios."""
 
     grams: Grams
-    numbers: np.ndarray
+    hashes: np.ndarray
     ratios: np.ndarray
 
     @staticmethod
-    def select(grams: Grams, counts: np.ndarray, texts: np.ndarray, most: int) -> Features:
-        """The slots that say most about the label, from the numbers of texts by label."""
-        texts = texts[:, None]
-        shares = texts / texts.sum()
-        evidence = _g_statistic(counts, shares) + _g_statistic(texts - counts, shares)
-        chosen = np.flatnonzero(evidence >= _SIGNIFICANT)
-        chosen = chosen[np.argsort(-evidence[chosen], kind="stable")[:most]]
-        numbers = np.full(counts.shape[1], -1, np.int32)
-        numbers[chosen] = np.arange(len(chosen))
-        harmless, toxic = (counts[:, chosen] + shares) / texts
-        return Features(grams, numbers, np.log(toxic / harmless).astype(np.float32))
+    def select(examples: DataFrame, grams: Grams, texts: np.ndarray, most: int) -> Features:
+        """The n-grams that point most clearly to toxic texts. `texts` counts each label's examples.
+
+        All n-grams are first counted by slot, in fixed memory. Only those of promising slots are
+        then shuffled and counted one by one.
+        """
+        by_slot = training.tally(examples, (2, _SLOTS), grams.count_slots)
+        hashes, counts = _counted(examples, grams.among(_telling(by_slot, texts, _SHORTLIST * most)))
+        chosen = _telling(counts, texts, most)
+        chosen = chosen[np.argsort(hashes[chosen])]
+        harmless, toxic = (counts[:, chosen] + texts / texts.sum()) / texts
+        ratios = np.log(toxic / harmless).astype(np.float32)
+        return Features(grams.among(_slot(hashes[chosen])), hashes[chosen], ratios)
 
     def present(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text and a feature that it has."""
-        pairs = []
-        for rows, slots in self.grams.slots(texts):
-            numbers = self.numbers.take(slots)
-            known = np.flatnonzero(numbers >= 0)
-            pairs.append(rows[known].astype(np.int64) << _SLOT_BITS | numbers[known])
-        pairs = np.sort(np.concatenate(pairs))
-        return np.divmod(pairs[runs(pairs)[0]], 2**_SLOT_BITS)
+        """The distinct pairs of a text and the number of a feature that it has."""
+        rows, hashes = self.grams.distinct(texts)
+        known = np.isin(hashes, self.hashes)
+        return rows[known], np.searchsorted(self.hashes, hashes[known])
 
     def bits(self, texts: np.ndarray) -> np.ndarray:
         """For each text, one bit per feature."""
@@ -99,69 +160,43 @@ class Features:
         return len(self.ratios) // 8 + 1
 
 
-def _g_statistic(counts: np.ndarray, shares: np.ndarray) -> np.ndarray:
-    """How far each column of counts is from being divided in the given shares."""
-    totals, statistic = np.maximum(counts.sum(axis=0), 1), 0
-    for observed, share in zip(counts, shares):
-        statistic += 2 * observed * np.log(np.maximum(observed, 1) / (totals * share))
-    return statistic
-
+def _counted(examples: DataFrame, grams: Grams) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that most toxic texts have, two per wanted slot, and their texts by label."""
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    features: Features
-    weights: np.ndarray
-    bias: float
-
-    @staticmethod
-    @temporary_tables()
-    def fit(
-        docs: DataFrame,
-        labels: DataFrame,
-        max_examples: int = 100_000,
-        max_features: int = 2048,
-        grams: Grams = Grams(),
-    ) -> ToxicityModel:
-        """Learn from at most `max_examples` labelled texts, and their `max_features` best n-grams.
+    def occurrences(batches: Batches) -> Batches:
+        for chunk in chunks(batches, training.CHUNK_BYTES):
+            rows, hashes = grams.distinct(values(chunk, "text"))
+            yield pa.record_batch({"gram": hashes.view(np.int64), "label": chunk["label"].take(rows)})
 
-        `labels` has `doc_id` and `label`, 1 for toxic and 0 for harmless. Null and contradictory
-        labels are ignored, and copies of a text count once. If all examples have one label, that is
-        every score; without any, every score is 0.
-        """
-        examples = training.labelled_examples(docs, labels, max_examples)
-        sizes = dict(examples.groupBy("label").count().collect())
-        if len(sizes) < 2:
-            nothing = Features(grams, np.full(2**_SLOT_BITS, -1, np.int8), np.zeros(0))
-            return ToxicityModel(nothing, np.zeros(0), np.inf if 1 in sizes else -np.inf)
-        counts = training.tally(examples, (2, 2**_SLOT_BITS), grams.count)
-        features = Features.select(grams, counts, np.array([sizes[0], sizes[1]]), max_features)
-        kind = np.dtype((np.uint8, (features.bytes_per_text,)))
-        bits, answers = training.training_set(examples, features.bits, kind, max_examples)
-        return ToxicityModel(features, *_regression(bits, features.ratios, answers))
+    per_gram = map_batches(examples, occurrences, "gram bigint, label int").groupBy("gram")
+    counts = per_gram.agg(F.sum(1 - F.col("label")).alias("harmless"), F.sum("label").alias("toxic"))
+    top = counts.orderBy(F.desc("toxic"), "gram").limit(2 * int(grams.wanted_slots.sum())).toArrow()
+    return values(top, "gram").view(np.uint64), np.array([values(top, "harmless"), values(top, "toxic")])
 
-    def score(self) -> Column:
-        """The probability that the column `text` is toxic. A null text scores as an empty one."""
-        return training.scores(self._probabilities)
 
-    def _probabilities(self, texts: np.ndarray) -> np.ndarray:
-        rows, numbers = self.features.present(texts)
-        terms = (self.weights * self.features.ratios)[numbers]
-        return sigmoid(np.bincount(rows, terms, len(texts)) + self.bias)
+def _telling(counts: np.ndarray, texts: np.ndarray, most: int) -> np.ndarray:
+    """The columns of `counts[label]` that lean most significantly to toxic texts, by a G-test."""
+    leaning = np.flatnonzero(counts[1] * texts[0] > counts[0] * texts[1])
+    evidence = np.zeros(len(leaning))
+    for observed in (counts[:, leaning], texts - counts[:, leaning]):
+        expected = np.maximum(observed.sum(axis=0), 1) * texts / texts.sum()
+        evidence += 2 * (observed * np.log(np.maximum(observed, 1) / expected)).sum(axis=0)
+    best = np.argsort(-evidence, kind="stable")[:most]
+    return leaning[best[evidence[best] >= _SIGNIFICANT]]
 
 
-def _regression(
-    bits: np.ndarray, ratios: np.ndarray, labels: np.ndarray, penalty: float = 10.0
-) -> tuple[np.ndarray, float]:
-    """The weights and bias of a logistic regression, with a penalty on the weights' squares."""
+def _regression(bits: np.ndarray, ratios: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
+    """A logistic regression's weights, kept small and at 0 or above, and its bias."""
     weights = np.zeros(len(ratios), np.float32)
     bias = np.log([labels.mean() / (1 - labels.mean())])
 
     def gradients(batch: np.ndarray) -> list[np.ndarray]:
+        np.maximum(weights, 0, out=weights)
         present = np.unpackbits(bits[batch], axis=1, count=len(ratios)).astype(np.float32)
         logits = np.einsum("ef,f->e", present, weights * ratios) + bias
         errors = (sigmoid(logits) - labels[batch]) / len(batch)
         fit = np.einsum("ef,e->f", present, errors) * ratios
-        return [fit + penalty / len(labels) * weights, errors.sum(keepdims=True)]
+        return [fit + _PENALTY * weights / len(labels), errors.sum(keepdims=True)]
 
-    training.descend([weights, bias], gradients, len(labels), steps=2000, rate=0.01)
-    return weights, float(bias[0])
+    training.descend([weights, bias], gradients, len(labels), steps=1000, rate=0.03)
+    return np.maximum(weights, 0), float(bias[0])

@@ -19,7 +19,7 @@ from daybook.sources.scratch import measure
 # Turns texts in UTF-8 into one number, or one row of numbers, each.
 TextFunction = Callable[[np.ndarray], np.ndarray]
 
-_CHUNK_BYTES = 2**19
+CHUNK_BYTES = 2**18
 _BLOCK_CELLS = 2**12
 _BATCH = 256
 
@@ -59,7 +59,7 @@ def training_set(
     """
 
     def describe(batches: Batches) -> Batches:
-        for chunk in chunks(batches, _CHUNK_BYTES):
+        for chunk in chunks(batches, CHUNK_BYTES):
             rows = pa.array([row.tobytes() for row in features(values(chunk, "text"))], pa.binary())
             yield chunk.drop_columns("text").append_column("features", rows)
 
@@ -80,7 +80,7 @@ def tally(
 
     def count(batches: Batches) -> Batches:
         counts = np.zeros(shape, np.int64)
-        for chunk in chunks(batches, _CHUNK_BYTES):
+        for chunk in chunks(batches, CHUNK_BYTES):
             add(counts, chunk)
         cells = counts.reshape(-1)
         starts = range(0, len(cells), _BLOCK_CELLS)
@@ -115,7 +115,7 @@ def scores(score: TextFunction) -> Column:
     """The function's number for the column `text`, null counting as empty."""
 
     def apply(texts):
-        pieces = chunks([pa.record_batch({"text": texts})], _CHUNK_BYTES)
+        pieces = chunks([pa.record_batch({"text": texts})], CHUNK_BYTES)
         return pa.array(np.concatenate([score(values(piece, "text")) for piece in pieces]), "f8")
 
     # Otherwise Spark may copy the call into a filter on the score, and so run it twice.
