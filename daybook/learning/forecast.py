@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, timedelta
+from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import filled
-from daybook.functions.money import ratio
 from daybook.functions.payments import day, has_status
 from daybook.functions.times import date_array, date_literal
 from daybook.model import DONE
 from daybook.operators.rates import DAY_AND_CURRENCY
-from daybook.sources.scratch import measure
-from daybook.sources.table import day_rows
+from daybook.sources.scratch import materialize
 
-# The level of a weekday is the median of this many weeks.
-_LEVEL_WEEKS = 6
 # Growth is measured between the same weekdays, up to this many weeks apart.
 _GROWTH_WEEKS = 4
-# In the currencies' shares, a day counts half as much after this many days.
-_SHARE_HALF_LIFE = 21
+# Growth levels off: however far it is carried, it adds up to no more than that of so many days.
+_GROWTH_DAYS = 90
+# A weekday whose days weigh less than this together, the latest day weighing 1, is as good as new.
+_LEAST_EVIDENCE = 0.01
 
 
 def daily_volumes(transactions: DataFrame) -> DataFrame:
@@ -33,54 +34,66 @@ def daily_volumes(transactions: DataFrame) -> DataFrame:
     return done.groupBy(day(), "currency_code").agg(operations)
 
 
-def forecast_volumes(transactions: DataFrame, first_day: date, horizon: int = 7) -> DataFrame:
+def forecast_volumes(
+    transactions: DataFrame, first_day: date, horizon: int = 7, half_life: float = 21
+) -> DataFrame:
     """Per known currency and coming day: the `forecast` from earlier days, and the `actual` volume.
 
-    The total over all currencies is forecast from its weekday's level and the weekly growth, and is
-    then shared out, because a small currency's own days are mostly noise. Level and growth are
-    medians, which one sale or one outage does not move.
+    All earlier days take part, and a day counts half as much after `half_life` days. The total over
+    all currencies is forecast from its weekday's level and the weekly growth, and is then shared
+    out, because a small currency's own days are mostly noise.
     """
-    age = F.datediff(date_literal(first_day), "day")
-    volumes, found = measure(daily_volumes(transactions), oldest=F.max(age))
-    history = volumes.where(age > 0)
-    known_days = min(found["oldest"] or 0, 7 * _LEVEL_WEEKS)
-    totals = _totals(history, [first_day - timedelta(days=back + 1) for back in range(known_days)])
-    growth = _daily_growth(totals)
-    levels = totals.groupBy("weekday").agg(
-        F.median(F.col("total") * F.exp(growth * age)).alias("level")
-    )
+    volumes = materialize(daily_volumes(transactions))
+    history = volumes.withColumn("age", F.datediff(date_literal(first_day), "day")).where("age > 0")
+    totals = dict(sorted(history.groupBy("age").sum("actual").collect()))
+    newest = min(totals, default=0)
+    whole = sum(total * 0.5 ** ((age - newest) / half_life) for age, total in totals.items())
+    share = F.sum(F.col("actual") * F.pow(0.5, (F.col("age") - newest) / half_life)) / (whole or 1)
+    expected = _expected_totals(totals, horizon, half_life) if totals else [0.0] * horizon
     coming = date_array(first_day + timedelta(days=offset) for offset in range(horizon))
-    expected = F.col("share") * F.col("level") * F.exp(-growth * age)
     return (
-        _currency_shares(history, age)
-        .withColumn("day", F.explode(coming))
-        .join(levels, F.weekday("day") == F.col("weekday"), "left")
+        history.groupBy("currency_code")
+        .agg(share.alias("share"))
+        .select("*", F.posexplode(coming).alias("offset", "day"))
         .join(volumes, DAY_AND_CURRENCY, "left")
-        .withColumns({"actual": F.zeroifnull("actual"), "forecast": F.zeroifnull(expected)})
-        .select("currency_code", "day", "actual", "forecast")
+        .withColumn("forecast", F.col("share") * F.get(F.lit(expected), "offset"))
+        .select("currency_code", "day", F.zeroifnull("actual").alias("actual"), "forecast")
     )
 
 
-def _totals(history: DataFrame, days: list[date]) -> DataFrame:
-    """The `total` of all currencies on each of the days, 0 where there is none."""
-    volumes = day_rows(history.sparkSession, days).join(history, "day", "left")
-    totals = volumes.groupBy("day").agg(F.zeroifnull(F.sum("actual")).alias("total"))
-    return totals.withColumn("weekday", F.weekday("day"))
-
+def _expected_totals(totals: Mapping[int, int], horizon: int, half_life: float) -> list[float]:
+    """The totals of the coming days, from those of earlier days by their age.
 
-def _daily_growth(totals: DataFrame) -> float:
-    """The median slope of the totals' logarithm between equal weekdays."""
-    of_weekday = Window.partitionBy("weekday").orderBy("day")
+    Level and growth are weighted medians, which one sale or one outage does not move. An empty day
+    counts as 0 in a pause of less than a week; a longer pause says nothing about any weekday.
+    """
+    pauses = (range(newer, older) for newer, older in pairwise(totals) if older - newer <= 7)
+    known = {age: 0 for pause in pauses for age in pause} | dict(totals)
+    ages, volumes = np.array(list(known)), np.array(list(known.values()))
+    weights = 0.5 ** ((ages - ages.min()) / half_life)
     slopes = [
-        (F.log("total") - F.log(F.lag("total", weeks).over(of_weekday))) / (7 * weeks)
-        for weeks in range(1, _GROWTH_WEEKS + 1)
+        (np.log(totals[age] / totals[age + span]) / span, weight)
+        for age, weight in zip(known, weights)
+        for span in range(7, 7 * _GROWTH_WEEKS + 1, 7)
+        if age in totals and age + span in totals
+    ]
+    growth = _median(*np.reshape(slopes, (-1, 2)).T, otherwise=0)
+
+    def trend(age: np.ndarray | int) -> np.ndarray:
+        return np.exp(growth * _GROWTH_DAYS * np.tanh((ages.min() - age) / _GROWTH_DAYS))
+
+    levels = volumes / trend(ages)
+    usual = _median(levels, weights, otherwise=0)
+    return [
+        float(_median(levels, weights * ((ages + ahead) % 7 == 0), usual) * trend(-ahead))
+        for ahead in range(horizon)
     ]
-    listed = totals.select(F.array(*slopes).alias("slopes")).select(F.explode("slopes"))
-    return listed.agg(F.median("col")).first()[0] or 0.0
 
 
-def _currency_shares(history: DataFrame, age: Column) -> DataFrame:
-    """Each currency's `share` of the volume, with recent days weighing most."""
-    weight = F.sum(F.col("actual") * F.pow(0.5, age / _SHARE_HALF_LIFE))
-    whole = history.agg(weight).first()[0]
-    return history.groupBy("currency_code").agg(ratio(weight, F.lit(whole)).alias("share"))
+def _median(values: np.ndarray, weights: np.ndarray, otherwise: float) -> float:
+    if weights.sum() < _LEAST_EVIDENCE:
+        return otherwise
+    order = np.argsort(values)
+    order = order[weights[order] > 0]
+    middles = np.cumsum(weights[order]) - weights[order] / 2
+    return np.interp(weights.sum() / 2, middles, values[order])

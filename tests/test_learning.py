@@ -108,21 +108,43 @@ def test_the_forecast_is_close_and_ignores_the_week_itself(spark, large):
     assert_same_rows(blind.drop("actual"), week.drop("actual"))
 
 
-def test_one_sale_and_one_outage_do_not_move_the_forecast(spark):
-    volumes = {age: 10 if age % 7 else 20 for age in range(1, 43)} | {3: 200, 9: 0}
+def forecast_from(spark, volumes_by_age, **settings):
     rows = [
         payment(f"{age} {number}", at("12:00") - timedelta(days=age))
-        for age, volume in volumes.items()
+        for age, volume in volumes_by_age.items()
         for number in range(volume)
     ]
-    week = forecast_volumes(frame(spark, rows), DAY).orderBy("day").collect()
-    assert [row.forecast for row in week] == pytest.approx([20, 10, 10, 10, 10, 10, 10])
+    week = forecast_volumes(frame(spark, rows), DAY, **settings).orderBy("day").collect()
+    return [row.forecast for row in week]
+
+
+def test_one_sale_and_one_outage_do_not_move_the_forecast(spark):
+    volumes = {age: 10 if age % 7 else 20 for age in range(1, 43)} | {3: 200, 9: 0}
+    assert forecast_from(spark, volumes) == pytest.approx([20, 10, 10, 10, 10, 10, 10])
+
+
+def test_a_stray_row_from_long_ago_barely_moves_the_forecast(spark):
+    recent = {age: 10 for age in range(1, 15)}
+    assert forecast_from(spark, recent | {365: 1, 700_000: 1}) == pytest.approx([10] * 7)
+    assert forecast_from(spark, {1: 10, 2: 10, 368: 1}) == pytest.approx([10] * 7)
+
+
+def test_all_earlier_days_take_part_in_the_forecast(spark):
+    volumes = {age: 10 if age <= 42 else 4 for age in range(1, 141)}
+    assert forecast_from(spark, volumes) == pytest.approx([10] * 7)
+    assert forecast_from(spark, volumes, half_life=1000) == pytest.approx([4] * 7)
+
+
+def test_a_weekday_that_is_always_empty_is_forecast_as_empty(spark):
+    volumes = {age: 10 for age in range(1, 30) if age % 7}
+    assert forecast_from(spark, volumes) == pytest.approx([0, *[10] * 6])
 
 
 def test_the_forecast_is_finite_for_a_patchy_history(spark, awkward):
     week = learning.daily_volume_forecast(spark, awkward)
     assert_matches_sql(week.drop("forecast"), awkward, VOLUMES_OF_FORECAST_WEEK)
     assert all(isfinite(row.forecast) and row.forecast >= 0 for row in week.collect())
+    assert not week.where("forecast > 0").isEmpty()
 
 
 def test_operations_are_unusual_only_against_their_own_payer(spark):
