@@ -18,8 +18,6 @@ _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|[^",\r\n]*+)'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _FIELD_TEXT = rf',"?((?<="){_INSIDE_QUOTES}|[^,]*+)"?'
-# A line without quotes, which is the quickest to match; else a sound record; else a broken line.
-_NEXT_RECORD = rf'\G(?!\z)([^"\r\n]*+|{_RECORD}|[^\n]*?)(?:\r?\n|\z)'
 
 # How a value of each column type must be written.
 _FORMS = {
@@ -32,9 +30,26 @@ _FORMS = {
 }
 
 
-def split_records(file_text: Column | str) -> Column:
-    """A file's records. Quoted line breaks stay inside theirs; a broken one ends with its line."""
-    return F.regexp_extract_all(file_text, F.lit(_NEXT_RECORD), 1)
+def split_records(file_text: Column | str, width: int) -> Column:
+    """A file's records. Quoted line breaks stay inside theirs; a broken one ends with its line.
+
+    A record runs over several lines only if it then has `width` fields, or as many as the file's
+    header, and none of the lines in between is such a record itself. So the stray quotes of two
+    torn lines never enclose the sound lines between them.
+    """
+    header = F.regexp_extract(file_text, r"\A[^\r\n]*", 0)
+    header_width = F.coalesce(F.array_size(split_fields(header)), F.lit(width))
+    further = f"{{{width - 1}}}", "{%1$d}"
+
+    def record_of(field: str) -> str:
+        counted = "|".join(f"(?:,{field}){count}" for count in further)
+        return rf"{field}(?:{counted})(?=\r?\n|\z)"
+
+    on_one_line = record_of(r'(?:"(?:[^"\n]++|"")*+"|[^",\r\n]*+)')
+    on_many_lines = record_of(rf'(?:"(?:[^"\n]++|""|\n(?!{on_one_line}))*+"|[^",\r\n]*+)')
+    # A line without quotes comes first, because it is the quickest to match.
+    pattern = rf'\G(?!\z)([^"\r\n]*+|{on_many_lines}|[^\n]*?)(?:\r?\n|\z)'
+    return F.regexp_extract_all(file_text, F.format_string(pattern, header_width - 1), 1)
 
 
 def split_fields(record: Column | str) -> Column:

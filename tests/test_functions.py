@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,7 +90,16 @@ def test_a_torn_record_does_not_swallow_the_next(spark):
     # The second record is torn on purpose.
     text = 'a,"two\nlines"\r\nb,"torn\nc,d\n\ne,f'
     expected = ['a,"two\nlines"', 'b,"torn', "c,d", "", "e,f"]
-    assert evaluate(spark, records.split_records, [text, text + "\n"]) == [expected, expected]
+    split = partial(records.split_records, width=2)
+    assert evaluate(spark, split, [text, text + "\n"]) == [expected, expected]
+
+
+def test_two_torn_records_do_not_enclose_what_lies_between_them(spark):
+    # Torn on purpose: together the first pair has too few fields, and the second just enough.
+    files = [['a,b,"torn', "junk", 'end",c,d'], ['a,"torn', "b,c,d", 'end",e']]
+    files = [["x,y,z", *lines] for lines in files] + [["x,y,z,added", 'a,"b\n\nc",d,e']]
+    split = partial(records.split_records, width=3)
+    assert evaluate(spark, split, ["\n".join(lines) for lines in files]) == files
 
 
 @pytest.mark.parametrize(
