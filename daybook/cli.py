@@ -7,12 +7,20 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from inspect import signature
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.model import CURRENCIES, PAGE_ROWS, SOURCE_TABLES, TRANSACTIONS, source_table
-from daybook.plans import extract, flows, imports, load, publish
+from daybook.model import (
+    CURRENCIES,
+    GLOBAL_METRICS,
+    PAGE_ROWS,
+    SOURCE_TABLES,
+    TRANSACTIONS,
+    source_table,
+)
+from daybook.plans import extract, flows, imports, load, publish, repairs
 from daybook.plans.warehouse import Warehouse
 from daybook.queries.catalog import QUERIES
 from daybook.reports.landing import reject_summary
@@ -24,6 +32,8 @@ from daybook.sources.table import Source
 from daybook.streaming import bursts, chargebacks, mart, overdue, rates, staging, traffic
 
 _SHOWN_ROWS = 100
+# The options for logical dates, and what the queries call them.
+_DATES = {"date": "logical_date", "first": "first_logical_date", "last": "last_logical_date"}
 _MONITORS = {
     "rates": (rates.track_rates, CURRENCIES),
     "distinct": (traffic.pass_on_once, TRANSACTIONS),
@@ -51,10 +61,21 @@ def load_day(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def load_waiting(warehouse: Warehouse, args: Namespace) -> None:
-    """Load all landed days of one table that have not finished yet."""
+    """Load all days of one table that have landed, or got new files, since their last load."""
     load.load_waiting(warehouse, args.table, _drop_folder(warehouse, args))
 
 
+def load_range(warehouse: Warehouse, args: Namespace) -> None:
+    """Load a range of landed days of one table, and report those that were never extracted."""
+    files = _drop_folder(warehouse, args)
+    _deliver(load.load_range(warehouse, args.table, args.first, args.last, files), args.output)
+
+
+def reload_by_header(warehouse: Warehouse, args: Namespace) -> None:
+    """Load the files with swapped or added columns by their headers, and clear their rejects."""
+    repairs.reload_by_header(warehouse, args.table, _drop_folder(warehouse, args))
+
+
 def load_stream(warehouse: Warehouse, args: Namespace) -> None:
     """Load the files of one table as they are dropped into a folder."""
     lines = _drop_folder(warehouse, args).stream()
@@ -71,6 +92,16 @@ def refresh(warehouse: Warehouse, args: Namespace) -> None:
     print(*publish.refresh_affected(warehouse, args.date, args.latest_rate), sep="\n")
 
 
+def restate(warehouse: Warehouse, args: Namespace) -> None:
+    """Stage late and revised rates, publish the days that they change, and show by how much."""
+    _deliver(repairs.restate_rates(_source(warehouse, args), warehouse), args.output)
+
+
+def export_mart(warehouse: Warehouse, args: Namespace) -> None:
+    """Publish the whole mart as a plain Parquet table that any tool can read."""
+    publish.export_mart(warehouse, args.to)
+
+
 def backfill(warehouse: Warehouse, args: Namespace) -> None:
     """Import and publish a range of days."""
     imports.import_range(_source(warehouse, args), warehouse, args.first, args.last)
@@ -79,7 +110,7 @@ def backfill(warehouse: Warehouse, args: Namespace) -> None:
 
 def catch_up(warehouse: Warehouse, args: Namespace) -> None:
     """Import the days of one table that failed or never ran."""
-    _deliver(imports.catch_up(_source(warehouse, args), warehouse, args.table))
+    _deliver(imports.catch_up(_source(warehouse, args), warehouse, args.table), args.output)
 
 
 def rebuild(warehouse: Warehouse, args: Namespace) -> None:
@@ -95,11 +126,12 @@ def sql(warehouse: Warehouse, args: Namespace) -> None:
 
 def rejects(warehouse: Warehouse, args: Namespace) -> None:
     """Count what the loads have set aside, latest days first."""
-    _deliver(reject_summary(warehouse.rejects().read()).orderBy("extract_day", ascending=False))
+    summary = reject_summary(warehouse.rejects().read())
+    _deliver(summary.orderBy("extract_day", ascending=False), args.output)
 
 
 def superseded(warehouse: Warehouse, args: Namespace) -> None:
-    """List the folders that no table uses any more. Nothing is removed."""
+    """List the folders and files that no table uses any more. Nothing is removed."""
     print(*warehouse.superseded(), sep="\n")
 
 
@@ -120,8 +152,17 @@ def publish_stream(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a named query on an export."""
-    _deliver(QUERIES[args.name](spark, args.export), args.output)
+    """Run a named query on an export, for the given dates if it takes any."""
+    run = QUERIES[args.name]
+    dates = {name: value for option, name in _DATES.items() if (value := getattr(args, option))}
+    if unknown := dates.keys() - signature(run).parameters:
+        raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unknown))}")
+    _deliver(run(spark, args.export, **dates), args.output)
+
+
+def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
+    places = {"staging_place": args.staging, "marts_place": args.marts}
+    return Warehouse(spark, args.warehouse, mart_name=args.mart_name, **places)
 
 
 def _source(warehouse: Warehouse, args: Namespace) -> Source:
@@ -161,11 +202,13 @@ def _parser() -> ArgumentParser:
     either = source.add_mutually_exclusive_group(required=True)
     either.add_argument("--export", help="folder with a Parquet export of the source")
     either.add_argument("--database", help="JSON file with the source's JDBC url and options")
-    day, first, last = (
-        _option(name, type=date.fromisoformat, required=True, help="logical date, as yyyy-mm-dd")
-        for name in ("--date", "--first", "--last")
-    )
+    as_date = {"type": date.fromisoformat, "help": "logical date, as yyyy-mm-dd"}
+    day, first, last = (_option(f"--{name}", required=True, **as_date) for name in _DATES)
+    any_dates = [_option(f"--{name}", **as_date) for name in _DATES]
     root = _option("--warehouse", required=True, help="root folder of the warehouse")
+    root.add_argument("--staging", help="folder of the staging tables, if not under the root")
+    root.add_argument("--marts", help="folder of the marts, if not under the root")
+    root.add_argument("--mart-name", default=GLOBAL_METRICS.name, help="table name of the mart")
     export = _option("--export", required=True, help="folder with a Parquet export")
     table = _option("--table", choices=SOURCE_TABLES, required=True)
     files = _option("--files", help="folder of delivered files, in place of the landing zone")
@@ -178,18 +221,22 @@ def _parser() -> ArgumentParser:
     command(extract_day, root, source, table, day, file_rows)
     command(load_day, root, table, day, files)
     command(load_waiting, root, table, files)
+    command(load_range, root, table, first, last, files, output)
+    command(reload_by_header, root, table, files)
     command(load_stream, root, table, _option("--files", required=True), every)
     command(publish_day, root, day, latest)
     command(refresh, root, day, latest)
+    command(restate, root, source, output)
+    command(export_mart, root, _option("--to", required=True, help="folder for the table"))
     command(backfill, root, source, first, last, latest)
-    command(catch_up, root, source, table)
+    command(catch_up, root, source, table, output)
     command(rebuild, root, source)
-    command(rejects, root)
+    command(rejects, root, output)
     command(superseded, root)
     command(monitor, root, export, every, _option("--only", nargs="+", choices=_MONITORS))
     command(publish_stream, root, export, every)
     command(sql, root, _option("statement"), output)
-    command(query, _option("name", choices=QUERIES, metavar="name"), export, output)
+    command(query, _option("name", choices=QUERIES, metavar="name"), export, *any_dates, output)
     return parser
 
 
@@ -198,4 +245,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("daybook").setLevel(logging.INFO)
     spark = build_session()
-    args.run(Warehouse(spark, args.warehouse) if "warehouse" in args else spark, args)
+    args.run(_warehouse(spark, args) if "warehouse" in args else spark, args)

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import filled
 from daybook.model import TableSpec
-from daybook.operators.cleaning import at_staging_precision, count_copies
-from daybook.operators.groups import Groups
+from daybook.operators.cleaning import deduplicate
 
 _EXAMPLES = 5
 
@@ -35,8 +32,7 @@ def key_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     `kind` is 'null_key', 'conflict' if the key's rows differ, or 'repeat' if they are only copies.
     """
     sizes = F.sum("copies").alias("row_count"), F.count("*").alias("distinct_rows")
-    by_key = Groups.of(rows, *spec.key, prepare=partial(at_staging_precision, spec=spec))
-    per_key = by_key.transform(lambda part: count_copies(part).groupBy(*spec.key).agg(*sizes)).rows
+    per_key = deduplicate(rows, spec).groupBy(*spec.key).agg(*sizes)
     kind = (
         F.when(~filled(*spec.key), "null_key")
         .when(F.col("distinct_rows") > 1, "conflict")

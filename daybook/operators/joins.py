@@ -7,6 +7,7 @@ adaptive execution cuts the partitions that a hot key has blown up.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +16,8 @@ from daybook.functions.columns import all_of
 
 # The most rows of a counted table that are sent to every executor.
 BROADCAST_ROWS = 200_000
-# The fixed size of the filter in `might_match`, in 64-bit words, and the most keys that it suits.
-_FILTER_WORDS = 2**21
-FILTER_KEYS = 20 * _FILTER_WORDS
+# In a many-to-many join, a key with more rows than this is spread over several tasks.
+CELL_ROWS = 256
 
 
 def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
@@ -38,15 +38,19 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "l
     return joined.drop(*renamed.values())
 
 
-def might_match(rows: DataFrame, others: DataFrame, *key: str) -> DataFrame:
-    """All the rows whose key occurs among the others, and a few more. The rows are not shuffled.
+def on_grid(
+    left: DataFrame, left_member: str, right: DataFrame, right_member: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of a many-to-many join a `cell` to join on as well.
 
-    This is a Bloom filter: each key sets three bits in one word, and the words are broadcast. Their
-    number is fixed, so more keys make the filter less selective and never larger. Nulls match.
+    Each side has the size of a row's key as `crowd`, and a member column that tells the key's rows
+    apart. A crowded key gets a square of cells. A left row fills one line of it and a right row one
+    column, so that any two meet once. The square grows until it can keep every task busy.
     """
-    hashed = f"xxhash64({', '.join(key)})"
-    word = F.expr(f"pmod({hashed}, {_FILTER_WORDS})")
-    bits = F.expr(" | ".join(f"(1L << int(({hashed} >> {shift}) & 63))" for shift in (40, 46, 52)))
-    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    all_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), all_set, "left_semi")
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = F.least(F.ceil(F.col("crowd") / CELL_ROWS), F.lit(2 * isqrt(tasks)))
+    line, column = (F.pmod(F.xxhash64(member), side) for member in (left_member, right_member))
+    return (
+        left.withColumn("cell", F.explode(F.sequence(line * side, line * side + side - 1))),
+        right.withColumn("cell", F.explode(F.sequence(column, side * side - 1, side))),
+    )

@@ -11,16 +11,24 @@ from daybook.operators.rates import DAY_AND_CURRENCY, with_summed_rate
 
 
 def metric_groups(payments: DataFrame, rates: DataFrame) -> DataFrame:
-    """The figures of every group of settled payments, with a `reason` if the mart cannot hold it.
+    return priced_groups(group_totals(payments), rates)
+
+
+def group_totals(payments: DataFrame) -> DataFrame:
+    """Per day and currency, the settled payments' `amount`, operations and payers.
 
     The distinct counts are exact. Spark shuffles them by the counted value as well as the group, so
     a dominant currency is spread over all tasks.
     """
-    totals = payments.groupBy(DAY_AND_CURRENCY).agg(
+    return payments.groupBy(DAY_AND_CURRENCY).agg(
         total("amount").alias("amount"),
         F.count_distinct("operation_id").alias("cnt_transactions"),
         F.count_distinct("account_number_from").alias("cnt_accounts_make_transactions"),
     )
+
+
+def priced_groups(totals: DataFrame, rates: DataFrame) -> DataFrame:
+    """The mart's figures for every group's totals, with a `reason` if the mart cannot hold them."""
     types, exact_total = GLOBAL_METRICS.types, convert("amount", "rate")
     average = F.col("cnt_transactions").cast("decimal(19,0)") / F.col(
         "cnt_accounts_make_transactions"

@@ -2,29 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import any_of
 from daybook.functions.records import field_text, split_fields, typed
 from daybook.model import TableSpec
 from daybook.operators.cleaning import ORIGIN, accepted, at_staging_precision, too_long
-from daybook.operators.groups import Groups
+from daybook.operators.joins import broadcast_if_few
+from daybook.sources.scratch import measure
 
 _IDS_PER_DAY = 10**12
+_FILE = ["extract_day", "file_name"]
 
 
-def typed_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add the table's columns, by position, to every line after a header, and a reject `reason`.
+def typed_lines(lines: DataFrame, spec: TableSpec, layouts: DataFrame | None = None) -> DataFrame:
+    """Add the table's columns to every line after a header, and a reject `reason`.
 
-    The reason is null for a sound line. Otherwise it is the first of 'shape' (broken quoting or the
+    Fields go by position. With `layouts`, only their files are read, each by its own header. The
+    reason is null for a sound line. Otherwise it is the first of 'shape' (broken quoting or the
     wrong number of fields), 'type' (a value unfit for its column) and 'length' (text too long).
     """
-    split = _once(lines.where(F.col("line_no") > 1), split_fields("line").alias("_fields"))
-    texts = split.select(
+    records, width = lines.where(F.col("line_no") > 1), len(spec.types)
+    indexes = list(range(width))
+    if layouts is not None:
+        records, width = records.join(layouts, "file_name"), F.col("width")
+        indexes = [F.col("indexes")[place] for place in indexes]
+    texts = _once(records, split_fields("line").alias("_fields")).select(
         *lines.columns,
-        F.array_size("_fields").eqNullSafe(len(spec.types)).alias("_shaped"),
-        *(field_text("_fields", index).alias(f"_{name}") for index, name in enumerate(spec.types)),
+        F.array_size("_fields").eqNullSafe(width).alias("_shaped"),
+        *(field_text("_fields", at).alias(f"_{name}") for at, name in zip(indexes, spec.types)),
     )
     values = texts.withColumns(
         {name: typed(F.col(f"_{name}"), kind) for name, kind in spec.types.items()}
@@ -39,10 +46,14 @@ def typed_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def screen_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    """The lines as screened rows. Only rejected ones keep their place and raw text."""
+    return screen_typed(typed_lines(lines, spec), spec)
+
+
+def screen_typed(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """Typed lines as screened rows. Only rejected ones keep their place and raw text."""
     rejected = F.isnotnull("reason")
     origin = {name: F.when(rejected, F.col(name)) for name in ORIGIN}
-    return at_staging_precision(typed_lines(lines, spec), spec).withColumns(origin)
+    return at_staging_precision(lines, spec).withColumns(origin)
 
 
 def sound_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
@@ -53,28 +64,45 @@ def sound_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
 def batch_rows(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """The sound lines as rows at staging precision, with a `load_id` that grows in line order.
 
-    Each extract day counts within a range of its own, so its ids are the same in every run.
+    Each extract day counts within a range of its own, so its ids are the same in every run. Only
+    the files are put in order; a line adds its number to the offset of its file.
     """
-    in_order = Groups.of(lines, "extract_day").in_order("file_name", "line_no").rows
-    load_id = f"unix_date(extract_day) * {_IDS_PER_DAY} + place AS load_id"
-    numbered = in_order.selectExpr(*lines.columns, load_id)
+    last_line = F.greatest(F.max("line_no"), F.lit(0))
+    so_far = Window.partitionBy("extract_day").orderBy("file_name")
+    before = F.sum(last_line).over(so_far) - last_line
+    offset = (F.unix_date("extract_day") * _IDS_PER_DAY + before).alias("load_id")
+    offsets, found = measure(lines.groupBy(_FILE).agg(offset), files=F.count("*"))
+    numbered = lines.join(broadcast_if_few(offsets, found["files"]), _FILE)
+    numbered = numbered.withColumn("load_id", F.col("load_id") + F.col("line_no"))
     return sound_lines(numbered, spec).select("file_name", "line_no", "load_id", *spec.columns)
 
 
+def file_layouts(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per `file_name`, its header's `width` and the `indexes` of the table's columns in it.
+
+    A header is `rearranged` if it names each column once, but in another order or among others.
+    """
+    width, names = F.array_size("fields"), F.lit(spec.columns)
+    # An absent name is found at place 0 from the end, which is beyond the last field.
+    indexes = [width - F.array_position(F.reverse("fields"), name) for name in spec.columns]
+    known = F.filter("fields", lambda field: field.isin(spec.columns))
+    complete = F.sort_array(known) == F.sort_array(names)
+    return _once(lines.where(F.col("line_no") == 1), split_fields("line").alias("fields")).select(
+        "file_name",
+        width.alias("width"),
+        F.array(*indexes).cast("array<int>").alias("indexes"),
+        (complete & (F.col("fields") != names)).alias("rearranged"),
+    )
+
+
 def fields_by_header(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Each line's untyped fields, found by the names in its file's header and not by position.
 
     Lines with broken quoting or another width than their header are left out. A name that the
     header lacks gives null; of a name that it repeats, the last counts.
     """
-    fields = split_fields("line").alias("fields")
-    width = F.array_size("fields")
-    # An absent name is found at place 0 from the end, which is beyond the last field.
-    indexes = [width - F.array_position(F.reverse("fields"), name) for name in spec.columns]
-    layouts = _once(lines.where(F.col("line_no") == 1), fields).select(
-        "file_name", width.alias("width"), F.array(*indexes).cast("array<int>").alias("indexes")
-    )
-    records = lines.where(F.col("line_no") > 1).join(layouts, "file_name")
+    fields, width = split_fields("line").alias("fields"), F.array_size("fields")
+    records = lines.where(F.col("line_no") > 1).join(file_layouts(lines, spec), "file_name")
     fitting = _once(records, fields).where(width == F.col("width"))
     return fitting.select(
         "file_name",

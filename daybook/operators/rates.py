@@ -70,8 +70,12 @@ def with_summed_rate(totals: DataFrame, rates: DataFrame) -> DataFrame:
     Summing amount × rate over all pairs equals the summed amounts times the summed rates. So the
     payments are aggregated first, and only their few totals ever meet the rates.
     """
-    summed = dollar_quotes(rates).groupBy(DAY_AND_CURRENCY).agg(F.sum(or_par("rate")).alias("rate"))
-    return totals.join(summed, DAY_AND_CURRENCY, "left").withColumn("rate", or_par("rate"))
+    paired = totals.join(summed_rates(rates), DAY_AND_CURRENCY, "left")
+    return paired.withColumn("rate", or_par("rate"))
+
+
+def summed_rates(rates: DataFrame) -> DataFrame:
+    return dollar_quotes(rates).groupBy(DAY_AND_CURRENCY).agg(F.sum(or_par("rate")).alias("rate"))
 
 
 def with_rate_as_of(rows: DataFrame, rates: DataFrame) -> DataFrame:

@@ -6,21 +6,23 @@ import logging
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from daybook.model import TableSpec
+from daybook.functions.times import as_days, collect_days, partition_day
+from daybook.model import TRANSACTIONS, TableSpec
 from daybook.operators import cleaning
 from daybook.operators.groups import Step
 from daybook.operators.merging import upsert, upsert_in_turn
 from daybook.operators.parsing import screen_lines
+from daybook.plans.indexes import update_indexes
 from daybook.plans.warehouse import Warehouse
 from daybook.session import side_by_side
 from daybook.sources.scratch import measure
-from daybook.sources.table import DaySizes, days_of
+from daybook.sources.table import FEW_DAYS, DaySizes, DayTable
 
 log = logging.getLogger(__name__)
 
@@ -37,27 +39,51 @@ class Batch:
     spec: TableSpec
     checked: DataFrame
     rows_read: int
-    days: DaySizes
+    rows_clean: int
+    days: list[date]
     day_by_day: bool
 
     @classmethod
     def from_lines(cls, lines: DataFrame, spec: TableSpec, day_by_day: bool = False) -> Batch:
-        return cls._check(lines, partial(screen_lines, spec=spec), spec, day_by_day)
+        return cls.check(lines, partial(screen_lines, spec=spec), spec, day_by_day)
 
     @classmethod
     def from_source(cls, rows: DataFrame, spec: TableSpec, day_by_day: bool = False) -> Batch:
-        return cls._check(rows, partial(cleaning.screen_source, spec=spec), spec, day_by_day)
+        return cls.check(rows, partial(cleaning.screen_source, spec=spec), spec, day_by_day)
 
     @classmethod
-    def _check(cls, rows: DataFrame, screen: Step, spec: TableSpec, day_by_day: bool) -> Batch:
-        checked = cleaning.check_key(rows, spec, screen, day_by_day)
-        checked, found = measure(checked, read=F.zeroifnull(F.sum("copies")))
-        days = days_of(cleaning.accepted(checked), spec.time_column)
-        return cls(spec, checked, found["read"], days, day_by_day)
+    def check(
+        cls, rows: DataFrame, screen: Step, spec: TableSpec, day_by_day: bool = False
+    ) -> Batch:
+        is_clean = F.isnull("reason")
+        checked, found = measure(
+            cleaning.check_key(rows, spec, screen, day_by_day),
+            read=F.zeroifnull(F.sum("copies")),
+            clean=F.count_if(is_clean),
+            days=collect_days(F.when(is_clean, partition_day(spec.time_column))),
+        )
+        return cls(spec, checked, found["read"], found["clean"], as_days(found["days"]), day_by_day)
+
+    def rows_clean_of(self, extract_day: date) -> int:
+        """The clean rows of one of the batch's extract days."""
+        if not self.day_by_day:
+            return self.rows_clean
+        return sum(rows for extracted, _, rows in self._counts if extracted == extract_day)
 
     @property
-    def rows_clean(self) -> int:
-        return sum(self.days.values())
+    def sizes(self) -> DaySizes:
+        """Rough sizes of the days. A few days are written without a shuffle, and so need none."""
+        sizes = dict.fromkeys(self.days, 0)
+        for _, day, rows in self._counts if len(sizes) > FEW_DAYS else ():
+            if day in sizes:
+                sizes[day] += rows
+        return sizes
+
+    @cached_property
+    def _counts(self) -> list[Row]:
+        """The clean rows for each pair of an extract day and a day."""
+        pairs = self.clean.groupBy("extract_day", partition_day(self.spec.time_column))
+        return pairs.count().collect()
 
     @property
     def clean(self) -> DataFrame:
@@ -67,26 +93,31 @@ class Batch:
     def rejects(self) -> DataFrame:
         return cleaning.reject_records(self.checked, self.spec)
 
+    def merged_into(self, staging: DayTable) -> DataFrame:
+        """The batch's days after the upsert. Both keys hold the time, so no others change."""
+        merge = partial(upsert_in_turn, turn="extract_day") if self.day_by_day else upsert
+        return merge(staging.read(self.days), self.clean, self.spec)
+
     def load(
         self,
         warehouse: Warehouse,
-        extract_days: Collection[date],
+        extract_days: Collection[date] | None,
         progress: Mapping[str, Any] | None = None,
         before_commit: Callable[[], None] = lambda: None,
     ) -> None:
-        """Replace the rejects of the extract days, and upsert the clean rows.
+        """Replace the rejects of the extract days, or of all days, and upsert the clean rows.
 
-        Both of the upsert's keys hold the time, so only the batch's own days are read and written.
-        Staging changes last, together with its `progress` notes, or not at all.
+        Staging changes after the rejects, together with its `progress` notes, or not at all.
         """
         staging, rejects = warehouse.staging(self.spec), warehouse.rejects().of(self.spec)
-        merge = partial(upsert_in_turn, turn="extract_day") if self.day_by_day else upsert
-        merged = merge(staging.read(self.days), self.clean, self.spec)
+        replacing = rejects.days if extract_days is None else extract_days
         draft, _ = side_by_side(
             warehouse.spark,
-            lambda: staging.draft(merged, self.days),
-            lambda: rejects.write(self.rejects, replacing=extract_days),
+            lambda: staging.draft(self.merged_into(staging), self.sizes),
+            lambda: rejects.write(self.rejects, replacing),
         )
         before_commit()
         staging.commit(draft, replacing=self.days, progress=progress)
         log.info("%s: %d rows read, %d clean", self.spec.name, self.rows_read, self.rows_clean)
+        if self.spec == TRANSACTIONS:
+            update_indexes(warehouse)

@@ -8,6 +8,8 @@ from functools import partial
 from daybook.model import PAGE_ROWS, SOURCE_TABLES, TableSpec
 from daybook.plans.batch import Batch
 from daybook.plans.imports import import_day
+from daybook.plans.indexes import update_indexes
+from daybook.plans.load import LOADED
 from daybook.plans.publish import publish, publish_day
 from daybook.plans.warehouse import Warehouse
 from daybook.session import side_by_side
@@ -24,7 +26,10 @@ def run_day(
 
 
 def rebuild(source: Source, warehouse: Warehouse) -> None:
-    """Replace staging, the rejects and the mart by what the source's whole history gives."""
+    """Replace staging, the rejects and the mart by what the source's whole history gives.
+
+    No landed file counts as loaded afterwards.
+    """
 
     @temporary_tables()
     def restage(spec: TableSpec) -> None:
@@ -32,10 +37,10 @@ def rebuild(source: Source, warehouse: Warehouse) -> None:
         staging = warehouse.staging(spec)
         draft, _ = side_by_side(
             warehouse.spark,
-            partial(staging.draft, batch.clean, batch.days),
+            partial(staging.draft, batch.clean, batch.sizes),
             partial(warehouse.rejects().of(spec).replace_all, batch.rejects),
         )
-        staging.commit(draft, replacing=staging.days)
+        staging.commit(draft, replacing=staging.days, progress={LOADED: {}})
 
     side_by_side(warehouse.spark, *(partial(restage, spec) for spec in SOURCE_TABLES.values()))
-    publish(warehouse)
+    side_by_side(warehouse.spark, partial(publish, warehouse), partial(update_indexes, warehouse))

@@ -14,6 +14,7 @@ from daybook.functions.times import as_days, collect_days, target_day, target_da
 from daybook.model import PAGE_ROWS, SOURCE_TABLES, TableSpec, source_table
 from daybook.plans.batch import Batch
 from daybook.plans.extract import land_days
+from daybook.plans.load import load_extracts
 from daybook.plans.warehouse import Warehouse
 from daybook.session import side_by_side
 from daybook.sources.scratch import measure, temporary_tables
@@ -34,13 +35,13 @@ def import_day(
     An unknown name raises `UnknownTableError` before anything is written. Returns, per table, the
     rows extracted, merged, replaced and now staged; staging is only counted if that is looked at.
     """
-    days = [target_day(logical_date)]
+    day = target_day(logical_date)
 
     @temporary_tables()
     def extract_and_load(spec: TableSpec) -> DataFrame:
-        landing = land_days(source, warehouse, spec, days, file_rows)
-        batch, before = Batch.from_lines(landing.lines(days), spec), warehouse.staging(spec)
-        batch.load(warehouse, days)
+        before = warehouse.staging(spec)
+        landing = land_days(source, warehouse, spec, [day], file_rows)
+        batch = load_extracts(warehouse, spec, landing, {day: landing.extracts[day]})
         return _counts(batch, before, after=warehouse.staging(spec))
 
     specs = [source_table(name) for name in table_names]

@@ -3,34 +3,40 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 from itertools import batched
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import filled
-from daybook.functions.times import as_days, target_day
-from daybook.model import source_table
+from daybook.functions.times import as_days, date_literal, target_day, target_days
+from daybook.model import TableSpec, source_table
 from daybook.operators.parsing import typed_lines
 from daybook.plans.batch import Batch
 from daybook.plans.warehouse import Warehouse
 from daybook.sources.landing import Landing
 from daybook.sources.scratch import temporary_tables
+from daybook.sources.table import FlatTable, day_rows
 
 log = logging.getLogger(__name__)
 
 # How many waiting days go into staging in one pass. A stop loses at most that much work.
 DAYS_PER_COMMIT = 7
-
-_FINISHED = "finished_batches"
+# Staging's note of which extract of each day it holds, and of the rows that this merged.
+LOADED = "loaded_extracts"
 
 
 class LoadStopped(RuntimeError):
     """A load gave up on request. Running it again takes up the unfinished batches."""
 
 
+class NotExtractedError(LookupError):
+    """A day has no finished extract, not even an empty one. Nothing was changed."""
+
+
 @temporary_tables()
 def load_day(
     warehouse: Warehouse, table_name: str, logical_date: date, landing: Landing | None = None
@@ -39,10 +45,28 @@ def load_day(
 
     The files are those of the warehouse's own landing zone unless `landing` names others.
     """
-    spec, days = source_table(table_name), [target_day(logical_date)]
-    batch = Batch.from_lines((landing or warehouse.landing(spec)).lines(days), spec)
-    batch.load(warehouse, days)
-    return batch.rows_clean
+    spec, day = source_table(table_name), target_day(logical_date)
+    landing = landing or warehouse.landing(spec)
+    if (extract := landing.extracts.get(day)) is None:
+        raise NotExtractedError(f"{table_name} of {day} has not been extracted")
+    return load_extracts(warehouse, spec, landing, {day: extract}).rows_clean
+
+
+def load_extracts(
+    warehouse: Warehouse,
+    spec: TableSpec,
+    landing: Landing,
+    extracts: Mapping[date, str],
+    before_commit: Callable[[], None] = lambda: None,
+) -> Batch:
+    """Load extracts in turn. Staging notes them in the same commit as their rows."""
+    batch = Batch.from_lines(landing.lines(extracts), spec, day_by_day=len(extracts) > 1)
+    notes = {
+        day.isoformat(): {"extract": extract, "rows": batch.rows_clean_of(day)}
+        for day, extract in extracts.items()
+    }
+    batch.load(warehouse, extracts, {LOADED: _loaded(warehouse, spec) | notes}, before_commit)
+    return batch
 
 
 def load_waiting(
@@ -51,12 +75,13 @@ def load_waiting(
     landing: Landing | None = None,
     days_per_commit: int = DAYS_PER_COMMIT,
     stop_requested: Callable[[list[date]], bool] = lambda days: False,
+    wanted: Callable[[date], bool] = lambda day: True,
 ) -> list[date]:
-    """Load every landed day that has not finished yet, each as one batch, oldest first.
+    """Load every `wanted` day whose present files staging does not hold yet, oldest first.
 
-    Staging notes the finished days in the same commit as their rows, so a stop at any moment loses
-    and doubles nothing. `stop_requested` is asked, with the days under way, just before that
-    commit. Returns the days that this call loaded.
+    A day waits again when it gets another page or a new extract, and is then loaded whole. A stop
+    at any moment loses and doubles nothing. `stop_requested` is asked, with the days under way,
+    just before they are committed. Returns the days that this call loaded.
     """
 
     def stop_on_request(days: list[date]) -> None:
@@ -64,22 +89,57 @@ def load_waiting(
             raise LoadStopped(f"stopped while loading {table_name} from {days[0]}")
 
     spec = source_table(table_name)
-    landing, finished = landing or warehouse.landing(spec), finished_batches(warehouse, table_name)
-    waiting = [day for day in landing.days if day not in finished]
-    for days in map(list, batched(waiting, days_per_commit)):
-        finished = sorted([*finished, *days])
-        progress = {_FINISHED: [day.isoformat() for day in finished]}
+    landing, loaded = landing or warehouse.landing(spec), _loaded(warehouse, spec)
+    waiting = {
+        day: extract
+        for day, extract in landing.extracts.items()
+        if wanted(day) and loaded.get(day.isoformat(), {}).get("extract") != extract
+    }
+    for extracts in map(dict, batched(waiting.items(), days_per_commit)):
         with temporary_tables():
-            batch = Batch.from_lines(landing.lines(days), spec, day_by_day=True)
-            batch.load(warehouse, days, progress, before_commit=partial(stop_on_request, days))
-        log.info("finished %s from %s to %s", table_name, days[0], days[-1])
-    return waiting
+            stop = partial(stop_on_request, list(extracts))
+            load_extracts(warehouse, spec, landing, extracts, before_commit=stop)
+        log.info("finished %s from %s to %s", table_name, min(extracts), max(extracts))
+    return list(waiting)
+
+
+def load_range(
+    warehouse: Warehouse,
+    table_name: str,
+    first_logical_date: date,
+    last_logical_date: date,
+    landing: Landing | None = None,
+) -> DataFrame:
+    """Load the target days that have been extracted, in one pass, and leave the others untouched.
+
+    Returns each `day` with its `outcome`, 'loaded' or 'refused', the `rows_merged` from its latest
+    extract, and the rows that are `staged_after` all loads.
+    """
+    spec, days = source_table(table_name), target_days(first_logical_date, last_logical_date)
+    load_waiting(warehouse, table_name, landing, len(days), wanted=set(days).__contains__)
+    loaded = _loaded(warehouse, spec)
+    counts = F.lit([loaded.get(day.isoformat(), {}).get("rows") for day in days])
+    merged = F.get(counts.cast("array<bigint>"), F.datediff("day", date_literal(days[0])))
+    staged = FlatTable(warehouse.staging(spec).read(days), spec).rows_per_day()
+    return (
+        day_rows(warehouse.spark, days)
+        .join(staged, "day", "left")
+        .select(
+            "day",
+            F.when(merged.isNull(), "refused").otherwise("loaded").alias("outcome"),
+            merged.alias("rows_merged"),
+            F.zeroifnull("row_count").alias("staged_after"),
+        )
+    )
 
 
 def finished_batches(warehouse: Warehouse, table_name: str) -> list[date]:
-    """The extract days that `load_waiting` has brought into staging."""
-    progress = warehouse.staging(source_table(table_name)).progress
-    return as_days(progress.get(_FINISHED, ()))
+    """The days of which staging holds an extract."""
+    return as_days(_loaded(warehouse, source_table(table_name)))
+
+
+def _loaded(warehouse: Warehouse, spec: TableSpec) -> dict[str, dict]:
+    return warehouse.staging(spec).progress.get(LOADED, {})
 
 
 def record_bad_lines(warehouse: Warehouse, table_name: str, landing: Landing | None = None) -> None:
@@ -91,6 +151,6 @@ def record_bad_lines(warehouse: Warehouse, table_name: str, landing: Landing | N
     landing, rejects = landing or warehouse.landing(spec), warehouse.rejects().of(spec)
     bad_lines = typed_lines(landing.lines(), spec).where(filled("reason"))
     records = bad_lines.withColumns({"table_name": F.lit(spec.name), "copies": F.lit(1)})
-    recorded = set(rejects.days).intersection(landing.days) if rejects.days else set()
+    recorded = set(rejects.days).intersection(landing.extracts) if rejects.days else set()
     rejected_rows = rejects.read(recorded).where(F.isnull("file_name"))
     rejects.write(rejected_rows.unionByName(records.select(rejected_rows.columns)), recorded)

@@ -4,24 +4,26 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import filled
-from daybook.functions.payments import has_status
 from daybook.functions.times import target_day, target_days
-from daybook.model import CURRENCIES, DONE, GLOBAL_METRICS, TRANSACTIONS
+from daybook.model import CHARGEBACK, CURRENCIES, DONE, GLOBAL_METRICS, TRANSACTIONS
 from daybook.operators.constraints import enforce
-from daybook.operators.joins import look_up, might_match
+from daybook.operators.joins import broadcast_if_few
 from daybook.operators.metrics import mart_rows, metric_groups, omitted_groups
 from daybook.operators.rates import last_of_each_day
 from daybook.operators.settlement import charged_back_operations, settled
+from daybook.plans.indexes import operations_with
 from daybook.plans.warehouse import Warehouse
 from daybook.reports.estimates import PAYER_SKETCHES, payer_sketches
 from daybook.session import side_by_side
-from daybook.sources.scratch import measure, temporary_tables
+from daybook.sources.plain import PlainTable
+from daybook.sources.scratch import materialize, measure, temporary_tables
 from daybook.sources.table import DayTable, days_of
 
 log = logging.getLogger(__name__)
@@ -46,12 +48,13 @@ def refresh_affected(
     warehouse: Warehouse, logical_date: date, latest_rate: bool = False
 ) -> list[date]:
     """Replace the target day and the days that its chargebacks make outdated; return them all."""
-    staging, new_day = warehouse.staging(TRANSACTIONS), target_day(logical_date)
-    cancelled = charged_back_operations(staging.read([new_day]).where(filled("transaction_dt")))
-    done = staging.read().where(has_status(DONE) & filled("transaction_dt"))
-    suspects = might_match(done, cancelled, "operation_id")
-    withdrawn = look_up(suspects, cancelled, ["operation_id"], "left_semi")
-    affected = sorted({new_day, *days_of(withdrawn, "transaction_dt")})
+    new_day = target_day(logical_date)
+    arrived = warehouse.staging(TRANSACTIONS).read([new_day]).where(filled("transaction_dt"))
+    with temporary_tables():
+        cancelled, found = measure(charged_back_operations(arrived), rows=F.count("*"))
+        done = operations_with(warehouse, DONE).where(filled("status_day"))
+        withdrawn = done.join(broadcast_if_few(cancelled, found["rows"]), "operation_id", "semi")
+        affected = sorted({new_day, *days_of(withdrawn, "status_day")})
     log.info("days affected by %s: %s", new_day, ", ".join(map(str, affected)))
     publish(warehouse, affected, latest_rate)
     return affected
@@ -64,7 +67,7 @@ def publish(
 
     A payment is converted at every dollar rate of its day, or with `latest_rate` at the last one.
     """
-    payments, rates = _settled_on(warehouse, days), warehouse.staging(CURRENCIES).read(days)
+    payments, rates = settled_on(warehouse, days), warehouse.staging(CURRENCIES).read(days)
     groups = metric_groups(payments, last_of_each_day(rates) if latest_rate else rates)
     replace_days(warehouse, groups, days)
 
@@ -94,12 +97,26 @@ def replace_days(warehouse: Warehouse, groups: DataFrame, days: Collection[date]
 def publish_payer_sketches(warehouse: Warehouse, days: Collection[date] | None = None) -> DayTable:
     """Replace the stored summaries of the payers of the given days, or of all days."""
     sketches = warehouse.derived(PAYER_SKETCHES)
-    summaries = payer_sketches(_settled_on(warehouse, days))
+    summaries = payer_sketches(settled_on(warehouse, days))
     sketches.write(summaries, replacing=sketches.days if days is None else days)
     return sketches
 
 
-def _settled_on(warehouse: Warehouse, days: Collection[date] | None) -> DataFrame:
-    staging = warehouse.staging(TRANSACTIONS)
-    history = staging.read()
-    return settled(history if days is None else staging.read(days), history)
+@temporary_tables()
+def export_mart(warehouse: Warehouse, place: str) -> PlainTable:
+    """Compute the whole mart from staging, and publish it under `place` as a plain table."""
+    groups = metric_groups(settled_on(warehouse, None), warehouse.staging(CURRENCIES).read())
+    rows, table = materialize(mart_rows(groups)), plain_mart(warehouse, place)
+    enforce(rows, GLOBAL_METRICS)
+    table.publish(rows)
+    return table
+
+
+def plain_mart(warehouse: Warehouse, place: str) -> PlainTable:
+    return PlainTable(warehouse.spark, place, replace(GLOBAL_METRICS, name=warehouse.mart_name))
+
+
+def settled_on(warehouse: Warehouse, days: Collection[date] | None) -> DataFrame:
+    """The settled payments of the given days, or of all. No other day of staging is opened."""
+    transactions = warehouse.staging(TRANSACTIONS).read(days)
+    return settled(transactions, None if days is None else operations_with(warehouse, CHARGEBACK))

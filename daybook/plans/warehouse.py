@@ -1,4 +1,4 @@
-"""The warehouse's tables under one root folder."""
+"""The warehouse's tables and where they lie."""
 
 from __future__ import annotations
 
@@ -21,33 +21,37 @@ from daybook.sources.table import DayTable
 class Warehouse:
     """Every method opens the latest version of a table; one that was never written is empty.
 
-    With an `origin`, staging and the mart start as working copies of that export.
+    Staging and the marts lie under the `root` unless they are given places of their own. With an
+    `origin`, staging and the mart start as working copies of that export.
     """
 
     spark: SparkSession
     root: str
     origin: Snapshot | None = None
+    staging_place: str | None = None
+    marts_place: str | None = None
+    mart_name: str = GLOBAL_METRICS.name
 
     def landing(self, spec: TableSpec) -> LandingZone:
         return LandingZone(self.spark, f"{self.root}/landing/{spec.name}", spec)
 
     def staging(self, spec: TableSpec) -> DayTable:
-        path = f"{self.root}/staging/{spec.name}"
+        path = f"{self._staging}/{spec.name}"
         if self.origin is None:
             return DayTable(self.spark, path, spec)
         return WorkingCopy(self.spark, path, spec, self.origin.staging(spec).read())
 
     def rejects(self) -> RejectTable:
-        return RejectTable(self.spark, f"{self.root}/staging/{REJECTS.name}")
+        return RejectTable(self.spark, f"{self._staging}/{REJECTS.name}")
 
     def mart(self) -> DayTable:
-        path = f"{self.root}/marts/{GLOBAL_METRICS.name}"
+        path = f"{self._marts}/{self.mart_name}"
         if self.origin is None:
             return DayTable(self.spark, path, GLOBAL_METRICS)
         return WorkingCopy(self.spark, path, GLOBAL_METRICS, self.origin.published_mart)
 
     def omissions(self) -> DayTable:
-        return DayTable(self.spark, f"{self.root}/marts/{OMISSIONS.name}", OMISSIONS)
+        return DayTable(self.spark, f"{self._marts}/{OMISSIONS.name}", OMISSIONS)
 
     def derived(self, spec: TableSpec) -> DayTable:
         """Any further table that a job or stream keeps."""
@@ -56,14 +60,14 @@ class Warehouse:
     def create_views(self) -> None:
         """Let Spark SQL read the present versions of staging, the rejects and the mart by name."""
         staged = {name: self.staging(spec) for name, spec in SOURCE_TABLES.items()}
-        published = {table.spec.name: table for table in (self.mart(), self.omissions())}
+        published = {self.mart_name: self.mart(), OMISSIONS.name: self.omissions()}
         for name, table in {**staged, REJECTS.name: self.rejects(), **published}.items():
             table.read().createOrReplaceTempView(name)
 
     def superseded(self) -> list[str]:
-        """The day folders of all tables that a retention job may remove while no job is running."""
-        parents = ("landing", "staging", f"staging/{REJECTS.name}", "marts", "derived")
-        folders = (Folder(self.spark, f"{self.root}/{parent}") for parent in parents)
+        """What a retention job may remove from all tables while no job is running."""
+        parents = {f"{self.root}/landing", f"{self.root}/derived", self._staging, self._marts}
+        folders = (Folder(self.spark, parent) for parent in [*sorted(parents), self.rejects().path])
         paths = (f"{folder.path}/{name}" for folder in folders for name in folder.names())
         return [old for path in paths for old in DayIndex(self.spark, path).superseded()]
 
@@ -71,6 +75,14 @@ class Warehouse:
         """Where a stream notes how far it has read. It belongs with the tables that it fills."""
         return f"{self.root}/checkpoints/{stream_name}"
 
+    @property
+    def _staging(self) -> str:
+        return self.staging_place or f"{self.root}/staging"
+
+    @property
+    def _marts(self) -> str:
+        return self.marts_place or f"{self.root}/marts"
+
 
 @dataclass(frozen=True)
 class RejectTable:

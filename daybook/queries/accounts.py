@@ -13,6 +13,11 @@ def rolling_active_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.active_payers(Snapshot(spark, data_dir).staged_transactions)
 
 
+def payer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payers by the week of their first payment, and how many of them pay in each later week."""
+    return accounts.cohort_retention(Snapshot(spark, data_dir).staged_transactions)
+
+
 def top_payers_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten largest payers by dollar volume."""
     export = Snapshot(spark, data_dir)

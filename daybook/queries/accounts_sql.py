@@ -83,3 +83,15 @@ REPEATED_PAYMENTS = f"""
         PARTITION BY account_number_from, account_number_to, currency_code, transaction_type, amount
         ORDER BY transaction_dt, operation_id)
     QUALIFY previous_id <> operation_id AND transaction_dt <= previous_dt + INTERVAL 120 SECOND"""
+
+PAYER_COHORT_RETENTION = f"""
+    WITH visits AS (
+        SELECT DISTINCT account_number_from, date_trunc('week', day)::DATE AS week,
+            min(week) OVER (PARTITION BY account_number_from) AS cohort_week
+        FROM {settled()} WHERE day IS NOT NULL)
+    SELECT cohort_week, active_week, (active_week - cohort_week) // 7 AS weeks_since,
+        count(DISTINCT account_number_from) AS cohort_size,
+        count(*) FILTER (week = active_week) AS active_payers,
+        active_payers / cohort_size AS retention
+    FROM visits JOIN (SELECT DISTINCT week AS active_week FROM visits) ON active_week >= cohort_week
+    GROUP BY cohort_week, active_week"""

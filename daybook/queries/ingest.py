@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.functions.times import target_day
 from daybook.model import CURRENCIES, SOURCE_TABLES, TRANSACTIONS, TableSpec
-from daybook.plans import extract, imports, load, strict
+from daybook.plans import extract, imports, load, repairs, strict
+from daybook.plans.warehouse import Warehouse
 from daybook.queries.setting import (
     FIRST_LOGICAL_DATE,
     LAST_LOGICAL_DATE,
@@ -21,7 +22,7 @@ from daybook.queries.setting import (
 from daybook.reports.landing import reject_summary
 from daybook.reports.source import control_totals, partition_summary
 from daybook.session import side_by_side
-from daybook.sources.snapshot import Snapshot
+from daybook.sources.snapshot import ExportedLanding, Snapshot
 
 
 def extract_transactions_day(
@@ -87,13 +88,37 @@ def load_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     export = Snapshot(spark, data_dir)
     warehouse, landing = working_copy(export), export.landing(TRANSACTIONS)
     run = partial(load.load_waiting, warehouse, TRANSACTIONS.name, landing)
+    landed = list(landing.extracts)
     with suppress(load.LoadStopped):
-        all_but_the_last = max(len(landing.days) - 1, 1)
-        run(days_per_commit=all_but_the_last, stop_requested=lambda days: landing.days[-1] in days)
+        run(days_per_commit=max(len(landed) - 1, 1), stop_requested=lambda days: landed[-1] in days)
     run()
     return warehouse.staging(TRANSACTIONS).read()
 
 
+def load_only_extracted_days(
+    spark: SparkSession,
+    data_dir: str,
+    first_logical_date: date = FIRST_LOGICAL_DATE,
+    last_logical_date: date = LAST_LOGICAL_DATE,
+) -> DataFrame:
+    """Load a range of days, refusing those that were never extracted; return each day's outcome."""
+    export, dates = Snapshot(spark, data_dir), (first_logical_date, last_logical_date)
+    landing = export.landing(TRANSACTIONS)
+    return load.load_range(working_copy(export), TRANSACTIONS.name, *dates, landing)
+
+
+def reload_rejects_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Record what reading by position rejects, then load rearranged files by their headers.
+
+    Returns all of staging afterwards.
+    """
+    export = Snapshot(spark, data_dir)
+    warehouse, landing = working_copy(export), export.landing(TRANSACTIONS)
+    load.record_bad_lines(warehouse, TRANSACTIONS.name, landing)
+    repairs.reload_by_header(warehouse, TRANSACTIONS.name, landing)
+    return warehouse.staging(TRANSACTIONS).read()
+
+
 def load_days_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every source day into new staging under an enforced key; return each day's verdict."""
     source, warehouse = Snapshot(spark, data_dir), empty_warehouse(spark)
@@ -117,8 +142,8 @@ def load_reject_summary(
     """Load a day's landed files of both tables; return how much was set aside, and why."""
     export, warehouse = Snapshot(spark, data_dir), empty_warehouse(spark)
     steps = (
-        partial(load.load_day, warehouse, name, logical_date, export.landing(spec))
-        for name, spec in SOURCE_TABLES.items()
+        partial(_load_if_extracted, export, warehouse, spec, logical_date)
+        for spec in SOURCE_TABLES.values()
     )
     side_by_side(spark, *steps)
     return reject_summary(warehouse.rejects().read())
@@ -138,5 +163,13 @@ def _extract(export: Snapshot, spec: TableSpec, logical_date: date) -> DataFrame
 
 def _load(export: Snapshot, spec: TableSpec, logical_date: date) -> DataFrame:
     warehouse = working_copy(export)
-    load.load_day(warehouse, spec.name, logical_date, export.landing(spec))
+    _load_if_extracted(export, warehouse, spec, logical_date)
     return warehouse.staging(spec).read()
+
+
+def _load_if_extracted(
+    export: Snapshot, warehouse: Warehouse, spec: TableSpec, logical_date: date
+) -> None:
+    """Load the target day. If the export has no files of it, the tables stay as they are."""
+    of_day = ExportedLanding(export.landing(spec).lines([target_day(logical_date)]))
+    load.load_waiting(warehouse, spec.name, of_day)

@@ -3,6 +3,7 @@
 from daybook.queries.rules_sql import (
     RATE_COLUMNS,
     RATE_LINES,
+    REARRANGED_LINES,
     SOURCE_WITHOUT_EMPTY_TEXT,
     TOO_LONG,
     TRANSACTION_COLUMNS,
@@ -77,12 +78,16 @@ IMPORT_CATCH_UP = f"""
     SELECT *, (SELECT count(*) FROM staged WHERE transaction_dt::DATE = day) AS staged_after
     FROM behind"""
 
-LOAD_RESTART_AFTER_STOP = f"""
-    WITH clean AS (
-        FROM (SELECT DISTINCT {TRANSACTION_COLUMNS}, extract_day
-            FROM {rounded(TRANSACTION_LINES)} WHERE reason IS NULL)
-        WHERE operation_id IS NOT NULL AND transaction_dt IS NOT NULL AND status IS NOT NULL
-        QUALIFY count(*) OVER (PARTITION BY extract_day, operation_id, transaction_dt, status) = 1),
+_CLEAN_BY_EXTRACT_DAY = f"""(
+    FROM (SELECT DISTINCT {TRANSACTION_COLUMNS}, extract_day
+        FROM {rounded(TRANSACTION_LINES)} WHERE reason IS NULL)
+    WHERE operation_id IS NOT NULL AND transaction_dt IS NOT NULL AND status IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY extract_day, operation_id, transaction_dt, status) = 1)"""
+
+
+def _loaded_in_turn(batches: str) -> str:
+    return f"""
+    WITH clean AS (FROM {batches}),
     ever_staged AS (FROM clean UNION ALL SELECT *, DATE '-infinity' FROM stg_transactions)
     SELECT {TRANSACTION_COLUMNS} FROM ever_staged AS held
     WHERE NOT EXISTS (
@@ -93,6 +98,25 @@ LOAD_RESTART_AFTER_STOP = f"""
                 OR later.account_number_from = held.account_number_from
                 AND later.account_number_to = held.account_number_to))"""
 
+
+LOAD_RESTART_AFTER_STOP = _loaded_in_turn(_CLEAN_BY_EXTRACT_DAY)
+
+LOAD_ONLY_EXTRACTED_DAYS = f"""
+    WITH days AS (SELECT DATE '2022-09-30' + range::INTEGER AS day FROM range(32)),
+    batches AS (FROM {_CLEAN_BY_EXTRACT_DAY} WHERE extract_day IN (FROM days)),
+    staged AS ({_loaded_in_turn("batches")})
+    SELECT day,
+        if(day IN (SELECT extract_day FROM csv_transactions), 'loaded', 'refused') AS outcome,
+        CASE WHEN day IN (SELECT extract_day FROM csv_transactions)
+            THEN (SELECT count(*) FROM batches WHERE extract_day = day) END AS rows_merged,
+        (SELECT count(*) FROM staged WHERE transaction_dt::DATE = day) AS staged_after
+    FROM days"""
+
+RELOAD_REJECTS_BY_HEADER = f"""
+    WITH batch AS (FROM {REARRANGED_LINES} WHERE reason IS NULL),
+    clean AS {clean_transactions("batch")}
+    FROM {merged_transactions("clean")}"""
+
 LOAD_DAYS_ALL_OR_NOTHING = f"""
     WITH dated AS (
         SELECT *, transaction_dt::DATE AS day, {TOO_LONG} AS rejected

@@ -42,5 +42,5 @@ def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_page_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per extract day, the transaction files that were landed and the pages that were lost."""
-    return page_gaps(Snapshot(spark, data_dir).landing(TRANSACTIONS).lines())
+    """The pages of transactions that were lost, and the files without a header or a page number."""
+    return page_gaps(Snapshot(spark, data_dir).landing(TRANSACTIONS).lines(), TRANSACTIONS)

@@ -6,6 +6,7 @@ from daybook.queries.rules_sql import (
     SOURCE_WITHOUT_EMPTY_TEXT,
     TRANSACTION_COLUMNS,
     TRANSACTION_LINES,
+    TRANSACTION_NAMES,
     TRANSACTION_VALUES,
     rounded,
     split_lines,
@@ -61,12 +62,21 @@ LANDING_COMPLETENESS = f"""
         (SELECT count(*) FROM surplus WHERE day = extract_day) AS surplus_rows
     FROM (SELECT DISTINCT extract_day FROM csv_transactions)"""
 
-LANDING_PAGE_GAPS = """
-    SELECT extract_day, count(DISTINCT file_name) AS files,
-        count(*) FILTER (line_no > 1) AS records,
-        max(page) AS last_page, last_page + 1 - count(DISTINCT page) AS missing_pages,
-        files - count(*) FILTER (line_no = 1) AS files_without_header
-    FROM (
-        SELECT *, TRY_CAST(regexp_extract(file_name, '_([0-9]+)[.]csv$', 1) AS BIGINT) AS page
-        FROM csv_transactions)
-    GROUP BY extract_day"""
+LANDING_PAGE_GAPS = f"""
+    WITH files AS (
+        SELECT extract_day, file_name,
+            regexp_replace(file_name, '[0-9]+[.]csv$', '*.csv') AS series,
+            TRY_CAST(regexp_extract(file_name, '_([0-9]+)[.]csv$', 1) AS BIGINT) AS page,
+            count(*) FILTER (line_no = 1 AND list_has_any(fields, {TRANSACTION_NAMES})) AS headers
+        FROM {split_lines("csv_transactions")} GROUP BY ALL),
+    gaps AS (
+        SELECT *, (SELECT coalesce(max(page) + 1, 0) FROM files AS other
+            WHERE (other.extract_day, other.series) = (own.extract_day, own.series)
+                AND other.page < own.page) AS due
+        FROM files AS own)
+    SELECT extract_day, 'missing_pages' AS finding, series AS file_name, due AS first_page,
+        page - 1 AS last_page
+    FROM gaps WHERE due < page
+    UNION ALL SELECT extract_day, 'no_header', file_name, page, page FROM files WHERE headers = 0
+    UNION ALL SELECT extract_day, 'no_page_number', file_name, page, page FROM files
+    WHERE page IS NULL"""

@@ -11,7 +11,7 @@ from daybook.model import GLOBAL_METRICS
 from daybook.operators.metrics import mart_rows, metric_groups, omitted_groups
 from daybook.operators.rates import last_of_each_day
 from daybook.operators.settlement import settled
-from daybook.plans import flows, publish
+from daybook.plans import flows, publish, repairs
 from daybook.queries.setting import (
     FIRST_LOGICAL_DATE,
     LAST_LOGICAL_DATE,
@@ -20,6 +20,7 @@ from daybook.queries.setting import (
     working_copy,
 )
 from daybook.reports.dashboard import dashboard_feed
+from daybook.sources.scratch import new_folder
 from daybook.sources.snapshot import Snapshot
 
 
@@ -90,6 +91,21 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.mart().read()
 
 
+def export_mart_plain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the mart over its published version, twice; return what a plain reader then finds."""
+    export, place = Snapshot(spark, data_dir), new_folder(spark, "exports")
+    warehouse = working_copy(export)
+    publish.plain_mart(warehouse, place).publish(export.published_mart)
+    publish.export_mart(warehouse, place)
+    return publish.export_mart(warehouse, place).read()
+
+
+def rate_revision_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage late and revised rates and republish their days; return how each dollar total moves."""
+    export = Snapshot(spark, data_dir)
+    return repairs.restate_rates(export, working_copy(export))
+
+
 def dashboard_global_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published mart with daily totals, shares, ranks and weekly trends."""
     return dashboard_feed(Snapshot(spark, data_dir).published_mart)

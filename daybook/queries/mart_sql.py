@@ -6,6 +6,7 @@ from daybook.queries.rules_sql import (
     SOURCE_WITHOUT_EMPTY_TEXT,
     clean_rates,
     clean_transactions,
+    merged_rates,
     metrics,
     priced,
     settled,
@@ -50,6 +51,22 @@ WAREHOUSE_REBUILD = f"""
     rates AS {clean_rates("src_currencies")}
     FROM {metrics("transactions", "rates")}"""
 
+EXPORT_MART_PLAIN = f"SELECT * FROM {metrics()}"
+
+
+def _dollar_totals(rates: str, name: str) -> str:
+    return f"""(
+        SELECT day, currency_code, coalesce(sum(usd), 0)::DECIMAL(38, 3) AS {name}
+        FROM {priced(settled(), rates)} GROUP BY ALL)"""
+
+
+RATE_REVISION_RESTATEMENT = f"""
+    WITH clean AS {clean_rates("src_currencies")}, merged AS {merged_rates("clean")}
+    SELECT *, new_total - old_total AS difference
+    FROM {_dollar_totals("stg_currencies", "old_total")}
+    JOIN {_dollar_totals("merged", "new_total")} USING (day, currency_code)
+    WHERE new_total <> old_total"""
+
 DASHBOARD_GLOBAL_METRICS = """
     WITH cells AS (
         SELECT * REPLACE (amount_total::DECIMAL(28, 2) AS amount_total),

@@ -56,6 +56,12 @@ def reconcile_source_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return source.reconcile(export.source_transactions, export.staged_transactions)
 
 
+def staging_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged operations that the source no longer has, and the mart days that they count on."""
+    export = Snapshot(spark, data_dir)
+    return source.orphans(export.source_transactions, export.staged_transactions)
+
+
 def mart_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published mart beside what staging gives for the same days today."""
     export = Snapshot(spark, data_dir)
@@ -85,6 +91,6 @@ def rate_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_jump_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dollar rates that look like slips of the decimal point, and what they do to the totals."""
+    """Dollar rates that are 0 or far from their usual level, and what they do to the totals."""
     export = Snapshot(spark, data_dir)
     return mart.rate_jumps(export.staged_transactions, export.staged_rates)

@@ -180,12 +180,26 @@ RATE_CROSS_CHECK = f"""
 
 RATE_JUMP_EXPOSURE = f"""
     WITH rates AS (
-        SELECT day, currency_code, rate, quantile_disc(rate, 0.5) OVER (
-            PARTITION BY currency_code ORDER BY day
-            RANGE BETWEEN INTERVAL 3 DAY PRECEDING AND INTERVAL 3 DAY FOLLOWING) AS usual_rate
-        FROM {CLOSING_QUOTES} WHERE currency_code_with = 420)
+        SELECT day, currency_code, rate_dt, currency_with_div AS rate,
+            quantile_disc(rate, 0.5) FILTER (rate > 0) OVER (
+                PARTITION BY currency_code ORDER BY day
+                RANGE BETWEEN INTERVAL 3 DAY PRECEDING AND INTERVAL 3 DAY FOLLOWING) AS usual_rate
+        FROM {DOLLAR_RATES.format(rates="stg_currencies")}
+        WHERE day IS NOT NULL AND currency_code IS NOT NULL)
     SELECT rates.*, coalesce(sum(amount), 0)::DECIMAL(38, 0) AS net_amount,
-        net_amount * (rate - usual_rate) AS usd_at_stake
+        (net_amount * (coalesce(rate, 1) - usual_rate))::DECIMAL(38, 3) AS usd_at_stake
     FROM rates LEFT JOIN {settled()} USING (day, currency_code)
-    WHERE greatest(rate, usual_rate) > 2 * least(rate, usual_rate)
-    GROUP BY rates.day, rates.currency_code, rate, usual_rate"""
+    WHERE rate <= 0 OR coalesce(rate, 1) NOT BETWEEN 0.5 * usual_rate AND 2 * usual_rate
+    GROUP BY rates.day, rates.currency_code, rate_dt, rate, usual_rate"""
+
+STAGING_ORPHANS = f"""
+    WITH orphans AS (
+        SELECT operation_id, count(*) AS staged_rows, min(transaction_dt) AS first_dt,
+            max(transaction_dt) AS last_dt
+        FROM stg_transactions ANTI JOIN src_transactions USING (operation_id) GROUP BY ALL),
+    mart_days AS (
+        SELECT operation_id, day AS mart_day, count(*) AS counted FROM {settled()}
+        WHERE day IS NOT NULL AND currency_code IS NOT NULL GROUP BY ALL)
+    SELECT operation_id, mart_day, coalesce(counted, 0) AS settled_rows, staged_rows, first_dt,
+        last_dt
+    FROM orphans LEFT JOIN mart_days USING (operation_id)"""

@@ -132,7 +132,7 @@ def split_lines(table: str) -> str:
         FROM {table})"""
 
 
-def _typed_lines(table: str, columns: str, kinds: list[str], too_long: str) -> str:
+def _typed_lines(lines: str, columns: str, kinds: list[str], too_long: str) -> str:
     values, unfit = [], []
     for place, (name, kind) in enumerate(zip(columns.split(","), kinds), start=1):
         text = f"fields[{place}]"
@@ -145,15 +145,25 @@ def _typed_lines(table: str, columns: str, kinds: list[str], too_long: str) -> s
     return f"""(
         SELECT *, CASE WHEN len(fields) IS DISTINCT FROM {len(kinds)} THEN 'shape'
             WHEN {" OR ".join(unfit)} THEN 'type' WHEN {too_long} THEN 'length' END AS reason
-        FROM (SELECT *, {", ".join(values)} FROM {split_lines(table)} WHERE line_no > 1))"""
+        FROM (SELECT *, {", ".join(values)} FROM {lines} WHERE line_no > 1))"""
 
 
+TRANSACTION_NAMES = [name.strip() for name in TRANSACTION_COLUMNS.split(",")]
+_TRANSACTION_KINDS = ["VARCHAR", *["BIGINT"] * 3, *["VARCHAR"] * 3, "BIGINT", "TIMESTAMP"]
+_RATE_KINDS = ["TIMESTAMP", "BIGINT", "BIGINT", "DECIMAL(5, 3)"]
+
+# The lines of files with swapped or added columns, with their fields put back in table order.
+_REORDERED = f"""(
+    WITH lines AS {split_lines("csv_transactions")},
+    headers AS (SELECT file_name, fields AS header FROM lines WHERE line_no = 1)
+    SELECT line_no, CASE WHEN len(fields) = len(header) THEN
+        [fields[list_position(header, name)] FOR name IN {TRANSACTION_NAMES}] END AS fields
+    FROM lines JOIN headers USING (file_name)
+    WHERE header IS DISTINCT FROM {TRANSACTION_NAMES} AND list_sort({TRANSACTION_NAMES})
+        = list_sort([name FOR name IN header IF list_contains({TRANSACTION_NAMES}, name)]))"""
+
 TRANSACTION_LINES = _typed_lines(
-    "csv_transactions",
-    TRANSACTION_COLUMNS,
-    ["VARCHAR", *["BIGINT"] * 3, *["VARCHAR"] * 3, "BIGINT", "TIMESTAMP"],
-    TOO_LONG,
-)
-RATE_LINES = _typed_lines(
-    "csv_currencies", RATE_COLUMNS, ["TIMESTAMP", "BIGINT", "BIGINT", "DECIMAL(5, 3)"], "false"
+    split_lines("csv_transactions"), TRANSACTION_COLUMNS, _TRANSACTION_KINDS, TOO_LONG
 )
+REARRANGED_LINES = _typed_lines(_REORDERED, TRANSACTION_COLUMNS, _TRANSACTION_KINDS, TOO_LONG)
+RATE_LINES = _typed_lines(split_lines("csv_currencies"), RATE_COLUMNS, _RATE_KINDS, "false")

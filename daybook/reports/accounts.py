@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from daybook.functions.columns import filled
 from daybook.functions.money import CONVERTED, magnitude, ratio, total
 from daybook.functions.payments import day, has_status, is_real_payment
+from daybook.functions.periods import period_start
+from daybook.functions.times import as_days, collect_days, date_array
 from daybook.model import DONE
 from daybook.operators.rates import DAY_AND_CURRENCY, last_of_each_day, with_every_rate
 from daybook.operators.settlement import (
     never_charged_back,
+    settled,
     settled_with_day_and_currency,
     with_charged_back,
 )
+from daybook.sources.scratch import measure
 
 TRAILING_DAYS = (1, 7, 28)
 
@@ -54,6 +58,34 @@ def active_payers(transactions: DataFrame, spans: tuple[int, ...] = TRAILING_DAY
     return running.where(filled("new_payers"))
 
 
+def cohort_retention(transactions: DataFrame) -> DataFrame:
+    """Of the payers who first paid in each week, how many pay in that week and each later one.
+
+    Weeks are named by their Monday. Those in which nobody at all paid are left out.
+    """
+    payments = settled(transactions.where(filled("transaction_dt")), transactions)
+    week = period_start(F.col("day"), "week").alias("active_week")
+    visits = payments.select("account_number_from", week).distinct()
+    # One row per calendar week, however busy the payer is.
+    first_week = F.min("active_week").over(Window.partitionBy("account_number_from"))
+    cells = visits.withColumn("cohort_week", first_week).groupBy("cohort_week", "active_week")
+    cells, found = measure(cells.count(), weeks=collect_days("active_week"))
+    cohorts = cells.where("active_week = cohort_week").selectExpr("cohort_week", "count AS size")
+    return (
+        cohorts.withColumn("active_week", F.explode(date_array(as_days(found["weeks"]))))
+        .where("active_week >= cohort_week")
+        .join(cells, ["cohort_week", "active_week"], "left")
+        .selectExpr(
+            "cohort_week",
+            "active_week",
+            "datediff(active_week, cohort_week) div 7 AS weeks_since",
+            "size AS cohort_size",
+            "zeroifnull(count) AS active_payers",
+            "zeroifnull(count) / size AS retention",
+        )
+    )
+
+
 def top_payers(transactions: DataFrame, rates: DataFrame, places: int = 10) -> DataFrame:
     """Each day's largest payers by unsigned dollar volume, with their share of the day."""
     payments = settled_with_day_and_currency(transactions).where(filled("amount"))

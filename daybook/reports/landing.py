@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.columns import filled
+from daybook.functions.columns import filled, holds
+from daybook.functions.records import split_fields
 from daybook.functions.times import slot_number
 from daybook.model import PAGE_ROWS, TableSpec
 from daybook.operators.cleaning import without_empty_text
@@ -16,6 +17,10 @@ from daybook.operators.parsing import sound_lines, typed_lines
 from daybook.sources.landing import Landing
 from daybook.sources.table import ReadsByDay, day_rows
 
+# The page in a delivered file's name, or the number that Spark gives each file of one task.
+_PAGE = r"(?<=_|[.-]c)\d+(?=\.csv$)"
+_FINDING = "struct<finding: string, file_name: string, first_page: bigint, last_page: bigint>"
+
 
 def pages(rows: DataFrame, spec: TableSpec, page_rows: int = PAGE_ROWS) -> DataFrame:
     """Give each dated row its `page_no`, from 0, and `row_in_page`, from 1, within its day.
@@ -57,7 +62,7 @@ def completeness(landing: Landing, source: ReadsByDay, spec: TableSpec) -> DataF
 
     Copies count, and a row filed under the wrong day is missing in one and surplus in the other.
     """
-    days = landing.days
+    days = list(landing.extracts)
     offered = without_empty_text(source.read(days), spec).select(
         *spec.columns,
         F.to_date(spec.time_column).alias("extract_day"),
@@ -91,20 +96,29 @@ def reject_summary(rejects: DataFrame) -> DataFrame:
     )
 
 
-def page_gaps(lines: DataFrame) -> DataFrame:
-    """Per extract day, the pages that are missing below the last one that was landed.
+def page_gaps(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """What has to be fetched again, found from the files alone: one row for each `finding`.
 
-    Pages count from 0. This finds lost files from their names alone, without asking the source.
+    'missing_pages' gives a range from `first_page` to `last_page`, and the files' name with a star
+    for the page. Pages count from 0, and those after the last that was landed cannot be seen.
+    'no_header' is a file whose first line is absent or names none of the columns, and
+    'no_page_number' one whose name does not say where it belongs.
     """
-    page = F.regexp_extract("file_name", r"_(\d+)\.csv$", 1).try_cast("int").cast("bigint")
-    files = lines.groupBy("extract_day", "file_name").agg(
-        F.count_if(F.col("line_no") > 1).alias("records"),
-        F.bool_or(F.col("line_no") == 1).alias("has_header"),
-    )
-    return files.groupBy("extract_day").agg(
-        F.count("*").alias("files"),
-        F.sum("records").alias("records"),
-        F.max(page).alias("last_page"),
-        (F.max(page) + 1 - F.count_distinct(page)).alias("missing_pages"),
-        F.count_if(~F.col("has_header")).alias("files_without_header"),
+    first_line = F.when(F.col("line_no") == 1, split_fields("line"))
+    is_header = holds(F.arrays_overlap(first_line, F.lit(spec.columns)))
+    files = lines.groupBy("extract_day", "file_name").agg(F.bool_or(is_header).alias("has_header"))
+    page = F.regexp_extract("file_name", _PAGE, 0).try_cast("int").cast("bigint")
+    series = F.regexp_replace("file_name", _PAGE, "*")
+    in_order = Window.partitionBy("extract_day", series).orderBy(page)
+    due = F.zeroifnull(F.lag(page).over(in_order) + 1)
+
+    def finding(name: str, applies: Column, *values: Column) -> Column:
+        return F.when(applies, F.struct(F.lit(name), *values).cast(_FINDING))
+
+    findings = F.array(
+        finding("missing_pages", page > due, series, due, page - 1),
+        finding("no_header", ~F.col("has_header"), F.col("file_name"), page, page),
+        finding("no_page_number", page.isNull(), F.col("file_name"), page, page),
     )
+    listed = files.withColumn("findings", F.array_compact(findings))
+    return listed.select("extract_day", F.inline("findings"))

@@ -21,6 +21,7 @@ from daybook.operators.rates import (
     DAY_AND_CURRENCY,
     closing_quotes,
     dollar_quotes,
+    or_par,
     par,
     with_summed_rate,
 )
@@ -124,19 +125,22 @@ def rate_coverage(transactions: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def rate_jumps(transactions: DataFrame, rates: DataFrame) -> DataFrame:
-    """The closing dollar rates that are far from those around them, and the money that they bend.
+    """The dollar rates that are far from those around them, and the money that they bend.
 
-    `usual_rate` is the currency's middle rate within three days either way. `usd_at_stake`
-    is how much the day's settled `net_amount` is worth more at its own rate than at the usual one.
+    Every update is judged as the mart applies it: 0 as 0, and null as 1. `usual_rate` is the middle
+    one of the currency's positive rates within three days either way; a rate of 0 is listed even
+    without one. `usd_at_stake` is how much the day's settled `net_amount` is worth more at the rate
+    than at the usual one.
     """
     around = Window.partitionBy("currency_code").orderBy(F.unix_date("day")).rangeBetween(-3, 3)
-    rate, usual = F.col("rate"), F.col("usual_rate")
+    positive = F.collect_list(F.when(F.col("rate") > 0, F.col("rate"))).over(around)
+    middle = "get(week, int((size(week) - 1) / 2)) AS usual_rate"
+    rate, usual = or_par("rate"), F.col("usual_rate")
     jumps = (
-        closing_quotes(rates)
-        .where(F.col("currency_code_with") == DOLLAR)
-        .withColumn("week", F.sort_array(F.collect_list("rate").over(around)))
-        .selectExpr(*DAY_AND_CURRENCY, "rate", "week[int((size(week) - 1) / 2)] AS usual_rate")
-        .where((rate > usual * JUMP_FACTOR) | (usual > rate * JUMP_FACTOR))
+        dollar_quotes(rates)
+        .withColumn("week", F.sort_array(positive))
+        .selectExpr(*DAY_AND_CURRENCY, "rate_dt", "rate", middle)
+        .where((rate <= 0) | (rate > usual * JUMP_FACTOR) | (usual > rate * JUMP_FACTOR))
     )
     payments = settled_with_day_and_currency(transactions).groupBy(DAY_AND_CURRENCY)
     totals = payments.agg(total("amount").alias("net_amount"))

@@ -2,13 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import empty_as_null, filled
 from daybook.functions.money import CONVERTED, exact, or_zero, total
-from daybook.functions.payments import between_real_accounts, day, has_status, has_type
-from daybook.model import DONE, KNOWN_TYPES, STATUSES, TRANSACTIONS, TableSpec
+from daybook.functions.payments import (
+    between_real_accounts,
+    counts_for_mart,
+    day,
+    has_status,
+    has_type,
+)
+from daybook.model import CHARGEBACK, DONE, KNOWN_TYPES, STATUSES, TRANSACTIONS, TableSpec
 from daybook.operators.cleaning import at_staging_precision, too_long, without_empty_text
 
 
@@ -68,6 +74,35 @@ def reconcile(source: DataFrame, staged: DataFrame) -> DataFrame:
     )
 
 
+def orphans(source: DataFrame, staged: DataFrame) -> DataFrame:
+    """The staged operations that the source no longer has, once for each `mart_day` they count on.
+
+    That is a day with `settled_rows` that have a currency; an operation without any gets one row
+    with a null day. `staged_rows`, `first_dt` and `last_dt` cover all its rows.
+    """
+    time, known = "transaction_dt", source.select("operation_id").distinct()
+    mart_day = F.when(counts_for_mart() & filled("currency_code"), F.to_date(time))
+    parts = staged.groupBy("operation_id", mart_day.alias("mart_day")).agg(
+        F.count("*").alias("staged_rows"),
+        F.min(time).alias("first_dt"),
+        F.max(time).alias("last_dt"),
+        F.count_if(has_status(CHARGEBACK)).alias("chargebacks"),
+    )
+    # An operation has at most one part per calendar day, however many rows it has.
+    whole = Window.partitionBy("operation_id")
+    counts = (F.sum("chargebacks").over(whole) == 0) & filled("mart_day")
+    judged = parts.join(known, "operation_id", "left_anti").select(
+        "operation_id",
+        F.when(counts, F.col("mart_day")).alias("mart_day"),
+        F.when(counts, F.col("staged_rows")).otherwise(0).alias("settled_rows"),
+        F.sum("staged_rows").over(whole).alias("staged_rows"),
+        F.min("first_dt").over(whole).alias("first_dt"),
+        F.max("last_dt").over(whole).alias("last_dt"),
+    )
+    shown = filled("mart_day") | (F.count("mart_day").over(whole) == 0)
+    return judged.withColumn("shown", shown).where("shown").drop("shown").distinct()
+
+
 def control_totals(rows: DataFrame, spec: TableSpec, value: str) -> DataFrame:
     """A table's rows and the exact sum of one column per day, to compare copies of it by."""
     per_day = rows.groupBy(F.to_date(spec.time_column).alias("day")).agg(

@@ -4,10 +4,11 @@ Overwriting partitions in place deletes each old day before it moves the new one
 between loses the day, and a day without new rows is not cleared at all. So Spark writes every
 change to a new folder, and one small file then says which folders make up each day::
 
-    <table>/write=<id>/day=<yyyy-mm-dd>/part-*
+    <table>/_data/write=<id>/day=<yyyy-mm-dd>/part-*
     <table>/_versions/<number>.json
 
-Nothing is overwritten or deleted; `superseded` names what a retention job may remove.
+Both folders are hidden, so a plain read of the table's path fails instead of counting replaced days
+twice. Nothing is overwritten or deleted; `superseded` names what a retention job may remove.
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ class DayIndex:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path.rstrip("/")
+        self.data_path = f"{self.path}/_data"
         self._versions = Folder(spark, f"{self.path}/_versions")
         latest = self._versions.last_name("[0-9]*.json")
         state = json.loads(self._versions.read_text(latest)) if latest else {}
@@ -47,11 +49,16 @@ class DayIndex:
     def written_days(self) -> list[date]:
         return sorted(map(date.fromisoformat, self._writes))
 
+    @property
+    def stamps(self) -> dict[str, str]:
+        """For each day, by its name, a text that changes whenever the day's rows do."""
+        return {day: writes[-1] for day, writes in self._writes.items()}
+
     def folders(self, days: Collection[date] | None = None) -> list[str]:
         """The folders that hold the given days, or the whole table."""
         names = self._writes if days is None else {day.isoformat() for day in days}
         return [
-            f"{self.path}/{write}/day={name}"
+            f"{self.data_path}/{write}/day={name}"
             for name in sorted(names)
             for write in self._writes.get(name, ())
         ]
@@ -66,23 +73,28 @@ class DayIndex:
         """Clear the days in `replacing` and add the days of a finished draft, as one change."""
         dropped = {day.isoformat() for day in replacing}
         writes = {day: held for day, held in self._writes.items() if day not in dropped}
-        for name in Folder(self.spark, f"{self.path}/{draft}").names():
+        for name in Folder(self.spark, f"{self.data_path}/{draft}").names():
             day = name.removeprefix("day=")
             writes[day] = [*writes.get(day, ()), draft]
         version, progress = self._version + 1, {**self.progress, **(progress or {})}
         state = {"version": version, "days": writes, "progress": progress}
         try:
-            self._versions.add_text(f"{version:012d}.json", json.dumps(state, sort_keys=True))
+            self._versions.add_text(_version_name(version), json.dumps(state, sort_keys=True))
         except FileExistsError as taken:
             raise ConcurrentWriteError(f"{self.path} was changed by another job") from taken
         self._version, self._writes, self.progress = version, writes, progress
 
     def superseded(self) -> list[str]:
-        """Day folders outside this version: replaced, or of a failed or still running write."""
+        """Older version files, and day folders that were replaced or whose write never finished."""
         written = {
-            f"{self.path}/{write}/{day}"
-            for write in Folder(self.spark, self.path).names()
-            if write.startswith("write=")
-            for day in Folder(self.spark, f"{self.path}/{write}").names()
+            f"{self.data_path}/{write}/{day}"
+            for write in Folder(self.spark, self.data_path).names()
+            for day in Folder(self.spark, f"{self.data_path}/{write}").names()
         }
-        return sorted(written - set(self.folders()))
+        older = (name for name in self._versions.names() if name < _version_name(self._version))
+        unused = sorted(written - set(self.folders()))
+        return [*unused, *(f"{self._versions.path}/{name}" for name in older)]
+
+
+def _version_name(version: int) -> str:
+    return f"{version:012d}.json"

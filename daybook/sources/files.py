@@ -28,6 +28,16 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._path_type(self._location, name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry at once; `FileExistsError` if the new name is taken."""
+        source, target = (self._path_type(self._location, one) for one in (name, new_name))
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(source, target):
+            raise FileExistsError(f"{self.path}/{new_name}")
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest name that matches a pattern, without fetching all the others."""
         matches = self._files.globStatus(self._path_type(self._location, pattern))
@@ -45,15 +55,13 @@ class Folder:
 
     def add_bytes(self, name: str, content: bytes) -> None:
         """Add a file that appears whole or not at all; `FileExistsError` if the name is taken."""
-        draft = self._path_type(self._location, f"_draft-{uuid4().hex}")
-        target = self._path_type(self._location, name)
-        stream = self._files.create(draft, False)
+        draft = f"_draft-{uuid4().hex}"
+        stream = self._files.create(self._path_type(self._location, draft), False)
         try:
             stream.write(bytearray(content))
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
-            raise FileExistsError(f"{self.path}/{name}")
+        self.move(draft, name)
 
 
 class OwnFolder(Folder):

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from daybook.functions.records import split_records
 from daybook.model import LANDED_LINES, PAGE_ROWS, TableSpec
-from daybook.sources.files import FILE_STREAM_OPTIONS, Folder
+from daybook.sources.files import FILE_STREAM_OPTIONS
 from daybook.sources.table import DayFolders, no_rows
 
 # RFC 4180 with a header. Spark's defaults would trim text, escape quotes with backslashes and cut
@@ -29,24 +28,39 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
+_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class Landing(Protocol):
     """Landed files of one table, by the day that they were extracted for."""
 
     @property
-    def days(self) -> list[date]: ...
+    def extracts(self) -> dict[date, str]:
+        """Each extracted day, empty or not, and a text that changes with its files."""
 
     def lines(self, days: Collection[date] | None = None) -> DataFrame: ...
 
 
+def digests_by_day(parts: DataFrame) -> dict[date, str]:
+    """For each `extract_day`, in order, a digest of all its rows."""
+    digest = F.concat_ws("-", F.count("*"), F.hex(F.bit_xor(F.xxhash64("*"))))
+    return dict(sorted(parts.groupBy("extract_day").agg(digest).dropna().collect()))
+
+
 class LandingZone(DayFolders):
     """Landed files never change, so a load can be repeated or resumed from them at any time."""
 
-    def land(self, rows: DataFrame, days: Iterable[date], file_rows: int = PAGE_ROWS) -> None:
+    @property
+    def extracts(self) -> dict[date, str]:
+        noted = sorted(self.progress.get("extracts", {}).items())
+        return {date.fromisoformat(day): write for day, write in noted}
+
+    def land(self, rows: DataFrame, days: Collection[date], file_rows: int = PAGE_ROWS) -> None:
         """Make the rows the new files of the given days. Every task writes its own; no shuffle."""
         writer = self._with_day(rows).write.format("csv").options(**CSV_OPTIONS)
-        self.commit(self._draft(writer.option("maxRecordsPerFile", file_rows)), replacing=days)
+        draft = self._draft(writer.option("maxRecordsPerFile", file_rows))
+        extracts = self.progress.get("extracts", {}) | {day.isoformat(): draft for day in days}
+        self.commit(draft, replacing=days, progress={"extracts": extracts})
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The landed rows under the declared schema, for files that are known to be sound."""
@@ -62,48 +76,55 @@ class LandingZone(DayFolders):
         if not self.folders(days):
             return no_rows(self.spark, LANDED_LINES.types)
         reader = self.spark.read.format("text").option("wholetext", "true")
-        return _file_lines(self._load(reader, {"value": "string"}, days), F.col("day"))
+        files = self._load(reader, {"value": "string"}, days)
+        names = "_metadata.file_path AS path", "day AS extract_day", "value AS content"
+        return _file_lines(files.selectExpr(*names), self.spec)
 
 
 @dataclass(frozen=True)
 class DropFolder:
-    """Files that another program delivers, each whole, as `stg_<table>_<day>_<page>.csv`."""
+    """Files that another program delivers, each whole, as `stg_<table>_<day>_<page>.csv`.
+
+    A task holds a whole file, so a read is refused if one has more than `max_file_bytes`. A day
+    without rows is delivered as a file with only a header.
+    """
 
     spark: SparkSession
     path: str
     spec: TableSpec
+    max_file_bytes: int = 2**28
 
     @property
-    def days(self) -> list[date]:
-        names = Folder(self.spark, self.path).names()
-        matches = (re.fullmatch(self._file_name, name) for name in names)
-        return sorted({date.fromisoformat(match[1]) for match in matches if match})
+    def extracts(self) -> dict[date, str]:
+        """Spark lists the files and sums them up by name, size and time; none is opened."""
+        return digests_by_day(self._files(self.spark.read, "*").drop("content"))
 
     def lines(self, days: Collection[date] | None = None) -> DataFrame:
         listed = "*" if days is None else "{" + ",".join(map(str, days)) + "}"
-        return self._lines(self.spark.read, listed)
+        return self._lines(self._files(self.spark.read, listed))
 
     def stream(self) -> DataFrame:
         """The lines of all files, as the files arrive."""
-        return self._lines(self.spark.readStream.options(**FILE_STREAM_OPTIONS), "*")
-
-    def _lines(self, reader: DataFrameReader | DataStreamReader, days: str) -> DataFrame:
-        pattern = f"stg_{self.spec.name}_{days}_*.csv"
-        files = reader.text(self.path, wholetext=True, pathGlobFilter=pattern)
-        day = F.regexp_extract("_metadata.file_name", self._file_name, 1).try_cast("date")
-        return _file_lines(files, day)
-
-    @property
-    def _file_name(self) -> str:
-        return rf"stg_{self.spec.name}_(\d{{4}}-\d\d-\d\d)_.*\.csv"
-
-
-def _file_lines(files: DataFrame, extract_day: Column) -> DataFrame:
-    """Split text files, each read as one row, into lines. A landing file holds a single page."""
-    records = files.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        extract_day.alias("extract_day"),
-        F.posexplode(split_records("value")).alias("index", "line"),
+        return self._lines(self._files(self.spark.readStream.options(**FILE_STREAM_OPTIONS), "*"))
+
+    def _files(self, reader: DataFrameReader | DataStreamReader, days: str) -> DataFrame:
+        name = f"stg_{self.spec.name}"
+        files = reader.load(self.path, "binaryFile", _FILES, pathGlobFilter=f"{name}_{days}_*.csv")
+        day = F.regexp_extract("path", rf"/{name}_(\d{{4}}-\d\d-\d\d)_[^/]*$", 1)
+        return files.withColumn("extract_day", day.try_cast("date"))
+
+    def _lines(self, files: DataFrame) -> DataFrame:
+        fits = F.col("length") <= self.max_file_bytes
+        refusal = F.concat("path", F.lit(f" has over {self.max_file_bytes} bytes; split it"))
+        texts = files.where(fits).select("path", "extract_day", F.col("content").cast("string"))
+        # This branch fails on a file's listed size, before any of it is read.
+        oversized = files.where(~fits).select("path", "extract_day", F.raise_error(refusal))
+        return _file_lines(texts.union(oversized), self.spec)
+
+
+def _file_lines(files: DataFrame, spec: TableSpec) -> DataFrame:
+    """Split files (`path`, `extract_day`, `content`) into lines. A file holds a single page."""
+    records = F.posexplode(split_records("content", len(spec.types))).alias("index", "line")
+    return files.select("path", "extract_day", records).selectExpr(
+        "path AS file_name", "bigint(index + 1) AS line_no", "extract_day", "line"
     )
-    line_no = (F.col("index") + 1).cast("bigint").alias("line_no")
-    return records.select("file_name", line_no, "extract_day", "line")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from daybook.functions.times import UNDATED, is_among, on_days, partition_day
 from daybook.model import CURRENCIES, GLOBAL_METRICS, LANDED_LINES, TRANSACTIONS, TableSpec
 from daybook.sources.files import FILE_STREAM_OPTIONS
+from daybook.sources.landing import digests_by_day
 from daybook.sources.table import DayTable, FlatTable, days_of
 
 
@@ -81,8 +82,8 @@ class ExportedLanding:
     rows: DataFrame
 
     @cached_property
-    def days(self) -> list[date]:
-        return list(days_of(self.rows, LANDED_LINES.time_column))
+    def extracts(self) -> dict[date, str]:
+        return digests_by_day(self.rows)
 
     def lines(self, days: Collection[date] | None = None) -> DataFrame:
         return FlatTable(self.rows, LANDED_LINES).read(days)

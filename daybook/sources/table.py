@@ -20,7 +20,7 @@ DaySizes = Mapping[date, int]
 _TASKS_FOR_SMALL_DAYS = 8
 _LEAST_ROWS_PER_PIECE = 15_000
 # Rows of up to this many days are written by the tasks that hold them.
-_FEW_DAYS = 4
+FEW_DAYS = 4
 # A day that appends have spread over more folders is rewritten as one.
 _FOLDERS_PER_DAY = 32
 
@@ -91,7 +91,7 @@ class DayFolders(DayIndex):
         if not folders:
             return no_rows(self.spark, types)
         schema = ", ".join(f"{name} {kind}" for name, kind in {**types, "write": "string"}.items())
-        return reader.schema(schema).option("basePath", self.path).load(folders).drop("write")
+        return reader.schema(schema).load(folders, basePath=self.data_path).drop("write")
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         """The declared columns, picked by name, and the partition column."""
@@ -100,7 +100,7 @@ class DayFolders(DayIndex):
 
     def _draft(self, writer: DataFrameWriter) -> str:
         draft = self.new_draft()
-        writer.partitionBy("day").save(f"{self.path}/{draft}")
+        writer.partitionBy("day").save(f"{self.data_path}/{draft}")
         return draft
 
 
@@ -132,7 +132,7 @@ class DayTable(DayFolders):
         rows = self._with_day(rows)
         if self.spec.small_days:
             rows = rows.repartition(_TASKS_FOR_SMALL_DAYS, "day")
-        elif sizes is None or len(sizes) > _FEW_DAYS:
+        elif sizes is None or len(sizes) > FEW_DAYS:
             # Unlike a repartition, this cuts a large day into as many tasks as its bytes ask for.
             pieces = rows.withColumn("piece", self._piece(sizes or {}))
             rows = pieces.hint("rebalance", "day", "piece").drop("piece")

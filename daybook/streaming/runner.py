@@ -6,17 +6,19 @@ its tables in such a way that doing it twice, wholly or in part, is the same as
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from daybook.functions.columns import all_of
-from daybook.operators.joins import FILTER_KEYS, might_match
+from daybook.operators.joins import BROADCAST_ROWS
 from daybook.plans.warehouse import Warehouse
-from daybook.session import defaults
+from daybook.session import defaults, side_by_side
 from daybook.sources.scratch import materialize, temporary_tables
 from daybook.sources.table import DaySizes, DayTable, days_of
 
@@ -29,6 +31,16 @@ _STATE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
+class Change:
+    """Rows to add to a table, with the days that they are `replacing` and their rough `sizes`."""
+
+    table: DayTable
+    rows: DataFrame
+    replacing: Collection[date] = ()
+    sizes: DaySizes | None = None
+
+
 @dataclass(frozen=True)
 class MicroBatch:
     """The rows of one trigger, and the `days` that they fall on."""
@@ -48,19 +60,42 @@ class MicroBatch:
     def narrow(self, stored: DataFrame, *key: str) -> DataFrame:
         """At least the stored rows that agree with some row of the batch in the given columns.
 
-        This spares shuffling whole days. It is of no use to the first batch or to a huge one.
+        This spares shuffling whole days for a small batch. The first batch has nothing to leave
+        out, and one that is too large to broadcast is joined with whole days anyway. Nulls agree.
         """
-        if self.number == 0 or sum(self.days.values()) > FILTER_KEYS:
+        if self.number == 0 or sum(self.days.values()) > BROADCAST_ROWS:
             return stored
-        return might_match(stored, self.rows, *key)
+        wanted = F.broadcast(self.rows.select(F.xxhash64(*key).alias("wanted")))
+        return stored.join(wanted, F.xxhash64(*key) == F.col("wanted"), "left_semi")
 
-    def add_unseen_to(self, table: DayTable) -> None:
-        """Append the distinct rows that the table does not hold yet; nulls equal nulls."""
+    def unseen_in(self, table: DayTable) -> DataFrame:
+        """The distinct rows that the table does not hold yet; nulls equal nulls."""
         names = table.spec.columns
         offered, stored = self.rows.select(names), self.narrow(table.read(self.days), *names)
         same = all_of(F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in names)
-        unseen = offered.distinct().alias("new").join(stored.alias("old"), same, "left_anti")
-        table.append(unseen, self.days)
+        return offered.distinct().alias("new").join(stored.alias("old"), same, "left_anti")
+
+    def add_unseen_to(self, table: DayTable) -> None:
+        table.append(self.unseen_in(table), self.days)
+
+    def apply(self, *changes: Change) -> None:
+        """Write the changes side by side, and commit them in order, each at most once.
+
+        A replay must work out the remaining ones just as before. So a table comes after all those
+        whose changes are worked out from it.
+        """
+        due = [change for change in changes if not self.is_in(change.table)]
+        writes = (partial(change.table.draft, change.rows, change.sizes) for change in due)
+        for change, draft in zip(due, side_by_side(changes[0].table.spark, *writes)):
+            change.table.commit(draft, change.replacing, self.mark)
+        for change in changes:
+            change.table.compact()
+
+
+def added_up(stored: DataFrame, additions: DataFrame, *figures: str) -> DataFrame:
+    """The sums of the figures of both, for each value of their other columns."""
+    groups = stored.unionByName(additions).groupBy(stored.drop(*figures).columns)
+    return groups.agg(*(F.sum(name).alias(name) for name in figures))
 
 
 def start(

@@ -49,7 +49,9 @@ def test_a_day_step_by_step(daybook, source, warehouse):
     assert daybook("refresh", *day).split() == [str(DAY)]
     assert "200.00" in daybook("sql", "SELECT amount_total FROM global_metrics")
     assert "null_key" in daybook("rejects")
-    (first_publication,) = daybook("superseded").split()
+    unused = daybook("superseded").split()
+    assert f"{warehouse.mart().path}/_versions/000000000001.json" in unused
+    (first_publication,) = (path for path in unused if "/_versions/" not in path)
     assert "global_metrics" in first_publication
     assert first_publication not in warehouse.mart().folders()
 
@@ -82,6 +84,27 @@ def test_a_query_is_written_whole(spark, daybook, source, tmp_path):
     assert_same_rows(written, [(at("00:00"), 400, 420, Decimal(2), 1)])
 
 
+def test_a_query_runs_for_the_given_date(daybook, source):
+    shown = daybook("query", "extract_transactions_day", "--export", source, "--date", DAY)
+    assert "2022-10-14 08:00" in shown and "2022-10-15" not in shown
+    with pytest.raises(SystemExit, match="takes no logical_date"):
+        daybook("query", "dedup_currencies", "--export", source, "--date", DAY)
+
+
+def test_tables_can_lie_in_places_of_their_own(spark, daybook, source, tmp_path):
+    places = "--staging", tmp_path / "stg", "--marts", tmp_path / "cdm", "--mart-name", "daily"
+    table = "--table", "transactions"
+    daybook("extract-day", "--export", source, *table, "--date", LOGICAL_DATE, *places)
+    outcomes = daybook("load-range", *table, "--first", DAY, "--last", LOGICAL_DATE, *places)
+    assert "refused" in outcomes and "loaded" in outcomes
+    daybook("reload-by-header", *table, *places)
+    daybook("restate", "--export", source, "--output", tmp_path / "moves", *places)
+    daybook("export-mart", "--to", tmp_path / "plain", *places)
+    assert (tmp_path / "stg" / "transactions").exists() and (tmp_path / "cdm" / "daily").exists()
+    assert spark.read.parquet(str(tmp_path / "moves")).first().difference == 100
+    assert spark.read.parquet(str(tmp_path / "plain" / "daily")).first().amount_total == 200
+
+
 def test_an_unknown_table_is_refused(daybook):
     with pytest.raises(SystemExit):
         daybook("load-day", "--table", "invoices", "--date", LOGICAL_DATE)

@@ -74,7 +74,12 @@ def test_percentiles_are_values_that_occur(rows):
     "name",
     [
         "extract_pages",
+        "import_day",
+        "key_violations_transactions",
         "landed_duplicate_lines",
+        "load_currencies_day",
+        "load_restart_after_stop",
+        "load_transactions_day",
         "merge_transactions_changes",
         "operation_status_history",
         "repeated_payments",

@@ -7,9 +7,10 @@ from datetime import date, timedelta
 import pytest
 
 from daybook.model import CURRENCIES, TRANSACTIONS, UnknownTableError
-from daybook.plans import imports, load
+from daybook.plans import extract, flows, imports, load
 from daybook.plans.strict import load_all_or_nothing
 from daybook.plans.warehouse import Warehouse
+from daybook.sources.landing import DropFolder
 from daybook.sources.snapshot import Snapshot
 from tests.builders import DAY, LOGICAL_DATE, export, frame, landed, payment, rate, record
 from tests.comparison import assert_same_rows
@@ -167,3 +168,60 @@ def test_no_row_of_a_refused_day_reaches_staging(spark, warehouse, tmp_path):
         assert_same_rows(staged(warehouse), sound)
         reasons = rejected(warehouse).select("reason")
         assert_same_rows(reasons, [("length",), ("repeated_key",), ("repeated_key",)])
+
+
+@pytest.fixture
+def drop(spark, tmp_path):
+    """Deliver a page of rows as a file, and get the folder that it lies in."""
+
+    def deliver(page, *rows):
+        lines = landed(rows, page=page)
+        (tmp_path / lines[0][0]).write_text("".join(f"{line[3]}\n" for line in lines))
+        return DropFolder(spark, str(tmp_path), TRANSACTIONS)
+
+    return deliver
+
+
+def test_two_torn_lines_cost_no_sound_line_between_them(warehouse, drop):
+    sound = [payment(str(number)) for number in range(50)]
+    two_lines = payment("last", country="two\nlines")
+    # Torn on purpose, so that their stray quotes could pair up.
+    files = drop(0, 'a,1,2,400,"velm', *sound, 'ora",done,sbp_incoming,1,', two_lines)
+    assert load.load_day(warehouse, "transactions", LOGICAL_DATE, files) == 51
+    assert_same_rows(staged(warehouse), [*sound, two_lines])
+    assert rejected(warehouse).count() == 2
+
+
+def test_a_late_page_of_a_finished_day_is_loaded_once(warehouse, drop):
+    assert load.load_waiting(warehouse, "transactions", drop(0, payment("a"), "torn")) == [DAY]
+    files = drop(1, payment("late"))
+    assert load.load_waiting(warehouse, "transactions", files) == [DAY]
+    assert load.load_waiting(warehouse, "transactions", files) == []
+    assert_same_rows(staged(warehouse), [payment("a"), payment("late")])
+    assert rejected(warehouse).count() == 1
+
+
+def test_a_new_extract_or_a_rebuild_makes_a_day_wait_again(spark, warehouse, tmp_path, empty):
+    source = Snapshot(spark, export(tmp_path, src_transactions=[payment("a")]))
+    imports.import_day(source, warehouse, LOGICAL_DATE, ["transactions"])
+    assert load.load_waiting(warehouse, "transactions") == []
+    export(tmp_path, src_transactions=[payment("late")])
+    extract.extract_day(source, warehouse, "transactions", LOGICAL_DATE)
+    assert load.load_waiting(warehouse, "transactions") == [DAY]
+    assert_same_rows(staged(warehouse), [payment("a"), payment("late")])
+    flows.rebuild(Snapshot(spark, empty), warehouse)
+    assert load.finished_batches(warehouse, "transactions") == []
+
+
+def test_a_day_without_an_extract_is_refused_and_an_empty_one_loads(spark, warehouse, tmp_path):
+    source = Snapshot(spark, export(tmp_path, src_transactions=[payment("a"), payment(None)]))
+    imports.import_range(source, warehouse, LOGICAL_DATE, LOGICAL_DATE, ["transactions"])
+    with pytest.raises(load.NotExtractedError):
+        load.load_day(warehouse, "transactions", LOGICAL_DATE)
+    assert extract.extract_day(source, warehouse, "transactions", DAY) == []
+    outcomes = load.load_range(warehouse, "transactions", DAY, LOGICAL_DATE)
+    assert_same_rows(outcomes, [(date(2022, 10, 14), "loaded", 0, 0), (DAY, "refused", None, 1)])
+    assert rejected(warehouse).count() == 1
+    extract.extract_day(source, warehouse, "transactions", LOGICAL_DATE)
+    outcomes = load.load_range(warehouse, "transactions", LOGICAL_DATE, LOGICAL_DATE)
+    assert_same_rows(outcomes, [(DAY, "loaded", 1, 1)])

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
+from unittest.mock import patch
 
+import duckdb
 import pytest
 
 from daybook.model import CURRENCIES, GLOBAL_METRICS, KNOWN_TYPES, STATUSES, TRANSACTIONS
 from daybook.operators.constraints import ConstraintError, enforce
 from daybook.operators.metrics import mart_rows, metric_groups
 from daybook.operators.settlement import settled
-from daybook.plans import flows, publish
+from daybook.plans import flows, imports, publish
+from daybook.sources.files import Folder
 from daybook.sources.snapshot import Snapshot
 from tests.builders import DAY, LOGICAL_DATE, export, frame, payment, rate
 from tests.comparison import assert_same_rows
@@ -139,3 +144,56 @@ def test_a_rebuild_leaves_nothing_of_an_earlier_build(spark, warehouse, awkward,
     assert_same_rows(warehouse.staging(TRANSACTIONS).read(), [payment("a")])
     for table in (warehouse.staging(CURRENCIES), warehouse.rejects(), warehouse.omissions()):
         assert table.read().isEmpty()
+
+
+def test_daily_publishing_opens_no_staging_file_of_other_days(spark, warehouse, tmp_path):
+    rows = [
+        *(payment(name) for name in ("kept", "cancelled")),
+        payment("cancelled", f"{LAST_YEAR} 08:00", status="chargeback"),
+        payment("back", f"{EARLIER} 08:00"),
+        payment("back", status="chargeback"),
+    ]
+    source = Snapshot(spark, export(tmp_path, src_transactions=rows))
+    imports.import_range(source, warehouse, LAST_YEAR, LOGICAL_DATE)
+
+    def make_unreadable(day):
+        for file in Path(*warehouse.staging(TRANSACTIONS).folders([day])).glob("*.parquet"):
+            file.write_text("spoiled on purpose")
+
+    make_unreadable(LAST_YEAR)
+    assert publish.refresh_affected(warehouse, LOGICAL_DATE) == [EARLIER, DAY]
+    make_unreadable(EARLIER)
+    publish.publish_day(warehouse, LOGICAL_DATE)
+    assert_same_rows(warehouse.mart().read(), [metric(100)])
+
+
+def test_the_index_follows_changes_that_no_load_has_made(spark, warehouse):
+    fill(warehouse, [payment("a"), payment("a", f"{EARLIER} 08:00", status="chargeback")])
+    publish.publish_day(warehouse, LOGICAL_DATE)
+    assert warehouse.mart().read().isEmpty()
+    warehouse.staging(TRANSACTIONS).write(frame(spark, []), replacing=[EARLIER])
+    publish.publish_day(warehouse, LOGICAL_DATE)
+    assert_same_rows(warehouse.mart().read(), [metric(100)])
+
+
+def test_another_tool_reads_the_export_right_after_reruns_and_a_stop(spark, warehouse, tmp_path):
+    warehouse = replace(warehouse, staging_place=str(tmp_path / "stg"), mart_name="daily")
+    place = str(tmp_path / "exports")
+
+    def found():
+        return duckdb.sql(f"SELECT date_update, amount_total FROM '{place}/daily/*/*.parquet'")
+
+    fill(warehouse, [payment("a")])
+    publish.plain_mart(warehouse, place).publish(frame(spark, [metric(1, EARLIER)], GLOBAL_METRICS))
+    with patch.object(Folder, "move", side_effect=OSError), pytest.raises(OSError):
+        publish.export_mart(warehouse, place)
+    assert found().fetchall() == [(EARLIER, 1)]
+    for _ in range(2):
+        publish.export_mart(warehouse, place)
+        assert found().fetchall() == [(DAY, 100)]
+
+
+def test_an_export_never_takes_the_place_of_a_foreign_folder(warehouse, tmp_path):
+    (tmp_path / GLOBAL_METRICS.name).mkdir()
+    with pytest.raises(FileExistsError, match="other than an export"):
+        publish.export_mart(warehouse, str(tmp_path))

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import re
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from daybook.model import TRANSACTIONS
-from daybook.operators import joins
 from daybook.operators.cleaning import check_key, screen_source
-from daybook.operators.joins import look_up, might_match
+from daybook.operators.groups import Skew
+from daybook.operators.joins import look_up, on_grid
 from daybook.operators.parsing import screen_lines
 from daybook.queries.catalog import QUERIES
 from daybook.sources.snapshot import Snapshot
@@ -75,10 +76,8 @@ def test_no_broadcast_is_forced_and_no_join_lacks_a_key(spark, awkward, plan, na
     "name",
     [
         "dedup_transactions",
-        "key_violations_transactions",
         "merge_transactions_changes",
         "landed_duplicate_lines",
-        "operation_current_status",
         "operation_status_history",
     ],
 )
@@ -116,9 +115,21 @@ def test_a_look_up_between_two_aggregations_is_split_at_its_hot_key(spark, plan)
         assert "skew=true" in plan(totals)
 
 
-def test_the_key_filter_keeps_every_match_and_little_else(spark, monkeypatch):
-    monkeypatch.setattr(joins, "_FILTER_WORDS", 128)
-    rows = spark.range(50_000).selectExpr("id", "nullif(string(id), '0') AS key")
-    kept = might_match(rows, rows.where("id < 1000"), "key")
-    assert kept.where("id < 1000").count() == 1000
-    assert kept.count() < 1000 + 0.06 * 49_000
+def test_a_crowded_key_is_spread_and_every_pair_still_meets_once(spark):
+    rows = spark.range(1000).selectExpr("id", "1000 AS crowd")
+    left, right = on_grid(rows, "id", rows, "id")
+    cells = left.join(right, "cell").groupBy("cell").count().collect()
+    assert len(cells) >= 8 and sum(pairs for _, pairs in cells) == 1000**2
+
+
+@pytest.mark.parametrize("name", ["key_violations_transactions", "operation_current_status"])
+def test_pure_aggregations_scan_once_and_combine_before_each_shuffle(spark, awkward, plan, name):
+    with patch.object(Skew, "of", side_effect=AssertionError("no probe is needed")):
+        text = plan(QUERIES[name](spark, awkward))
+    assert len(re.findall(r"^\(\d+\) Scan", text, re.MULTILINE)) == 1
+    assert len(re.findall(r"Exchange \(\d+\)\n[ +-]+HashAggregate", text)) == shuffles(text) == 2
+
+
+def test_lines_are_numbered_without_being_shuffled_or_sorted(spark, awkward, plan):
+    text = plan(QUERIES["parse_landed_transactions"](spark, awkward))
+    assert shuffles(text) == 0 and "Sort" not in text

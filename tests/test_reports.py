@@ -8,7 +8,7 @@ from decimal import Decimal
 from daybook.model import CURRENCIES, GLOBAL_METRICS, LANDED_LINES, TRANSACTIONS
 from daybook.operators.merging import preview_transactions
 from daybook.operators.parsing import fields_by_header
-from daybook.reports import accounts, landing, lifecycle, mart, matching, turnover
+from daybook.reports import accounts, landing, lifecycle, mart, matching, source, turnover
 from daybook.reports.dashboard import dashboard_feed
 from tests.builders import DAY, at, frame, landed, payment, rate
 from tests.comparison import assert_same_rows
@@ -126,7 +126,14 @@ def test_a_quote_is_suspect_only_beyond_five_percent(spark):
 def test_a_slipped_decimal_point_is_found_with_the_money_that_it_adds(spark):
     rates = [rate("12" if day == 0 else "1.2", str(later(day))) for day in range(-2, 3)]
     found = mart.rate_jumps(frame(spark, [payment("a")]), frame(spark, rates, CURRENCIES))
-    assert_same_rows(found, [(DAY, 400, 12, Decimal("1.2"), 100, 1080)])
+    assert_same_rows(found, [(DAY, 400, at("00:00"), 12, Decimal("1.2"), 100, 1080)])
+
+
+def test_rates_of_zero_and_rates_that_a_later_update_corrects_are_found_too(spark):
+    rates = [rate("3", f"{later(day)} 18:00") for day in range(-2, 3)]
+    rates += [rate("30", "06:00"), rate("0", "07:00"), rate(None, "08:00")]
+    found = mart.rate_jumps(frame(spark, [payment("a")]), frame(spark, rates, CURRENCIES))
+    assert_same_rows(found.select("rate", "usd_at_stake"), [(30, 2700), (0, -300), (None, -200)])
 
 
 def test_copies_may_straddle_two_pages(spark):
@@ -138,9 +145,36 @@ def test_copies_may_straddle_two_pages(spark):
     )
 
 
-def test_lost_pages_and_headers_are_counted(spark):
-    lines = landed([payment("a")], page=0) + landed([payment("b"), payment("c")], page=3)[1:]
-    assert_same_rows(landing.page_gaps(frame(spark, lines, LANDED_LINES)), [(DAY, 2, 3, 3, 2, 1)])
+def test_lost_pages_and_files_without_a_header_are_named(spark):
+    lines = landed([payment("a")], page=1) + landed([payment("b"), payment("c")], page=4)[1:]
+    header, record = lines[0][3], lines[1][3]
+    lines += [("part-0-x.c001.csv", 1, DAY, header), ("notes.csv", 1, DAY, record)]
+    found = landing.page_gaps(frame(spark, lines, LANDED_LINES), TRANSACTIONS)
+    expected = [
+        ("missing_pages", f"stg_transactions_{DAY}_*.csv", 0, 0),
+        ("missing_pages", f"stg_transactions_{DAY}_*.csv", 2, 3),
+        ("missing_pages", "part-0-x.c*.csv", 0, 0),
+        ("no_header", f"stg_transactions_{DAY}_4.csv", 4, 4),
+        ("no_header", "notes.csv", None, None),
+        ("no_page_number", "notes.csv", None, None),
+    ]
+    assert_same_rows(found.drop("extract_day"), expected)
+
+
+def test_an_orphan_is_listed_once_for_each_day_that_it_counts_on(spark):
+    gone = [payment("gone", time) for time in ("08:00", "09:00", "2022-10-16", None)]
+    back = [payment("back"), payment("back", None, status="chargeback")]
+    offered = frame(spark, [payment("kept", amount=1), payment(None)])
+    found = source.orphans(offered, frame(spark, [payment("kept"), *gone, *back]))
+    expected = [("gone", DAY, 2, 4), ("gone", later(1), 1, 4), ("back", None, 0, 2)]
+    assert_same_rows(found.drop("first_dt", "last_dt"), expected)
+
+
+def test_a_cohort_is_followed_through_weeks_in_which_only_others_pay(spark):
+    visits = [(1, 0), (1, 0), (1, 3), (2, 0), (3, 1)]
+    rows = [payment("a", str(later(7 * week)), payer=payer) for payer, week in visits]
+    found = accounts.cohort_retention(frame(spark, rows)).where("cohort_week = '2022-10-10'")
+    assert_same_rows(found.select("weeks_since", "retention"), [(0, 1.0), (1, 0.0), (3, 0.5)])
 
 
 def test_fields_are_found_by_the_last_header_of_their_name(spark):

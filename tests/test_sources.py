@@ -11,11 +11,12 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from daybook.model import CURRENCIES, RAW_TRANSACTIONS, TRANSACTIONS, TableSpec
 from daybook.plans.extract import archive_transactions, extract_day
 from daybook.sources import scratch
-from daybook.sources.database import Database, DatabaseTable
+from daybook.sources.database import Database, DatabaseTable, IncompleteExtractError
 from daybook.sources.days import ConcurrentWriteError
 from daybook.sources.landing import DropFolder
 from daybook.sources.snapshot import Snapshot, WorkingCopy
@@ -47,7 +48,16 @@ def test_readers_see_a_change_whole_and_only_once_it_is_committed(spark, warehou
     table.commit(draft, replacing=[DAY])
     assert_same_rows(opened_before.read(), [payment("old")])
     assert_same_rows(warehouse.staging(TRANSACTIONS).read(), [payment("new")])
-    assert table.superseded() == opened_before.folders()
+    first_version = f"{table.path}/_versions/000000000001.json"
+    assert table.superseded() == [*opened_before.folders(), first_version]
+
+
+def test_a_plain_read_of_a_table_fails_instead_of_counting_replaced_days(spark, warehouse):
+    table = warehouse.staging(TRANSACTIONS)
+    for _ in range(2):
+        table.write(frame(spark, [payment("a")]), replacing=[DAY])
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        spark.read.parquet(table.path)
 
 
 def test_the_slower_of_two_writers_is_refused(spark, warehouse):
@@ -130,10 +140,12 @@ def test_delivered_files_are_found_by_table_and_day(spark, tmp_path):
     for lines in (wanted, *others):
         (tmp_path / lines[0][0]).write_bytes("".join(f"{line[3]}\r\n" for line in lines).encode())
     folder = DropFolder(spark, str(tmp_path), TRANSACTIONS)
-    assert folder.days == [date(2021, 10, 15), DAY]
+    assert list(folder.extracts) == [date(2021, 10, 15), DAY]
     found = [(local(name).name, *rest) for name, *rest in folder.lines([DAY]).collect()]
     assert_same_rows(found, wanted)
     assert folder.lines([LOGICAL_DATE]).isEmpty()
+    with pytest.raises(Exception, match="has over 10 bytes"):
+        DropFolder(spark, str(tmp_path), TRANSACTIONS, max_file_bytes=10).lines([DAY]).collect()
 
 
 def test_working_tables_lie_in_the_shared_folder_and_go_with_their_block(spark):
@@ -179,19 +191,46 @@ def test_a_rush_hour_is_fetched_in_even_slices(database):
     assert_same_rows(table.rows_per_day(), [(DAY, 104), (LOGICAL_DATE, 1)])
 
 
-def test_rows_inserted_during_an_extract_are_neither_lost_nor_doubled(
-    database, warehouse, monkeypatch
-):
-    early = [rate("1", f"{hour:02}:30", code) for hour in range(24) for code in (400, 410)]
-    late = [rate("2", "00:10"), rate("2", "23:50")]
-    insert(database, early)
-    count, pending = DatabaseTable.count, [late]
+@pytest.fixture
+def fetches(database, monkeypatch):
+    """The conditions of each fetch. One of the `arrivals` is inserted before each is checked."""
+    seen = SimpleNamespace(conditions=[], arrivals=[])
+    fetch, counts = DatabaseTable.fetch, DatabaseTable.counts
+
+    def note_and_fetch(table, conditions):
+        seen.conditions.append(conditions)
+        return fetch(table, conditions)
+
+    def insert_and_count(table, conditions):
+        if seen.conditions and seen.arrivals:
+            insert(database, seen.arrivals.pop())
+        return counts(table, conditions)
 
-    def insert_then_count(table, days=None):
-        if pending:
-            insert(database, pending.pop())
-        return count(table, days)
+    monkeypatch.setattr(DatabaseTable, "fetch", note_and_fetch)
+    monkeypatch.setattr(DatabaseTable, "counts", insert_and_count)
+    return seen
 
-    monkeypatch.setattr(DatabaseTable, "count", insert_then_count)
+
+def test_only_slices_that_got_rows_meanwhile_are_fetched_again(database, warehouse, fetches):
+    early = [rate("1", f"{hour:02}:30") for hour in range(0, 24, 2)]
+    late = [rate("2", "00:10"), rate("2", "23:50")]
+    insert(database, early)
+    fetches.arrivals = [late]
     extract_day(database, warehouse, "currencies", LOGICAL_DATE)
     assert_same_rows(warehouse.landing(CURRENCIES).read(), early + late)
+    assert list(map(len, fetches.conditions)) == [database.connections, 2]
+
+
+def test_newer_rows_do_not_make_a_copy_of_the_whole_table_start_over(database, fetches):
+    early = [rate("1", "01:00"), rate("1", "02:00")]
+    insert(database, early)
+    fetches.arrivals = [[rate("2", "03:00")]]
+    assert_same_rows(database.source(CURRENCIES).read(), early)
+    assert len(fetches.conditions) == 1
+
+
+def test_a_day_that_keeps_changing_is_not_landed_short(database, warehouse, fetches):
+    fetches.arrivals = [[rate("1")]] * database.attempts
+    with pytest.raises(IncompleteExtractError, match=str(DAY)):
+        extract_day(database, warehouse, "currencies", LOGICAL_DATE)
+    assert warehouse.landing(CURRENCIES).extracts == {}
