@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,9 +21,10 @@ from daybook.functions.times import (
     widen,
 )
 from daybook.model import CHARGEBACK, DONE, TableSpec
+from daybook.operators.joins import CELL_ROWS, look_up, on_grid
 from daybook.plans.warehouse import Warehouse
-from daybook.sources.scratch import materialize, measure
-from daybook.streaming.runner import MicroBatch, start
+from daybook.sources.scratch import measure
+from daybook.streaming.runner import Change, MicroBatch, start
 
 # A payment can be charged back for this long.
 DISPUTE_DAYS = 30
@@ -39,61 +42,103 @@ CHARGEBACK_MATCHES = TableSpec(
     time_column="chargeback_dt",
     sort_by=("chargeback_dt",),
 )
+# Sorted by a hash `bucket` of the operation, so that looking up a few skips most of every file.
 _EVENTS = TableSpec(
     name="chargeback_matches_events",
-    types={"operation_id": "string", "transaction_dt": "timestamp_ntz", "status": "string"},
+    types={
+        "operation_id": "string",
+        "transaction_dt": "timestamp_ntz",
+        "status": "string",
+        "bucket": "int",
+    },
     time_column="transaction_dt",
-    sort_by=("status",),
+    sort_by=("bucket",),
 )
+_BUCKETS = 4096
 _CHARGEBACK_KEY = ["operation_id", "chargeback_dt"]
 
 
 def match_chargebacks(
     warehouse: Warehouse, transactions: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `CHARGEBACK_MATCHES` current, whether a chargeback or its settlement arrives first."""
-
-    def fold(batch: MicroBatch) -> None:
-        events, matches = warehouse.derived(_EVENTS), warehouse.derived(CHARGEBACK_MATCHES)
-        batch.add_unseen_to(events)
-        nearby = _times_of(CHARGEBACK, events.read(widen(batch.days, after=DISPUTE_DAYS)))
-        touched, found = measure(
-            batch.narrow(nearby, "operation_id"),
-            days=collect_days(partition_day("chargeback_dt")),
-        )
-        days = as_days(found["days"])
-        settlements = _times_of(DONE, events.read(widen(days, before=DISPUTE_DAYS)))
-        kept = matches.read(days).join(touched, _CHARGEBACK_KEY, "left_anti")
-        matches.write(kept.unionByName(_matches(touched, settlements)), replacing=days)
+    """Keep `CHARGEBACK_MATCHES` current, whether a chargeback or its settlement arrives first.
 
+    Each pair is made once, when the later of its two rows arrives.
+    """
+    events = transactions.withColumn("bucket", F.pmod(F.hash("operation_id"), F.lit(_BUCKETS)))
     usable = has_status(DONE, CHARGEBACK) & filled(*_EVENTS.columns)
-    stream = transactions.where(usable).select(_EVENTS.columns)
+    stream, fold = events.where(usable).select(_EVENTS.columns), partial(_fold, warehouse)
     return start(warehouse, CHARGEBACK_MATCHES.name, stream, _EVENTS.time_column, fold, every)
 
 
+def _fold(warehouse: Warehouse, batch: MicroBatch) -> None:
+    events, matches = warehouse.derived(_EVENTS), warehouse.derived(CHARGEBACK_MATCHES)
+    unseen, found = measure(batch.unseen_in(events), buckets=F.collect_set("bucket"))
+    nearby = events.read(widen(batch.days, before=DISPUTE_DAYS, after=DISPUTE_DAYS))
+    if len(found["buckets"]) < _BUCKETS // 8:
+        nearby = nearby.where(F.col("bucket").isin(*found["buckets"]))
+    disputed, found = measure(
+        _of_disputed_operations(batch.narrow(nearby, "operation_id"), unseen), crowd=F.max("crowd")
+    )
+    pairs, found = measure(
+        _new_pairs(disputed, spread=(found["crowd"] or 0) > CELL_ROWS),
+        days=collect_days(F.when(~F.col("new_chargeback"), partition_day("chargeback_dt"))),
+    )
+    # Only a chargeback that was stored earlier can have a row without a settlement to take back.
+    revised, matched = as_days(found["days"]), pairs.select(_CHARGEBACK_KEY).distinct()
+    stored = matches.read(revised)
+    arrived = _times_of(CHARGEBACK, disputed.where("is_new")).select(_CHARGEBACK_KEY)
+    waiting = stored.where(F.isnull("done_dt")).select(_CHARGEBACK_KEY).union(arrived)
+    alone = waiting.join(matched, _CHARGEBACK_KEY, "left_anti")
+    rows = _with_delays(pairs.unionByName(alone, allowMissingColumns=True))
+    batch.apply(
+        Change(matches, rows.unionByName(stored.where(filled("done_dt"))), replacing=revised),
+        Change(events, unseen, sizes=batch.days),
+    )
+
+
+def _of_disputed_operations(stored: DataFrame, unseen: DataFrame) -> DataFrame:
+    """The events of operations with a chargeback, and each operation's `crowd` of events."""
+    events = stored.withColumn("is_new", F.lit(False)).unionByName(
+        unseen.withColumn("is_new", F.lit(True))
+    )
+    operations = events.groupBy("operation_id").agg(
+        F.count("*").alias("crowd"), F.bool_or(has_status(CHARGEBACK)).alias("disputed")
+    )
+    return look_up(events, operations.where("disputed").drop("disputed"), ["operation_id"], "inner")
+
+
 def _times_of(status: str, events: DataFrame) -> DataFrame:
     return events.where(has_status(status)).selectExpr(
-        "operation_id", f"transaction_dt AS {status}_dt"
+        "operation_id", "crowd", f"transaction_dt AS {status}_dt", f"is_new AS new_{status}"
     )
 
 
-def _matches(chargebacks: DataFrame, settlements: DataFrame) -> DataFrame:
-    """Each chargeback with every settlement that it can reverse, or once with none.
+def _new_pairs(events: DataFrame, spread: bool) -> DataFrame:
+    """Each chargeback with every settlement that it can reverse, where one of the two is new.
 
-    The join is on slots of time as well, so a busy operation's far-apart rows never meet.
+    The join is on slots of time as well, so a busy operation's far-apart rows never meet. Those
+    that do are `spread` over all tasks, which Spark would not do for so few bytes of input.
     """
     earliest = F.col("chargeback_dt") - seconds(DISPUTE_DAYS * DAY_SECONDS)
     slots = F.sequence(*(slot_number(end, _SLOT_SECONDS) for end in (earliest, "chargeback_dt")))
-    pairs = materialize(
-        settlements.withColumn("slot", slot_number("done_dt", _SLOT_SECONDS))
-        .join(chargebacks.withColumn("slot", F.explode(slots)), ["operation_id", "slot"])
-        .where(F.col("done_dt").between(earliest, F.col("chargeback_dt")))
-        .drop("slot")
-    )
-    alone = chargebacks.join(pairs.select(_CHARGEBACK_KEY).distinct(), _CHARGEBACK_KEY, "left_anti")
-    return pairs.unionByName(alone, allowMissingColumns=True).withColumns(
-        {
-            "mart_day": F.to_date("done_dt"),
-            "delay_seconds": seconds_between("done_dt", "chargeback_dt").cast("double"),
-        }
+    # A new chargeback seeks old and new settlements, and an old one only new ones.
+    sought = F.array_distinct(F.array(F.lit(True), ~F.col("new_chargeback")))
+    chargebacks = _times_of(CHARGEBACK, events).withColumn("slot", F.explode(slots))
+    chargebacks = chargebacks.withColumn("new_done", F.explode(sought))
+    settlements = _times_of(DONE, events).withColumn("slot", slot_number("done_dt", _SLOT_SECONDS))
+    sides = on_grid(chargebacks, "chargeback_dt", settlements, "done_dt")
+    key = ["operation_id", "slot", "new_done", "cell"]
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left, right = (side.repartition(tasks, *key) if spread else side for side in sides)
+    pairs = left.join(right, key).where(F.col("done_dt").between(earliest, F.col("chargeback_dt")))
+    return pairs.select(*_CHARGEBACK_KEY, "done_dt", "new_chargeback")
+
+
+def _with_delays(pairs: DataFrame) -> DataFrame:
+    return pairs.select(
+        *_CHARGEBACK_KEY,
+        "done_dt",
+        F.to_date("done_dt").alias("mart_day"),
+        seconds_between("done_dt", "chargeback_dt").cast("double").alias("delay_seconds"),
     )

@@ -1,4 +1,8 @@
-"""Keeping the mart current as staged rows arrive."""
+"""Keeping the mart current as staged rows arrive.
+
+A micro-batch works out how its rows change the stored totals. For the two distinct counts it looks
+up the earlier rows of its own operations, and the earlier counts of its own payers.
+"""
 
 from __future__ import annotations
 
@@ -8,38 +12,115 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.functions.money import exact, total
 from daybook.functions.payments import counts_for_mart, has_status
 from daybook.functions.times import partition_day
-from daybook.model import CHARGEBACK, GLOBAL_METRICS, RAW_TRANSACTIONS
-from daybook.operators.metrics import metric_groups
-from daybook.operators.settlement import settled
+from daybook.model import CHARGEBACK, DONE, GLOBAL_METRICS, TRANSACTIONS, TableSpec
+from daybook.operators.joins import look_up
+from daybook.operators.metrics import priced_groups
 from daybook.plans.publish import replace_days
 from daybook.plans.warehouse import Warehouse
-from daybook.sources.table import ReadsByDay
-from daybook.streaming.runner import MicroBatch, start
+from daybook.sources.scratch import materialize
+from daybook.sources.table import ReadsByDay, days_of
+from daybook.streaming.runner import Change, MicroBatch, added_up, start
+
+_PAYER = "account_number_from"
+_GROUP = {"paid_on": "date", "currency_code": "bigint"}
+_ENTRY = ("operation_id", _PAYER, "currency_code", "status", "amount", "transaction_dt")
+# `amounts` counts the rows that have one, because a sum of none is null and not 0.
+_COUNTS = ("amounts", "cnt_transactions", "cnt_accounts_make_transactions")
 
 # Each day's payments, together with the chargebacks that cancel any of them.
-_LEDGER = replace(RAW_TRANSACTIONS, name="global_metrics_ledger", sort_by=("status",))
+_LEDGER = TableSpec(
+    name="global_metrics_ledger",
+    types={name: TRANSACTIONS.types[name] for name in _ENTRY},
+    time_column="transaction_dt",
+)
+# Changes that add up to the number of each payer's settled `payments` in a group.
+_PAYERS = TableSpec(
+    name="global_metrics_payers",
+    types={**_GROUP, _PAYER: "bigint", "payments": "bigint"},
+    time_column="paid_on",
+)
+_TOTALS = TableSpec(
+    name="global_metrics_totals",
+    types={**_GROUP, "amount": "decimal(38,0)", **dict.fromkeys(_COUNTS, "bigint")},
+    time_column="paid_on",
+    small_days=True,
+)
 
 
 def publish_continuously(
     warehouse: Warehouse, staged: DataFrame, rates: ReadsByDay, every: str | None = None
 ) -> StreamingQuery:
-    """Recompute the mart's days that get a payment or lose one to a chargeback."""
+    """Update the mart's days that get a payment or lose one to a chargeback."""
 
     def fold(batch: MicroBatch) -> None:
-        ledger = warehouse.derived(_LEDGER)
-        if not batch.is_in(ledger):
-            ledger.append(batch.rows, batch.days, progress=batch.mark)
-        groups = metric_groups(settled(ledger.read(batch.days)), rates.read(batch.days))
-        replace_days(warehouse, groups, batch.days)
+        if not batch.is_in(warehouse.derived(_LEDGER)):
+            _book(warehouse, batch)
+        totals = warehouse.derived(_TOTALS).read(batch.days).withColumnRenamed("paid_on", "day")
+        totals = totals.withColumn("amount", F.expr("if(amounts > 0, amount, NULL)"))
+        replace_days(warehouse, priced_groups(totals, rates.read(batch.days)), batch.days)
 
-    payments = staged.where(counts_for_mart())
+    payments = staged.where(counts_for_mart()).select(*_ENTRY)
     entries = payments.unionByName(_backdated_chargebacks(staged), allowMissingColumns=True)
     name = GLOBAL_METRICS.name
     return start(warehouse, name, entries, "transaction_dt", fold, every, compute_once=True)
 
 
+def _book(warehouse: Warehouse, batch: MicroBatch) -> None:
+    ledger, payers, totals = map(warehouse.derived, (_LEDGER, _PAYERS, _TOTALS))
+    moves = materialize(_moves(batch.narrow(ledger.read(batch.days), "operation_id"), batch.rows))
+    sign = F.col("payments")
+    of_operation = moves.groupBy(*_GROUP, "operation_id").agg(
+        total(exact("amount") * sign).alias("amount"),
+        F.sum(F.when(F.isnotnull("amount"), sign)).alias("amounts"),
+        (F.max(F.col("counted") + sign) - F.max("counted")).alias("cnt_transactions"),
+    )
+    moved = moves.where(sign != 0).select(_PAYERS.columns)
+    earlier = payers.read(batch.days)
+    if payers.folders(batch.days):
+        of_moves = replace(batch, rows=moved, days=days_of(moved, "paid_on"))
+        earlier = of_moves.narrow(earlier, *_GROUP, _PAYER)
+    changes = of_operation.drop("operation_id").unionByName(
+        _payer_changes(earlier, moved), allowMissingColumns=True
+    )
+    figures = added_up(totals.read(batch.days), changes, "amount", *_COUNTS)
+    batch.apply(
+        Change(totals, figures.where("cnt_transactions > 0"), replacing=batch.days),
+        Change(payers, moved.groupBy(*_GROUP, _PAYER).agg(F.sum(sign).alias("payments"))),
+        Change(ledger, batch.rows, sizes=batch.days),
+    )
+
+
+def _moves(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The payments: 1 or 0 as they were `counted` before, and in `payments` how that changes."""
+    entries = earlier.withColumn("old", F.lit(True)).unionByName(
+        arrived.withColumn("old", F.lit(False))
+    )
+    chargebacks = entries.where(has_status(CHARGEBACK)).groupBy("operation_id")
+    cancelled = chargebacks.agg(F.bool_or("old").alias("cancelled_before"))
+    counted = "int(old AND cancelled_before IS NOT TRUE)"
+    return look_up(entries.where(has_status(DONE)), cancelled, ["operation_id"]).selectExpr(
+        "date(transaction_dt) AS paid_on",
+        "currency_code",
+        "operation_id",
+        _PAYER,
+        "amount",
+        f"{counted} AS counted",
+        f"int(cancelled_before IS NULL) - {counted} AS payments",
+    )
+
+
+def _payer_changes(earlier: DataFrame, moved: DataFrame) -> DataFrame:
+    """For each payer of a group, 1 if it joins the group, -1 if it leaves, and else 0."""
+    both = earlier.selectExpr("*", "payments AS before").unionByName(
+        moved.selectExpr("*", "0 AS before")
+    )
+    change = "int(sum(payments) > 0) - int(sum(before) > 0) AS cnt_accounts_make_transactions"
+    return both.groupBy(*_GROUP, _PAYER).agg(F.expr(change)).drop(_PAYER)
+
+
 def _backdated_chargebacks(staged: DataFrame) -> DataFrame:
     """A chargeback row on every day with a payment of a cancelled operation, whichever came first.
 

@@ -15,7 +15,8 @@ from daybook.functions.times import slot_start
 from daybook.model import RAW_TRANSACTIONS, TableSpec
 from daybook.operators.cleaning import at_staging_precision
 from daybook.plans.warehouse import Warehouse
-from daybook.streaming.runner import MicroBatch, start
+from daybook.sources.scratch import materialize
+from daybook.streaming.runner import Change, MicroBatch, added_up, start
 
 DISTINCT_TRANSACTIONS = replace(RAW_TRANSACTIONS, name="distinct_transactions")
 
@@ -51,15 +52,22 @@ def pass_on_once(
 def count_by_hour(
     warehouse: Warehouse, transactions: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep `HOURLY_VOLUME` current: the distinct rows between real accounts, and their amounts."""
+    """Keep `HOURLY_VOLUME` current: the distinct rows between real accounts, and their amounts.
+
+    Each row is aggregated once. Those that are new add to the stored figures of their hours.
+    """
 
     def fold(batch: MicroBatch) -> None:
-        counted = warehouse.derived(_COUNTED_ROWS)
-        batch.add_unseen_to(counted)
+        counted, hours = warehouse.derived(_COUNTED_ROWS), warehouse.derived(HOURLY_VOLUME)
+        unseen = materialize(batch.unseen_in(counted))
         hour = slot_start("transaction_dt", 3600).alias("hour_start")
-        hours = counted.read(batch.days).groupBy(hour, "currency_code", "status")
-        figures = hours.agg(F.count("*").alias("row_count"), total("amount").alias("amount_sum"))
-        warehouse.derived(HOURLY_VOLUME).write(figures, replacing=batch.days)
+        additions = unseen.groupBy(hour, "currency_code", "status").agg(
+            F.count("*").alias("row_count"), total("amount").alias("amount_sum")
+        )
+        figures = added_up(hours.read(batch.days), additions, "row_count", "amount_sum")
+        batch.apply(
+            Change(hours, figures, replacing=batch.days), Change(counted, unseen, sizes=batch.days)
+        )
 
     traffic = transactions.where(between_real_accounts() & filled("transaction_dt"))
     return start(warehouse, HOURLY_VOLUME.name, traffic, "transaction_dt", fold, every)

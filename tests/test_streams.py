@@ -9,7 +9,8 @@ import pytest
 
 from daybook.queries import streams
 from daybook.queries.catalog import QUERIES
-from daybook.streaming import runner
+from daybook.sources.scratch import materialize
+from daybook.streaming import chargebacks, mart, runner, traffic
 from tests.awkward import awkward_tables
 from tests.builders import DAY, at, export, landed, payment, record
 from tests.comparison import SQL, assert_matches_sql, assert_same_rows
@@ -18,11 +19,11 @@ from tests.faults import stopped_at
 # The table that each stream commits first in a micro-batch.
 FIRST_TABLES = {
     "stream_load_transactions": "rejects/transactions",
-    "stream_global_metrics": "global_metrics_ledger",
+    "stream_global_metrics": "global_metrics_totals",
     "stream_latest_rates": "current_rates",
     "stream_dedup_transactions": "distinct_transactions",
-    "stream_hourly_volume": "hourly_volume_rows",
-    "stream_chargeback_matches": "chargeback_matches_events",
+    "stream_hourly_volume": "hourly_volume",
+    "stream_chargeback_matches": "chargeback_matches",
     "stream_overdue_operations": "overdue_operations_watch_list",
     "stream_authorisation_bursts": "authorisation_bursts_events",
 }
@@ -45,7 +46,7 @@ def test_shuffled_deliveries_and_a_stop_change_nothing(deliver, tmp_path, monkey
         deliver(name, **parts[1])
     assert_matches_sql(deliver(name), tmp_path, SQL[name])
     # The last micro-batch takes the way of one that is too large to filter stored rows by.
-    monkeypatch.setattr(runner, "FILTER_KEYS", 0)
+    monkeypatch.setattr(runner, "BROADCAST_ROWS", 0)
     result = deliver(name, **parts[2])
     assert not result.isEmpty()
     assert_matches_sql(result, tmp_path, SQL[name])
@@ -106,3 +107,52 @@ def test_a_late_row_joins_two_sessions_that_each_last_for_days(deliver):
     halves = [(1, times[0], times[999], 7), (1, times[1001], times[-1], 7)]
     assert_same_rows(arrive(rows[:1000] + rows[1001:]), halves)
     assert_same_rows(arrive([rows[1000]]), [(1, times[0], times[-1], 7)])
+
+
+@pytest.mark.parametrize(
+    ("name", "module"), [("stream_global_metrics", mart), ("stream_hourly_volume", traffic)]
+)
+def test_a_trigger_aggregates_only_its_new_row(deliver, tmp_path, monkeypatch, name, module):
+    def arrive(*rows):
+        return deliver(name, src_transactions=rows, stg_transactions=rows)
+
+    def counted(rows):
+        aggregated.append(rows.count())
+        return materialize(rows)
+
+    aggregated = []
+    monkeypatch.setattr(module, "materialize", counted)
+    arrive(*(payment(str(number), payer=number % 9 + 1) for number in range(100)))
+    assert_matches_sql(arrive(payment("new")), tmp_path, SQL[name])
+    assert aggregated == [100, 1]
+
+
+@pytest.mark.parametrize("table", ["global_metrics_payers", "global_metrics_ledger"])
+def test_a_payer_leaves_a_group_with_its_last_payment_wherever_the_stream_stops(deliver, table):
+    def arrive(*rows):
+        totals = deliver("stream_global_metrics", stg_transactions=rows)
+        return totals.select("cnt_transactions", "cnt_accounts_make_transactions").first()
+
+    assert arrive(payment("a"), payment("b"), payment("c", payer=5)) == (3, 2)
+    with stopped_at(table, after_commit=True):
+        arrive(payment("a", status="chargeback"))
+    assert arrive() == (2, 2)
+    assert arrive(payment("b", status="chargeback")) == (1, 1)
+
+
+def test_a_hot_operations_pairs_are_made_by_several_tasks_and_only_once(deliver, monkeypatch):
+    def watched(*arguments, **options):
+        pairs = materialize(new_pairs(*arguments, **options))
+        sizes.append((pairs.count(), len(pairs.inputFiles())))
+        return pairs
+
+    def hot(second, status):
+        return payment("hot", at("12:00") + timedelta(seconds=second), status=status)
+
+    sizes, new_pairs = [], chargebacks._new_pairs
+    monkeypatch.setattr(chargebacks, "_new_pairs", watched)
+    rows = [hot(second, "done" if second < 400 else "chargeback") for second in range(800)]
+    deliver("stream_chargeback_matches", src_transactions=rows)
+    matches = deliver("stream_chargeback_matches", src_transactions=[hot(800, "chargeback")])
+    assert [pairs for pairs, _ in sizes] == [400 * 400, 400] and sizes[0][1] >= 4
+    assert matches.count() == 401 * 400
