@@ -1,7 +1,7 @@
 """A content-addressed archive of WARC records.
 
-Crawls fetch the same bytes again and again. Here each payload is stored once, under its SHA-256, and
-the exact head of every record in a table of its own. A join gives back the original records.
+Crawls fetch the same bytes again and again. Here each payload is stored once, under its SHA-256,
+and the exact head of every record in a table of its own. A join gives back the original records.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ class Archive:
     path: str
 
     def add_records(self, records: DataFrame) -> None:
-        """Store records (`head`, `payload`). Null counts as empty, and repeated records all stay."""
+        """Store records (`head`, `payload`). Null counts as empty, and repeats all stay."""
         head, payload = (F.coalesce(name, F.lit(b"")).alias(name) for name in ("head", "payload"))
         heads = records.select(head, address_of(payload).alias("address"))
         self.add(heads, records.select(payload))

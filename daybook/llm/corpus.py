@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from math import isqrt
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,8 +17,6 @@ LAST_ID = 2**63 - 1
 WORD = r"[^\x20\x09-\x0D]+"
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-# A join key with more rows than this is spread over several tasks.
-_CELL_ROWS = 256
 
 
 def text_or_empty() -> Column:
@@ -56,23 +54,6 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
-def freeing_shuffles(rows: DataFrame):
+def freeing_shuffles(rows: DataFrame) -> AbstractContextManager[None]:
     """A block in which each write releases its shuffle files as soon as it has succeeded."""
     return defaults(rows.sparkSession, _FREE_SHUFFLE_FILES)
-
-
-def on_grid(
-    left: DataFrame, right: DataFrame, member: str, crowd: str
-) -> tuple[DataFrame, DataFrame]:
-    """Give both sides of a many-to-many join a `cell` to join on as well.
-
-    `crowd` is the size of a row's key, and `member` tells the key's rows apart. A crowded key gets
-    a square of cells. Left rows fill one line of it and right rows one column, so that any two meet
-    once. The square grows until it can keep every task busy.
-    """
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    side = F.least(F.ceil(F.col(crowd) / _CELL_ROWS), F.lit(2 * isqrt(tasks)))
-    own = F.pmod(F.xxhash64(member), side)
-    line = F.sequence(own * side, own * side + side - 1)
-    column = F.sequence(own, side * side - 1, side)
-    return left.withColumn("cell", F.explode(line)), right.withColumn("cell", F.explode(column))

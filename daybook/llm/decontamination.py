@@ -27,7 +27,8 @@ _FOLDING = bytes(c if c > 127 or chr(c).isalnum() else ord(" ") for c in range(2
 # Tasks screen fingerprints with one bit for each slot: 8 MB, whatever the size of the benchmark.
 _SLOTS = 2**26
 _FINDINGS = (
-    "n_words bigint, marks array<struct<fingerprint: bigint, width: int, start: int, words: binary>>"
+    "n_words bigint,"
+    " marks array<struct<fingerprint: bigint, width: int, start: int, words: binary>>"
 )
 
 
@@ -37,9 +38,9 @@ def find_contamination(
     """Per row: `doc_id`, `n_words`, `n_hit`, the hit `spans`, and the sorted `item_ids` found.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased. A window
-    is `window` consecutive words of an item of the benchmark (`item_id`, `text`), or a whole shorter
-    item. A document's word is hit if it lies in an occurrence of any window. Spans count words from
-    0 and exclude their end. `gram`, the words in a fingerprint, changes only the cost.
+    is `window` consecutive words of an item of the benchmark (`item_id`, `text`), or a whole
+    shorter item. A document's word is hit if it lies in an occurrence of any window. Spans count
+    words from 0 and exclude their end. `gram`, the words in a fingerprint, changes only the cost.
 
     Null texts have no words. An item id is listed once however often it is repeated, and an item
     without an id hits words but is not listed. An empty benchmark hits nothing.

@@ -2,8 +2,9 @@
 
 Every window of bytes is ranked by how rare its entropy is in the corpus. A window that outranks its
 neighbours often enough is a feature, so that equal passages choose equal features wherever they
-stand. The features fill a chain of small Bloom filters, and two digests are compared by the bits that
-their filters share beyond chance (Roussev, "Data fingerprinting with similarity digests", 2010).
+stand. The features fill a chain of small Bloom filters, and two digests are compared by the bits
+that their filters share beyond chance (Roussev, "Data fingerprinting with similarity digests",
+2010).
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ _CHUNK_BYTES = 2**17
 
 @dataclass(frozen=True)
 class Fingerprinter:
-    """`ranks` orders the entropy levels, rarest first. Keep it to compare later digests with these."""
+    """`ranks` orders the entropy levels, rarest first. Only digests under one order compare."""
 
     ranks: np.ndarray
 
@@ -146,14 +147,14 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     """
 
     def apply(lefts, rights):
-        pairs = zip(*(side.fill_null("").to_numpy(zero_copy_only=False) for side in (lefts, rights)))
+        pairs = zip(lefts.fill_null("").to_pylist(), rights.fill_null("").to_pylist())
         return pa.array([_likeness(*pair) for pair in pairs], pa.float64())
 
     return column_function(apply, "double")(left, right)
 
 
 def _likeness(left: str, right: str) -> float:
-    """The mean, over the filters of the smaller chain, of the best overlap with one of the other."""
+    """The mean of each filter's best overlap with the longer chain."""
     if left == right or not left or not right:
         return float(left == right)
     chains = [np.frombuffer(b64decode(side), np.uint64) for side in sorted((left, right))]

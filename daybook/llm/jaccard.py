@@ -4,9 +4,9 @@ Two similar sets share a token among the first few of each, whatever the global
 candidates must share one under several orders, and only those are verified (Rong et al., "Efficient
 and scalable processing of string similarity join", 2013).
 
-Groups of copies never turn into all their pairs. Equal texts are one set. Each set is first compared
-with the most typical holder of each of its prefix tokens, which gathers near copies in stars; after
-that, only sets of different stars still have to be compared.
+Groups of copies never turn into all their pairs. Equal texts are one set. Each set is first
+compared with the most typical holder of each of its prefix tokens, which gathers near copies in
+stars; after that, only sets of different stars still have to be compared.
 """
 
 from __future__ import annotations
@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from daybook.functions.columns import all_of
 from daybook.llm.census import take_census
-from daybook.llm.corpus import KEY, boxed, key_columns, on_grid, settle, text_bytes, unboxed
+from daybook.llm.corpus import KEY, boxed, key_columns, settle, text_bytes, unboxed
 from daybook.llm.shingles import DIGEST_BYTES, Shingling, ordered_sets
 from daybook.operators.graphs.components import connected_components
-from daybook.operators.joins import look_up
+from daybook.operators.joins import look_up, on_grid
 from daybook.sources.scratch import lasting_tables, temporary_tables
 
 
@@ -113,7 +113,7 @@ def _pairs_across_stars(postings: DataFrame, shingling: Shingling) -> DataFrame:
     tokens = postings.groupBy("token", "star").count().groupBy("token").agg(*figures)
     mixed = tokens.where("crowd > main.count").selectExpr("token", "main.star AS main", "crowd")
     held = settle(look_up(postings.drop("typicality"), mixed, ["token"], "inner"))
-    seekers, holders = on_grid(held.where("star != main"), held, "node", "crowd")
+    seekers, holders = on_grid(held.where("star != main"), "node", held, "node")
     possible = _reaches(F.least("a.rest", "b.rest"), F.expr("a.size + b.size"), shingling)
     pairs = seekers.alias("a").join(holders.alias("b"), ["token", "cell"])
     pairs = pairs.where(possible & F.expr("b.star = b.main OR a.star < b.star"))

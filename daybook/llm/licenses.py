@@ -1,8 +1,8 @@
 """Finding the licence of every file in a set of repositories.
 
-Notices and licence files are compared with templates by the cosine of their TF-IDF vectors, as a join
-on the terms that they share. A file without a notice of its own inherits from the nearest folder
-above it that has a licence file. Everything is built from Spark's own functions.
+Notices and licence files are compared with templates by the cosine of their TF-IDF vectors, as a
+join on the terms that they share. A file without a notice of its own inherits from the nearest
+folder above it that has a licence file. Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from daybook.functions.columns import holds
 from daybook.llm.corpus import settle, text_or_empty, unboxed
 from daybook.llm.license_templates import TEMPLATES
 from daybook.operators.joins import look_up
@@ -21,7 +22,9 @@ from daybook.sources.scratch import lasting_tables, temporary_tables
 # What a licence file says when it matches no template.
 UNRECOGNISED = "NOASSERTION"
 # Words of which a notice has at least one, in lower case.
-NOTICE_WORDS = "licen[cs]e|copyright|rights reserved|public domain|permission|redistribut|released under"
+NOTICE_WORDS = (
+    "licen[cs]e|copyright|rights reserved|public domain|permission|redistribut|released under"
+)
 
 _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_.].*)?$"
 _TERM = r"[\p{L}\p{N}]+"
@@ -80,7 +83,7 @@ def _scanned(files: DataFrame, notice_words: str) -> DataFrame:
         F.struct("*").dropFields("text").alias("row"),
         F.col("path").cast("string"),
         F.struct("repo", folders.alias("steps")).alias("folder"),
-        F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE).eqNullSafe(True).alias("is_license"),
+        holds(F.try_element_at(steps, F.lit(-1)).rlike(_LICENSE_FILE)).alias("is_license"),
         F.lower(text_or_empty()).alias("text"),
     )
 

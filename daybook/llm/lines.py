@@ -2,8 +2,8 @@
 
 Cut a line into one segment more than the edits allowed, and any line that close to it has one of
 those segments unchanged, at nearly the same place (Li, Deng, Wang and Feng, "Pass-Join", 2011). So
-segments are indexed by length and position, every line probes the index with the few substrings that
-could match, and lines that meet are verified by a banded bit-parallel edit distance.
+segments are indexed by length and position, every line probes the index with the few substrings
+that could match, and lines that meet are verified by a banded bit-parallel edit distance.
 
 Equal lines are merged first, and verification is a semi join that stops at a line's first earlier
 match, so no pairs are ever listed. Everything is built from Spark's own functions.
@@ -15,18 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.columns import holds
-from daybook.llm.corpus import (
-    KEY,
-    WORD,
-    boxed,
-    key_columns,
-    on_grid,
-    settle,
-    text_or_empty,
-    unboxed,
-)
+from daybook.llm.corpus import KEY, WORD, boxed, key_columns, settle, text_or_empty, unboxed
 from daybook.llm.edit_distance import MAX_EDITS, bigram_parity, parities_allow, within_edits
-from daybook.operators.joins import look_up
+from daybook.operators.joins import look_up, on_grid
 from daybook.sources.scratch import lasting_tables, temporary_tables
 
 # Lengths are indexed in bands this wide, so that most lines need to probe only one of them.
@@ -37,9 +28,9 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = 2, min_chars: int =
     """The rows with their `text` cleaned, plus `n_lines`, `n_repeated` and `n_similar`.
 
     Lines end at line feeds, and are ordered by document id and then position. A line is *repeated*
-    if an earlier line of the input equals it. Otherwise it is *similar* if an earlier one is at most
-    `max_edits` edits away and both have at least `min_chars` characters. Both kinds are removed.
-    Blank lines stay and are not counted. A column `n_chars` is brought up to date.
+    if an earlier line of the input equals it. Otherwise it is *similar* if an earlier one is at
+    most `max_edits` edits away and both have at least `min_chars` characters. Both kinds are
+    removed. Blank lines stay and are not counted. A column `n_chars` is brought up to date.
 
     A null text stays null, and a text that loses every line becomes blank. Repeated rows are one
     document, so each keeps the same lines. Different texts under one id are ordered by their hash,
@@ -84,7 +75,7 @@ def _similar_lines(lines: DataFrame, max_edits: int) -> DataFrame:
     entries = lines.join(_meetings(lines, max_edits).hint("shuffle_hash"), "line_id")
     entries = settle(entries.withColumn("parity", bigram_parity(F.col("line"))))
     entries = entries.select("*", F.inline("buckets")).drop("buckets")
-    later, earlier = on_grid(entries, entries, "line_id", "crowd")
+    later, earlier = on_grid(entries, "line_id", entries, "line_id")
     met = F.expr("a.segment = b.segment AND a.cell = b.cell")
     possible = parities_allow(F.col("a.parity"), F.col("b.parity"), max_edits) & F.expr(
         f"abs(a.chars - b.chars) <= {max_edits} AND (a.indexed OR b.indexed) AND b.first < a.first"
@@ -97,8 +88,8 @@ def _similar_lines(lines: DataFrame, max_edits: int) -> DataFrame:
 def _meetings(lines: DataFrame, max_edits: int) -> DataFrame:
     """For each line that meets another in the index, the `buckets` in which it does.
 
-    A bucket is the hash of a `segment`, the `crowd` of lines indexed under it, and whether this line
-    is `indexed` there or only probes it. No text is shuffled to find them.
+    A bucket is the hash of a `segment`, the `crowd` of lines indexed under it, and whether this
+    line is `indexed` there or only probes it. No text is shuffled to find them.
     """
     own_band = F.expr(f"chars div {_BAND}")
     segments = [_segment(number, 0, max_edits) for number in range(max_edits + 1)]

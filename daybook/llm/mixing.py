@@ -1,8 +1,8 @@
 """Mixing sources to target weights.
 
-A token budget flows down a tree of domains, languages and sources. What a node cannot supply goes to
-its siblings, and only what they cannot supply together goes to its parent's siblings. Each leaf then
-reads its documents in seeded orders, one per epoch, until its budget is spent.
+A token budget flows down a tree of domains, languages and sources. What a node cannot supply goes
+to its siblings, and only what they cannot supply together goes to its parent's siblings. Each leaf
+then reads its documents in seeded orders, one per epoch, until its budget is spent.
 
 Everything is built from Spark's own functions, and no source is ever sorted as a whole.
 """
@@ -26,8 +26,9 @@ LEVELS = ("domain", "lang", "source")
 class Recipe:
     """What to mix. Weights count among siblings; an unlisted name has 1, and 0 leaves a name out.
 
-    The budget is `tokens`, or else the `share` of the corpus's tokens. `domains` gives sources their
-    domain, and all others are in `default_domain`. No document is used over `max_epochs` times.
+    The budget is `tokens`, or else the `share` of the corpus's tokens. `domains` gives sources
+    their domain, and all others are in `default_domain`. No document is used over `max_epochs`
+    times.
     """
 
     tokens: int | None = None
@@ -51,7 +52,7 @@ class Recipe:
 
 
 def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
-    """One row for each use of a document (`doc_id`, `text`, `lang`, `source`), with all its columns.
+    """One row for each use of a document (`doc_id`, `text`, `lang`, `source`), with its columns.
 
     Added are its `domain`, `n_tokens`, its leaf's `leaf_budget`, the `epoch` from 0, and `draw`, by
     which the epoch is ordered. A leaf takes the longest prefix of its epochs that fits its budget.
@@ -81,7 +82,7 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
 
 
 def leaf_budgets(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFrame:
-    """The plan that `mix` follows: each `domain`, `lang` and `source`, its `tokens` and `budget`."""
+    """The plan of `mix`: each `domain`, `lang` and `source`, its `tokens` and `budget`."""
     leaves = _leaves(settle(_counted(docs, tokens).drop("row")).where("n_tokens > 0"), recipe)
     return leaves.select("domain", "leaf.*", "tokens", "budget")
 
@@ -93,7 +94,7 @@ def _counted(docs: DataFrame, tokens: Column | None) -> DataFrame:
 
 
 def _leaves(sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each `leaf` with its `domain`, `tokens` and `budget`, and the `full_epochs` that this buys."""
+    """Each `leaf` with its `domain`, `tokens` and `budget`, and the `full_epochs` in that."""
     leaves = sizes.groupBy("leaf").agg(F.sum("n_tokens").alias("tokens")).select("*", "leaf.*")
     leaves = leaves.withColumn("domain", _listed(recipe.domains, "source", recipe.default_domain))
     weights = [_listed(listed, level, 1.0) for listed, level in zip(recipe.weights, LEVELS)]
@@ -160,4 +161,5 @@ def _draw(epoch: Column, recipe: Recipe) -> Column:
 def _listed(values: Mapping[str, object], name: str, default: object) -> Column:
     """The value listed for the column's name, or else the default, and of the default's type."""
     pairs = (F.lit(part) for key, value in values.items() for part in (key, type(default)(value)))
-    return F.coalesce(F.create_map(*pairs)[F.col(name)], F.lit(default)) if values else F.lit(default)
+    listed = F.create_map(*pairs)[F.col(name)] if values else F.lit(None)
+    return F.coalesce(listed, F.lit(default))

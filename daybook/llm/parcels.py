@@ -9,7 +9,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from daybook.llm.grams import Batches, runs
+from daybook.llm.grams import runs
 
 PARCELS = "bucket bigint, parcel binary"
 

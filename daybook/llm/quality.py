@@ -1,9 +1,10 @@
 """A quality classifier on random-indexing word vectors.
 
 Every word has a sparse random index vector, read off its hash. A word's vector is the sum of its
-neighbours' index vectors over the whole corpus (Kanerva, Kristofersson and Holst, 2000), so it takes
-one pass and no vocabulary. A document's word vectors are pooled, a two-layer network reads the pool,
-and a temperature fitted on examples of its own turns the output into a probability (Guo et al., 2017).
+neighbours' index vectors over the whole corpus (Kanerva, Kristofersson and Holst, 2000), so it
+takes one pass and no vocabulary. A document's word vectors are pooled, a two-layer network reads
+the pool, and a temperature fitted on examples of its own turns the output into a probability (Guo
+et al., 2017).
 """
 
 from __future__ import annotations
@@ -60,7 +61,7 @@ class WordVectors:
         return np.array([self._pool(text) for text in texts], np.float32)
 
     def _pool(self, text: bytes) -> np.ndarray:
-        """The vectors' mean, variance and mean squared step, their variety, and their log number."""
+        """The vectors' mean, variance and mean squared step, variety and log number."""
         slots = (word_hashes(_split(text)) % len(self.vectors)).astype(np.int32)
         sums = np.zeros((3, self.vectors.shape[1]))
         for start in range(0, len(slots), _POOLED_WORDS):
@@ -154,8 +155,8 @@ class QualityModel:
         """Learn word vectors from all documents, and the network from labelled ones.
 
         `labels` has `doc_id` and `label`, 1 for good and 0 for poor. Null and contradictory labels
-        are ignored, and copies of a text count once. At most `max_examples` texts train the network.
-        If all have one label, that is every score; without any, every score is 1.
+        are ignored, and copies of a text count once. At most `max_examples` texts train the
+        network. If all have one label, that is every score; without any, every score is 1.
         """
         words = WordVectors.learn(docs, slots, dimensions)
         kind = np.dtype((np.float32, (words.pool_size,)))

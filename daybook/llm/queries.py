@@ -52,7 +52,7 @@ def source_mix(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, corpus: str) -> DataFrame:
-    """How many of each document's words lie in ten-word windows of benchmark items, and of which."""
+    """Each document's words that lie in ten-word windows of benchmark items, and those items."""
     docs, benchmark = (read_table(spark, corpus, name) for name in ("documents", "benchmark"))
     listed = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
     return find_contamination(docs, benchmark).select(
@@ -95,7 +95,7 @@ def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, corpus: str) -> DataFrame:
     """What each document loses to 50-word passages of earlier ones, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, corpus, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
 
 
 def line_dedup(spark: SparkSession, corpus: str) -> DataFrame:
@@ -103,7 +103,9 @@ def line_dedup(spark: SparkSession, corpus: str) -> DataFrame:
     return remove_repeated_lines(read_table(spark, corpus, "documents"))
 
 
-def _training_labels(spark: SparkSession, corpus: str, name: str, fold: tuple[int, int]) -> DataFrame:
+def _training_labels(
+    spark: SparkSession, corpus: str, name: str, fold: tuple[int, int]
+) -> DataFrame:
     labels = read_table(spark, corpus, "labels").where(~in_fold(*fold))
     return labels.select("doc_id", F.col(name).alias("label"))
 

@@ -22,7 +22,8 @@ def _windows(table: str, key: str, width: str) -> str:
 JACCARD_GROUPS = f"""
 WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, {_WORD}) AS words FROM documents),
-shingles AS (SELECT DISTINCT doc_id, passage FROM ({_windows("texts", "doc_id", "least(5, len(words))")})),
+shingles AS (
+    SELECT DISTINCT doc_id, passage FROM ({_windows("texts", "doc_id", "least(5, len(words))")})),
 sizes AS (
     SELECT doc_id, count(passage) AS n_shingles FROM texts LEFT JOIN shingles USING (doc_id)
     GROUP BY doc_id),
@@ -43,7 +44,8 @@ BENCHMARK_CONTAMINATION = f"""
 WITH texts AS (
     SELECT doc_id, regexp_extract_all({_LOWER_TEXT}, {_ALPHANUMERIC_WORD}) AS words FROM documents),
 items AS (
-    SELECT item_id, regexp_extract_all({_LOWER_TEXT}, {_ALPHANUMERIC_WORD}) AS words FROM benchmark),
+    SELECT item_id, regexp_extract_all({_LOWER_TEXT}, {_ALPHANUMERIC_WORD}) AS words
+    FROM benchmark),
 tests AS ({_windows("items", "item_id", "least(10, len(words))")}),
 passages AS ({_windows("texts", "doc_id", "unnest((SELECT list(DISTINCT width) FROM tests))")}),
 hits AS (

@@ -1,4 +1,4 @@
-"""Shingle sets prepared for a similarity join: counted over the corpus, ordered and cut to prefixes.
+"""Shingle sets for a similarity join: counted over the corpus, ordered and cut to prefixes.
 
 A shingle that only one text has can be in no intersection. It comes first in every order, so it is
 counted and then left out, and a text whose prefix holds nothing else is left out altogether.
@@ -47,7 +47,9 @@ class Shingling:
         words = text.lower().split()
         return words + [b""] * (self.width - len(words)) if 0 < len(words) < self.width else words
 
-    def prefixes(self, shingles: np.ndarray, frequency: np.ndarray, length: int) -> list[np.ndarray]:
+    def prefixes(
+        self, shingles: np.ndarray, frequency: np.ndarray, length: int
+    ) -> list[np.ndarray]:
         """The first shingles under each order.
 
         The first order goes by frequency. The others go by its magnitude only, and within one

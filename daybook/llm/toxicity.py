@@ -135,7 +135,8 @@ class Features:
         then shuffled and counted one by one.
         """
         by_slot = training.tally(examples, (2, _SLOTS), grams.count_slots)
-        hashes, counts = _counted(examples, grams.among(_telling(by_slot, texts, _SHORTLIST * most)))
+        promising = grams.among(_telling(by_slot, texts, _SHORTLIST * most))
+        hashes, counts = _counted(examples, promising)
         chosen = _telling(counts, texts, most)
         chosen = chosen[np.argsort(hashes[chosen])]
         harmless, toxic = (counts[:, chosen] + texts / texts.sum()) / texts
@@ -166,12 +167,14 @@ def _counted(examples: DataFrame, grams: Grams) -> tuple[np.ndarray, np.ndarray]
     def occurrences(batches: Batches) -> Batches:
         for chunk in chunks(batches, training.CHUNK_BYTES):
             rows, hashes = grams.distinct(values(chunk, "text"))
-            yield pa.record_batch({"gram": hashes.view(np.int64), "label": chunk["label"].take(rows)})
+            labels = chunk["label"].take(rows)
+            yield pa.record_batch({"gram": hashes.view(np.int64), "label": labels})
 
     per_gram = map_batches(examples, occurrences, "gram bigint, label int").groupBy("gram")
-    counts = per_gram.agg(F.sum(1 - F.col("label")).alias("harmless"), F.sum("label").alias("toxic"))
+    counts = per_gram.agg(F.expr("sum(1 - label) AS harmless"), F.expr("sum(label) AS toxic"))
     top = counts.orderBy(F.desc("toxic"), "gram").limit(2 * int(grams.wanted_slots.sum())).toArrow()
-    return values(top, "gram").view(np.uint64), np.array([values(top, "harmless"), values(top, "toxic")])
+    by_label = np.array([values(top, "harmless"), values(top, "toxic")])
+    return values(top, "gram").view(np.uint64), by_label
 
 
 def _telling(counts: np.ndarray, texts: np.ndarray, most: int) -> np.ndarray:
@@ -185,7 +188,9 @@ def _telling(counts: np.ndarray, texts: np.ndarray, most: int) -> np.ndarray:
     return leaning[best[evidence[best] >= _SIGNIFICANT]]
 
 
-def _regression(bits: np.ndarray, ratios: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, float]:
+def _regression(
+    bits: np.ndarray, ratios: np.ndarray, labels: np.ndarray
+) -> tuple[np.ndarray, float]:
     """A logistic regression's weights, kept small and at 0 or above, and its bias."""
     weights = np.zeros(len(ratios), np.float32)
     bias = np.log([labels.mean() / (1 - labels.mean())])

@@ -39,11 +39,12 @@ def archive_pages(
     """Add one record for each row of the pages (`page_id`, `url`, `html`) to the archive.
 
     Of pages with equal payloads of at least `min_revisit_bytes`, that with the largest id is a
-    `response`. The others are `revisit` records, which refer to it and have no payload of their own.
+    `response`. The others are `revisit` records, which refer to it and have no payload of their
+    own.
 
-    A null html is empty, a null address is `about:blank`, and white space in one is percent-encoded.
-    A null id is the smallest. Rows that tie for the largest id are all responses, and repeated rows
-    give identical records.
+    A null html is empty, a null address is `about:blank`, and white space in one is
+    percent-encoded. A null id is the smallest. Rows that tie for the largest id are all responses,
+    and repeated rows give identical records.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     with temporary_tables():

@@ -42,13 +42,15 @@ def test_unseen_texts_are_classified_and_odd_ones_scored(spark, model, write):
     random = Random(1)
     truth = {doc_id: int(random.random() < 0.4) for doc_id in range(10, 610)}
     rows = with_odd_rows([write(random, label) for label in truth.values()])
-    known = [*list(truth.items())[:400], (None, 1), (11, None), (12, 7), (13, 0), (13, 1), (9999, 1)]
+    known = list(truth.items())[:400]
+    known += [(None, 1), (11, None), (12, 7), (13, 0), (13, 1), (9999, 1)]
     docs = corpus(spark, rows)
     scored = docs.select("doc_id", "text", model.fit(docs, labels(spark, known)).score()).collect()
     assert len(scored) == len(rows) and all(0 <= score <= 1 for *_, score in scored)
     unseen = [round(score) == truth[i] for i, _, score in scored if i in range(410, 610)]
     assert np.mean(unseen) >= 0.97
-    assert len({(text or "", score) for _, text, score in scored}) == len({t or "" for _, t in rows})
+    by_text = {text or "": score for _, text, score in scored}
+    assert all(score == by_text[text or ""] for _, text, score in scored)
 
 
 def test_an_insult_at_the_end_of_a_very_long_text_is_found(spark):
@@ -56,8 +58,8 @@ def test_an_insult_at_the_end_of_a_very_long_text_is_found(spark):
     docs = corpus(spark, [(i, tempered(random, i % 3 == 0)) for i in range(600)])
     model = ToxicityModel.fit(docs, labels(spark, [(i, int(i % 3 == 0)) for i in range(600)]))
     book = prose(random, 200_000)
-    scored = corpus(spark, [(0, book), (1, f"{book} grolsh")]).select("doc_id", F.round(model.score()))
-    assert_same_rows(scored, [(0, 0.0), (1, 1.0)])
+    books = corpus(spark, [(0, book), (1, f"{book} grolsh")])
+    assert_same_rows(books.select("doc_id", F.round(model.score())), [(0, 0.0), (1, 1.0)])
 
 
 @pytest.mark.parametrize("model, without_labels", [(QualityModel, 1), (ToxicityModel, 0)])

@@ -6,7 +6,6 @@ from collections import Counter
 from math import log2
 from random import Random
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 

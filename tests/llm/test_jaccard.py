@@ -7,8 +7,8 @@ from random import Random
 
 import pytest
 
-from daybook.llm import corpus as corpus_module
 from daybook.llm.jaccard import drop_near_duplicates, similarity_groups
+from daybook.operators import joins
 from tests.comparison import assert_same_rows
 from tests.llm.texts import corpus, prose, reworded, with_odd_rows, words
 
@@ -22,7 +22,7 @@ def brute_force(rows, width, percent):
     sets, labels = [shingles(text) for _, text in rows], list(range(len(rows)))
     for (i, a), (j, b) in combinations(enumerate(sets), 2):
         common = len(a & b)
-        if common and 100 * common >= percent * (len(a) + len(b) - common) and labels[i] != labels[j]:
+        if common and 100 * common >= percent * (len(a) + len(b) - common):
             labels = [labels[i] if label == labels[j] else label for label in labels]
     for (doc_id, _), own, label in zip(rows, sets, labels):
         ids = [row[0] for row, other in zip(rows, labels) if other == label]
@@ -30,10 +30,12 @@ def brute_force(rows, width, percent):
 
 
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(corpus_module, "_CELL_ROWS", 4)
+    monkeypatch.setattr(joins, "CELL_ROWS", 4)
     random = Random(1)
-    bases, footer, road = [prose(random, 150) for _ in range(6)], prose(random, 60), words(random, 400)
-    texts = [*bases, bases[0].upper(), bases[1].replace(" ", "\n\x0b"), "One Two", "one\ttwo", "É", "é"]
+    bases = [prose(random, 150) for _ in range(6)]
+    footer, road = prose(random, 60), words(random, 400)
+    texts = [*bases, bases[0].upper(), bases[1].replace(" ", "\n\x0b")]
+    texts += ["One Two", "one\ttwo", "É", "é"]
     texts += [reworded(random, random.choice(bases), random.randint(1, 5)) for _ in range(80)]
     lost_original = prose(random, 150)
     texts += [reworded(random, lost_original, random.randint(1, 3)) for _ in range(40)]

@@ -28,7 +28,7 @@ def terms(name: str) -> str:
 def test_every_licence_is_told_from_its_relatives(spark):
     names = sorted({spdx for spdx, _ in TEMPLATES})
     rows = [(name, "LICENSE", terms(name).replace(".\n", ".\n\n")) for name in names]
-    rows += [(name, "a.c", "/*\n" + re.sub("(?m)^", " * ", terms(name)) + "\n */") for name in names]
+    rows += [(name, "a.c", re.sub("(?m)^", " * ", f"\n{terms(name)}\n")) for name in names]
     found = scan_licenses(files(spark, rows)).select("repo", "license", "origin")
     assert_same_rows(found, [(name, name, "notice") for name in names * 2])
 
@@ -40,7 +40,7 @@ def test_files_take_their_own_notice_or_the_nearest_licence_file(spark):
         ("r", "a/b/c.py", "print(1)", "MIT", "LICENSE"),
         ("r", "a/b/c.py", "print(1)", "MIT", "LICENSE"),
         ("r", "a/talk.md", "She had permission to renew her driving licence.", "MIT", "LICENSE"),
-        ("r", "a/long.txt", f"{long}\nAll rights reserved.\n{long}", ALL_RIGHTS_RESERVED, "a/long.txt"),
+        ("r", "a/long", f"{long}\nAll rights reserved.\n{long}", ALL_RIGHTS_RESERVED, "a/long"),
         ("r", "lib/COPYING.txt", terms("GPL-2.0"), "GPL-2.0", "lib/COPYING.txt"),
         ("r", "./lib//deep/x", None, "GPL-2.0", "lib/COPYING.txt"),
         ("r", "library/x", "", "MIT", "LICENSE"),

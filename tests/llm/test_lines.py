@@ -8,9 +8,9 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from daybook.llm import corpus as corpus_module
 from daybook.llm.edit_distance import bigram_parity, parities_allow, within_edits
 from daybook.llm.lines import drop_repeated_lines, remove_repeated_lines
+from daybook.operators import joins
 from tests.comparison import assert_same_rows
 from tests.llm.texts import corpus, prose, table
 
@@ -26,7 +26,8 @@ def within(left: str, right: str, edits: int) -> bool:
 def edited(random: Random, line: str, edits: int) -> str:
     for _ in range(edits):
         place = random.choice([0, len(line) - 1, *random.sample(range(len(line)), 3)])
-        line = line[:place] + random.choice(["", "", "q", "🙂"]) + line[place + random.randint(0, 1) :]
+        inserted = random.choice(["", "", "q", "🙂"])
+        line = line[:place] + inserted + line[place + random.randint(0, 1) :]
     return line
 
 
@@ -48,7 +49,7 @@ def brute_force(rows, max_edits, min_chars):
 
 @pytest.mark.parametrize("max_edits, min_chars", [(2, 24), (3, 1), (1, 8)])
 def test_removed_lines_equal_those_of_all_pairs(spark, monkeypatch, max_edits, min_chars):
-    monkeypatch.setattr(corpus_module, "_CELL_ROWS", 8)
+    monkeypatch.setattr(joins, "CELL_ROWS", 8)
     random = Random(max_edits)
     bases = [prose(random, 40)[:length] for length in [*range(10, 70), 150] * 3]
     lines = [edited(random, random.choice(bases), random.randint(0, 4)) for _ in range(700)]
@@ -73,7 +74,7 @@ def test_the_bit_parallel_distance_equals_the_plain_one(spark, max_edits):
 
 def test_odd_rows_have_their_defined_results(spark):
     long = prose(Random(5), 30_000)
-    rows = [(1, None), (2, ""), (3, "one\n\n \none"), (3, "one\n\n \none"), (None, "one\ntwo\nfour")]
+    rows = [(1, None), (2, ""), *[(3, "one\n\n \none")] * 2, (None, "one\ntwo\nfour")]
     rows += [(4, "two\n"), (5, "two\n\none"), (6, long), (7, f"!{long}!\nthree")]
     docs = corpus(spark, rows).withColumns({"n_chars": F.lit(-1), "N_LINES": F.lit("mine")})
     cleaned = remove_repeated_lines(docs)
@@ -85,7 +86,8 @@ def test_odd_rows_have_their_defined_results(spark):
 
 
 def test_only_documents_that_lose_every_line_are_dropped(spark):
-    kept = drop_repeated_lines(corpus(spark, [(1, "a"), (2, "a\n"), (3, "a\nb"), (4, None), (5, " ")]))
+    docs = corpus(spark, [(1, "a"), (2, "a\n"), (3, "a\nb"), (4, None), (5, " ")])
+    kept = drop_repeated_lines(docs)
     assert_same_rows(kept, corpus(spark, [(1, "a"), (3, "b"), (4, None), (5, " ")]))
 
 

@@ -16,7 +16,8 @@ from tests.llm.texts import prose, table, with_clashes
 
 
 def documents(spark, rows):
-    return with_clashes(table(spark, rows, "doc_id bigint, text string, lang string, source string"))
+    columns = "doc_id bigint, text string, lang string, source string"
+    return with_clashes(table(spark, rows, columns))
 
 
 def test_a_shortage_goes_to_siblings_before_it_goes_up(spark):

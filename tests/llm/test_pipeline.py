@@ -47,9 +47,10 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path, in
         204: f"{clean[2]} {prose(random, 5)}",
         205: f"{prose(random, 150)} {question}",
     }
-    odd = [(1, clean[1]), (None, prose(random, 150)), (301, None), (302, ""), (303, prose(random, 900))]
+    odd = [(1, clean[1]), (None, prose(random, 150)), (301, None), (302, "")]
+    texts = [*(clean | junk | planted).items(), *odd, (303, prose(random, 900))]
     labels = [*((i, 1) for i in clean), *((i, 0) for i in junk)]
-    write_corpus(spark, tmp_path, [*(clean | junk | planted).items(), *odd], labels, [(1, question)])
+    write_corpus(spark, tmp_path, texts, labels, [(1, question)])
 
     mixed = corpus_pipeline.run(spark, str(tmp_path)).collect()
 

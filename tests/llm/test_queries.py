@@ -27,8 +27,8 @@ def test_query_matches_its_sql(spark, data_root, name):
 
 def test_every_supplied_page_comes_back_from_its_warc_file(spark, data_root):
     folder = str(data_root / "sf0.01")
-    payloads = {row.page_id: row.html.encode() for row in read_table(spark, folder, "pages").collect()}
-    expected = [(i, len(one), b32encode(sha1(one).digest()).decode()) for i, one in payloads.items()]
+    pages = read_table(spark, folder, "pages").selectExpr("page_id", "binary(html)").collect()
+    expected = [(i, len(html), b32encode(sha1(html).digest()).decode()) for i, html in pages]
     found = queries.warc_round_trip(spark, folder)
     assert_same_rows(found.select("page_id", "payload_bytes", "payload_digest"), expected)
 
@@ -38,6 +38,7 @@ def test_every_supplied_page_comes_back_from_its_warc_file(spark, data_root):
 )
 def test_both_labels_are_recognised_in_the_held_out_fold(spark, data_root, query, label):
     folder = str(data_root / "sf0.1")
-    held_out = query(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")
+    labels = read_table(spark, folder, "labels")
+    held_out = query(spark, folder).where("held_out").join(labels, "doc_id")
     flagged = dict(held_out.groupBy(label).avg("predicted").collect())
     assert flagged[0] <= 0.05 and flagged[1] >= 0.95

@@ -37,7 +37,8 @@ def table(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFr
     """The rows in three partitions."""
     schema = StructType.fromDDL(columns)
     named = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema))).repartition(3)
+    listed = pa.Table.from_pylist(named, to_arrow_schema(schema))
+    return spark.createDataFrame(listed).repartition(3)
 
 
 def corpus(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
