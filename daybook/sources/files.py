@@ -31,6 +31,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._path_type(self._location, name))
 
+    def size(self) -> int:
+        """The bytes of all files at or under the path."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def move(self, name: str, new_name: str) -> None:
         """Rename an entry at once; `FileExistsError` if the new name is taken."""
         source, target = (self._path_type(self._location, one) for one in (name, new_name))
