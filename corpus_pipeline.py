@@ -1,7 +1,8 @@
 """From raw documents to a training mix, in five stages.
 
-Each stage takes all that the one before it kept. All but the last return the documents' own columns,
-extra ones included. A corpus folder holds the Parquet tables `documents`, `labels` and `benchmark`.
+Each stage takes all that the one before it kept. All but the last return the documents' own
+columns, extra ones included. A corpus folder holds the Parquet tables `documents`, `labels` and
+`benchmark`.
 
     spark-submit --conf spark.checkpoint.dir=hdfs:///scratch corpus_pipeline.py CORPUS OUTPUT
 """
@@ -46,7 +47,10 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every row that has ten consecutive words of a benchmark item. Null texts stay."""
+    """Drop every row that has ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and blank texts stay, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

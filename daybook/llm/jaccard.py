@@ -22,6 +22,8 @@ from daybook.operators.graphs.components import connected_components
 from daybook.operators.joins import look_up, on_grid
 from daybook.sources.scratch import lasting_tables, temporary_tables
 
+_PAIR = ("doc_id", "other_id", "similarity")
+
 
 def similarity_groups(
     docs: DataFrame, width: int = 5, percent: int = 80, orders: int = 3
@@ -62,15 +64,40 @@ def drop_near_duplicates(
 
 
 @temporary_tables()
-def _members(docs: DataFrame, shingling: Shingling) -> DataFrame:
-    """Each row's id, key and `n_shingles`, and its `group`: the least digest that links reach."""
+def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 80, orders: int = 3) -> DataFrame:
+    """Every link between two different texts: `doc_id`, `other_id` and their `similarity`.
+
+    Each text is named by the least id among its copies, null if none has one. As many near copies
+    have quadratically many links, prefer `similarity_groups` unless the pairs themselves are
+    needed.
+    """
+    shingling = Shingling(width, percent, orders)
+    rows, sets = _prepared(docs, shingling)
+    candidates = _pairs_across_stars(_postings(sets, F.col("node").alias("star")), shingling)
+    links = _verified(candidates, sets, shingling)
+    ids = rows.groupBy("digest").agg(F.min("doc_id"))
+    for end in ("source", "target"):
+        links = look_up(links, ids.toDF(end, f"{end}_id"), [end])
+    ends = F.array_sort(F.array("source_id", "target_id"))
+    with lasting_tables():
+        return settle(links.select(ends[0], ends[1], "similarity").toDF(*_PAIR))
+
+
+def _prepared(docs: DataFrame, shingling: Shingling) -> tuple[DataFrame, DataFrame]:
+    """Each row's id, key, `digest` and `n_grams`; and the sets, whose `node` is that digest."""
     digest = F.substring(F.unhex(F.sha2(text_bytes(), 256)), 1, DIGEST_BYTES).alias("digest")
     texts = docs.select("doc_id", *key_columns(), digest, text_bytes())
     census = take_census(texts, shingling.split, shingling.width)
     sets = ordered_sets(texts.select("digest", "text"), census, shingling)
-    sets = settle(sets.withColumnRenamed("digest", "node"))
+    return census.rows, settle(sets.withColumnRenamed("digest", "node"))
+
+
+@temporary_tables()
+def _members(docs: DataFrame, shingling: Shingling) -> DataFrame:
+    """Each row's id, key and `n_shingles`, and its `group`: the least digest that links reach."""
+    rows, sets = _prepared(docs, shingling)
     groups = connected_components(_spanning_links(sets, shingling))
-    members = look_up(census.rows, groups.selectExpr("node AS digest", "component"), ["digest"])
+    members = look_up(rows, groups.selectExpr("node AS digest", "component"), ["digest"])
     with lasting_tables():
         return settle(
             members.selectExpr(
@@ -87,7 +114,7 @@ def _spanning_links(sets: DataFrame, shingling: Shingling) -> DataFrame:
     stars = sets.join(spokes.toDF("node", "star"), "node", "left")
     postings = _postings(stars, F.coalesce("star", "node").alias("star"))
     bridges = _verified(_pairs_across_stars(postings, shingling), sets, shingling)
-    return spokes.unionByName(settle(bridges.drop("typicality")))
+    return spokes.unionByName(settle(bridges.select("source", "target")))
 
 
 def _postings(sets: DataFrame, *columns: Column) -> DataFrame:
@@ -117,7 +144,8 @@ def _pairs_across_stars(postings: DataFrame, shingling: Shingling) -> DataFrame:
     possible = _reaches(F.least("a.rest", "b.rest"), F.expr("a.size + b.size"), shingling)
     pairs = seekers.alias("a").join(holders.alias("b"), ["token", "cell"])
     pairs = pairs.where(possible & F.expr("b.star = b.main OR a.star < b.star"))
-    return pairs.selectExpr("a.node AS source", "b.node AS target").distinct()
+    ends = "least(a.node, b.node) AS source", "greatest(a.node, b.node) AS target"
+    return pairs.selectExpr(*ends).distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, shingling: Shingling) -> DataFrame:
@@ -129,8 +157,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, shingling: Shingling) -> DataFr
         for order in range(1, shingling.orders)
     )
     overlap = F.when(in_all_orders, F.size(F.array_intersect("a.shared", "b.shared")))
-    similar = _reaches(overlap, F.expr("a.size + b.size"), shingling)
-    return pairs.where(similar).select("source", "target", "b.typicality")
+    sizes = F.expr("a.size + b.size")
+    similarity = (overlap / (sizes - overlap)).alias("similarity")
+    links = pairs.where(_reaches(overlap, sizes, shingling))
+    return links.select("source", "target", "b.typicality", similarity)
 
 
 def _reaches(overlap: Column, sizes: Column, shingling: Shingling) -> Column:

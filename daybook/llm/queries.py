@@ -20,11 +20,14 @@ from daybook.llm.quality import QualityModel
 from daybook.llm.substrings import remove_repeated_passages
 from daybook.llm.toxicity import ToxicityModel
 from daybook.llm.training import in_fold
+from daybook.sources.files import Folder
 from daybook.sources.scratch import new_folder
 
 GOOD_FROM, TOXIC_FROM = 0.7, 0.5
 # Of how many folds which one is held out from training.
 _QUALITY_FOLD, _TOXICITY_FOLD = (4, 2), (5, 0)
+# The usual size of a Parquet row group, which cannot be split among tasks.
+_ROW_GROUP_BYTES = 2**27
 
 # The training mix favours the curated sources, which may be read twice, and thins out the web.
 RECIPE = Recipe(
@@ -38,7 +41,13 @@ RECIPE = Recipe(
 
 
 def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{corpus}/{name}.parquet")
+    """A table of the corpus. Texts that one task would read alone are dealt out to all cores."""
+    path = f"{corpus}/{name}.parquet"
+    rows = spark.read.parquet(path)
+    in_one_file = name in ("documents", "pages") and len(rows.inputFiles()) == 1
+    if in_one_file and Folder(spark, path).size() <= _ROW_GROUP_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows
 
 
 def jaccard_groups(spark: SparkSession, corpus: str) -> DataFrame:

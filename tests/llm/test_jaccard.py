@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from daybook.llm.jaccard import drop_near_duplicates, similarity_groups
+from daybook.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_groups
 from daybook.operators import joins
 from tests.comparison import assert_same_rows
 from tests.llm.texts import corpus, prose, reworded, with_odd_rows, words
@@ -53,6 +53,18 @@ def test_sets_over_few_tokens_are_linked_exactly_at_the_threshold(spark):
     assert_same_rows(found, brute_force(rows, 1, 60))
 
 
+def test_every_link_between_different_texts_is_listed_once(spark):
+    random = Random(5)
+    sets = {frozenset(random.sample("abcdefghijklmn", random.randint(2, 9))) for _ in range(150)}
+    texts = dict(enumerate(sorted(" ".join(sorted(own)) for own in sets)))
+    expected = []
+    for (i, a), (j, b) in combinations(((i, set(text.split())) for i, text in texts.items()), 2):
+        if 100 * len(a & b) >= 70 * len(a | b):
+            expected.append((i, j, len(a & b) / len(a | b)))
+    docs = corpus(spark, [*texts.items(), *((None, text) for text in texts.values()), (-1, None)])
+    assert_same_rows(similar_pairs(docs, width=1, percent=70), expected)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose(Random(3), 200), prose(Random(4), 20)
     rows = [(5, text), (5, text), (None, text), (7, f"{text} more"), (8, other), (1, None), (2, "")]
