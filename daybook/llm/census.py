@@ -53,11 +53,14 @@ def take_census(texts: DataFrame, split: Splitter, width: int) -> Census:
             yield findings.append_column("repeated", _repeated(grams, len(chunk)))
 
     rows = settle(map_texts(texts, count, _FINDINGS))
+    sighted = F.expr("aggregate(repeated.sightings, 0L, (total, more) -> total + more)")
+    n_grams, n_sightings = rows.agg(F.sum("n_grams"), F.sum(sighted).alias("n")).fillna(0).first()
+    # Fewer than MAX_COMMON n-grams can each have more than that share of all sightings.
+    least = max(n_sightings // MAX_COMMON + 1, _MIN_SIGHTINGS)
     sightings = rows.select(F.inline("repeated")).groupBy("gram").agg(F.sum("sightings").alias("n"))
-    ranked = sightings.where(F.col("n") >= _MIN_SIGHTINGS).orderBy(F.desc("n"), "gram")
-    top = ranked.limit(MAX_COMMON).toArrow()
+    top = sightings.where(F.col("n") >= least).toArrow()
     common = CommonGrams(values(top, "gram").view(np.uint64), values(top, "n"))
-    return Census(rows.drop("repeated"), rows.agg(F.sum("n_grams")).first()[0] or 0, common)
+    return Census(rows.drop("repeated"), n_grams, common)
 
 
 def _repeated(grams: np.ndarray, row_count: int) -> pa.ListArray:
