@@ -129,8 +129,10 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]])
 
 def _best_templates(passages: DataFrame, vectors: DataFrame, min_cosine: float) -> DataFrame:
     """The `match` of each `text_id`: the `wording` matched, the `cosine` and the `license`."""
+    # From here on a passage stays in one task, so its terms are never shuffled.
+    terms = _term_frequencies(passages.repartition("text_id"))
     # The vectors come from a list that the caller holds, which bounds their size.
-    terms = _term_frequencies(passages).join(F.broadcast(vectors), "term", "left")
+    terms = terms.join(F.broadcast(vectors), "term", "left")
     terms = terms.withColumn("own", F.expr("frequency * coalesce(rarity, 1)"))
     lengths = terms.groupBy("text_id").agg(F.sqrt(F.sum(F.pow("own", 2))).alias("own_length"))
     products = (
