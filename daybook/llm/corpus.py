@@ -17,6 +17,7 @@ LAST_ID = 2**63 - 1
 WORD = r"[^\x20\x09-\x0D]+"
 
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_COMPACT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def text_or_empty() -> Column:
@@ -50,7 +51,7 @@ def unboxed(rows: DataFrame, **outputs: Column) -> DataFrame:
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, and free the disk that its shuffles took."""
-    with freeing_shuffles(rows):
+    with freeing_shuffles(rows), defaults(rows.sparkSession, _COMPACT_FILES):
         return materialize(rows)
 
 
