@@ -132,8 +132,8 @@ def _shared_out(nodes: DataFrame) -> DataFrame:
 def _cutoffs(sizes: DataFrame, leaves: DataFrame, recipe: Recipe) -> DataFrame:
     """For each `leaf`, the `cutoff`: the first draw of its last epoch that no longer fits.
 
-    Tokens are first added up by the draws' leading 12 bits. Only the one slice in which the budget
-    runs out is then looked at draw by draw.
+    Tokens are added up by the draws' first byte, and in the slice where the budget runs out by
+    their second. Only what is left then, a 65,536th of the leaf, is looked at draw by draw.
     """
     draws = look_up(sizes, leaves, ["leaf"], "inner").select(
         "leaf",
@@ -141,9 +141,11 @@ def _cutoffs(sizes: DataFrame, leaves: DataFrame, recipe: Recipe) -> DataFrame:
         F.expr("budget % tokens").alias("room"),
         _draw(F.col("full_epochs"), recipe).alias("cutoff"),
     )
-    draws = draws.withColumn("slice", F.shiftright("cutoff", 52))
-    last = look_up(draws.drop("room"), _overflow(draws, "slice"), ["leaf", "slice"], "inner")
-    return _overflow(last, "cutoff").drop("room")
+    for later_bits in (56, 48):
+        sliced = draws.withColumn("slice", F.shiftright("cutoff", later_bits))
+        last_slices = settle(_overflow(sliced, "slice"))
+        draws = look_up(sliced.drop("room"), last_slices, ["leaf", "slice"], "inner")
+    return _overflow(draws, "cutoff").drop("room")
 
 
 def _overflow(draws: DataFrame, place: str) -> DataFrame:
