@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 
 from daybook.llm.grams import runs
 
-PARCELS = "bucket bigint, parcel binary"
+PARCELS = "bucket int, parcel binary"
 
 
 def pack(records: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
     """One compressed parcel for each bucket that any record is bound for."""
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    records, buckets = records.take(order), buckets[order].astype(np.int64)
+    records, buckets = records.take(order), buckets[order].astype(np.int32)
     starts, lengths = runs(buckets)
     compress = zstandard.ZstdCompressor(level=1).compress
     parcels = [compress(records.slice(*piece).serialize()) for piece in zip(starts, lengths)]
@@ -26,11 +26,12 @@ def pack(records: pa.RecordBatch, buckets: np.ndarray) -> pa.RecordBatch:
 
 def by_bucket(
     parcels: DataFrame,
+    buckets: int,
     layout: pa.Schema,
     work: Callable[[pa.RecordBatch], pa.RecordBatch],
     schema: str,
 ) -> DataFrame:
-    """Apply `work` to each bucket's records, which were packed with the given layout."""
+    """Apply `work` to each bucket's records, which have the given layout, in a task of its own."""
 
     def unpack(rows):
         records = pa.concat_batches(
@@ -39,7 +40,7 @@ def by_bucket(
         )
         return pa.Table.from_batches([work(records)])
 
-    return parcels.groupBy("bucket").applyInArrow(unpack, schema)
+    return parcels.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(unpack, schema)
 
 
 def bucket_count(rows: DataFrame, records: int, per_bucket: int) -> int:

@@ -70,8 +70,8 @@ def ordered_sets(texts: DataFrame, census: Census, shingling: Shingling) -> Data
     buckets = bucket_count(texts, census.total_grams, _POSTINGS_PER_BUCKET)
     counter = _Counter(shingling, census.common, buckets)
     postings = map_batches(texts, counter.post, PARCELS)
-    counted = by_bucket(postings, _POSTING, counter.count, PARCELS)
-    return by_bucket(counted, _COUNTED, counter.assemble, _SETS)
+    counted = by_bucket(postings, buckets, _POSTING, counter.count, PARCELS)
+    return by_bucket(counted, buckets, _COUNTED, counter.assemble, _SETS)
 
 
 @dataclass(frozen=True)

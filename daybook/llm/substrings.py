@@ -62,7 +62,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, minimiser: int =
     finder = _Finder(window, minimiser, census.common, buckets)
     # In this order, a retried task sends the same parcels as its first attempt.
     parcels = map_batches(texts.drop("doc_id").sortWithinPartitions(*KEY), finder.send, PARCELS)
-    spans = by_bucket(parcels, _STRETCH, finder.repeats, _SPANS)
+    spans = by_bucket(parcels, buckets, _STRETCH, finder.repeats, _SPANS)
     spans = settle(spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     marked = look_up(texts, spans, KEY).drop(*KEY)
     return map_batches(marked, _cut, _RESULT).withColumn("text", F.col("text").cast("string"))
