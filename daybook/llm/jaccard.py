@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from daybook.functions.columns import all_of
 from daybook.llm.census import take_census
 from daybook.llm.corpus import KEY, boxed, key_columns, settle, text_bytes, unboxed
-from daybook.llm.shingles import DIGEST_BYTES, Shingling, ordered_sets
+from daybook.llm.shingles import Shingling, ordered_sets
 from daybook.operators.graphs.components import connected_components
 from daybook.operators.joins import look_up, on_grid
 from daybook.sources.scratch import lasting_tables, temporary_tables
@@ -75,7 +75,7 @@ def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 80, orders: in
     rows, sets = _prepared(docs, shingling)
     candidates = _pairs_across_stars(_postings(sets, F.col("node").alias("star")), shingling)
     links = _verified(candidates, sets, shingling)
-    ids = rows.groupBy("digest").agg(F.min("doc_id"))
+    ids = settle(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     for end in ("source", "target"):
         links = look_up(links, ids.toDF(end, f"{end}_id"), [end])
     ends = F.array_sort(F.array("source_id", "target_id"))
@@ -84,26 +84,23 @@ def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 80, orders: in
 
 
 def _prepared(docs: DataFrame, shingling: Shingling) -> tuple[DataFrame, DataFrame]:
-    """Each row's id, key, `digest` and `n_grams`; and the sets, whose `node` is that digest."""
-    digest = F.substring(F.unhex(F.sha2(text_bytes(), 256)), 1, DIGEST_BYTES).alias("digest")
-    texts = docs.select("doc_id", *key_columns(), digest, text_bytes())
-    census = take_census(texts, shingling.split, shingling.width)
-    sets = ordered_sets(texts.select("digest", "text"), census, shingling)
-    return census.rows, settle(sets.withColumnRenamed("digest", "node"))
+    """Each row's id, key, `n_grams` and `node`, the number of its text; and the nodes' sets."""
+    texts = docs.select(text_bytes()).distinct()
+    texts = settle(texts.withColumn("node", F.monotonically_increasing_id()))
+    digest = F.unhex(F.sha2(text_bytes(), 256)).alias("digest")
+    census = take_census(texts.select("*", digest), shingling.split, shingling.width)
+    rows = look_up(docs.select("doc_id", *key_columns(), digest), census.rows, ["digest"])
+    return rows, settle(ordered_sets(texts, census, shingling))
 
 
 @temporary_tables()
 def _members(docs: DataFrame, shingling: Shingling) -> DataFrame:
-    """Each row's id, key and `n_shingles`, and its `group`: the least digest that links reach."""
+    """Each row's id, key and `n_shingles`, and its `group`: the least node that links reach."""
     rows, sets = _prepared(docs, shingling)
-    groups = connected_components(_spanning_links(sets, shingling))
-    members = look_up(rows, groups.selectExpr("node AS digest", "component"), ["digest"])
+    members = look_up(rows, connected_components(_spanning_links(sets, shingling)), ["node"])
+    findings = "n_grams AS n_shingles", "coalesce(component, node) AS group"
     with lasting_tables():
-        return settle(
-            members.selectExpr(
-                "doc_id", *KEY, "n_grams AS n_shingles", "coalesce(component, digest) AS group"
-            )
-        )
+        return settle(members.selectExpr("doc_id", *KEY, *findings))
 
 
 def _spanning_links(sets: DataFrame, shingling: Shingling) -> DataFrame:

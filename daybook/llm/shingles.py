@@ -17,15 +17,12 @@ from daybook.llm.grams import Batches, Words, chunks, mix, runs, values
 from daybook.llm.parcels import PARCELS, bucket_count, by_bucket, pack
 from daybook.llm.tasks import map_batches
 
-DIGEST_BYTES = 12
-
-_POSTINGS_PER_BUCKET = 1_500_000
-_POSTING = pa.schema(
-    {"digest": pa.binary(DIGEST_BYTES), "size": pa.int32(), "shingle": pa.uint64()}
-)
+_POSTINGS_PER_BUCKET = 1_000_000
+# Only one posting of each text carries its `size`. The others have 0, which compresses to nothing.
+_POSTING = pa.schema({"node": pa.int64(), "size": pa.int32(), "shingle": pa.uint64()})
 _COUNTED = _POSTING.append(pa.field("frequency", pa.int64()))
 _SETS = (
-    "digest binary, size bigint, typicality double,"
+    "node bigint, size bigint, typicality double,"
     " shared array<bigint>, prefixes array<array<bigint>>"
 )
 
@@ -62,7 +59,7 @@ class Shingling:
 
 
 def ordered_sets(texts: DataFrame, census: Census, shingling: Shingling) -> DataFrame:
-    """One row for each distinct text (`digest`, `text`) that could be similar to another.
+    """One row for each of the distinct texts (`node`, `text`) that could be similar to another.
 
     `size` counts its shingles, `shared` lists those that other texts may have, `prefixes` holds the
     shared part of its prefix under each order, and `typicality` is its mean log frequency.
@@ -83,39 +80,34 @@ class _Counter:
     buckets: int
 
     def post(self, batches: Batches) -> Batches:
-        """Send each shingle to its bucket. Common ones are salted with their text's digest."""
+        """Send each shingle to its bucket. Common ones are salted with their text's number."""
         for chunk in chunks(batches):
-            chunk = chunk.take(np.unique(values(chunk, "digest"), return_index=True)[1])
             words = Words.of(values(chunk, "text"), self.shingling.split)
             rows, shingles = words.distinct_grams(self.shingling.width)
-            digests = chunk["digest"].cast(pa.binary(DIGEST_BYTES)).take(rows)
-            sizes = np.bincount(rows).astype(np.int32)[rows]
-            salt = _number(digests) * (self.common.sightings_of(shingles) > 0)
-            postings = pa.record_batch([digests, sizes, shingles], schema=_POSTING)
+            nodes, sizes = values(chunk, "node")[rows], np.zeros(len(rows), np.int32)
+            sizes.put(*runs(rows))
+            salt = mix(nodes.view(np.uint64)) * (self.common.sightings_of(shingles) > 0)
+            postings = pa.record_batch([nodes, sizes, shingles], schema=_POSTING)
             yield pack(postings, (shingles + salt) % self.buckets)
 
     def count(self, postings: pa.RecordBatch) -> pa.RecordBatch:
         """Send the shingles that several texts have back to those texts, with their frequency."""
-        shingles = values(postings, "shingle")
-        texts = postings["digest"].dictionary_encode().indices.to_numpy()
-        order = np.lexsort((texts, shingles))
-        order = order[runs(shingles[order], texts[order])[0]]
-        starts, lengths = runs(shingles[order])
-        sightings = self.common.sightings_of(shingles[order[starts]])
-        frequency = np.zeros(len(postings), np.int64)
-        frequency[order] = np.repeat(np.where(sightings > 0, sightings, lengths), lengths)
-        shared = postings.append_column("frequency", pa.array(frequency)).filter(frequency > 1)
-        return pack(shared, _number(shared["digest"]) % self.buckets)
+        shingles = postings["shingle"].dictionary_encode()
+        numbers = shingles.indices.to_numpy()
+        sightings = self.common.sightings_of(shingles.dictionary.to_numpy())
+        frequency = np.where(sightings > 0, sightings, np.bincount(numbers))[numbers]
+        counted = postings.append_column("frequency", pa.array(frequency))
+        counted = counted.filter((frequency > 1) | (values(postings, "size") > 0))
+        return pack(counted, mix(values(counted, "node").view(np.uint64)) % self.buckets)
 
     def assemble(self, postings: pa.RecordBatch) -> pa.RecordBatch:
-        texts = postings["digest"].dictionary_encode().indices.to_numpy()
-        order = np.argsort(texts, kind="stable")
-        starts, lengths = runs(texts[order])
-        heads = postings.take(order[starts])
-        sizes = values(heads, "size").astype(np.int64)
+        nodes, sizes, shingles, frequency = (values(postings, name) for name in _COUNTED.names)
+        order = np.lexsort((frequency == 1, nodes))
+        starts, _ = runs(nodes[order])
+        sizes = np.add.reduceat(sizes[order], starts, dtype=np.int64)
+        lengths = np.add.reduceat(frequency[order] > 1, starts, dtype=np.int64)
         prefix_lengths = lengths - (sizes * self.shingling.percent + 99) // 100 + 1
         able = np.flatnonzero(prefix_lengths > 0)
-        shingles, frequency = values(postings, "shingle"), values(postings, "frequency")
         members = [order[starts[text] : starts[text] + lengths[text]] for text in able]
         prefixes = [
             self.shingling.prefixes(shingles[own], frequency[own], length)
@@ -124,16 +116,10 @@ class _Counter:
         numbers = pa.list_(pa.int64())
         return pa.record_batch(
             {
-                "digest": heads["digest"].take(able).cast(pa.binary()),
+                "node": nodes[order[starts[able]]],
                 "size": sizes[able],
                 "typicality": [np.log(frequency[own]).sum() for own in members] / sizes[able],
                 "shared": pa.array([shingles[own].view(np.int64) for own in members], numbers),
                 "prefixes": pa.array(prefixes, pa.list_(numbers)),
             }
         )
-
-
-def _number(digests: pa.FixedSizeBinaryArray) -> np.ndarray:
-    """The first four bytes of each digest in an array that is not a slice of another."""
-    words = DIGEST_BYTES // 4
-    return np.frombuffer(digests.buffers()[1] or b"", np.uint32, len(digests) * words)[::words]
