@@ -172,4 +172,5 @@ def _load_if_extracted(
 ) -> None:
     """Load the target day. If the export has no files of it, the tables stay as they are."""
     of_day = ExportedLanding(export.landing(spec).lines([target_day(logical_date)]))
-    load.load_waiting(warehouse, spec.name, of_day)
+    with suppress(load.NotExtractedError):
+        load.load_day(warehouse, spec.name, logical_date, of_day)
