@@ -68,8 +68,7 @@ def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 80, orders: in
     """Every link between two different texts: `doc_id`, `other_id` and their `similarity`.
 
     Each text is named by the least id among its copies, null if none has one. As many near copies
-    have quadratically many links, prefer `similarity_groups` unless the pairs themselves are
-    needed.
+    have quadratically many links, prefer `similarity_groups` where the groups are enough.
     """
     shingling = Shingling(width, percent, orders)
     rows, sets = _prepared(docs, shingling)

@@ -52,11 +52,11 @@ def _judged(docs: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
         lines = settle(_distinct_lines(docs))
         similar = _similar_lines(lines.where(F.col("chars") >= min_chars), max_edits)
         judged = lines.join(similar.withColumn("similar", F.lit(True)), "line_id", "left")
-        verdicts = judged.select("first.*", "similar").groupBy(*KEY)
+        findings = judged.select("first.*", "similar").groupBy(*KEY)
         kept = F.collect_list(F.when(F.isnull("similar"), F.col("number"))).alias("kept")
         with lasting_tables():
-            verdicts = settle(verdicts.agg(kept, F.count("similar").alias("n_similar")))
-    return _rewritten(look_up(boxed(docs), verdicts.hint("shuffle_hash"), KEY))
+            findings = settle(findings.agg(kept, F.count("similar").alias("n_similar")))
+    return _rewritten(look_up(boxed(docs), findings.hint("shuffle_hash"), KEY))
 
 
 def _distinct_lines(docs: DataFrame) -> DataFrame:
@@ -75,10 +75,12 @@ def _similar_lines(lines: DataFrame, max_edits: int) -> DataFrame:
     entries = lines.join(_meetings(lines, max_edits).hint("shuffle_hash"), "line_id")
     entries = settle(entries.withColumn("parity", bigram_parity(F.col("line"))))
     entries = entries.select("*", F.inline("buckets")).drop("buckets")
-    later, earlier = on_grid(entries, "line_id", entries, "line_id")
-    met = F.expr("a.segment = b.segment AND a.cell = b.cell")
+    # Two lines that both only probe a bucket have no need to meet there.
+    sought = F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("indexed"))))
+    later, earlier = on_grid(entries.withColumn("sought", sought), "line_id", entries, "line_id")
+    met = F.expr("a.segment = b.segment AND a.cell = b.cell AND a.sought = b.indexed")
     possible = parities_allow(F.col("a.parity"), F.col("b.parity"), max_edits) & F.expr(
-        f"abs(a.chars - b.chars) <= {max_edits} AND (a.indexed OR b.indexed) AND b.first < a.first"
+        f"abs(a.chars - b.chars) <= {max_edits} AND b.first < a.first"
     )
     close = F.when(possible, within_edits(F.col("a.line"), F.col("b.line"), max_edits))
     matched = later.alias("a").join(earlier.alias("b"), met & close, "left_semi")
@@ -88,36 +90,46 @@ def _similar_lines(lines: DataFrame, max_edits: int) -> DataFrame:
 def _meetings(lines: DataFrame, max_edits: int) -> DataFrame:
     """For each line that meets another in the index, the `buckets` in which it does.
 
-    A bucket is the hash of a `segment`, the `crowd` of lines indexed under it, and whether this
-    line is `indexed` there or only probes it. No text is shuffled to find them.
+    A bucket is the hash of a `segment`, the `crowd` of lines in it, and whether this line is
+    `indexed` there or only probes it. No text is shuffled to find them.
     """
-    own_band = F.expr(f"chars div {_BAND}")
-    segments = [_segment(number, 0, max_edits) for number in range(max_edits + 1)]
-    index = (
-        lines.withColumn("band", own_band)
-        .select("line_id", F.explode(F.array(*segments)).alias("segment"))
+    index = _index(lines, max_edits).hint("shuffle_hash")
+    found = look_up(_probes(lines, max_edits), index, ["segment"], "inner")
+    # An indexed line finds itself. If it is alone there, it takes part only when another finds it.
+    other = "if(holders = 1, holder, line_id), indexed OR holders = 1"
+    parties = F.expr(f"stack(2, line_id, indexed, {other})").alias("line_id", "indexed")
+    members = found.where("holders > 1 OR line_id != holder").select("segment", parties)
+    members = settle(members.distinct())
+    crowds = members.groupBy("segment").agg(F.count("*").alias("crowd"))
+    buckets = F.collect_list(F.struct("segment", "crowd", "indexed")).alias("buckets")
+    return look_up(members, crowds, ["segment"]).groupBy("line_id").agg(buckets)
+
+
+def _index(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Each `segment`, the number of its `holders`, and one `holder`."""
+    segments = F.array(*(_segment(number, 0, max_edits) for number in range(max_edits + 1)))
+    return (
+        lines.withColumn("band", F.expr(f"chars div {_BAND}"))
+        .select("line_id", F.explode(segments).alias("segment"))
         .groupBy("segment")
-        .agg(F.count("*").alias("crowd"), F.min("line_id").alias("holder"))
+        .agg(F.count("*").alias("holders"), F.min("line_id").alias("holder"))
     )
+
+
+def _probes(lines: DataFrame, max_edits: int) -> DataFrame:
+    """Each line's substrings that may be a `segment` of a line up to `max_edits` shorter."""
     # Some unchanged segment has no more edits on either side of it than it has segments there.
     reaches = [min(number, max_edits - number) for number in range(max_edits + 1)]
     moves = [(n, shift) for n, reach in enumerate(reaches) for shift in range(-reach, reach + 1)]
     substrings = F.array(*(_segment(number, shift, max_edits) for number, shift in moves))
     unmoved = F.col("move").isin([i for i, (_, shift) in enumerate(moves) if not shift])
+    own_band = F.expr(f"chars div {_BAND}")
     bands = F.sequence(F.expr(f"greatest(chars - {max_edits}, 0) div {_BAND}"), own_band)
-    probes = (
+    return (
         lines.withColumn("band", F.explode(bands))
         .select("line_id", "chars", "band", F.posexplode(substrings).alias("move", "segment"))
         .select("line_id", "segment", (unmoved & (F.col("band") == own_band)).alias("indexed"))
     )
-    found = look_up(probes, index.hint("shuffle_hash"), ["segment"], "inner")
-    # An indexed line finds itself. If it is alone there, it takes part only when another finds it.
-    other = "if(crowd = 1, holder, line_id), indexed OR crowd = 1"
-    parties = F.expr(f"stack(2, line_id, indexed, {other})")
-    found = found.where("crowd > 1 OR line_id != holder")
-    found = found.select("segment", "crowd", parties.alias("line_id", "indexed"))
-    buckets = F.collect_set(F.struct("segment", "crowd", "indexed")).alias("buckets")
-    return found.groupBy("line_id").agg(buckets)
 
 
 def _segment(number: int, shift: int, max_edits: int) -> Column:
