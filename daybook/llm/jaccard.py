@@ -72,8 +72,7 @@ def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 80, orders: in
     """
     shingling = Shingling(width, percent, orders)
     rows, sets = _prepared(docs, shingling)
-    candidates = _pairs_across_stars(_postings(sets, F.col("node").alias("star")), shingling)
-    links = _verified(candidates, sets, shingling)
+    links = _all_links(sets, shingling)
     ids = settle(rows.groupBy("node").agg(F.min("doc_id").alias("doc_id")))
     for end in ("source", "target"):
         links = look_up(links, ids.toDF(end, f"{end}_id"), [end])
@@ -82,6 +81,28 @@ def similar_pairs(docs: DataFrame, width: int = 5, percent: int = 80, orders: in
         return settle(links.select(ends[0], ends[1], "similarity").toDF(*_PAIR))
 
 
+@temporary_tables()
+def link_counts(docs: DataFrame, width: int = 5, percent: int = 80, orders: int = 3) -> DataFrame:
+    """Per row: `doc_id`, the `text_id` under which `similar_pairs` lists its text, and `n_links`.
+
+    `n_links` counts the other rows that it links with, its own copies and repeats included. Copies
+    are counted and never paired. A null or blank text has no links.
+    """
+    shingling = Shingling(width, percent, orders)
+    rows, sets = _prepared(docs, shingling)
+    rows = settle(rows.select("doc_id", "node", "n_grams"))
+    figures = F.min("doc_id").alias("text_id"), F.count("*").alias("copies")
+    texts = settle(rows.groupBy("node").agg(*figures))
+    both_ways = "stack(2, source, target, target, source) AS (node, other)"
+    ends = _all_links(sets, shingling).selectExpr(both_ways)
+    partners = look_up(ends, texts.selectExpr("node AS other", "copies"), ["other"])
+    partners = partners.groupBy("node").agg(F.sum("copies").alias("partners"))
+    counted = look_up(rows, texts.join(partners, "node", "left"), ["node"])
+    n_links = "if(n_grams > 0, copies - 1 + coalesce(partners, 0), 0) AS n_links"
+    with lasting_tables():
+        return settle(counted.selectExpr("doc_id", "text_id", n_links))
+
+
 def _prepared(docs: DataFrame, shingling: Shingling) -> tuple[DataFrame, DataFrame]:
     """Each row's id, key, `n_grams` and `node`, the number of its text; and the nodes' sets."""
     texts = docs.select(text_bytes()).distinct()
@@ -102,6 +123,12 @@ def _members(docs: DataFrame, shingling: Shingling) -> DataFrame:
         return settle(members.selectExpr("doc_id", *KEY, *findings))
 
 
+def _all_links(sets: DataFrame, shingling: Shingling) -> DataFrame:
+    """Every link (`source`, `target`), once: each set is taken as a star of its own."""
+    candidates = _pairs_across_stars(_postings(sets, F.col("node").alias("star")), shingling)
+    return _verified(candidates, sets, shingling)
+
+
 def _spanning_links(sets: DataFrame, shingling: Shingling) -> DataFrame:
     """Verified links (`source`, `target`) that connect whatever all links would."""
     spokes = _verified(_pairs_with_hubs(_postings(sets), shingling), sets, shingling)

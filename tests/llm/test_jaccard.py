@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from daybook.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_groups
+from daybook.llm.jaccard import drop_near_duplicates, link_counts, similar_pairs, similarity_groups
 from daybook.operators import joins
 from tests.comparison import assert_same_rows
 from tests.llm.texts import corpus, prose, reworded, with_odd_rows, words
@@ -65,6 +65,18 @@ def test_every_link_between_different_texts_is_listed_once(spark):
     assert_same_rows(similar_pairs(docs, width=1, percent=70), expected)
 
 
+def test_links_are_counted_as_among_all_pairs_of_rows(spark):
+    random = Random(6)
+    texts = [" ".join(random.sample("abcdefghij", random.randint(1, 7))) for _ in range(80)]
+    rows = with_odd_rows(texts + texts[:20])
+    sets, expected = [set((text or "").split()) for _, text in rows], []
+    for (doc_id, text), own in zip(rows, sets):
+        ids = [i for i, same in rows if i is not None and (same or "") == (text or "")]
+        similar = sum(100 * len(own & other) >= 70 * len(own | other) for other in sets)
+        expected.append((doc_id, min(ids, default=None), similar - 1 if own else 0))
+    assert_same_rows(link_counts(corpus(spark, rows), width=1, percent=70), expected)
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text, other = prose(Random(3), 200), prose(Random(4), 20)
     rows = [(5, text), (5, text), (None, text), (7, f"{text} more"), (8, other), (1, None), (2, "")]
@@ -74,8 +86,9 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert_same_rows(kept, corpus(spark, [(5, text), (8, other), (1, None), (2, "")]))
 
 
-def test_an_empty_corpus_has_no_groups(spark):
-    assert similarity_groups(corpus(spark, [])).collect() == []
+@pytest.mark.parametrize("join", [similarity_groups, link_counts])
+def test_an_empty_corpus_has_no_groups_or_links(spark, join):
+    assert join(corpus(spark, [])).collect() == []
 
 
 def test_a_threshold_of_nothing_is_refused(spark):
