@@ -22,11 +22,13 @@ from daybook.llm.corpus import freeing_shuffles, settle
 from daybook.llm.grams import CHUNK_BYTES, Batches
 from daybook.llm.tasks import map_batches
 from daybook.operators.joins import look_up
+from daybook.sources.files import Folder
 from daybook.sources.scratch import temporary_tables
 
 PAGE_ID_FIELD = "Daybook-Page-ID"
 
 _BLANK_LINE = "\r\n\r\n"
+_GZIP_LEVEL = 6
 # The digits that Spark uses in base 32, and those of RFC 4648.
 _DIGITS, _BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d+)", re.IGNORECASE)
@@ -150,11 +152,36 @@ def describe_pages(records: DataFrame) -> DataFrame:
 
 
 def write_warc(records: DataFrame, folder: str, file_records: int = 2000) -> None:
-    """Write the records to a new folder as WARC files, each of which is one gzip stream."""
-    whole = records.select(F.concat("head", "payload").cast("string"))
-    options = {"maxRecordsPerFile": file_records, "zlib.compress.level": "BEST_SPEED"}
+    """Write the records to a new folder as `.warc.gz` files. A null payload is empty.
+
+    Each record is a gzip member of its own, so that indexers and replay tools can seek to it.
+    Spark's text writer commits the files, which makes retried tasks safe. It ends every row with a
+    separator, here the member's last byte, and it chooses the files' suffix, so they are renamed.
+    """
+    parts = (F.coalesce(name, F.lit(b"")) for name in ("head", "payload"))
+    whole = records.select(F.concat(*parts, F.lit(_BLANK_LINE.encode())).alias("record"))
+    members = map_batches(whole, _open_members, "member binary").selectExpr("string(member)")
     with freeing_shuffles(records):
-        whole.write.options(**options).text(folder, compression="gzip", lineSep=_BLANK_LINE)
+        members.write.option("maxRecordsPerFile", file_records).text(folder, "none", lineSep="\0")
+    files = Folder(records.sparkSession, folder)
+    for name in files.names():
+        files.move(name, f"{name.removesuffix('.txt')}.warc.gz")
+
+
+def _open_members(batches: Batches) -> Batches:
+    for batch in batches:
+        members = [_open_member(record.as_py()) for record in batch["record"]]
+        yield pa.record_batch({"member": pa.array(members, pa.binary())})
+
+
+def _open_member(record: bytes) -> bytes:
+    """The gzipped record, but for a final zero byte.
+
+    A member ends in the highest byte of its size. From 16 MiB on that is not zero, and an empty
+    member follows.
+    """
+    member = gzip.compress(record, _GZIP_LEVEL, mtime=0)
+    return (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1]
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:

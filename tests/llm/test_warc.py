@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import zlib
 from base64 import b32encode
 from datetime import UTC, datetime
 from hashlib import sha1, sha256
@@ -74,6 +75,23 @@ def test_foreign_files_are_stored_once_and_rebuilt_exactly(spark, archive, tmp_p
     assert_same_rows(read_warc(spark, str(tmp_path / "files")), archive.records())
 
 
+def test_every_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    blocks = [b"", b"\0", bytes(range(256)), b"x" * 2**24]
+    originals = [record(b"resource", block, b"application/octet-stream") for block in blocks]
+    records = table(spark, [(one, None) for one in originals], "head binary, payload binary")
+    write_warc(records.coalesce(1), str(tmp_path / "files"))
+    (file,) = (tmp_path / "files").glob("part-*.warc.gz")
+    rest, members = file.read_bytes(), []
+    while rest:
+        reader = zlib.decompressobj(wbits=31)
+        members.append(reader.decompress(rest))
+        assert reader.eof
+        rest = reader.unused_data
+    assert sorted(filter(None, members)) == sorted(one + b"\r\n\r\n" for one in originals)
+    sizes = read_warc(spark, str(file)).selectExpr("length(payload)")
+    assert_same_rows(sizes, [(len(block),) for block in blocks])
+
+
 @pytest.mark.parametrize("stored", [[], [b"altered"]])
 def test_a_lost_or_altered_payload_fails_the_read(spark, archive, stored):
     address = sha256(b"original").digest()
