@@ -14,6 +14,18 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.ui.enabled": "false",
+    # Jobs repeat the same steps for each day, hop or micro-batch. With these, generated code is
+    # kept and shared with the streams' sessions, and building a column records no call site.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _changing_settings = RLock()
 
 
@@ -23,14 +35,7 @@ def build_session(name: str = "daybook") -> SparkSession:
     The master, sizes and `spark.checkpoint.dir` are left to `spark-submit`. Spark's web page is
     off; every job also runs in a session of your own.
     """
-    return (
-        SparkSession.builder.appName(name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 
 
 @contextmanager
