@@ -99,11 +99,19 @@ def transitions(transactions: DataFrame) -> DataFrame:
         .with_previous(before=F.col("stage"), since=F.col("transaction_dt"))
     )
     took = seconds_between("since", "transaction_dt")
-    moves = events.rows.groupBy(day(), "before", "stage").agg(
-        F.count("*").alias("moves"),
-        F.count_distinct("operation_id").alias("operations"),
-        F.sum(took).alias("all_seconds"),
-        F.max(took).alias("max_seconds"),
+    # Each operation is summed up in the task that has it, so counting them needs no large shuffle.
+    by_operation = events.transform(
+        lambda rows: rows.groupBy("operation_id", day(), "before", "stage").agg(
+            F.count("*").alias("moves"),
+            F.sum(took).alias("all_seconds"),
+            F.max(took).alias("max_seconds"),
+        )
+    )
+    moves = by_operation.rows.groupBy("day", "before", "stage").agg(
+        F.sum("moves").alias("moves"),
+        F.count("*").alias("operations"),
+        F.sum("all_seconds").alias("all_seconds"),
+        F.max("max_seconds").alias("max_seconds"),
     )
     return moves.select(
         "day",

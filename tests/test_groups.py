@@ -19,6 +19,7 @@ AMOUNTS = {
     None: [7] * 200,
     **{f"small {number}": list(range(number % 4 + 1)) for number in range(40)},
 }
+FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "2", LARGE_GROUP_SETTING: "20000"}
 
 
 @pytest.fixture(autouse=True)
@@ -55,6 +56,26 @@ def test_a_run_of_copies_is_numbered_by_several_tasks(spark):
     assert_same_rows(numbered.select("place"), zip(range(1, 4001)))
 
 
+def rows_per_task(rows):
+    return [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@pytest.mark.parametrize("row_count", [1_000_000, 4_000_000])
+def test_more_rows_get_more_tasks_instead_of_larger_ones(spark, row_count):
+    triples = spark.range(0, row_count, 1, 8).selectExpr("id div 3 AS key")
+    with settings(spark, FEW_PARTITIONS):
+        sizes = rows_per_task(Groups.of(triples, "key").rows)
+    assert sum(sizes) == row_count and max(sizes) < 300_000
+
+
+def test_every_group_that_would_fill_a_task_is_spread_however_few_the_partitions(spark):
+    crowds = spark.range(0, 1_800_000, 1, 8).selectExpr("id % 6 AS key")
+    with settings(spark, FEW_PARTITIONS):
+        groups = Groups.of(crowds, "key")
+    assert groups.small.isEmpty() and groups.large.count() == 1_800_000
+    assert groups.skew.tasks >= 6
+
+
 def test_every_row_gets_its_groups_total(rows):
     found = Groups.of(rows, "operation_id").with_totals(total=F.sum("amount")).rows
     expected = [(key, amount, sum(AMOUNTS[key])) for key in AMOUNTS for amount in AMOUNTS[key]]

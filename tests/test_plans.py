@@ -15,8 +15,10 @@ from daybook.operators.groups import Skew
 from daybook.operators.joins import look_up, on_grid
 from daybook.operators.parsing import screen_lines
 from daybook.queries.catalog import QUERIES
+from daybook.reports.lifecycle import transitions
 from daybook.sources.snapshot import Snapshot
 from tests.builders import DAY, frame, payment
+from tests.comparison import assert_same_rows
 from tests.faults import settings
 
 NOTHING_IS_SMALL = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -97,6 +99,25 @@ def test_a_batch_is_checked_in_one_shuffle(spark, awkward, plan, day_by_day):
         assert shuffles(plan(checked)) == 1
 
 
+def test_moves_are_counted_without_shuffling_ordinary_operations_again(spark, plan):
+    events = spark.range(0, 600_000, 1, 8).selectExpr(
+        "if(id < 100000, 'hot', string(id div 2)) AS operation_id",
+        "if(id % 2 = 0, 'queued', 'done') AS status",
+        f"TIMESTAMP_NTZ '{DAY}' + id * INTERVAL '0.125' SECOND AS transaction_dt",
+    )
+    moves = transitions(events)
+    # Only the hot operation's branch of the union may be dealt out by operation and move.
+    assert len(re.findall(r"Exchange \(\d+\)", plan(moves).partition("Union")[0])) == 1
+    assert_same_rows(
+        moves,
+        [
+            (DAY, "start", "queued", 250_001, 250_001, None, None),
+            (DAY, "queued", "done", 300_000, 250_001, 0.125, 0.125),
+            (DAY, "done", "queued", 49_999, 1, 0.125, 0.125),
+        ],
+    )
+
+
 def test_each_task_hands_on_only_its_own_top_payers(spark, awkward, plan):
     assert "row_number(), 10, Partial" in plan(QUERIES["top_payers_per_day"](spark, awkward))
 
