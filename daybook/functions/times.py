load_days_all_or_nothing: give each step only its part of a batch

Symptom: The load read the whole validated batch to find a few rejects, and shuffled every clean row to see whether a later day replaces it.
Evidence: On 2.3 million source rows, the reject step read 2,261,228 rows to write 11,334. The comparison of days shuffled 1,988,789 rows (169 MB), though source days can only meet at midnight.
Fix: Store the batch in three parts, without a sort: rejects, rows where days can overlap, and the rest. The reject step opens only its part, and only the overlap is compared.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 841 -> 819 s, shuffle 5.53 -> 3.82 GB, spill 0.00 -> 0.00 GB, read 4.10 -> 2.59 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 336 -> 226 MB; at 6 GB of input CPU 3414 -> 3153 s, shuffle 33.68 -> 23.20 GB, spill 0.00 -> 0.00 GB, read 24.84 -> 15.53 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 542 -> 632 s, shuffle 1.93 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 3.52 -> 2.21 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 226 -> 226 MB.

@@ -66,6 +66,10 @@ def is_among(day: Column, days: Iterable[date]) -> Column:
     return day.isin([date_literal(listed) for listed in days])
 
 
+def at_midnight(time: str) -> Column:
+    return F.expr(f"{time} = CAST(date({time}) AS timestamp_ntz)")
+
+
 def partition_day(time: str) -> Column:
     """The day under which a row is stored."""
     usable = f"date({time}) >= DATE '{date.min}' AND date({time}) <= DATE '{date.max}'"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.functions.columns import all_of, any_of, filled
+from daybook.functions.columns import all_of, any_of, filled, holds
 from daybook.model import CURRENCIES, TRANSACTIONS, TableSpec
 from daybook.operators.cleaning import at_staging_precision
 from daybook.operators.groups import Groups
@@ -18,19 +18,25 @@ def upsert(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
     return _not_replaced(stored, batch, spec).unionByName(batch.select(spec.columns))
 
 
-def upsert_in_turn(stored: DataFrame, batches: DataFrame, spec: TableSpec, turn: str) -> DataFrame:
+def upsert_in_turn(
+    stored: DataFrame, batches: DataFrame, spec: TableSpec, turn: str, overlap: Column | None = None
+) -> DataFrame:
     """What upserting many batches one after the other would leave, worked out in one pass.
 
     `turn` orders the batches. A row stays unless a later batch replaces it, and it makes no
-    difference whether the row that replaced it is replaced in turn.
+    difference whether the row that replaced it is replaced in turn. If `overlap` holds for all rows
+    whose time occurs in another batch too, only the rows for which it holds need to be compared.
     """
+    compared = F.lit(True) if overlap is None else holds(overlap)
     stays = all_of(
         ~filled(*key) | (F.col(turn) == F.max(turn).over(Window.partitionBy(*key)))
         for key in spec.identities
     )
     # One shuffle serves both windows. A batch holds each key once, so their groups stay small.
-    staying = batches.repartition(*_in_both_keys(spec)).withColumn("stays", stays).where("stays")
-    return _not_replaced(stored, batches, spec).unionByName(staying.select(spec.columns))
+    rivals = batches.where(compared).repartition(*_in_both_keys(spec))
+    staying = rivals.withColumn("stays", stays).where("stays").select(spec.columns)
+    unrivalled = batches.where(~compared).select(spec.columns)
+    return _not_replaced(stored, batches, spec).unionByName(unrivalled).unionByName(staying)
 
 
 def _not_replaced(stored: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:

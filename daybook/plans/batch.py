@@ -9,10 +9,10 @@ from datetime import date
 from functools import cached_property, partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from daybook.functions.times import as_days, collect_days, partition_day
+from daybook.functions.times import as_days, at_midnight, collect_days, partition_day
 from daybook.model import TRANSACTIONS, TableSpec
 from daybook.operators import cleaning
 from daybook.operators.groups import Step
@@ -34,6 +34,9 @@ class Batch:
     `days` are those of the clean rows. They need not be the extract days, because rows can be filed
     late and rounding can carry them over midnight. With `day_by_day`, each extract day counts as a
     batch of its own, and later ones replace earlier ones.
+
+    `checked` is stored by `part`, so that each step reads only its own rows: the 'rejected' ones,
+    clean ones in the 'overlap' of extract days, which may replace each other, and the 'rest'.
     """
 
     spec: TableSpec
@@ -49,15 +52,26 @@ class Batch:
 
     @classmethod
     def from_source(cls, rows: DataFrame, spec: TableSpec, day_by_day: bool = False) -> Batch:
-        return cls.check(rows, partial(cleaning.screen_source, spec=spec), spec, day_by_day)
+        # Source rows are never filed late. Two days share only the time that rounding carries over.
+        screen, overlap = partial(cleaning.screen_source, spec=spec), at_midnight(spec.time_column)
+        return cls.check(rows, screen, spec, day_by_day, overlap)
 
     @classmethod
     def check(
-        cls, rows: DataFrame, screen: Step, spec: TableSpec, day_by_day: bool = False
+        cls,
+        rows: DataFrame,
+        screen: Step,
+        spec: TableSpec,
+        day_by_day: bool = False,
+        overlap: Column | bool = True,
     ) -> Batch:
+        """`overlap` holds at the times that can occur on several extract days, by default all."""
         is_clean = F.isnull("reason")
+        part = F.when(~is_clean, "rejected").when(F.lit(day_by_day) & overlap, "overlap")
+        checked = cleaning.check_key(rows, spec, screen, day_by_day)
         checked, found = measure(
-            cleaning.check_key(rows, spec, screen, day_by_day),
+            checked.withColumn("part", part.otherwise("rest")),
+            split_by=["part"],
             read=F.zeroifnull(F.sum("copies")),
             clean=F.count_if(is_clean),
             days=collect_days(F.when(is_clean, partition_day(spec.time_column))),
@@ -87,15 +101,16 @@ class Batch:
 
     @property
     def clean(self) -> DataFrame:
-        return cleaning.accepted(self.checked)
+        return cleaning.accepted(self.checked.where("part != 'rejected'"))
 
     @property
     def rejects(self) -> DataFrame:
-        return cleaning.reject_records(self.checked, self.spec)
+        return cleaning.reject_records(self.checked.where("part = 'rejected'"), self.spec)
 
     def merged_into(self, staging: DayTable) -> DataFrame:
         """The batch's days after the upsert. Both keys hold the time, so no others change."""
-        merge = partial(upsert_in_turn, turn="extract_day") if self.day_by_day else upsert
+        in_turn = partial(upsert_in_turn, turn="extract_day", overlap=F.col("part") == "overlap")
+        merge = in_turn if self.day_by_day else upsert
         return merge(staging.read(self.days), self.clean, self.spec)
 
     def load(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -13,9 +13,12 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from daybook.functions.columns import named
+from daybook.session import defaults
 from daybook.sources.files import OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# With a file open for each of a few parts, a task need not hold and sort its rows to split them.
+_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 _temporary: ContextVar[list[OwnFolder] | None] = ContextVar("temporary_tables", default=None)
 
@@ -40,30 +43,42 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/daybook-{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, spark: SparkSession | None = None, split_by: Sequence[str] = ()
+) -> DataFrame:
     """Compute rows once and read them back from the shared folder, in `spark` if given.
 
     Unlike a cache the copy survives lost executors and cuts the lineage, and Spark knows its true
     size when it decides on a broadcast. It lasts until the enclosing `temporary_tables` block
     ends, or else until the application does.
+
+    `split_by` names columns with few values. A filter on them opens only the files that it needs.
     """
     spark = spark or rows.sparkSession
     folder = OwnFolder(spark, shared_folder(spark))
     made = _temporary.get()
     if made is not None:
         made.append(folder)
-    rows.write.parquet(folder.path)
+    if split_by:
+        with defaults(rows.sparkSession, _OPEN_FILES):
+            rows.write.partitionBy(*split_by).parquet(folder.path)
+    else:
+        rows.write.parquet(folder.path)
     if made is None:
         folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
 def measure(
-    rows: DataFrame, spark: SparkSession | None = None, /, **figures: Column
+    rows: DataFrame,
+    spark: SparkSession | None = None,
+    /,
+    split_by: Sequence[str] = (),
+    **figures: Column,
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize rows, and work out small aggregates of them in the same pass."""
     observation = Observation()
-    return materialize(rows.observe(observation, *named(figures)), spark), observation.get
+    return materialize(rows.observe(observation, *named(figures)), spark, split_by), observation.get
 
 
 @contextmanager
