warehouse_rebuild: search staging for chargebacks only once

Symptom: A rebuild scanned the new staging table for chargebacks twice, for their index and for the mart, and listed both indexes without reading them.
Evidence: On 2.3 million source rows, each of the two scans read 2,010,099 rows to find the same 29,851 chargebacks.
Fix: Renew the indexes first, without opening them, and let the whole mart take its chargebacks from the index, as a day's mart does.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 885 -> 709 s, shuffle 4.67 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 4.71 -> 3.15 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 253 -> 226 MB; at 6 GB of input CPU 2801 -> 2830 s, shuffle 28.42 -> 28.34 GB, spill 0.00 -> 0.00 GB, read 28.01 -> 18.43 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 749 -> 771 s, shuffle 4.53 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 4.69 -> 3.13 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 226 -> 226 MB.

@@ -43,4 +43,6 @@ def rebuild(source: Source, warehouse: Warehouse) -> None:
         staging.commit(draft, replacing=staging.days, progress={LOADED: {}})
 
     side_by_side(warehouse.spark, *(partial(restage, spec) for spec in SOURCE_TABLES.values()))
-    side_by_side(warehouse.spark, partial(publish, warehouse), partial(update_indexes, warehouse))
+    # In this order, because publishing looks up chargebacks in their index.
+    update_indexes(warehouse)
+    publish(warehouse)

@@ -19,30 +19,35 @@ from daybook.functions.times import as_days
 from daybook.model import CHARGEBACK, DONE, TRANSACTIONS, TableSpec
 from daybook.plans.warehouse import Warehouse
 from daybook.session import side_by_side
+from daybook.sources.table import DayTable
 
 _TYPES = {"operation_id": "string", "status": "string", "status_day": "date"}
 
 
 def operations_with(warehouse: Warehouse, status: str) -> DataFrame:
     """The `operation_id`, `status` and `status_day` of all staged rows with a status."""
-    staging = warehouse.staging(TRANSACTIONS)
     if warehouse.origin is not None:
         # An export comes without an index, and making one would cost more than this scan.
-        return _entries(staging.read(), status)
-    spec = TableSpec(f"{status}_index", _TYPES, "status_day", sort_by=("operation_id",))
-    index = warehouse.derived(spec)
-    differences = staging.stamps.items() ^ index.progress.get("mirrors", {}).items()
-    if stale := as_days({day for day, _ in differences}):
-        index.write(_entries(staging.read(stale), status), stale, {"mirrors": staging.stamps})
-    return index.read()
+        return _entries(warehouse.staging(TRANSACTIONS).read(), status)
+    return _renewed_index(warehouse, status).read()
 
 
 def update_indexes(warehouse: Warehouse) -> None:
-    steps = (partial(operations_with, warehouse, status) for status in (DONE, CHARGEBACK))
+    steps = (partial(_renewed_index, warehouse, status) for status in (DONE, CHARGEBACK))
     if warehouse.origin is None:
         side_by_side(warehouse.spark, *steps)
 
 
+def _renewed_index(warehouse: Warehouse, status: str) -> DayTable:
+    staging = warehouse.staging(TRANSACTIONS)
+    spec = TableSpec(f"{status}_index", _TYPES, "status_day", sort_by=("operation_id",))
+    index = warehouse.derived(spec)
+    differences = staging.stamps.items() ^ index.progress.get("mirrors", {}).items()
+    if stale := as_days({day for day, _ in differences}):
+        index.write(_entries(staging.read(stale), status), stale, {"mirrors": staging.stamps})
+    return index
+
+
 def _entries(transactions: DataFrame, status: str) -> DataFrame:
     day = F.to_date("transaction_dt").alias("status_day")
     return transactions.where(has_status(status)).select("operation_id", "status", day)

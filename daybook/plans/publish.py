@@ -119,4 +119,4 @@ def plain_mart(warehouse: Warehouse, place: str) -> PlainTable:
 def settled_on(warehouse: Warehouse, days: Collection[date] | None) -> DataFrame:
     """The settled payments of the given days, or of all. No other day of staging is opened."""
     transactions = warehouse.staging(TRANSACTIONS).read(days)
-    return settled(transactions, None if days is None else operations_with(warehouse, CHARGEBACK))
+    return settled(transactions, operations_with(warehouse, CHARGEBACK))

@@ -16,8 +16,10 @@ from daybook.operators.constraints import ConstraintError, enforce
 from daybook.operators.metrics import mart_rows, metric_groups
 from daybook.operators.settlement import settled
 from daybook.plans import flows, imports, publish
+from daybook.plans.indexes import update_indexes
 from daybook.sources.files import Folder
 from daybook.sources.snapshot import Snapshot
+from daybook.sources.table import DayTable
 from tests.builders import DAY, LOGICAL_DATE, export, frame, payment, rate
 from tests.comparison import assert_same_rows
 from tests.faults import stopped_at
@@ -146,6 +148,35 @@ def test_a_rebuild_leaves_nothing_of_an_earlier_build(spark, warehouse, awkward,
         assert table.read().isEmpty()
 
 
+def test_a_rebuild_cancels_by_its_own_staged_chargebacks_only(spark, warehouse, tmp_path):
+    fill(warehouse, [payment("kept", f"{LAST_YEAR} 08:00", status="chargeback")])
+    update_indexes(warehouse)
+    rows = [
+        *(payment(name) for name in ("kept", "kept", "cancelled", "undated", "disputed", None)),
+        *[payment("cancelled", f"{EARLIER} 08:00", status="chargeback")] * 2,
+        payment("undated", None, status="chargeback"),
+        *(payment("disputed", status="chargeback", amount=amount) for amount in (1, 2)),
+        payment(None, status="chargeback"),
+    ]
+    flows.rebuild(Snapshot(spark, export(tmp_path, src_transactions=rows)), warehouse)
+    assert_same_rows(warehouse.mart().read(), [metric(300, operations=3, average="3")])
+
+
+def test_the_whole_mart_takes_its_chargebacks_from_the_index(spark, warehouse):
+    rows = [payment(name) for name in ("kept", "cancelled", None)]
+    rows += [payment(name, None, status="chargeback") for name in ("cancelled", None)]
+    warehouse.staging(TRANSACTIONS).write(frame(spark, rows))
+    payments = publish.settled_on(warehouse, None)
+    assert_same_rows(payments.select("operation_id"), [("kept",), (None,)])
+    assert any("chargeback_index" in name for name in payments.inputFiles())
+
+
+def test_updating_current_indexes_opens_no_table(warehouse):
+    with patch.object(DayTable, "read") as read:
+        update_indexes(warehouse)
+    read.assert_not_called()
+
+
 def test_daily_publishing_opens_no_staging_file_of_other_days(spark, warehouse, tmp_path):
     rows = [
         *(payment(name) for name in ("kept", "cancelled")),
