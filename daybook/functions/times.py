@@ -21,6 +21,7 @@ UNDATED = date(1900, 1, 1)
 
 # Earlier than any stored time, so that cutting a distance from it always cuts downwards.
 _ORIGIN = "TIMESTAMP_NTZ '0001-01-01 00:00:00'"
+_EPOCH = date(1970, 1, 1)
 
 
 def target_day(logical_date: date) -> date:
@@ -88,6 +89,18 @@ def as_days(collected: Iterable[str]) -> list[date]:
     return sorted(map(date.fromisoformat, collected))
 
 
+def count_days(day: Column) -> Column:
+    """Aggregate the rows of each day without grouping by it, for `as_day_counts` to read.
+
+    Up to 10,000 days are counted exactly. Of more, it gives estimates for the largest.
+    """
+    return F.call_function("approx_top_k", F.unix_date(day), F.lit(10_000))
+
+
+def as_day_counts(counted: Iterable[tuple[int | None, int]]) -> dict[date, int]:
+    return {_EPOCH + timedelta(days=day): rows for day, rows in counted if day is not None}
+
+
 def seconds(count: int | float) -> Column:
     return F.expr(f"INTERVAL '{count}' SECOND")
 

@@ -12,7 +12,14 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from daybook.functions.times import as_days, at_midnight, collect_days, partition_day
+from daybook.functions.times import (
+    as_day_counts,
+    as_days,
+    at_midnight,
+    collect_days,
+    count_days,
+    partition_day,
+)
 from daybook.model import TRANSACTIONS, TableSpec
 from daybook.operators import cleaning
 from daybook.operators.groups import Step
@@ -22,7 +29,7 @@ from daybook.plans.indexes import update_indexes
 from daybook.plans.warehouse import Warehouse
 from daybook.session import side_by_side
 from daybook.sources.scratch import measure
-from daybook.sources.table import FEW_DAYS, DaySizes, DayTable
+from daybook.sources.table import DaySizes, DayTable
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +40,7 @@ class Batch:
 
     `days` are those of the clean rows. They need not be the extract days, because rows can be filed
     late and rounding can carry them over midnight. With `day_by_day`, each extract day counts as a
-    batch of its own, and later ones replace earlier ones.
+    batch of its own, and later ones replace earlier ones. `day_counts` only shape the files.
 
     `checked` is stored by `part`, so that each step reads only its own rows: the 'rejected' ones,
     clean ones in the 'overlap' of extract days, which may replace each other, and the 'rest'.
@@ -45,6 +52,7 @@ class Batch:
     rows_clean: int
     days: list[date]
     day_by_day: bool
+    day_counts: DaySizes
 
     @classmethod
     def from_lines(cls, lines: DataFrame, spec: TableSpec, day_by_day: bool = False) -> Batch:
@@ -67,6 +75,7 @@ class Batch:
     ) -> Batch:
         """`overlap` holds at the times that can occur on several extract days, by default all."""
         is_clean = F.isnull("reason")
+        clean_day = F.when(is_clean, partition_day(spec.time_column))
         part = F.when(~is_clean, "rejected").when(F.lit(day_by_day) & overlap, "overlap")
         checked = cleaning.check_key(rows, spec, screen, day_by_day)
         checked, found = measure(
@@ -74,30 +83,27 @@ class Batch:
             split_by=["part"],
             read=F.zeroifnull(F.sum("copies")),
             clean=F.count_if(is_clean),
-            days=collect_days(F.when(is_clean, partition_day(spec.time_column))),
+            days=collect_days(clean_day),
+            day_counts=count_days(clean_day),
         )
-        return cls(spec, checked, found["read"], found["clean"], as_days(found["days"]), day_by_day)
+        days, day_counts = as_days(found["days"]), as_day_counts(found["day_counts"])
+        return cls(spec, checked, found["read"], found["clean"], days, day_by_day, day_counts)
 
     def rows_clean_of(self, extract_day: date) -> int:
         """The clean rows of one of the batch's extract days."""
         if not self.day_by_day:
             return self.rows_clean
-        return sum(rows for extracted, _, rows in self._counts if extracted == extract_day)
+        return sum(rows for extracted, rows in self._counts if extracted == extract_day)
 
     @property
     def sizes(self) -> DaySizes:
-        """Rough sizes of the days. A few days are written without a shuffle, and so need none."""
-        sizes = dict.fromkeys(self.days, 0)
-        for _, day, rows in self._counts if len(sizes) > FEW_DAYS else ():
-            if day in sizes:
-                sizes[day] += rows
-        return sizes
+        """Rough sizes of the days, as counted while the batch was checked."""
+        return {day: self.day_counts.get(day, 0) for day in self.days}
 
     @cached_property
     def _counts(self) -> list[Row]:
-        """The clean rows for each pair of an extract day and a day."""
-        pairs = self.clean.groupBy("extract_day", partition_day(self.spec.time_column))
-        return pairs.count().collect()
+        """The clean rows of each extract day."""
+        return self.clean.groupBy("extract_day").count().collect()
 
     @property
     def clean(self) -> DataFrame:

@@ -36,7 +36,9 @@ def load_all_or_nothing(source: Source, warehouse: Warehouse, table_name: str) -
     goes_on = filled("reason") | is_among(F.col("extract_day"), committed)
     # Rounding carries a day's last rows into the next one.
     days = sorted(widen(committed, after=1).intersection(batch.days))
-    replace(batch, checked=batch.checked.where(goes_on), days=days).load(warehouse, read)
+    counts = {day: batch.day_counts.get(day, 0) for day in committed}
+    admitted = replace(batch, checked=batch.checked.where(goes_on), days=days, day_counts=counts)
+    admitted.load(warehouse, read)
     return verdicts
 
 

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+
 from daybook.model import TRANSACTIONS
 from daybook.plans.batch import Batch
 from daybook.plans.strict import load_all_or_nothing
+from daybook.sources.scratch import temporary_tables
 from daybook.sources.snapshot import Snapshot
 from tests.builders import DAY, export, frame, payment
 from tests.comparison import assert_same_rows
@@ -42,6 +45,23 @@ def test_rejects_and_clean_rows_are_read_apart(spark):
     assert rows_scanned(batch.clean) == len(PLAIN)
 
 
+def test_days_are_sized_without_reading_the_batch_again(spark):
+    days = [date.min, date(1582, 10, 10), date(1970, 1, 1), EVE, date.max]
+    rows = [*PLAIN, *PLAIN, *(payment("a", str(day)) for day in days)]
+    rows += [payment("carried", f"{EVE} 23:59:59.5"), payment(None), payment("undated", None)]
+    with temporary_tables():
+        batch = Batch.from_source(frame(spark, rows), TRANSACTIONS)
+    # The batch's files are gone by now.
+    assert batch.sizes == dict.fromkeys(days, 1) | {DAY: len(PLAIN) + 1}
+
+
+@pytest.mark.parametrize("rows", [[], [payment(None), payment("undated", None)]])
+def test_a_batch_without_clean_rows_has_no_days(spark, rows):
+    batch = Batch.from_source(frame(spark, rows), TRANSACTIONS)
+    assert (batch.rows_read, batch.rows_clean, batch.sizes) == (len(rows), 0, {})
+    assert batch.clean.isEmpty() and batch.rejects.count() == len(rows)
+
+
 def test_source_days_are_merged_in_one_read_that_shuffles_only_midnight(spark, warehouse):
     midnight = [payment("a", f"{EVE} 23:59:59.5", amount=1), payment("a", "00:00:00.4")]
     batch = Batch.from_source(frame(spark, PLAIN + midnight), TRANSACTIONS, day_by_day=True)
